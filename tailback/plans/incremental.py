@@ -26,7 +26,7 @@ def advance_route_state(
     source: str,
     target: str,
     *,
-    until: date = date.max,
+    until: date,
     interval: int = BATCH_SECONDS,
     distance: int = ALERT_DISTANCE,
 ) -> DataFrame:
@@ -59,7 +59,7 @@ def route_state_upsert(
     """Store route state up to the day ``split``, then continue it from that state and the later events alone."""
     target = target_folder(spark, target)
     advance_route_state(spark, source, target, until=split, interval=interval, distance=distance)
-    return advance_route_state(spark, source, target, interval=interval, distance=distance)
+    return advance_route_state(spark, source, target, until=date.max, interval=interval, distance=distance)
 
 
 def late_history_repair(

@@ -25,7 +25,7 @@ from tailback.operators.events import (
     tally,
 )
 from tailback.operators.exposure import same_batch_pairs
-from tailback.sources.store import LogTable, StateTable
+from tailback.sources.store import LogTable
 from tailback.streaming.run import REPLAY, Schedule, StreamRun
 from tailback.streaming.tracker import RouteTracker
 
@@ -38,7 +38,6 @@ _TRANSITION = (
     "users_total BIGINT, users_affected BIGINT"
 )
 _NOTICE = "incident_seq BIGINT, route BIGINT, loc BIGINT, opened_at TIMESTAMP, due_at TIMESTAMP"
-_POSITION = "user_id STRING, route BIGINT, loc BIGINT, ts TIMESTAMP, seq BIGINT"
 
 
 def stream_position_batches(
@@ -155,9 +154,10 @@ def stream_last_position(
 ) -> DataFrame:
     """Keep every commuter's latest ping in the table ``last_positions``. No ping is too late for it."""
     run = StreamRun(spark, source, target, ["pings"], schedule)
-    table = StateTable(spark, run.path("last_positions"), _POSITION, ["user_id"])
-    latest = complete_pings(run.stream("pings")).groupBy("user_id").agg(F.expr("max(struct(ts, seq, route, loc)) AS ping"))
-    run.for_each_trigger(latest.select("user_id", "ping.*"), "last_positions", table.upsert, output_mode="update")
+    users = complete_pings(run.stream("pings")).groupBy("user_id")
+    latest = users.agg(F.expr("max(struct(ts, seq, route, loc)) AS ping"))
+    positions = latest.select("user_id", "ping.route", "ping.loc", "ping.ts", "ping.seq")
+    table = run.upsert(positions, "last_positions", ["user_id"])
     run.execute()
     return table.read()
 

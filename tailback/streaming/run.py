@@ -18,6 +18,8 @@ from tailback.streaming.backlog import Backlog
 
 MODES = ("replay", "catch_up", "follow")
 
+TriggerHandler = Callable[[DataFrame, int], None]
+
 _END_OF_TIME = "TIMESTAMP '9999-12-31 00:00:00'"
 _log = logging.getLogger(__name__)
 
@@ -95,28 +97,26 @@ class StreamRun:
         """Append a stream to the table ``name``, exactly once."""
         self._writers[name] = rows.writeStream.format("parquet").option("path", self.path(name))
 
-    def for_each_trigger(
-        self, rows: DataFrame, name: str, handle: Callable[[DataFrame, int], None], output_mode: str = "append"
-    ) -> None:
-        """Pass each trigger's rows and id to ``handle``, which may see a trigger again after a failure."""
-        self._writers[name] = rows.writeStream.outputMode(output_mode).foreachBatch(handle)
+    def upsert(self, rows: DataFrame, name: str, keys: Sequence[str]) -> StateTable:
+        """Upsert the rows of a streaming aggregate that each trigger changes into the table ``name``."""
+        table = StateTable(self.spark, self.path(name), rows.schema, keys)
+        self._writers[name] = rows.writeStream.outputMode("update").foreachBatch(_sink(table, table.upsert))
+        return table
 
-    def log_and_analyse(self, rows: DataFrame, name: str, analyse: Callable[[DataFrame, int], None]) -> None:
+    def log_and_analyse(self, rows: DataFrame, name: str, analyse: TriggerHandler) -> None:
         """Append each trigger's rows to the table ``name``, then pass them as read back to ``analyse``.
 
         Read back, they are an ordinary table, on which Spark plans adaptively and splits hot keys.
+        After a failure, ``analyse`` may be given the same trigger again.
         """
         log = LogTable(self.spark, self.path(name), rows.schema)
 
         def handle(trigger_rows: DataFrame, trigger: int) -> None:
-            if log.has(trigger):
-                # A repeated trigger must still be computed, or its state would not be committed.
-                trigger_rows.write.format("noop").mode("append").save()
             stored = log.read(log.append(trigger_rows, trigger))
             if not stored.isEmpty():
                 analyse(stored, trigger)
 
-        self.for_each_trigger(rows, name, handle)
+        self._writers[name] = rows.writeStream.foreachBatch(_sink(log, handle))
 
     def execute(self) -> None:
         """Run all sinks for as long as the schedule says."""
@@ -173,6 +173,17 @@ class StreamRun:
             yield queries
 
 
+def _sink(table: LogTable | StateTable, handle: TriggerHandler) -> TriggerHandler:
+    """Compute even a trigger that ``table`` already holds, since Spark commits its state only then."""
+
+    def sink(rows: DataFrame, trigger: int) -> None:
+        if table.has(trigger):
+            rows.write.format("noop").mode("append").save()
+        handle(rows, trigger)
+
+    return sink
+
+
 def _dropped_by_trigger(query: StreamingQuery) -> dict[int, int]:
     counts = {
         progress.batchId: sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
