@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 # Eighteen digits always fit a BIGINT.
 NUMBER = "[0-9]{1,18}"
 PLAIN_NUMBER = "0|[1-9][0-9]{0,17}"
+# The shape of a time. Whether it is a real one is left to the cast that follows.
 TIME = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
 
 _ASCENDING_RANGE = "|".join(f"{low}-[{low}-9]" for low in range(10))
@@ -19,11 +20,6 @@ def as_number(text: Column) -> Column:
     return F.when(text.rlike(rf"\A{NUMBER}\z"), text.try_cast("bigint"))
 
 
-def as_time(text: Column) -> Column:
-    """Read a real date and time written exactly ``yyyy-MM-dd HH:mm:ss``, else null."""
-    return F.when(text.rlike(rf"\A{TIME}\z"), text.try_cast("timestamp"))
-
-
 def as_route(text: Column) -> Column:
     """Read a route as typed by a person: only the route's own decimal text names it."""
     route = text.try_cast("bigint")

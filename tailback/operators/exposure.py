@@ -105,7 +105,8 @@ def last_position_alerts(
     reach = incidents.withColumn("earliest", seconds_later("opened_at", -lifetime))
     reach = reach.withColumn("loc", F.expr(f"explode(sequence(incident_loc - {distance:d}, incident_loc, 1))"))
     periods = F.array(period_start("earliest", lifetime), period_start("opened_at", lifetime))
-    pairs = positions.join(reach.withColumn("period", F.explode(periods)), ["route", "loc", "period"])
+    reach = checkpoint(reach.withColumn("period", F.explode(periods)).drop("episode", "opened_batch"))
+    pairs = positions.join(broadcast_if_small(reach), ["route", "loc", "period"])
     holding = pairs.where("ts BETWEEN earliest AND opened_at AND (next_ts IS NULL OR next_ts > opened_at)")
     return holding.selectExpr("incident_seq", "user_id", "route", "incident_loc", "loc AS last_loc", "ts AS last_ts")
 

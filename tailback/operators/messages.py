@@ -5,14 +5,15 @@ Every function works on tables and on streams.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tailback.functions.barrier import evaluated_once
 from tailback.functions.clock import TIME_FORMAT
-from tailback.functions.text import as_number, as_time
+from tailback.functions.text import NUMBER, TIME
 from tailback.sources.tables import INCIDENT_TOPIC, POSITION_TOPIC
 
 TOPIC_PARTITIONS = 18
@@ -27,9 +28,10 @@ REPORT_FIELDS = {
     "duration": "accident_duration",
 }
 
+_UNESCAPED = r'[^"\\\x00-\x1f]*+'
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # Unquoted numbers that the JSON reader would respell: -0, and those with a fraction or exponent.
-_RESPELT_NUMBER = r'(?<=\w)"\s*:\s*((?=-0|-?\d+[.eE])-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)(?=\s*[,}])'
+_RESPELT_NUMBER = r'"(?<=\w")\s*:\s*((?=-0|-?\d+[.eE])-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)(?=\s*[,}])'
 
 
 def report_kind(flag: Column) -> Column:
@@ -38,13 +40,21 @@ def report_kind(flag: Column) -> Column:
     return F.when(text == "1", "incident").when(text == "0", "clear")
 
 
-_READERS = {
-    "route": as_number,
-    "loc": as_number,
-    "duration": as_number,
-    "ts": as_time,
-    "kind": report_kind,
-    "user_id": lambda text: text,
+class _Form(NamedTuple):
+    """What a column's text must look like, if anything, and how that text becomes its value."""
+
+    pattern: str | None
+    convert: Callable[[Column], Column]
+
+
+_NUMBER = _Form(NUMBER, lambda text: text.try_cast("bigint"))
+_FORMS = {
+    "route": _NUMBER,
+    "loc": _NUMBER,
+    "duration": _NUMBER,
+    "ts": _Form(TIME, lambda text: text.try_cast("timestamp")),
+    "kind": _Form("[01]", report_kind),
+    "user_id": _Form(None, lambda text: text),
 }
 
 
@@ -84,27 +94,40 @@ def encode_incidents(reports: DataFrame) -> DataFrame:
 
 
 def _decode(messages: DataFrame, topic: str, fields: Mapping[str, str]) -> DataFrame:
-    parsed = messages.select("*", evaluated_once(_json_values(list(fields.values())).alias("objects")))
-    parsed = parsed.withColumn("body", F.expr("IF(size(objects) = 1, objects[0], NULL)"))
-    typed = parsed.withColumns({name: _READERS[name](F.col(f"body.{field}")) for name, field in fields.items()})
+    # Nearly all payloads have just these fields, in order, well formed and without escapes. Cutting
+    # those at their quotes is several times faster than parsing them.
+    layout = ", ?".join(f'"{field}": ?"{_FORMS[name].pattern or _UNESCAPED}"' for name, field in fields.items())
+    usual = F.col("usual")
+    parsed = messages.withColumn("usual", F.col("payload").rlike(rf"\A\{{{layout}\}}\z").eqNullSafe(True))
+    objects = _json_objects(F.when(~usual, F.col("payload")), list(fields.values()))
+    parsed = parsed.select("*", evaluated_once(objects.alias("objects")))
+
+    def value(index: int, name: str) -> Column:
+        pattern, convert = _FORMS[name]
+        cut = F.expr(f"""substring_index(substring_index(payload, '"', {4 * index + 4}), '"', -1)""")
+        text = F.expr(f"get(objects, 0).{fields[name]}")
+        checked = F.when(text.rlike(rf"\A{pattern}\z"), text) if pattern else text
+        return convert(F.when(usual, cut).otherwise(checked))
+
+    typed = parsed.withColumns({name: value(index, name) for index, name in enumerate(fields)})
+    missing = " OR ".join(f"get(objects, 0).{field} IS NULL" for field in fields.values())
     reason = F.expr(f"""
-        CASE WHEN body IS NULL THEN 'bad_json'
-             WHEN {" OR ".join(f"body.{field} IS NULL" for field in fields.values())} THEN 'missing_field'
+        CASE WHEN NOT usual AND NOT array_size(objects) <=> 1 THEN 'bad_json'
+             WHEN NOT usual AND ({missing}) THEN 'missing_field'
              WHEN {" OR ".join(f"{name} IS NULL" for name in fields)} THEN 'bad_value'
         END""")
     checked = typed.select(*messages.columns, evaluated_once(*fields, reason.alias("reason")))
     return checked.withColumns({"topic": F.lit(topic), "payload": F.expr("IF(reason IS NULL, NULL, payload)")})
 
 
-def _json_values(fields: list[str]) -> Column:
-    """Parse ``payload`` as the contents of an array of objects whose fields are all read as text.
+def _json_objects(payload: Column, fields: list[str]) -> Column:
+    """Parse a payload as the contents of an array of objects, with each of ``fields`` as its text.
 
-    Parsed alone, an object could be followed by any text, because the reader stops at its end.
+    Parsed alone, an object could be followed by any text, because the JSON reader stops at its end.
     """
-    payload = F.regexp_replace("payload", _RESPELT_NUMBER, '":"$1"')
-    ends_as_object = F.expr(r"endswith(trim(TRAILING ' \t\r\n' FROM payload), '}')")
+    wrapped = F.concat(F.lit("["), F.regexp_replace(payload, _RESPELT_NUMBER, '":"$1"'), F.lit("]"))
     schema = f"ARRAY<STRUCT<{', '.join(f'{field}: STRING' for field in fields)}>>"
-    return F.from_json(F.when(ends_as_object, F.concat(F.lit("["), payload, F.lit("]"))), schema, _STANDARD_JSON)
+    return F.from_json(F.when(payload.rlike(r"(?s)\A\s*+\{.*\}\s*+\z"), wrapped), schema, _STANDARD_JSON)
 
 
 def _encode(rows: DataFrame, fields: Mapping[str, str]) -> DataFrame:

@@ -74,14 +74,13 @@ def asof_join(probes: DataFrame, changes: DataFrame, key: str, time: str, order:
     return probes.join(answers, [key, time], "left")
 
 
-def with_even_slices(rows: DataFrame, position: Column, count: int, name: str = "slice") -> DataFrame:
-    """Number up to ``count`` consecutive ranges of a numeric ``position``, of about as many rows each."""
-    placed = rows.withColumn("_position", position.cast("double"))
-    shares = F.expr(f"array({', '.join(f'{index / count!r}D' for index in range(1, count + 1))})")
-    cuts = placed.select(F.percentile_approx("_position", shares, 10 * count)).first()[0] or [0.0]
-    splits = [-math.inf, *sorted(set(cuts[:-1] or [math.nextafter(cuts[-1], math.inf)])), math.inf]
-    sliced = Bucketizer(splits=splits, inputCol="_position", outputCol=name).transform(placed)
-    return sliced.select(*rows.columns, F.col(name).cast("int").alias(name, metadata={}))
+def with_even_slices(rows: DataFrame, position: str, count: int) -> DataFrame:
+    """Add ``slice``, which numbers up to ``count`` consecutive ranges of ``position`` with about as many rows each."""
+    placed = rows.withColumn("_position", F.col(position).cast("double"))
+    cuts = placed.approxQuantile("_position", [index / count for index in range(count)], 0.1 / count)
+    splits = [-math.inf, *sorted(set(cuts or [0.0])), math.inf]
+    sliced = Bucketizer(splits=splits, inputCol="_position", outputCol="slice").transform(placed)
+    return sliced.select(*rows.columns, F.col("slice").cast("int"))
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], places: int) -> DataFrame:

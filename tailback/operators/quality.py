@@ -48,12 +48,23 @@ def hourly_health(rows: DataFrame, interval: int = BATCH_SECONDS, lateness: int
         F.expr("unix_micros(arrived_at) - unix_micros(ts) AS lag"),
         (period_start("ts", interval) != period_start("arrived_at", interval)).alias("in_other_batch"),
     )
-    return timed.groupBy("source_table", "hour_start").agg(
-        F.expr("count(*) AS row_count"),
-        F.expr("count_if(NOT complete) AS incomplete"),
-        F.expr("count(*) - count(DISTINCT seq) AS replayed"),
-        F.expr(f"count_if(lag > {lateness * _MICROS:d}) AS late"),
-        F.expr("count_if(lag < 0) AS future_dated"),
-        F.expr("count_if(in_other_batch) AS other_batch"),
+    counted = {
+        "row_count": "true",
+        "incomplete": "NOT complete",
+        "late": f"lag > {lateness * _MICROS:d}",
+        "future_dated": "lag < 0",
+        "other_batch": "in_other_batch",
+    }
+    # Distinct seqs are counted as the bits of 64-bit words, which shuffles one row per word instead of per seq.
+    words = timed.groupBy("source_table", "hour_start", F.expr("shiftright(seq, 6) AS word")).agg(
+        F.expr("bit_or(shiftleft(1L, int(seq & 63))) AS seen"),
+        F.max("lag").alias("lag"),
+        *[F.expr(f"count_if({condition}) AS {name}") for name, condition in counted.items()],
+    )
+    sums = [F.sum(name).alias(name) for name in counted]
+    return words.groupBy("source_table", "hour_start").agg(
+        *sums[:2],
+        F.expr("sum(row_count - bit_count(seen)) AS replayed"),
+        *sums[2:],
         F.expr(f"max(lag - pmod(lag, {_MICROS})) DIV {_MICROS} AS max_lag_seconds"),
     )

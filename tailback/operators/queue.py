@@ -9,14 +9,19 @@ pings    ``2 route``, then ``loc user_id date clock`` each
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tailback.functions.barrier import evaluated_once
-from tailback.functions.text import as_number, as_time
+from tailback.functions.text import NUMBER, TIME
 from tailback.operators.messages import report_kind
 from tailback.operators.ordered import with_even_slices
 
+_REPORT = rf"([01]) {NUMBER} {NUMBER} {TIME} \1 {NUMBER}"
+# The repetition is possessive, so that a batch of any length is matched without recursion.
+_BATCH = rf"2 {NUMBER}(?: {NUMBER} \S++ {TIME})++"
+_RECORD = rf"\A\s*+(?:{_REPORT}|{_BATCH})\s*+\z".replace(" ", r"\s++")
+
 _SLICES_PER_CORE = 4
 
 
@@ -26,33 +31,29 @@ def parse_records(queue: DataFrame) -> DataFrame:
     A batch's ``ts`` is that of its earliest ping. A record that is wrong anywhere has the kind
     ``invalid`` and keeps its text instead of any typed column.
     """
-    tokens = F.col("tokens")
-
-    def token(index: Column | int) -> Column:
-        return F.get(tokens, index)
-
-    def time_at(index: Column | int) -> Column:
-        return as_time(F.concat(token(index), F.lit(" "), token(index + 1)))
-
-    def ping_at(index: Column) -> Column:
-        loc, user_id, ts = as_number(token(index)), token(index + 1), time_at(index + 2)
-        return F.struct(loc.alias("loc"), user_id.alias("user_id"), ts.alias("ts"))
-
-    is_report = F.expr("size(tokens) = 7 AND get(tokens, 0) IN ('0', '1') AND get(tokens, 0) = get(tokens, 5)")
-    is_batch = F.expr("size(tokens) > 2 AND size(tokens) % 4 = 2 AND get(tokens, 0) = '2'")
-    fields = queue.withColumn("tokens", F.regexp_extract_all("record_text", F.lit(r"\S+"), 0)).withColumns(
-        {
-            "route": as_number(token(1)),
-            "loc": F.when(is_report, as_number(token(2))),
-            "ts": F.when(is_report, time_at(3)),
-            "duration": F.when(is_report, as_number(token(6))),
-            "pings": F.when(is_batch, F.transform(F.expr("sequence(2, size(tokens) - 4, 4)"), ping_at)),
-        }
+
+    def number(index: int | str) -> str:
+        return f"try_cast(get(tokens, {index}) AS BIGINT)"
+
+    def time(index: int | str) -> str:
+        return f"try_cast(get(tokens, {index}) || ' ' || get(tokens, {index} + 1) AS TIMESTAMP)"
+
+    spaced = F.regexp_replace("record_text", r"[\t-\r]", " ")
+    tokens = F.when(F.col("record_text").rlike(_RECORD), F.array_remove(F.split(spaced, " "), ""))
+    ping = f"struct({number('i')} AS loc, get(tokens, i + 1) AS user_id, {time('i + 2')} AS ts)"
+    fields = queue.withColumn("tokens", tokens).selectExpr(
+        *queue.columns,
+        "get(tokens, 0) AS tag",
+        f"{number(1)} AS route",
+        f"IF(get(tokens, 0) = '2', NULL, {number(2)}) AS loc",
+        f"IF(get(tokens, 0) = '2', NULL, {time(3)}) AS ts",
+        f"IF(get(tokens, 0) = '2', NULL, {number(6)}) AS duration",
+        f"IF(get(tokens, 0) = '2', transform(sequence(2, size(tokens) - 4, 4), i -> {ping}), NULL) AS pings",
     )
+    # The pattern has checked everything but whether the times are real.
     kind = (
-        F.when(F.isnull("route"), "invalid")
-        .when(F.expr("loc IS NOT NULL AND ts IS NOT NULL AND duration IS NOT NULL"), report_kind(token(0)))
-        .when(F.expr("forall(pings, ping -> ping.loc IS NOT NULL AND ping.ts IS NOT NULL)"), "positions")
+        F.when(F.isnotnull("ts"), report_kind(F.col("tag")))
+        .when(F.expr("forall(pings.ts, ts -> ts IS NOT NULL)"), "positions")
         .otherwise("invalid")
     )
     classified = fields.withColumns({"kind": kind, "ts": F.expr("coalesce(ts, array_min(pings.ts))")})
@@ -86,4 +87,4 @@ def queue_log(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     log = valid_records(records).drop("pings").selectExpr("*", "seq AS batch", "ts AS clock", "1L AS copies")
     slices = _SLICES_PER_CORE * records.sparkSession.sparkContext.defaultParallelism
     pings = records.selectExpr("route", "seq AS batch", "explode(pings.loc) AS loc", "1L AS copies")
-    return with_even_slices(log, F.col("seq"), slices), pings
+    return with_even_slices(log, "seq", slices), pings

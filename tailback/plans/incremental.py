@@ -14,7 +14,7 @@ from tailback.operators.events import event_log, pings_of
 from tailback.operators.history import history_rows, row_changes
 from tailback.operators.totals import TOTALS
 from tailback.plans.inputs import archive_events
-from tailback.session import target_folder
+from tailback.session import checkpoint, target_folder
 from tailback.sources.store import LogTable, StateTable
 from tailback.streaming.tracker import RouteTracker
 
@@ -39,7 +39,7 @@ def advance_route_state(
     version, reached = until.toordinal(), tracker.table.next_number() - 1
     if version > reached:
         events = _batches_between(archive_events(spark, source, interval), reached, version, interval)
-        tracker.advance(version, event_log(events), pings_of(events))
+        tracker.advance(version, checkpoint(event_log(events)), pings_of(events))
 
     earlier = tracker.table.read(before=version).selectExpr("route", "turns AS earlier_turns")
     state = tracker.table.read(before=version + 1).where("turns > 0").join(earlier, "route", "left")

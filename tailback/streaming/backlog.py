@@ -1,8 +1,8 @@
 """Feeds a stored backlog to a stream in arrival order, one wave at a time.
 
 Stored tables are in no particular order, and a single trigger over a large one would have to hold
-all of it as state. So a large backlog is first cut into waves at quantiles of its arrival order,
-the same for all its tables. A backlog that fits one trigger is streamed from where it lies.
+all of it as state. So a large backlog is first cut into waves along its arrival order, at the
+same points for all its tables. A backlog that fits one trigger is streamed from where it lies.
 """
 
 from __future__ import annotations
@@ -14,7 +14,6 @@ from functools import reduce
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from tailback.operators.ordered import with_even_slices
 from tailback.sources.store import Folder
 from tailback.sources.tables import read_table, table_path
 
@@ -33,20 +32,25 @@ class Backlog:
     def cut(self, waves: int | None = None) -> None:
         """Cut the backlog into ``waves``, by default as many as its size calls for, unless that has been done."""
         sizes = {name: Folder(self._spark, table_path(self._source, name)).size() for name in self._tables}
-        wave_bytes = _WAVE_BYTES_PER_CORE * self._spark.sparkContext.defaultParallelism
-        waves = waves or math.ceil(sum(sizes.values()) / wave_bytes)
+        cores = self._spark.sparkContext.defaultParallelism
+        waves = waves or math.ceil(sum(sizes.values()) / (_WAVE_BYTES_PER_CORE * cores))
         present = [name for name, size in sizes.items() if size]
-        if waves < 2 or not present or self._folder.holds("waves"):
+        if waves < 2 or not present or self.is_cut():
             return
         tables = [read_table(self._spark, self._source, name).withColumn("feed", F.lit(name)) for name in present]
         rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
-        arrival = F.col("arrived_at" if "arrived_at" in rows.columns else "seq")
-        rows = with_even_slices(rows, arrival, waves, "wave")
-        self._folder.write(rows.hint("rebalance", "wave", "feed"), "waves", ["wave", "feed"])
+        arrival = [name for name in ("arrived_at", "seq") if name in rows.columns]
+        # Consecutive ranges make up a wave, which thereby has a file for every core.
+        ranges = rows.repartitionByRange(waves * cores, *arrival)
+        self._folder.write(ranges.selectExpr("*", f"spark_partition_id() DIV {cores} AS wave"), "waves", ["wave", "feed"])
+
+    def is_cut(self) -> bool:
+        """Whether the backlog has been cut into waves."""
+        return self._folder.holds("waves")
 
     def location(self) -> str:
         """The folder of tables that the stream has to follow."""
-        return f"{self._folder.path}/delivered" if self._folder.holds("waves") else self._source
+        return f"{self._folder.path}/delivered" if self.is_cut() else self._source
 
     def deliveries(self) -> Iterator[bool]:
         """Deliver each wave that is still waiting, and yield whether it was the last. Yields at least once."""

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tailback.session import target_folder
 from tailback.sources import kafka
-from tailback.sources.store import Folder, LogTable, empty_frame
+from tailback.sources.store import Folder, LogTable, StateTable, empty_frame
 from tailback.sources.tables import follow_table
 from tailback.streaming.backlog import Backlog
 
@@ -80,8 +80,9 @@ class StreamRun:
         return (kafka.follow_topic if kafka.is_kafka(location) else follow_table)(self.spark, location, table)
 
     def stream_for_parsing(self, table: str) -> DataFrame:
-        """Open a table of raw text, spread over all cores: a trigger often brings just one file."""
-        return self.stream(table).repartition(self.spark.sparkContext.defaultParallelism, "seq")
+        """Open a table of raw text, spread over all cores: unless it is a wave, a trigger often brings one file."""
+        rows = self.stream(table)
+        return rows if self._backlog.is_cut() else rows.repartition(self.spark.sparkContext.defaultParallelism, "seq")
 
     def closing_batches(self, events: DataFrame, wait: int) -> DataFrame:
         """Watermark ``batch``, so that aggregates by it are emitted ``wait`` seconds later, or at the end of input.

@@ -12,7 +12,7 @@ from tests.support import message, ping, report
 
 _BURSTS = [datetime(2025, 3, 16, 22) + timedelta(minutes=minutes) for minutes in (0, 10, 16, 60, 120, 135, 180, 3000)]
 _ROUTES = [42, 42, 42, 0, 7, 1001]
-_USERS = ["shared", "shared", "shared", "", " a", "a", "A", "é", "é", 'say "hi"', "\U0001f697"]
+_USERS = ["shared", "shared", "shared", "", " a", "a", "A", "\u00e9", "e\u0301", 'say "hi"', "\U0001f697"]
 _LAGS = [0.25] * 12 + [3.9, 45, 600, 600.000001, -600, -600.5, -20, 5000]
 
 
