@@ -38,7 +38,28 @@ _OPTION_HELP = {
     "distance": "how many segments behind an incident a commuter is affected",
     "lateness": "seconds by which a row's time may differ from its arrival",
     "grace": "seconds by which one topic may lag behind the other",
+    "queue": "location of the queue, if it is not in the source",
+    "store": "location of the counter store, if it is not in the source",
+    "history": "location of the history table, if it is not in the target",
+    "log": "folder of a stored event log",
+    "split": "first day of the later part of the data",
+    "until": "first day to leave for the next run",
+    "start": "first training day",
+    "training_days": "days to learn from",
+    "forecast_days": "days to forecast",
+    "places": "length of each ranking",
+    "segments": "how many segments apart two reports of one incident can be",
+    "seconds": "how many seconds apart two reports of one incident can be",
+    "lifetime": "seconds for which a commuter's last position is trusted",
+    "gap": "seconds without a ping that end a trip",
+    "share": "share of all pings that makes a sender heavy",
+    "clusters": "number of kinds of road",
+    "min_pings": "pings that a road needs to have a profile",
+    "salts": "join keys over which a batch's pings are spread",
+    "overdue": "seconds after which an open incident is overdue",
+    "minutes": "length of the sliding window",
 }
+_OPTION_TYPES = {"int": int, "float": float, "date": date.fromisoformat}
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -78,15 +99,18 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    default = parameter.default
-    if isinstance(default, Schedule):
-        command.add_argument("--mode", choices=MODES, default=REPLAY.mode, help="how long to run (default: %(default)s)")
+    if isinstance(parameter.default, Schedule):
+        command.add_argument("--mode", choices=MODES, default=REPLAY.mode, help="when to stop (default: %(default)s)")
         command.add_argument("--waves", type=int, help="triggers to replay the source in (default: by its size)")
         command.add_argument("--trigger-seconds", type=int, default=REPLAY.trigger_seconds, help="pace when following")
         return
-    flag, text = "--" + parameter.name.replace("_", "-"), _OPTION_HELP.get(parameter.name, "")
-    if default is parameter.empty or default is None:
-        command.add_argument(flag, required=default is parameter.empty, help=text)
-    else:
-        parse = date.fromisoformat if isinstance(default, date) else type(default)
-        command.add_argument(flag, type=parse, default=default, help=f"{text} (default: %(default)s)".strip())
+    text = _OPTION_HELP[parameter.name]
+    if parameter.default not in (None, parameter.empty):
+        text += " (default: %(default)s)"
+    command.add_argument(
+        "--" + parameter.name.replace("_", "-"),
+        type=_OPTION_TYPES.get(parameter.annotation, str),
+        required=parameter.default is parameter.empty,
+        default=parameter.default,
+        help=text,
+    )

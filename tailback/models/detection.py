@@ -1,59 +1,66 @@
 """Recognises incidents from how commuters move, so that unreported ones can be flagged.
 
 The unit is a *cell*: a route, segment and minute with pings. Traffic crawls and piles up just behind
-an incident, so a cell is described by the volume and pace of traffic in it, beside it, shortly before
-and after it, and on its whole road. A logistic regression learns from the reports what that looks
-like when an incident has just occurred.
+an incident and flows again beyond it, so a cell is described by the volume and pace of traffic in it,
+on either side of it and on its whole road. A logistic regression learns from the reports what that
+looks like when an incident has just occurred. A cell can be scored as soon as its moves are known.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tailback.functions.clock import MINUTE
+from tailback.functions.clock import MINUTE, period_start, seconds_later
 from tailback.functions.rules import ALERT_DISTANCE
 from tailback.operators.movement import moves
-from tailback.session import checkpoint
 
-_CELL = ["route", "loc", "minute"]
+_CELL = ["route", "loc", "minute_start"]
 _MEASURES = ("pings", "moves", "stalls", "seconds", "segments")
-# The areas that describe a cell, as steps from it in (segments, minutes).
-_AROUND_CELL = {
-    "here": [(0, 0)],
-    "behind": [(-1, 0), (-2, 0)],
-    "ahead": [(1, 0), (2, 0)],
-    "earlier": [(0, -2)],
-    "later": [(0, 1)],
+# The stretches of road that describe a cell, as segments from it.
+_STRETCHES = {
+    "here": (0, 0),
+    "behind": (-2, -1),
+    "ahead": (1, 2),
+    "road": (Window.unboundedPreceding, Window.unboundedFollowing),
 }
-_AROUND_MINUTE = {"road": [(0, 0)], "road_before": [(0, -1)], "road_earlier": [(0, -2)], "road_later": [(0, 1)]}
-_MINUTE = f"floor(unix_seconds(ts) / {MINUTE})"
+# Volume, speed and share of standstill on each stretch, smoothed so that an empty one is unremarkable.
+_FEATURES = [
+    feature
+    for stretch in _STRETCHES
+    for feature in (
+        f"log1p({stretch}_pings)",
+        f"ln(({stretch}_segments + 1) / ({stretch}_seconds + 8))",
+        f"({stretch}_stalls + 1) / ({stretch}_moves + 2)",
+    )
+]
 
 
 def describe_cells(pings: DataFrame) -> DataFrame:
-    """One row per cell, with its ``minute_start`` and an array of ``features`` made from pings alone."""
+    """One row per cell, with an array of ``features`` made from pings alone."""
     sent = pings.selectExpr("route", "loc", "ts", "1 AS pings")
-    moved = moves(pings).selectExpr("route", "loc", "ts", "1 AS moves", "int(segments = 0) AS stalls", "seconds", "segments")
-    traffic = sent.unionByName(moved, allowMissingColumns=True).withColumn("minute", F.expr(_MINUTE))
-    sums = [F.expr(f"sum({name}) AS {name}") for name in _MEASURES]
-    cells = checkpoint(traffic.groupBy(*_CELL).agg(*sums))
-    roads = cells.withColumn("loc", F.lit(0)).groupBy(*_CELL).agg(*sums)
+    moved = moves(pings).drop("user_id").selectExpr("*", "1 AS moves", "int(segments = 0) AS stalls")
+    traffic = sent.unionByName(moved, allowMissingColumns=True).withColumn("minute_start", period_start("ts", MINUTE))
+    cells = traffic.groupBy(*_CELL).agg(*[F.sum(name).alias(name) for name in _MEASURES])
 
-    described = _sum_areas(cells, _AROUND_CELL).where("here_pings > 0")
-    described = described.join(_sum_areas(roads, _AROUND_MINUTE).drop("loc"), ["route", "minute"])
-    features = ", ".join(feature for area in (*_AROUND_CELL, *_AROUND_MINUTE) for feature in _features(area))
-    return described.selectExpr(*_CELL, f"timestamp_seconds(minute * {MINUTE}) AS minute_start", f"array({features}) AS features")
+    along_road = Window.partitionBy("route", "minute_start").orderBy("loc")
+    sums = {
+        f"{stretch}_{name}": F.coalesce(F.sum(name).over(along_road.rangeBetween(*reach)), F.lit(0))
+        for stretch, reach in _STRETCHES.items()
+        for name in _MEASURES
+    }
+    return cells.withColumns(sums).selectExpr(*_CELL, f"array({', '.join(_FEATURES)}) AS features")
 
 
 def label_cells(cells: DataFrame, incidents: DataFrame, distance: int = ALERT_DISTANCE) -> DataFrame:
     """Add ``label``: 1 if an incident was reported close ahead of the cell in its minute or the one before."""
-    places = incidents.selectExpr("route", "ts", f"explode(sequence(loc - {distance:d}, loc)) AS loc")
-    marked = places.selectExpr("route", "loc", f"explode(array({_MINUTE}, {_MINUTE} + 1)) AS minute", "1 AS label")
-    return cells.join(marked.distinct(), _CELL, "left").fillna(0, ["label"])
+    places = incidents.selectExpr("route", "ts", f"explode(sequence(loc - {distance:d}, loc, 1)) AS loc")
+    places = places.withColumn("reported", period_start("ts", MINUTE))
+    minutes = F.explode(F.array("reported", seconds_later("reported", MINUTE)))
+    marked = places.select("route", "loc", minutes.alias("minute_start"), F.lit(1).alias("label")).distinct()
+    return cells.join(marked, _CELL, "left").fillna(0, ["label"])
 
 
 def score_cells(training: DataFrame, cells: DataFrame) -> DataFrame:
@@ -61,33 +68,7 @@ def score_cells(training: DataFrame, cells: DataFrame) -> DataFrame:
     rate = training.selectExpr("coalesce(avg(label), 0)").first()[0]
     if rate in (0, 1):
         return cells.withColumn("score", F.lit(float(rate)))
-    vector = {"vector": array_to_vector(F.col("features"))}
-    model = LogisticRegression(featuresCol="vector", regParam=0.002, maxIter=25).fit(training.withColumns(vector))
-    scored = model.transform(cells.withColumns(vector))
-    return scored.select(*cells.columns, F.round(vector_to_array(F.col("probability"))[1], 6).alias("score"))
-
-
-def _sum_areas(cells: DataFrame, areas: Mapping[str, Sequence[tuple[int, int]]]) -> DataFrame:
-    """Send each cell's measures to the cells in whose areas it lies, and add them up there by area."""
-    targets = [
-        f"loc - ({segments}), minute - ({minutes}), {index}"
-        for index, steps in enumerate(areas.values())
-        for segments, minutes in steps
-    ]
-    sent = cells.selectExpr("route", f"stack({len(targets)}, {', '.join(targets)}) AS (loc, minute, area)", *_MEASURES)
-    return sent.groupBy(*_CELL).agg(
-        *[
-            F.expr(f"sum(IF(area = {index}, coalesce({name}, 0), 0)) AS {area}_{name}")
-            for index, area in enumerate(areas)
-            for name in _MEASURES
-        ]
-    )
-
-
-def _features(area: str) -> list[str]:
-    """Volume, speed and share of standstill in an area, smoothed so that an empty one is unremarkable."""
-    return [
-        f"log1p({area}_pings)",
-        f"ln(({area}_segments + 1) / ({area}_seconds + 8))",
-        f"({area}_stalls + 1) / ({area}_moves + 2)",
-    ]
+    examples = training.select("label", array_to_vector(F.col("features")).alias("features"))
+    model = LogisticRegression(regParam=0.002, tol=1e-4).fit(examples)
+    terms = " + ".join(f"{float(weight)!r}D * features[{index}]" for index, weight in enumerate(model.coefficients))
+    return cells.selectExpr("*", f"round(1 / (1 + exp(-({model.intercept!r}D + {terms}))), 6) AS score")

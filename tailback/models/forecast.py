@@ -18,7 +18,7 @@ from tailback.session import checkpoint
 
 _SLOT = ["weekend", "hour"]
 # The number of hours with traffic at which a road's own shape and the network's weigh the same.
-_HALF_WEIGHT_HOURS = 150
+_HALF_WEIGHT_HOURS = 600
 
 
 def hourly_load(pings: DataFrame, start: date, days: int) -> DataFrame:

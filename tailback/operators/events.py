@@ -100,15 +100,17 @@ def collect_batches(pings: DataFrame) -> DataFrame:
     return batches.selectExpr("route", "batch AS batch_start", "bigint(size(pings)) AS ping_count", "pings")
 
 
-def unnest_batches(batches: DataFrame) -> DataFrame:
-    """Expand listed batches back into single pings."""
-    return batches.select("route", "batch_start", F.inline("pings"))
-
-
 def listed_log(reports: DataFrame, batches: DataFrame) -> DataFrame:
-    """The log in the form in which it is stored for others: every report, and every batch with its pings."""
-    report_rows = reports.selectExpr("kind", "seq", "route", "batch AS batch_start", "ts", "loc", "duration")
+    """The log in the form in which it is handed to others: every report, and every batch with its pings."""
+    report_rows = reports.selectExpr("kind", "seq", "route", "batch AS batch_start", "clock", "ts", "loc", "duration")
     batch_rows = batches.selectExpr(
         "'positions' AS kind", "array_min(pings.seq) AS seq", "route", "batch_start", "get(pings, 0).ts AS ts", "pings"
     )
     return report_rows.unionByName(batch_rows, allowMissingColumns=True)
+
+
+def unlist_log(log: DataFrame) -> DataFrame:
+    """Expand a :func:`listed_log` back into batched events."""
+    pings = pings_of(log).select("kind", "route", "batch_start", F.inline("pings"))
+    events = reports_of(log).drop("pings").unionByName(pings, allowMissingColumns=True)
+    return events.withColumnRenamed("batch_start", "batch").withColumn("copies", F.expr("1L"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tailback.functions.clock import CLOCK_FORMAT, DAY, DAY_FORMAT, period_start
+from tailback.functions.clock import CLOCK_FORMAT, DAY_FORMAT, HOUR, period_start
 from tailback.operators.ordered import scan_in_order, top_per_group
 
 _CHARTED = ("users_total", "users_affected")
@@ -71,7 +71,7 @@ def own_counts(history: DataFrame) -> DataFrame:
         rows,
         ["route"],
         ["tod", *_CHARTED, "loc", "duration"],
-        period_start("tod", DAY),
+        period_start("tod", HOUR),
         totals={"step": F.lit(1)},
         previous={"earlier": F.struct(*_CHARTED)},
     )
@@ -102,7 +102,7 @@ def worst_routes(history: DataFrame, places: int) -> DataFrame:
 
 
 def row_changes(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
-    """What turns ``old`` into ``new``: ``outcome`` is ``inserted``, ``updated`` or, with the old values, ``deleted``."""
+    """The rows ``inserted``, ``updated`` or ``deleted`` from ``old`` to ``new``. Deleted ones show old values."""
     values = F.struct(*new.drop(key).columns)
     both = old.select(key, values.alias("old")).join(new.select(key, values.alias("new")), key, "full")
     outcome = "CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'deleted' ELSE 'updated' END"

@@ -7,13 +7,14 @@ The rule looks sequential, yet no route is ever walked by a single task:
 
 1. Every slice of a route's log is evaluated on its own, for each of the three states in which the
    route might enter it.
-2. A fold over one small summary per slice finds the state in which the route really does.
+2. A scan over one small summary row per slice finds the state in which the route really does.
 3. Each slice keeps the evaluation for that state.
 
-Step 1 needs only window functions. After a record of kind ``k``, accepted or not, the route cannot
+Window functions are enough for this. After a record of kind ``k``, accepted or not, the route cannot
 be expecting ``k``. It expects ``k + 1`` or ``k + 2``, which is a single bit. The next record keeps
 that bit if it is of the same kind, zeroes it if it is one further in the cycle, and flips it if it
-is one back. So the bit is the parity of the backward steps since the last forward one.
+is one back. So the bit is the parity of the flips since it was last zeroed. Step 2 uses the same
+formula, because all that a whole slice can do to one bit is to zero it or not, then flip it or not.
 """
 
 from __future__ import annotations
@@ -109,24 +110,34 @@ def _evaluate_slices(log: DataFrame, skip_repeats: bool) -> DataFrame:
 
     def expected(entry: int) -> str:
         # Before any forward step, the bit counts from what the slice's first record made of the entry state.
-        bit = f"(flips + coalesce(flips_at_zero, int((first_code + 2) % 3 = {entry}))) % 2"
+        bit = f"(flips - coalesce(flips_at_zero, -int((first_code + 2) % 3 = {entry}))) % 2"
         return f"coalesce((last_code + 1 + {bit}) % 3, {entry})"
 
     records = records.withColumn("accepts", F.array(*[F.expr(f"code = {expected(entry)}") for entry in _STATES]))
     gains = F.array(*[F.count_if(F.expr(f"accepts[{entry}]")).over(so_far) for entry in _STATES])
     ends_slice = F.lead("code").over(within).isNull()
-    return records.select(*log.columns, "accepts", gains.alias("gains"), ends_slice.alias("ends_slice"))
+    return records.select(*log.columns, "code", "accepts", gains.alias("gains"), ends_slice.alias("ends_slice"))
 
 
 def _slice_entries(evaluated: DataFrame, state: DataFrame | None) -> DataFrame:
-    """The ``entry`` turns of every slice. A route's list has one item per slice, whatever its traffic."""
-    routes = evaluated.where("ends_slice").groupBy("route")
-    routes = routes.agg(F.expr("sort_array(collect_list(struct(slice, gains))) AS slices"))
-    start = "0L"
-    if state is not None:
-        routes, start = routes.join(state.select("route", "turns"), "route", "left"), "coalesce(turns, 0L)"
-    entries = f"""
-        aggregate(slices.gains, array({start}), (entries, gains) ->
-            array_append(entries, element_at(entries, -1) + gains[int(element_at(entries, -1) % 3)]))"""
-    paired = f"arrays_zip(slices.slice, slice({entries}, 1, size(slices)))"
-    return routes.selectExpr("route", f"inline({paired}) AS (slice, entry)")
+    """The turns that a route has taken at the ``entry`` of each of its slices."""
+    slices = evaluated.where("ends_slice").select("route", "slice", "code", "gains")
+    if state is None:
+        slices = slices.withColumn("turns", F.expr("0L"))
+    else:
+        slices = slices.join(state.select("route", "turns"), "route", "left").fillna(0, ["turns"])
+
+    def bit_after(bit: int) -> str:
+        entry = f"(last_code + 1 + {bit}) % 3"
+        return f"pmod({entry} + gains[int({entry})] - code - 1, 3)"
+
+    across = Window.partitionBy("route").orderBy("slice")
+    before = across.rowsBetween(Window.unboundedPreceding, -1)
+    # The first slice follows the last record accepted so far, or on a new route an imagined clear.
+    slices = slices.withColumn("last_code", F.coalesce(F.lag("code").over(across), F.expr("(turns + 2) % 3")))
+    slices = slices.withColumn("flips", F.count_if(F.expr(f"{bit_after(0)} = 1")).over(before))
+    flips_if_zeroed = F.expr(f"IF({bit_after(0)} = {bit_after(1)}, flips, NULL)")
+    slices = slices.withColumn("flips_at_zero", F.max(flips_if_zeroed).over(before))
+    gain = F.expr("gains[int((last_code + 1 + (flips - coalesce(flips_at_zero, 0)) % 2) % 3)]")
+    entry = F.col("turns") + F.coalesce(F.sum(gain).over(before), F.lit(0))
+    return slices.select("route", "slice", entry.alias("entry"))

@@ -23,6 +23,7 @@ _BATCH = rf"2 {NUMBER}(?: {NUMBER} \S++ {TIME})++"
 _RECORD = rf"\A\s*+(?:{_REPORT}|{_BATCH})\s*+\z".replace(" ", r"\s++")
 
 _SLICES_PER_CORE = 4
+_MAX_SLICES = 4096
 
 
 def parse_records(queue: DataFrame) -> DataFrame:
@@ -85,6 +86,6 @@ def queue_log(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     at its quantiles.
     """
     log = valid_records(records).drop("pings").selectExpr("*", "seq AS batch", "ts AS clock", "1L AS copies")
-    slices = _SLICES_PER_CORE * records.sparkSession.sparkContext.defaultParallelism
+    slices = min(_SLICES_PER_CORE * records.sparkSession.sparkContext.defaultParallelism, _MAX_SLICES)
     pings = records.selectExpr("route", "seq AS batch", "explode(pings.loc) AS loc", "1L AS copies")
     return with_even_slices(log, "seq", slices), pings

@@ -31,7 +31,8 @@ def cluster_reports(incidents: DataFrame, segments: int = LINK_SEGMENTS, seconds
         )
     )
 
-    offsets = [(ahead, 0) for ahead in range(1, segments + 1)] + [(ahead, 1) for ahead in range(-segments, segments + 1)]
+    offsets = [(ahead, 0) for ahead in range(1, segments + 1)]
+    offsets += [(ahead, 1) for ahead in range(-segments, segments + 1)]
     neighbours = ", ".join(f"loc + {ahead}, period + {later}" for ahead, later in offsets)
     probes = cells.selectExpr("route", f"stack({len(offsets)}, {neighbours}) AS (loc, period)", "node AS a", "last_ts")
     pairs = probes.join(cells.selectExpr(*cell, "node AS b", "first_ts"), cell)

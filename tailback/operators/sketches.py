@@ -41,8 +41,10 @@ def heavy_senders(pings: DataFrame, share: float = 0.001) -> DataFrame:
     merger = F.spark_partition_id() % _SKETCH_MERGERS
     parts = pings.where("user_id IS NOT NULL").select("user_id", merger.alias("merger")).groupBy("merger")
     parts = parts.agg(F.count("*").alias("pings"), F.expr(f"approx_top_k_accumulate(user_id, {counters}) AS sketch"))
+    # Grouped by a constant, no pings give no row rather than an empty sketch.
     whole = parts.groupBy(F.lit("all")).agg(
         F.sum("pings").alias("total_pings"), F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch")
     )
-    top = whole.selectExpr(f"inline(approx_top_k_estimate(sketch, {candidates})) AS (user_id, ping_estimate)", "total_pings")
+    estimates = f"inline(approx_top_k_estimate(sketch, {candidates})) AS (user_id, ping_estimate)"
+    top = whole.selectExpr(estimates, "total_pings")
     return top.where(F.col("ping_estimate") >= 0.75 * share * F.col("total_pings"))

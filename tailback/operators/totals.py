@@ -87,7 +87,9 @@ def hotspots(episodes: DataFrame, places: int) -> DataFrame:
 
 def blocked_time(episodes: DataFrame) -> DataFrame:
     """Seconds with an open incident per route and day. Uncleared ones last until the latest accepted report."""
-    spans = checkpoint(episodes.selectExpr("route", "unix_seconds(opened_at) AS start", "unix_seconds(cleared_at) AS stop"))
+    spans = checkpoint(
+        episodes.selectExpr("route", "unix_seconds(opened_at) AS start", "unix_seconds(cleared_at) AS stop")
+    )
     latest = spans.selectExpr("max(coalesce(stop, start))").scalar()
     spans = spans.withColumn("stop", F.coalesce("stop", latest)).where("start < stop")
     days = spans.selectExpr("*", f"explode(sequence(start - pmod(start, {DAY}), stop - 1, {DAY})) AS midnight")

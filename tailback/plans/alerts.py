@@ -28,9 +28,9 @@ def incident_positions(
 ) -> DataFrame:
     """Each accepted incident with the pings of the first batch after it, flagged as behind or past it."""
     events = archive_events(spark, source, interval)
-    pairs = exposure.first_batch_pings(pings_of(events), find_episodes(events)).selectExpr(
-        "route", "episode", "incident_seq", "incident_loc", "batch AS batch_start", "seq AS ping_seq", "user_id", "loc", "ts"
-    )
+    incident = ("route", "episode", "incident_seq", "incident_loc")
+    ping = ("batch AS batch_start", "seq AS ping_seq", "user_id", "loc", "ts")
+    pairs = exposure.first_batch_pings(pings_of(events), find_episodes(events)).selectExpr(*incident, *ping)
     return pairs.withColumns({"is_behind": is_behind(distance), "is_past": is_past()})
 
 

@@ -25,7 +25,8 @@ POSITIONS_ASOF_INCIDENT = over(
 )
 
 USER_ALERTS = over(
-    ARCHIVE, f"SELECT incident_seq, user_id, route, incident_loc, min(ts) AS ts FROM exposed WHERE {BEHIND} GROUP BY ALL"
+    ARCHIVE,
+    f"SELECT incident_seq, user_id, route, incident_loc, min(ts) AS ts FROM exposed WHERE {BEHIND} GROUP BY ALL",
 )
 
 ALERTS_FROM_LAST_POSITION = over(

@@ -17,8 +17,8 @@ HISTORY_CHART_SERIES = " UNION ALL ".join(
 
 HISTORY_PER_INCIDENT = """
     SELECT route, row_number() OVER stored AS step, tod, loc, duration,
-           coalesce(users_total < lag(users_total) OVER stored OR users_affected < lag(users_affected) OVER stored, true)
-               AS restarted,
+           coalesce(users_total < lag(users_total) OVER stored
+                    OR users_affected < lag(users_affected) OVER stored, true) AS restarted,
            users_total - IF(restarted, 0, lag(users_total) OVER stored) AS own_total,
            users_affected - IF(restarted, 0, lag(users_affected) OVER stored) AS own_affected
     FROM (SELECT DISTINCT * FROM hist_traffic WHERE COLUMNS(* EXCLUDE (loc, duration)) IS NOT NULL)

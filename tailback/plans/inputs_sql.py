@@ -34,9 +34,9 @@ def _archive(condition: str) -> str:
             FROM incident_reports WHERE COLUMNS(*) IS NOT NULL AND occur_clear IN (0, 1) AND {condition})"""
 
 
-def _fields(topic: str, *names: str) -> str:
+def _fields(topic: str, names: str) -> str:
     body = "CASE WHEN json_valid(payload) THEN IF(json_type(payload) = 'OBJECT', payload, NULL) END"
-    values = ", ".join(f"body ->> '{name}'" for name in names)
+    values = ", ".join(f"body ->> '{name}'" for name in names.split())
     return f"(SELECT *, [{values}] AS f FROM (SELECT *, {body} AS body FROM {topic}))"
 
 
@@ -47,12 +47,12 @@ TOPICS = f"""
     position_messages AS (
         SELECT *, {number("f[1]")} AS route, {number("f[2]")} AS loc, f[3] AS user_id, {time("f[4]")} AS ts,
                route + loc IS NOT NULL AND user_id IS NOT NULL AND ts IS NOT NULL AS valid
-        FROM {_fields("user_pos", "user_route_num", "user_loc", "user_id", "ts")}),
+        FROM {_fields("user_pos", "user_route_num user_loc user_id ts")}),
     incident_messages AS (
         SELECT *, {number("f[1]")} AS route, {number("f[2]")} AS loc, {time("f[3]")} AS ts,
                CASE f[4] WHEN '1' THEN 'incident' WHEN '0' THEN 'clear' END AS kind, {number("f[5]")} AS duration,
                route + loc + duration IS NOT NULL AND ts IS NOT NULL AND kind IS NOT NULL AS valid
-        FROM {_fields("user_accident", "incident_route_num", "incident_loc", "ts", "occur_clear", "accident_duration")}),
+        FROM {_fields("user_accident", "incident_route_num incident_loc ts occur_clear accident_duration")}),
     p AS (SELECT *, arrived_at AS clock, {batch_of("arrived_at")} AS batch FROM position_messages WHERE valid),
     r AS (SELECT *, arrived_at AS clock, {batch_of("arrived_at")} AS batch FROM incident_messages WHERE valid)"""
 

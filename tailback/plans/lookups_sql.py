@@ -31,7 +31,8 @@ ROAD_CONDITIONS_ASOF = over(
 
 STORED_COUNTER_SERIES = f"""
     SELECT counter_key AS name, [{number("counter_value")}] AS data FROM counter_store
-    WHERE name IN ('users_total', 'users_affected', 'incidents_reported', 'incidents_cleared') AND data[1] IS NOT NULL"""
+    WHERE name IN ('users_total', 'users_affected', 'incidents_reported', 'incidents_cleared')
+      AND data[1] IS NOT NULL"""
 
 COUNTERS_TO_ROUTE_STATE = f"""
     SELECT split_part(counter_key, '_', -1)::BIGINT AS route,

@@ -9,9 +9,11 @@ POSITION_BATCHES = f"WITH {ARCHIVE} {SELECT_BATCHES}"
 COMMUTER_TRIPS = f"""
     WITH {ARCHIVE},
     marked AS (
-        SELECT *, coalesce(route != lag(route) OVER sent OR ts > lag(ts) OVER sent + INTERVAL 300 SECOND, true) AS starts
+        SELECT *,
+               coalesce(route != lag(route) OVER sent OR ts > lag(ts) OVER sent + INTERVAL 300 SECOND, true) AS starts
         FROM p WINDOW sent AS (PARTITION BY user_id ORDER BY ts, seq)),
-    numbered AS (SELECT *, count(*) FILTER (starts) OVER (PARTITION BY user_id ORDER BY ts, seq) AS trip_num FROM marked)
+    numbered AS (
+        SELECT *, count(*) FILTER (starts) OVER (PARTITION BY user_id ORDER BY ts, seq) AS trip_num FROM marked)
     SELECT user_id, trip_num, route, min(ts) AS started_at, max(ts) AS ended_at,
            first(loc ORDER BY ts, seq) AS first_loc, last(loc ORDER BY ts, seq) AS last_loc, count(*) AS ping_count
     FROM numbered GROUP BY ALL"""

@@ -23,10 +23,22 @@ _DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Keeps streaming state off the heap, and uploads only what a trigger changed.
+CLUSTER_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def build_session(name: str = "tailback", conf: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the recommended settings, overridden by ``conf``."""
-    return SparkSession.builder.appName(name).config(map={**_DEFAULTS, **(conf or {})}).getOrCreate()
+    spark = SparkSession.builder.appName(name).config(map={**_DEFAULTS, **(conf or {})}).getOrCreate()
+    if not _is_local(spark):
+        for key, value in CLUSTER_STATE_STORE.items():
+            spark.conf.set(key, spark.conf.get(key, None) or value)
+    return spark
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -43,7 +55,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if not _is_local(spark):
         raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tailback-"))
     return context.getCheckpointDir()
@@ -60,3 +72,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(rows.sparkSession))
     return rows.checkpoint()
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")

@@ -125,7 +125,8 @@ def stream_overdue_incidents(
         episodes = tracker.advance(trigger, event_log(events), pings_of(events)).episodes
         episodes = episodes.withColumns({"due_at": seconds_later("opened_at", overdue), "loc": F.col("incident_loc")})
         missed = episodes.where("cleared_at IS NULL OR cleared_at > due_at")
-        notices.append(missed.withColumn("batch", period_start("due_at", interval)).join(alarms, "batch", "semi"), trigger)
+        due_now = missed.withColumn("batch", period_start("due_at", interval)).join(alarms, "batch", "left_semi")
+        notices.append(due_now, trigger)
 
     events = _with_alarms(_merged(_timely_feeds(run, interval, lateness)), overdue, interval)
     run.log_and_analyse(tally(run.closing_batches(events, _wait(interval, lateness) + overdue)), "events", analyse)
@@ -141,12 +142,20 @@ def stream_dedup_pings(
     schedule: Schedule = REPLAY,
     lateness: int = LATENESS_SECONDS,
 ) -> DataFrame:
-    """Append each ping to ``distinct_pings`` when it is first seen, dropping its replays and resends."""
+    """Append each ping to ``distinct_pings`` when it is first seen, dropping its replays and resends.
+
+    ``dropDuplicates`` would shuffle a flood of copies of one ping to one task, whereas an aggregate
+    merges them first. A ping is new if all its copies so far carry the same trigger's time.
+    """
     run = StreamRun(spark, source, target, ["pings"], schedule)
-    (pings,) = _timely_feeds(run, BATCH_SECONDS, lateness)
-    identity = ["user_id", "ts", "route", "loc"]
-    pings = pings.select(*identity, "seq").withWatermark("ts", f"{_wait(1, lateness)} seconds")
-    return run.execute_into(pings.dropDuplicates(identity), "distinct_pings")
+    (pings,) = _timely_feeds(run, 1, lateness)
+    stamped = pings.withWatermark("ts", f"{_wait(1, lateness)} seconds").withColumn("trigger", F.current_timestamp())
+    seen = stamped.groupBy("user_id", "ts", "route", "loc").agg(
+        F.min("seq").alias("seq"), (F.min("trigger") == F.max("trigger")).alias("is_new")
+    )
+    table = run.append_updates(seen.where("is_new").drop("is_new"), "distinct_pings")
+    run.execute()
+    return table.read()
 
 
 def stream_last_position(
@@ -181,7 +190,8 @@ def stream_route_load(
     window = F.window("batch", f"{minutes:d} minutes", "1 minute")
     commuters = run.closing_batches(pings, _wait(MINUTE, lateness)).groupBy("route", window, "user_id").count()
     load = commuters.groupBy("route", "window").agg(F.sum("count").alias("ping_count"), F.count("*").alias("commuters"))
-    return run.execute_into(load.selectExpr("route", "window.start AS window_start", "ping_count", "commuters"), "route_load")
+    windows = load.selectExpr("route", "window.start AS window_start", "ping_count", "commuters")
+    return run.execute_into(windows, "route_load")
 
 
 def _timely_feeds(run: StreamRun, interval: int, lateness: int) -> list[DataFrame]:
@@ -202,7 +212,8 @@ def _wait(interval: int, lateness: int) -> int:
 
 def _with_alarms(events: DataFrame, delay: int, interval: int) -> DataFrame:
     """Add for each event a row of kind ``alarm`` that has nothing but a batch, ``delay`` seconds later."""
-    doubled = events.select("*", seconds_later("ts", delay).alias("due_at"), F.expr("explode(array(false, true)) AS alarm"))
+    timed = events.withColumn("due_at", seconds_later("ts", delay))
+    doubled = timed.selectExpr("*", "explode(array(false, true)) AS alarm")
     alarm = {"kind": F.lit("alarm"), "batch": period_start("due_at", interval)}
     return doubled.select(
         *[F.when(F.col("alarm"), alarm.get(name)).otherwise(F.col(name)).alias(name) for name in events.columns]

@@ -35,14 +35,17 @@ class Backlog:
         cores = self._spark.sparkContext.defaultParallelism
         waves = waves or math.ceil(sum(sizes.values()) / (_WAVE_BYTES_PER_CORE * cores))
         present = [name for name, size in sizes.items() if size]
-        if waves < 2 or not present or self.is_cut():
+        if not present:
+            raise FileNotFoundError(f"There is no {' or '.join(self._tables)} to replay in {self._source}.")
+        if waves < 2 or self.is_cut():
             return
         tables = [read_table(self._spark, self._source, name).withColumn("feed", F.lit(name)) for name in present]
         rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
         arrival = [name for name in ("arrived_at", "seq") if name in rows.columns]
         # Consecutive ranges make up a wave, which thereby has a file for every core.
         ranges = rows.repartitionByRange(waves * cores, *arrival)
-        self._folder.write(ranges.selectExpr("*", f"spark_partition_id() DIV {cores} AS wave"), "waves", ["wave", "feed"])
+        numbered = ranges.selectExpr("*", f"spark_partition_id() DIV {cores} AS wave")
+        self._folder.write(numbered, "waves", ["wave", "feed"])
 
     def is_cut(self) -> bool:
         """Whether the backlog has been cut into waves."""

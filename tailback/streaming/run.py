@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
@@ -21,7 +22,10 @@ MODES = ("replay", "catch_up", "follow")
 TriggerHandler = Callable[[DataFrame, int], None]
 
 _END_OF_TIME = "TIMESTAMP '9999-12-31 00:00:00'"
+_TOO_LATE = "At least %d rows came too late for %s and were left out."
+
 _log = logging.getLogger(__name__)
+_settings_lock = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -69,6 +73,8 @@ class StreamRun:
         # A job that has begun on the source's own files must stay on them.
         if schedule.mode == "replay" and not self._target.holds("checkpoints"):
             self._backlog.cut(schedule.waves)
+        elif schedule.mode != "replay" and self._backlog.is_cut():
+            raise ValueError(f"{self._target.path} holds a replay, which can only be resumed as one.")
 
     def path(self, name: str) -> str:
         """Where the job keeps its table ``name``."""
@@ -98,6 +104,12 @@ class StreamRun:
         """Append a stream to the table ``name``, exactly once."""
         self._writers[name] = rows.writeStream.format("parquet").option("path", self.path(name))
 
+    def append_updates(self, rows: DataFrame, name: str) -> LogTable:
+        """Append the rows of a streaming aggregate that each trigger changes to the table ``name``."""
+        table = LogTable(self.spark, self.path(name), rows.schema)
+        self._writers[name] = rows.writeStream.outputMode("update").foreachBatch(_sink(table, table.append))
+        return table
+
     def upsert(self, rows: DataFrame, name: str, keys: Sequence[str]) -> StateTable:
         """Upsert the rows of a streaming aggregate that each trigger changes into the table ``name``."""
         table = StateTable(self.spark, self.path(name), rows.schema, keys)
@@ -141,20 +153,18 @@ class StreamRun:
         with self._started(availableNow=True) as queries:
             for query in queries:
                 query.awaitTermination()
-            dropped = sum(count for query in queries for count in _dropped_by_trigger(query).values())
-        if dropped:
-            raise OutOfOrderError(f"At least {dropped} rows came too late for {self._target.path} and were left out.")
+            if count := sum(_dropped_rows(queries).values()):
+                raise OutOfOrderError(_TOO_LATE % (count, self._target.path))
 
     def _follow(self) -> None:
         seconds = self._schedule.trigger_seconds
         with self._started(processingTime=f"{seconds:d} seconds") as queries:
-            reported = {query.id: -1 for query in queries}
+            reported = {}
             while not any(query.awaitTermination(seconds) for query in queries):
-                for query in queries:
-                    for trigger, count in _dropped_by_trigger(query).items():
-                        if trigger > reported[query.id]:
-                            _log.error("At least %d rows came too late for %s and were left out.", count, self._target.path)
-                            reported[query.id] = trigger
+                dropped = _dropped_rows(queries)
+                if count := sum(dropped[trigger] for trigger in dropped.keys() - reported.keys()):
+                    _log.error(_TOO_LATE, count, self._target.path)
+                reported = dropped
 
     @contextmanager
     def _started(self, **trigger: str | bool) -> Iterator[list[StreamingQuery]]:
@@ -166,7 +176,7 @@ class StreamRun:
             settings["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
         with ExitStack() as running:
             queries = []
-            with _temporarily(self.spark, settings):
+            with _settings_lock, _temporarily(self.spark, settings):
                 for name, writer in self._writers.items():
                     checkpoint = self.path(f"checkpoints/{name}")
                     queries.append(writer.option("checkpointLocation", checkpoint).trigger(**trigger).start())
@@ -185,12 +195,14 @@ def _sink(table: LogTable | StateTable, handle: TriggerHandler) -> TriggerHandle
     return sink
 
 
-def _dropped_by_trigger(query: StreamingQuery) -> dict[int, int]:
-    counts = {
-        progress.batchId: sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
+def _dropped_rows(queries: Sequence[StreamingQuery]) -> dict[tuple[str, int], int]:
+    """How many rows the watermark turned away in each recent trigger of each query."""
+    return {
+        (query.id, progress.batchId): dropped
+        for query in queries
         for progress in query.recentProgress
+        if (dropped := sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators))
     }
-    return {trigger: count for trigger, count in counts.items() if count}
 
 
 @contextmanager

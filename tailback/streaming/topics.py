@@ -41,7 +41,7 @@ def stream_topics_to_event_log(
     run = StreamRun(spark, source, target, TOPICS, schedule)
     events = _topic_events(run, interval)
     batches = collect_batches(run.closing_batches(pings_of(events), interval + grace))
-    return run.execute_into(listed_log(reports_of(events), batches), "event_log")
+    return run.execute_into(listed_log(reports_of(events), batches), "event_log").drop("clock")
 
 
 def stream_topic_join(

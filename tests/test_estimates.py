@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from tailback.operators.sketches import heavy_senders
 from tailback.plans import learning, traffic
 from tailback.plans.incidents import approx_clearance_percentiles
 from tailback.plans.incidents_sql import INCIDENT_EPISODES
@@ -13,7 +14,9 @@ from tailback.plans.inputs_sql import ARCHIVE
 from tests.catalogue import JOBS
 from tests.support import assert_matches_sql, assert_rows, at, ping, rows_of, run_sql, write_tables
 
-ESTIMATING_JOBS = [name for name, job in JOBS.items() if name.startswith("approx_") or job.__module__ == learning.__name__]
+ESTIMATING_JOBS = [
+    name for name, job in JOBS.items() if name.startswith("approx_") or job.__module__ == learning.__name__
+]
 
 
 @pytest.fixture(scope="module")
@@ -31,7 +34,7 @@ def stored_rows(folder, name):
 
 
 def test_distinct_commuters_are_close_at_every_level(spark, source):
-    sql = f"WITH {ARCHIVE} SELECT route, ts::DATE AS idate, count(*), count(DISTINCT user_id) FROM p GROUP BY CUBE (1, 2)"
+    sql = f"WITH {ARCHIVE} SELECT route, ts::DATE, count(*), count(DISTINCT user_id) FROM p GROUP BY CUBE (1, 2)"
     exact = {row[:3]: row[3] for row in rows_of(run_sql(sql, source))}
     estimates = traffic.approx_distinct_commuters(spark, source).collect()
     assert len(estimates) == len(exact)
@@ -41,7 +44,8 @@ def test_distinct_commuters_are_close_at_every_level(spark, source):
 
 
 def test_heavy_senders_are_all_found_and_light_ones_left_out(spark, source):
-    exact = dict(list(rows_of(run_sql("SELECT user_id, count(*) FROM pings WHERE user_id IS NOT NULL GROUP BY 1", source))))
+    counts = run_sql("SELECT user_id, count(*) FROM pings WHERE user_id IS NOT NULL GROUP BY 1", source)
+    exact = dict(rows_of(counts).elements())
     total = sum(exact.values())
     found = traffic.approx_heavy_senders(spark, source).collect()
     assert {user for user, pings in exact.items() if pings >= total / 1000} <= {row.user_id for row in found}
@@ -52,8 +56,10 @@ def test_heavy_senders_are_all_found_and_light_ones_left_out(spark, source):
 
 
 def test_heavy_senders_stand_out_of_more_ids_than_the_sketch_holds(spark):
-    ids = "CASE WHEN id % 1000 = 1 THEN '' WHEN id % 2001 = 2 THEN 'light' WHEN id % 3 = 0 THEN 'busy' ELSE string(id) END"
-    found = traffic.heavy_senders(spark.range(600_000, numPartitions=6).selectExpr(f"{ids} AS user_id"))
+    ids = """
+        CASE WHEN id % 1000 = 1 THEN '' WHEN id % 2001 = 2 THEN 'light' WHEN id % 3 = 0 THEN 'busy'
+        ELSE string(id) END"""
+    found = heavy_senders(spark.range(600_000, numPartitions=6).selectExpr(f"{ids} AS user_id"))
     assert_rows(found.select("user_id"), [("",), ("busy",)])
 
 
@@ -85,7 +91,8 @@ def test_durations_beat_the_mean_and_ignore_the_durations_to_come(spark, sample,
 
 
 def test_durations_are_null_only_without_anything_to_learn_from(spark, rough):
-    assert learning.incident_duration_model(spark, rough).selectExpr("every(coalesce(predicted >= 0, false))").first()[0]
+    trained = learning.incident_duration_model(spark, rough)
+    assert trained.selectExpr("every(coalesce(predicted >= 0, false))").first()[0]
     untrained = learning.incident_duration_model(spark, rough, split=date(2020, 1, 1))
     assert untrained.selectExpr("every(predicted IS NULL)").first()[0]
 

@@ -104,7 +104,9 @@ def test_scenario_leaves_two_incidents_open(spark, scenario):
     assert_rows(incidents.global_summary(spark, scenario).drop("summary_json"), [(4, 3, 2, 2, 4, 2)])
 
 
-@pytest.mark.parametrize(("distance", "users"), [(0, ["user1"]), (2, ["user1", "user4"]), (3, ["user1", "user2", "user4"])])
+@pytest.mark.parametrize(
+    ("distance", "users"), [(0, ["user1"]), (2, ["user1", "user4"]), (3, ["user1", "user2", "user4"])]
+)
 def test_scenario_alerts_each_commuter_in_reach_once(spark, scenario, distance, users):
     told = alerts.user_alerts(spark, scenario, distance=distance).select("incident_seq", "user_id")
     assert_rows(told, [(4, user) for user in users])

@@ -58,7 +58,8 @@ INVALID_PINGS = {
         PING.replace('"u"', "null").replace('"7"', '"x"'),
     ],
     "bad_value": [
-        *[PING.replace('"7"', bad) for bad in ['""', '" 7"', '"+7"', '"7.0"', r'"7\n"', '"\u0667"', "-0", "7e0", "9" * 19]],
+        *[PING.replace('"7"', bad) for bad in ['""', '" 7"', '"+7"', '"7.0"', r'"7\n"', '"\u0667"']],
+        *[PING.replace('"7"', unquoted) for unquoted in ["-0", "7e0", "9" * 19]],
         *[PING.replace("2025-03-05", day) for day in ["2025-02-30", "2025-3-5", "0000-01-01"]],
         *[PING.replace(" 13:00:04", clock) for clock in ["", "T13:00:04", " 24:00:00", " 13:00:60", " 13:00:04.0"]],
     ],
@@ -66,8 +67,8 @@ INVALID_PINGS = {
 
 
 def decoded(spark, folder, topic, decode, payloads):
-    rows = [{"seq": seq, "partition_num": 0, "arrived_at": at("13:01"), "payload": text} for seq, text in enumerate(payloads)]
-    return sorted(decode(read_table(spark, write_tables(folder, **{topic: rows}), topic)).collect(), key=lambda row: row.seq)
+    rows = [{"seq": seq, "payload": text} for seq, text in enumerate(payloads)]
+    return decode(read_table(spark, write_tables(folder, **{topic: rows}), topic)).orderBy("seq").collect()
 
 
 def test_valid_pings_decode_whatever_their_spelling(spark, tmp_path):

@@ -67,7 +67,8 @@ def test_a_very_long_batch_is_expanded_whole(spark, tmp_path):
 
 def test_reruns_add_only_what_is_new_in_the_queue(spark, tmp_path):
     episode = [f"1 7 5 {NOON} 1 0", f"2 7 4 a {NOON} 6 b {NOON}", f"0 7 9 {NOON} 0 8"]
-    old = {"tod": at("08:00", "2025-01-31"), "route": 1, "loc": None, "users_total": 1, "users_affected": 0, "duration": 5}
+    old = {"tod": at("08:00", "2025-01-31"), "route": 1, "loc": None}
+    old |= {"users_total": 1, "users_affected": 0, "duration": 5}
     store = [{"counter_key": "users_total_on_route_7", "counter_value": "10"}]
     tables = {"raw_input": records(*episode), "counter_store": store, "hist_traffic": [old, old]}
     source, target = write_tables(tmp_path / "source", **tables), str(tmp_path / "target")

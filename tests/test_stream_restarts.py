@@ -57,7 +57,11 @@ def test_an_unordered_backlog_is_replayed_in_waves(spark, rough, tmp_path, name)
 
 @pytest.mark.parametrize(
     ("name", "table"),
-    [("stream_user_alerts", "alerted"), ("stream_incident_history", "history"), ("stream_last_position", "last_positions")],
+    [
+        ("stream_user_alerts", "alerted"),
+        ("stream_incident_history", "history"),
+        ("stream_last_position", "last_positions"),
+    ],
 )
 def test_a_trigger_that_fails_after_writing_is_not_counted_twice(spark, rough, tmp_path, monkeypatch, name, table):
     write, writes = Folder.write, count(1)
