@@ -43,7 +43,7 @@ def _assign(profiles: DataFrame, clusters: int) -> DataFrame:
         return profiles.withColumn("cluster_num", F.lit(0))
     points = profiles.withColumn("features", array_to_vector(F.col("profile")))
     for seed in _SEEDS:
-        model = KMeans(k=clusters, seed=seed, tol=0.0, maxIter=300, predictionCol="cluster_num").fit(points)
+        model = KMeans(k=clusters, seed=seed, tol=1e-9, maxIter=300, predictionCol="cluster_num").fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
             break
     return model.transform(points).drop("features")

@@ -33,7 +33,8 @@ def advance_route_state(
     """Bring the table ``route_state`` up to the start of day ``until``, reading only the days that it lacks.
 
     Returns each route that has had an incident, with the run's ``outcome`` for it. The table's
-    versions are numbered by the day that they reach, so repeating a run changes nothing.
+    versions are numbered by the day that they reach, so repeating a run changes nothing. ``date.max``
+    takes all that is left, and leaves nothing for later runs.
     """
     tracker = RouteTracker(spark, f"{target}/route_state", distance)
     version, reached = until.toordinal(), tracker.table.next_number() - 1
@@ -96,7 +97,12 @@ def late_history_repair(
 
 def _batches_between(events: DataFrame, first_day: int, end_day: int, interval: int) -> DataFrame:
     """The events whose batch starts in a range of day ordinals, so that no batch is shared by two runs."""
-    since, until = (midnight(date.fromordinal(max(day, 1))) for day in (first_day, end_day))
     # The looser bounds on ts are there to be pushed down to the scan.
-    near = F.col("ts").between(since, until + F.make_dt_interval(secs=F.lit(interval)))
-    return events.where(near & (F.col("batch") >= since) & (F.col("batch") < until))
+    if first_day > 0:
+        since = midnight(date.fromordinal(first_day))
+        events = events.where((F.col("batch") >= since) & (F.col("ts") >= since))
+    if end_day < date.max.toordinal():
+        until = midnight(date.fromordinal(end_day))
+        batch_length = F.make_dt_interval(secs=F.lit(interval))
+        events = events.where((F.col("batch") < until) & (F.col("ts") < until + batch_length))
+    return events
