@@ -13,6 +13,8 @@ DAY = 24 * HOUR
 
 BATCH_SECONDS = 4
 LATENESS_SECONDS = 10 * MINUTE
+# How much of one route's or one user's time a task takes on. Results do not depend on it.
+SLICE_SECONDS = 10 * MINUTE
 
 DAY_FORMAT = "yyyy-MM-dd"
 CLOCK_FORMAT = "HH:mm:ss"
@@ -27,6 +29,11 @@ def period_start(column: str, seconds: int) -> Column:
     return F.expr(f"timestamp_seconds({epoch} - pmod({epoch}, {seconds:d}))")
 
 
+def time_slice(column: str) -> Column:
+    """The slice of time that a timestamp falls in, for operators that must not see a whole key at once."""
+    return period_start(column, SLICE_SECONDS)
+
+
 def midnight(day: date) -> Column:
     """The start of a calendar day."""
     return F.expr(f"TIMESTAMP '{day.isoformat()} 00:00:00Z'")

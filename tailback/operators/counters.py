@@ -31,6 +31,34 @@ def with_consistency(routes: DataFrame) -> DataFrame:
     return routes.selectExpr("*", "incidents_reported - incidents_cleared = int(open_loc IS NOT NULL) AS consistent")
 
 
+def audit_against_history(routes: DataFrame, history: DataFrame) -> DataFrame:
+    """Compare each route's user counters with the copy of them in its latest history row.
+
+    ``verdict`` is ``behind_history`` if counts were wiped or lost since, and ``ahead_of_history`` if
+    they grew although no incident is open, which means that history lacks a row. Otherwise it is
+    ``agrees``, or ``no_counters`` or ``no_history`` where there is nothing to compare with.
+    """
+    usable = history.dropna(subset=["tod", "route", "users_total", "users_affected"])
+    latest = usable.groupBy("route").agg(F.expr("max(struct(tod, users_total, users_affected)) AS latest"))
+    verdict = """
+        CASE WHEN users_total IS NULL OR users_affected IS NULL THEN 'no_counters'
+             WHEN latest IS NULL THEN 'no_history'
+             WHEN users_total < latest.users_total OR users_affected < latest.users_affected THEN 'behind_history'
+             WHEN open_loc IS NOT NULL THEN 'agrees'
+             WHEN users_total > latest.users_total OR users_affected > latest.users_affected THEN 'ahead_of_history'
+             ELSE 'agrees'
+        END"""
+    return routes.join(latest, "route", "full").selectExpr(
+        "route",
+        "users_total",
+        "users_affected",
+        "latest.tod AS last_cleared",
+        "latest.users_total AS history_total",
+        "latest.users_affected AS history_affected",
+        f"{verdict} AS verdict",
+    )
+
+
 def counter_changes(store: DataFrame, episodes: DataFrame) -> DataFrame:
     """The keys that ``episodes`` write, with their new ``counter_value``, which is null to delete a key.
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tailback.functions.clock import BATCH_SECONDS, HOUR, period_start
+from tailback.functions.clock import BATCH_SECONDS, period_start, time_slice
 from tailback.operators.messages import report_kind
 
 _COPIES_PER_ROW = 10_000
@@ -69,7 +69,7 @@ def tally(events: DataFrame) -> DataFrame:
 
 
 def event_log(events: DataFrame) -> DataFrame:
-    """Reduce events to the log that the incident lifecycle runs on, in slices of an hour.
+    """Reduce events to the log that the incident lifecycle runs on, cut into slices of time.
 
     A batch's pings become one record with their smallest ``seq`` and ``ts``. Replays of a report
     become one record with a number of ``copies``. Both merges begin before the shuffle.
@@ -79,7 +79,7 @@ def event_log(events: DataFrame) -> DataFrame:
     log = reports.agg(F.sum("copies").alias("copies")).unionByName(
         batches.selectExpr("*", "'positions' AS kind", "1L AS copies"), allowMissingColumns=True
     )
-    return log.withColumn("slice", period_start("batch", HOUR))
+    return log.withColumn("slice", time_slice("batch"))
 
 
 def each_copy(records: DataFrame) -> DataFrame:

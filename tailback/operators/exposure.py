@@ -17,6 +17,7 @@ from tailback.functions.rules import ALERT_DISTANCE, is_behind
 from tailback.operators.episodes import counted_batches
 from tailback.operators.events import ping_list
 from tailback.operators.joins import broadcast_if_small
+from tailback.operators.lifecycle import accepted_incidents
 from tailback.operators.movement import sightings
 from tailback.session import checkpoint
 
@@ -63,13 +64,6 @@ def first_batch_pings(pings: DataFrame, episodes: DataFrame) -> DataFrame:
     return pings.join(broadcast_if_small(checkpoint(counted_batches(episodes))), ["route", "batch"])
 
 
-def accepted_incidents(lifecycle: DataFrame) -> DataFrame:
-    """The incident of each episode that begins in ``lifecycle``."""
-    return lifecycle.where("accepted AND kind = 'incident'").selectExpr(
-        "route", "episode", "seq AS incident_seq", "loc AS incident_loc", "ts AS opened_at", "batch AS opened_batch"
-    )
-
-
 def with_open_incident(
     pings: DataFrame, lifecycle: DataFrame, incidents: DataFrame | None = None, how: str = "inner"
 ) -> DataFrame:

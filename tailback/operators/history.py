@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tailback.functions.clock import CLOCK_FORMAT, DAY_FORMAT, HOUR, period_start
+from tailback.functions.clock import CLOCK_FORMAT, DAY_FORMAT, time_slice
 from tailback.operators.ordered import scan_in_order, top_per_group
 
 _CHARTED = ("users_total", "users_affected")
@@ -71,7 +71,7 @@ def own_counts(history: DataFrame) -> DataFrame:
         rows,
         ["route"],
         ["tod", *_CHARTED, "loc", "duration"],
-        period_start("tod", HOUR),
+        time_slice("tod"),
         totals={"step": F.lit(1)},
         previous={"earlier": F.struct(*_CHARTED)},
     )
@@ -82,6 +82,7 @@ def own_counts(history: DataFrame) -> DataFrame:
         "tod",
         "loc",
         "duration",
+        *_CHARTED,
         "restarted",
         "users_total - IF(restarted, 0, earlier.users_total) AS own_total",
         "users_affected - IF(restarted, 0, earlier.users_affected) AS own_affected",

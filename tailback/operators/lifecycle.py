@@ -54,6 +54,13 @@ def accepted_records(log: DataFrame, state: DataFrame | None = None) -> DataFram
     return run_lifecycle(log, state, skip_repeats=True).where("accepted")
 
 
+def accepted_incidents(lifecycle: DataFrame) -> DataFrame:
+    """The incident of each episode that begins in ``lifecycle``."""
+    return lifecycle.where("accepted AND kind = 'incident'").selectExpr(
+        "route", "episode", "seq AS incident_seq", "loc AS incident_loc", "ts AS opened_at", "batch AS opened_batch"
+    )
+
+
 def number_steps(lifecycle: DataFrame) -> DataFrame:
     """One row per copy of each record, with its ``step`` on the route and the states around it."""
     counted = scan_in_order(
@@ -87,6 +94,16 @@ def dropped_records(lifecycle: DataFrame) -> DataFrame:
     return dropped.selectExpr("route", "batch AS batch_start", "kind", "seq", f"{reason} AS reason")
 
 
+def masked_reports(lifecycle: DataFrame, segments: int) -> DataFrame:
+    """Per open incident and place more than ``segments`` from it: the incident reports dropped because of it."""
+    dropped = lifecycle.where("kind = 'incident' AND NOT accepted")
+    elsewhere = dropped.join(accepted_incidents(lifecycle), ["route", "episode"])
+    elsewhere = elsewhere.where(f"abs(loc - incident_loc) > {segments:d}")
+    return elsewhere.groupBy("route", "incident_seq", "incident_loc", "loc").agg(
+        F.count("*").alias("reports"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
+    )
+
+
 def _evaluate_slices(log: DataFrame, skip_repeats: bool) -> DataFrame:
     """Add two arrays indexed by the entry state: ``accepts`` this record, and ``gains`` in turns so far."""
     within = Window.partitionBy("route", "slice").orderBy(*_LOG_ORDER)

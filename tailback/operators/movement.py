@@ -8,15 +8,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tailback.functions.clock import HOUR, MINUTE, period_start, seconds_between, seconds_later
+from tailback.functions.clock import HOUR, MINUTE, period_start, seconds_between, seconds_later, time_slice
 from tailback.session import checkpoint
 
 MOVE_SECONDS = 60
 MOVE_SEGMENTS = 5
 TRIP_GAP_SECONDS = 5 * MINUTE
 
-_TRIP_SLICE_SECONDS = 10 * MINUTE
-
 
 def sightings(pings: DataFrame, horizon: int) -> DataFrame:
     """Each user's last position in each second, with ``next_ts``, ``next_route`` and ``next_loc``.
@@ -85,7 +83,7 @@ def _legs(pings: DataFrame, gap: int) -> DataFrame:
     """The parts of trips that lie within one slice, numbered from 1 in each slice by ``leg``."""
     distinct = pings.groupBy("user_id", "ts", "seq", "route", "loc").agg(F.count("*").alias("copies"))
     within = Window.partitionBy("user_id", "slice").orderBy("ts", "seq")
-    placed = distinct.withColumn("slice", period_start("ts", _TRIP_SLICE_SECONDS)).withColumns(
+    placed = distinct.withColumn("slice", time_slice("ts")).withColumns(
         {
             "position": F.row_number().over(within),
             "route_before": F.lag("route").over(within),

@@ -1,9 +1,9 @@
 """Running totals and look-backs over ordered rows, without giving a whole key to one task.
 
 A window partitioned by route would sort the busiest route in a single task. Here each key's rows
-are cut into slices, which must follow their order: hours, say. Every slice is scanned on its own,
-and only its last row takes part in a second, much smaller scan that tells the slices after it where
-they start.
+are cut into slices, which must follow their order, as spans of time do. Every slice is scanned on its
+own, and only its last row takes part in a second, much smaller scan that tells the slices after it
+where they start.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tailback.functions.clock import HOUR, period_start
+from tailback.functions.clock import time_slice
 from tailback.session import checkpoint
 
 
@@ -67,9 +67,8 @@ def asof_join(probes: DataFrame, changes: DataFrame, key: str, time: str, order:
     moments = probes.select(key, time).dropna().distinct().withColumn("_is_probe", F.lit(True))
     changes = changes.select(key, time, order, value).dropna(subset=[key, time])
     timeline = moments.unionByName(changes.withColumn("_is_probe", F.lit(False)), allowMissingColumns=True)
-    scanned = scan_in_order(
-        timeline, [key], [time, "_is_probe", order], period_start(time, HOUR), previous={"_held": F.col(value)}
-    )
+    in_order = [time, "_is_probe", order]
+    scanned = scan_in_order(timeline, [key], in_order, time_slice(time), previous={"_held": F.col(value)})
     answers = scanned.where("_is_probe").select(key, time, F.col("_held").alias(value))
     return probes.join(answers, [key, time], "left")
 

@@ -10,7 +10,7 @@ from tailback.functions.rules import ALERT_DISTANCE, is_behind, is_past
 from tailback.operators import exposure
 from tailback.operators.episodes import find_episodes
 from tailback.operators.events import event_log, in_batches, pings_of, reports_of
-from tailback.operators.lifecycle import accepted_records, run_lifecycle
+from tailback.operators.lifecycle import accepted_incidents, accepted_records, run_lifecycle
 from tailback.operators.movement import moves
 from tailback.plans.inputs import archive_events
 
@@ -68,7 +68,7 @@ def alerts_from_last_position(
 ) -> DataFrame:
     """Alert commuters at the moment an incident occurs ahead of where they were last seen."""
     events = archive_events(spark, source, interval)
-    incidents = exposure.accepted_incidents(accepted_records(event_log(events)))
+    incidents = accepted_incidents(accepted_records(event_log(events)))
     return exposure.last_position_alerts(pings_of(events), incidents, distance, lifetime)
 
 
@@ -78,7 +78,7 @@ def join_design_coverage(
     """Per route, how many affected commuters the same-batch, first-batch and while-open joins each reach."""
     pings, lifecycle = _pings_and_lifecycle(spark, source, interval)
     exposed = exposure.with_open_incident(pings, lifecycle)
-    return exposure.join_coverage(exposed, exposure.accepted_incidents(lifecycle), distance)
+    return exposure.join_coverage(exposed, accepted_incidents(lifecycle), distance)
 
 
 def commuter_exposure(

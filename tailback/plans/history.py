@@ -28,7 +28,23 @@ def history_chart_series(spark: SparkSession, source: str) -> DataFrame:
 
 def history_per_incident(spark: SparkSession, source: str) -> DataFrame:
     """Each incident's own user counts, recovered from the lifetime counters in stored history."""
-    return own_counts(read_table(spark, source, "hist_traffic"))
+    return own_counts(read_table(spark, source, "hist_traffic")).drop("users_total", "users_affected")
+
+
+def history_daily_corrected(spark: SparkSession, source: str) -> DataFrame:
+    """Users seen and affected per day, without counting earlier incidents again.
+
+    Summing stored history adds up lifetime counters, so each day repeats all the days before it.
+    This report sums each incident's own counts instead, with the legacy sums beside them.
+    """
+    incidents = own_counts(read_table(spark, source, "hist_traffic")).selectExpr(
+        "tod",
+        "own_total AS users_total",
+        "own_affected AS users_affected",
+        "users_total AS users_total_as_coded",
+        "users_affected AS users_affected_as_coded",
+    )
+    return daily_sums(split_day_time(incidents))
 
 
 def history_worst_routes(spark: SparkSession, source: str, *, places: int = 10) -> DataFrame:

@@ -15,8 +15,8 @@ HISTORY_CHART_SERIES = " UNION ALL ".join(
     for name in ("users_total", "users_affected")
 )
 
-HISTORY_PER_INCIDENT = """
-    SELECT route, row_number() OVER stored AS step, tod, loc, duration,
+_OWN_COUNTS = """
+    SELECT route, row_number() OVER stored AS step, tod, loc, duration, users_total, users_affected,
            coalesce(users_total < lag(users_total) OVER stored
                     OR users_affected < lag(users_affected) OVER stored, true) AS restarted,
            users_total - IF(restarted, 0, lag(users_total) OVER stored) AS own_total,
@@ -25,6 +25,14 @@ HISTORY_PER_INCIDENT = """
     WINDOW stored AS (
         PARTITION BY route ORDER BY tod, users_total, users_affected, loc NULLS FIRST, duration NULLS FIRST)"""
 
+HISTORY_PER_INCIDENT = f"SELECT * EXCLUDE (users_total, users_affected) FROM ({_OWN_COUNTS})"
+
+HISTORY_DAILY_CORRECTED = f"""
+    SELECT tod::DATE::TEXT AS idate, count(*) AS incidents, sum(own_total)::BIGINT AS users_total,
+           sum(own_affected)::BIGINT AS users_affected, sum(own.users_total)::BIGINT AS users_total_as_coded,
+           sum(own.users_affected)::BIGINT AS users_affected_as_coded
+    FROM ({_OWN_COUNTS}) own GROUP BY idate"""
+
 HISTORY_WORST_ROUTES = """
     SELECT month_start,
            (row_number() OVER (PARTITION BY month_start ORDER BY total_duration DESC, incidents DESC, route))::INTEGER

@@ -11,7 +11,7 @@ from tailback.operators import totals
 from tailback.operators.episodes import find_episodes, measure_episodes, with_lifetime_counts
 from tailback.operators.events import complete_reports, event_log
 from tailback.operators.history import daily_sums, history_both_ways, split_day_time
-from tailback.operators.lifecycle import accepted_records, dropped_records, number_steps, run_lifecycle
+from tailback.operators.lifecycle import accepted_records, dropped_records, masked_reports, number_steps, run_lifecycle
 from tailback.operators.report_clusters import LINK_SECONDS, LINK_SEGMENTS, cluster_reports
 from tailback.plans.inputs import archive_events
 from tailback.session import target_folder
@@ -29,6 +29,13 @@ def discarded_events(spark: SparkSession, source: str, *, interval: int = BATCH_
     return dropped_records(run_lifecycle(event_log(archive_events(spark, source, interval))))
 
 
+def masked_incidents(
+    spark: SparkSession, source: str, *, interval: int = BATCH_SECONDS, segments: int = LINK_SEGMENTS
+) -> DataFrame:
+    """Incidents that nobody was warned of, because their road already had another one open somewhere else."""
+    return masked_reports(run_lifecycle(event_log(archive_events(spark, source, interval))), segments)
+
+
 def incident_episodes(spark: SparkSession, source: str, *, interval: int = BATCH_SECONDS) -> DataFrame:
     """Each accepted incident with the clear that closes it, if any."""
     return find_episodes(archive_events(spark, source, interval)).select(

@@ -19,6 +19,15 @@ DISCARDED_EVENTS = over(
     FROM lifecycle WHERE NOT accepted""",
 )
 
+MASKED_INCIDENTS = over(
+    ARCHIVE,
+    """
+    SELECT route, incident_seq, incident_loc, loc, count(DISTINCT seq) AS reports, min(ts) AS first_ts,
+           max(ts) AS last_ts
+    FROM lifecycle JOIN incidents USING (route, episode)
+    WHERE kind = 'incident' AND abs(loc - incident_loc) > 2 GROUP BY ALL""",
+)
+
 INCIDENT_EPISODES = over(
     ARCHIVE,
     """

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tailback.functions.clock import BATCH_SECONDS
-from tailback.operators.counters import route_counters, stored_series, with_consistency
+from tailback.operators.counters import audit_against_history, route_counters, stored_series, with_consistency
 from tailback.operators.events import event_log
 from tailback.operators.lifecycle import accepted_records
 from tailback.operators.lookups import answer_conditions, answer_conditions_asof, answer_counters
@@ -44,5 +44,11 @@ def counters_to_route_state(spark: SparkSession, source: str, target: str | None
     return save_table(routes, f"{target_folder(spark, target)}/route_counters")
 
 
+def counter_store_audit(spark: SparkSession, source: str) -> DataFrame:
+    """Check each route's stored user counters against history, before an analyser continues from them."""
+    routes = route_counters(read_table(spark, source, "counter_store"))
+    return audit_against_history(routes, read_table(spark, source, "hist_traffic"))
+
+
 def _requests(spark: SparkSession, source: str, endpoint: str) -> DataFrame:
     return read_table(spark, source, "route_lookups").where(F.col("endpoint") == endpoint).drop("endpoint")

@@ -46,3 +46,18 @@ COUNTERS_TO_ROUTE_STATE = f"""
     WHERE regexp_full_match(
         counter_key, '(incidents_(reported|cleared)|users_(total|affected)|incident)_on_route_(0|[1-9][0-9]{{0,17}})')
     GROUP BY route"""
+
+COUNTER_STORE_AUDIT = f"""
+    WITH latest AS (
+        SELECT route, tod AS last_cleared, users_total AS history_total, users_affected AS history_affected
+        FROM hist_traffic WHERE COLUMNS(* EXCLUDE (loc, duration)) IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY route ORDER BY tod DESC, users_total DESC, users_affected DESC) = 1)
+    SELECT route, users_total, users_affected, last_cleared, history_total, history_affected,
+           CASE WHEN users_total + users_affected IS NULL THEN 'no_counters'
+                WHEN last_cleared IS NULL THEN 'no_history'
+                WHEN least(users_total - history_total, users_affected - history_affected) < 0 THEN 'behind_history'
+                WHEN open_loc IS NULL AND users_total + users_affected > history_total + history_affected
+                    THEN 'ahead_of_history'
+                ELSE 'agrees'
+           END AS verdict
+    FROM ({COUNTERS_TO_ROUTE_STATE}) FULL JOIN latest USING (route)"""

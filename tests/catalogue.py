@@ -14,5 +14,3 @@ def _sql_beside(name, job):
 
 
 SQL = {name: sql for name, job in JOBS.items() if (sql := _sql_beside(name, job))}
-STREAMS = [name for name in SQL if name.startswith("stream_")]
-BATCH_JOBS = [name for name in SQL if name not in STREAMS]

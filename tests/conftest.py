@@ -15,7 +15,7 @@ def spark(tmp_path_factory):
     session = build_session(
         "tests",
         {
-            "spark.master": "local[4]",
+            "spark.master": "local[8]",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.default.parallelism": "2",

@@ -8,12 +8,16 @@ import random
 from datetime import datetime, timedelta
 from itertools import count
 
-from tests.support import message, ping, report
+from tailback.streaming.run import Schedule
+from tests.support import at, message, ping, report, write_tables
 
 _BURSTS = [datetime(2025, 3, 16, 22) + timedelta(minutes=minutes) for minutes in (0, 10, 16, 60, 120, 135, 180, 3000)]
 _ROUTES = [42, 42, 42, 0, 7, 1001]
 _USERS = ["shared", "shared", "shared", "", " a", "a", "A", "\u00e9", "e\u0301", 'say "hi"', "\U0001f697"]
 _LAGS = [0.25] * 12 + [3.9, 45, 600, 600.000001, -600, -600.5, -20, 5000]
+# Both stops fall in the middle of a burst and of a batch.
+_STOPS = [at("22:10:01.5", "2025-03-16"), at("00:14:58.5", "2025-03-17")]
+_QUEUE_STOPS = [150, 4 * 10**14]
 
 
 def rough_tables(seed=1):
@@ -37,6 +41,27 @@ def rough_tables(seed=1):
     }
 
 
+def run_with_stops(spark, job, folder):
+    """Feed the rough tables to a streaming job in three runs, and return its final result."""
+    for tables, mode in zip(_instalments(), ["catch_up", "catch_up", "replay"], strict=True):
+        source = write_tables(folder / "source", **tables)
+        result = job(spark, source, str(folder / "target"), schedule=Schedule(mode))
+    return result
+
+
+def _instalments():
+    """The rough tables cut into three parts in arrival order."""
+    tables = rough_tables()
+    feeds = ("pings", "incident_reports", "user_pos", "user_accident")
+    for part in range(3):
+        rows = {
+            name: [row for row in tables[name] if sum(row["arrived_at"] >= stop for stop in _STOPS) == part]
+            for name in feeds
+        }
+        queue = [row for row in tables["raw_input"] if sum(row["seq"] >= stop for stop in _QUEUE_STOPS) == part]
+        yield {**rows, "raw_input": queue}
+
+
 def _moment(chance):
     return chance.choice(_BURSTS) + timedelta(seconds=chance.randint(-70, 70))
 

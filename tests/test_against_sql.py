@@ -1,21 +1,35 @@
 """Every job whose result can be stated exactly returns what its plain SQL does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from tests.catalogue import BATCH_JOBS, JOBS, SQL
+from tests.catalogue import JOBS, SQL
+from tests.rough_traffic import run_with_stops
 from tests.support import assert_matches_sql
 
 
-@pytest.mark.parametrize("name", SQL)
-def test_on_sample_traffic(spark, sample, name):
-    assert assert_matches_sql(JOBS[name](spark, sample), SQL[name], sample) > 0
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample, rough, empty, tmp_path_factory):
+    """The selected comparisons, running a few at a time: jobs this small mostly wait for their plans."""
+    folders = {"sample": sample, "rough": rough, "empty": empty}
 
+    def compare(name, tables):
+        if tables == "rough" and name.startswith("stream_"):
+            result = run_with_stops(spark, JOBS[name], tmp_path_factory.mktemp(name))
+        else:
+            result = JOBS[name](spark, folders[tables])
+        return assert_matches_sql(result, SQL[name], folders[tables])
 
-@pytest.mark.parametrize("name", BATCH_JOBS)
-def test_on_rough_traffic(spark, rough, name):
-    assert assert_matches_sql(JOBS[name](spark, rough), SQL[name], rough) > 0
+    selected = [item for item in request.session.items if item.module is request.module]
+    threads = ThreadPoolExecutor(4)
+    yield {item.name: threads.submit(compare, **item.callspec.params) for item in selected}
+    threads.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("tables", ["sample", "rough", "empty"])
 @pytest.mark.parametrize("name", SQL)
-def test_on_empty_tables(spark, empty, name):
-    assert_matches_sql(JOBS[name](spark, empty), SQL[name], empty)
+def test_job_matches_its_sql(request, comparisons, name, tables):
+    """Streams get the rough tables in three instalments, and are stopped and resumed in between."""
+    rows = comparisons[request.node.name].result()
+    assert rows > 0 or tables == "empty"

@@ -8,38 +8,9 @@ from tailback.sources.store import Folder
 from tailback.streaming.archive import stream_dedup_pings
 from tailback.streaming.archive_sql import DISTINCT_TIMELY_PINGS
 from tailback.streaming.run import Schedule
-from tests.catalogue import JOBS, SQL, STREAMS
-from tests.rough_traffic import rough_tables
-from tests.support import assert_matches_sql, at, rows_of, run_sql, write_tables
-
-# Both stops fall in the middle of a burst and of a batch.
-STOPS = [at("22:10:01.5", "2025-03-16"), at("00:14:58.5", "2025-03-17")]
-QUEUE_STOPS = [150, 4 * 10**14]
-
-
-def instalments():
-    """The rough tables cut into three parts in arrival order."""
-    tables = rough_tables()
-    feeds = ("pings", "incident_reports", "user_pos", "user_accident")
-    for part in range(3):
-        rows = {
-            name: [row for row in tables[name] if sum(row["arrived_at"] >= stop for stop in STOPS) == part]
-            for name in feeds
-        }
-        queue = [row for row in tables["raw_input"] if sum(row["seq"] >= stop for stop in QUEUE_STOPS) == part]
-        yield {**rows, "raw_input": queue}
-
-
-def run_with_stops(spark, job, tmp_path):
-    for tables, mode in zip(instalments(), ["catch_up", "catch_up", "replay"], strict=True):
-        source = write_tables(tmp_path / "source", **tables)
-        result = job(spark, source, str(tmp_path / "target"), schedule=Schedule(mode))
-    return result
-
-
-@pytest.mark.parametrize("name", STREAMS)
-def test_stopping_and_resuming_changes_nothing(spark, rough, tmp_path, name):
-    assert assert_matches_sql(run_with_stops(spark, JOBS[name], tmp_path), SQL[name], rough) > 0
+from tests.catalogue import JOBS, SQL
+from tests.rough_traffic import run_with_stops
+from tests.support import assert_matches_sql, rows_of, run_sql
 
 
 def test_copies_are_recognised_across_restarts(spark, rough, tmp_path):
