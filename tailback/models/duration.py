@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tailback.functions.clock import is_weekend
+from tailback.operators.joins import broadcast_if_small
 from tailback.session import checkpoint
 
 # The keys of each effect, and how many examples it takes to give its mean half weight.
@@ -48,7 +49,7 @@ def fit_durations(history: DataFrame) -> DurationModel:
     effects, groups = {}, groups.withColumn("predicted", F.lit(mean))
     for keys, half_weight in _EFFECTS.items():
         effect = F.expr(f"sum(total - examples * predicted) / (sum(examples) + {half_weight}) AS effect")
-        effects[keys] = checkpoint(groups.groupBy(*keys).agg(effect))
+        effects[keys] = broadcast_if_small(checkpoint(groups.groupBy(*keys).agg(effect)))
         groups = _add_effect(groups, keys, effects[keys])
     return DurationModel(mean, effects)
 

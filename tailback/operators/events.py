@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tailback.functions.clock import BATCH_SECONDS, period_start, time_slice
 from tailback.operators.messages import report_kind
 
-_COPIES_PER_ROW = 10_000
+_COPIES_PER_RUN = 10_000
 
 
 def complete_pings(pings: DataFrame) -> DataFrame:
@@ -83,10 +83,14 @@ def event_log(events: DataFrame) -> DataFrame:
 
 
 def each_copy(records: DataFrame) -> DataFrame:
-    """Repeat each row ``copies`` times, numbered by ``copy`` from 1, never building one long array."""
-    runs = records.where("copies > 0").selectExpr("*", f"explode(sequence(1L, copies, {_COPIES_PER_ROW}L)) AS _from")
-    copy = f"explode(sequence(_from, least(copies, _from + {_COPIES_PER_ROW - 1}))) AS copy"
-    return runs.selectExpr(*records.columns, copy)
+    """Repeat each row ``copies`` times, numbered by ``copy`` from 1.
+
+    The copies are dealt out to tasks in runs, so a much repeated row is not expanded by one of them.
+    """
+    runs = records.where("copies > 0").selectExpr("*", f"explode(sequence(1L, copies, {_COPIES_PER_RUN}L)) AS _from")
+    spread = runs.repartition(records.sparkSession.sparkContext.defaultParallelism, *runs.columns)
+    copy = f"explode(sequence(_from, least(copies, _from + {_COPIES_PER_RUN - 1}))) AS copy"
+    return spread.selectExpr(*records.columns, copy)
 
 
 def ping_list() -> Column:

@@ -30,6 +30,7 @@ KINDS = ("incident", "positions", "clear")
 
 # Within a batch the reports come first, then its pings as one record.
 _LOG_ORDER = ("batch", "is_pings", "clock", "seq")
+_OUTCOME = ("route", "batch", "kind", "seq", "copies", "accepted", "turns")
 _STATES = range(len(KINDS))
 
 
@@ -64,13 +65,13 @@ def accepted_incidents(lifecycle: DataFrame) -> DataFrame:
 def number_steps(lifecycle: DataFrame) -> DataFrame:
     """One row per copy of each record, with its ``step`` on the route and the states around it."""
     counted = scan_in_order(
-        lifecycle.selectExpr("*", "kind = 'positions' AS is_pings"),
+        lifecycle.selectExpr(*_OUTCOME, "slice", "clock", "kind = 'positions' AS is_pings"),
         ["route"],
         _LOG_ORDER,
         F.col("slice"),
         totals={"last_step": F.col("copies")},
     )
-    return each_copy(counted).selectExpr(
+    return each_copy(counted.select(*_OUTCOME, "last_step")).selectExpr(
         "route",
         "last_step - copies + copy AS step",
         "batch AS batch_start",
@@ -84,7 +85,7 @@ def number_steps(lifecycle: DataFrame) -> DataFrame:
 
 def dropped_records(lifecycle: DataFrame) -> DataFrame:
     """One row per copy of a record that came out of turn, with the ``reason``."""
-    dropped = each_copy(lifecycle.withColumn("copies", F.expr("copies - int(accepted)")))
+    dropped = each_copy(lifecycle.select(*_OUTCOME).withColumn("copies", F.expr("copies - int(accepted)")))
     reason = """
         CASE WHEN kind = 'incident' THEN 'already_open'
              WHEN turns % 3 = 0 THEN 'nothing_open'

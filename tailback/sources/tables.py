@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tailback.session import use_utc
+from tailback.sources.store import Folder
 
 POSITION_TOPIC = "user_pos"
 INCIDENT_TOPIC = "user_accident"
 TOPICS = (POSITION_TOPIC, INCIDENT_TOPIC)
 
+_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 _MESSAGE = "seq BIGINT, partition_num INT, arrived_at TIMESTAMP, payload STRING"
 
 SCHEMAS = {
@@ -49,15 +51,11 @@ def follow_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", "true").parquet(glob)
 
 
-def leaves_cores_idle(rows: DataFrame) -> bool:
-    """Whether a table scan has fewer splits than the cluster has cores."""
-    return rows.rdd.getNumPartitions() < rows.sparkSession.sparkContext.defaultParallelism
-
-
 def read_for_parsing(spark: SparkSession, folder: str, name: str, path: str | None = None) -> DataFrame:
-    """Read a table of raw text, spread over all cores if its files alone would not occupy them."""
-    rows = read_table(spark, folder, name, path)
-    return rows.repartition(spark.sparkContext.defaultParallelism, "seq") if leaves_cores_idle(rows) else rows
+    """Read a table of raw text, spread over all cores if it is too small for its scan to occupy them."""
+    rows, cores = read_table(spark, folder, name, path), spark.sparkContext.defaultParallelism
+    is_small = Folder(spark, path or table_path(folder, name)).size() < cores * _SMALLEST_SPLIT_BYTES
+    return rows.repartition(cores, "seq") if is_small else rows
 
 
 def _columns(name: str) -> list[str]:

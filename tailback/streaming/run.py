@@ -138,7 +138,8 @@ class StreamRun:
             return
         for is_last in self._backlog.deliveries():
             if is_last and self._schedule.mode == "replay" and self._end_marker:
-                self._end_marker.append(self.spark.sql(f"SELECT {_END_OF_TIME} AS batch"), part=0)
+                # Every run marks the end anew: restarted without new input, Spark would not emit what it still holds.
+                self._end_marker.append(self.spark.sql(f"SELECT {_END_OF_TIME} AS batch"))
             self._catch_up()
 
     def execute_into(self, rows: DataFrame, name: str) -> DataFrame:

@@ -1,8 +1,10 @@
 """Streams give the same results however their input is cut into triggers, stopped or interrupted."""
 
 from itertools import count
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql.streaming import DataStreamWriter
 
 from tailback.sources.store import Folder
 from tailback.streaming.archive import stream_dedup_pings
@@ -52,3 +54,15 @@ def test_a_finished_replay_can_be_run_again(spark, rough, tmp_path):
     name = "stream_topics_to_event_log"
     JOBS[name](spark, rough, str(tmp_path))
     assert_matches_sql(JOBS[name](spark, rough, str(tmp_path)), SQL[name], rough)
+
+
+def test_a_replay_stopped_just_before_its_last_batches_are_emitted_still_emits_them(spark, rough, tmp_path):
+    name, start = "stream_position_batches", DataStreamWriter.start
+
+    def start_without_final_trigger(writer):
+        spark.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "false")
+        return start(writer)
+
+    with patch.object(DataStreamWriter, "start", start_without_final_trigger):
+        assert JOBS[name](spark, rough, str(tmp_path)).isEmpty()
+    assert_matches_sql(JOBS[name](spark, rough, str(tmp_path)), SQL[name], rough)
