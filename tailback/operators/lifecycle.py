@@ -107,7 +107,8 @@ def masked_reports(lifecycle: DataFrame, segments: int) -> DataFrame:
 
 def _evaluate_slices(log: DataFrame, skip_repeats: bool) -> DataFrame:
     """Add two arrays indexed by the entry state: ``accepts`` this record, and ``gains`` in turns so far."""
-    within = Window.partitionBy("route", "slice").orderBy(*_LOG_ORDER)
+    # The sort compares its first key cheaply, and slices tell rows apart better than skewed routes do.
+    within = Window.partitionBy("slice", "route").orderBy(*_LOG_ORDER)
     so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = within.rowsBetween(Window.unboundedPreceding, -1)
 

@@ -30,7 +30,7 @@ def sightings(pings: DataFrame, horizon: int) -> DataFrame:
     width = max(HOUR, horizon)
     seconds = seconds.withColumns({"own_slice": period_start("ts", width), "reach": seconds_later("ts", -horizon)})
     slices = F.array_distinct(F.array("own_slice", period_start("reach", width)))
-    within = Window.partitionBy("user_id", "slice").orderBy("ts")
+    within = Window.partitionBy("slice", "user_id").orderBy("ts")
     following = {"next_ts": "ts", "next_route": "first_route", "next_loc": "first_loc"}
     linked = seconds.withColumn("slice", F.explode(slices)).withColumns(
         {name: F.lead(source).over(within) for name, source in following.items()}
@@ -82,7 +82,7 @@ def trips(pings: DataFrame, gap: int = TRIP_GAP_SECONDS) -> DataFrame:
 def _legs(pings: DataFrame, gap: int) -> DataFrame:
     """The parts of trips that lie within one slice, numbered from 1 in each slice by ``leg``."""
     distinct = pings.groupBy("user_id", "ts", "seq", "route", "loc").agg(F.count("*").alias("copies"))
-    within = Window.partitionBy("user_id", "slice").orderBy("ts", "seq")
+    within = Window.partitionBy("slice", "user_id").orderBy("ts", "seq")
     placed = distinct.withColumn("slice", time_slice("ts")).withColumns(
         {
             "position": F.row_number().over(within),

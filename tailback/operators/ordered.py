@@ -33,7 +33,7 @@ def scan_in_order(
     are not null among the rows before it.
     """
     totals, previous = totals or {}, previous or {}
-    within = Window.partitionBy(*keys, "_slice").orderBy(*order)
+    within = Window.partitionBy("_slice", *keys).orderBy(*order)
     so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = within.rowsBetween(Window.unboundedPreceding, -1)
     local = checkpoint(
