@@ -29,7 +29,11 @@ REPORT_FIELDS = {
 }
 
 _UNESCAPED = r'[^"\\\x00-\x1f]*+'
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "corrupt",
+}
 # Unquoted numbers that the JSON reader would respell: -0, and those with a fraction or exponent.
 _RESPELT_NUMBER = r'"(?<=\w")\s*:\s*((?=-0|-?\d+[.eE])-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)(?=\s*[,}])'
 
@@ -99,20 +103,19 @@ def _decode(messages: DataFrame, topic: str, fields: Mapping[str, str]) -> DataF
     layout = ", ?".join(f'"{field}": ?"{_FORMS[name].pattern or _UNESCAPED}"' for name, field in fields.items())
     usual = F.col("usual")
     parsed = messages.withColumn("usual", F.col("payload").rlike(rf"\A\{{{layout}\}}\z").eqNullSafe(True))
-    objects = _json_objects(F.when(~usual, F.col("payload")), list(fields.values()))
-    parsed = parsed.select("*", evaluated_once(objects.alias("objects")))
+    parsed = _with_body(parsed, F.when(~usual, F.col("payload")), list(fields.values()))
 
     def value(index: int, name: str) -> Column:
         pattern, convert = _FORMS[name]
         cut = F.expr(f"""substring_index(substring_index(payload, '"', {4 * index + 4}), '"', -1)""")
-        text = F.expr(f"get(objects, 0).{fields[name]}")
+        text = F.col(f"body.{fields[name]}")
         checked = F.when(text.rlike(rf"\A{pattern}\z"), text) if pattern else text
         return convert(F.when(usual, cut).otherwise(checked))
 
     typed = parsed.withColumns({name: value(index, name) for index, name in enumerate(fields)})
-    missing = " OR ".join(f"get(objects, 0).{field} IS NULL" for field in fields.values())
+    missing = " OR ".join(f"body.{field} IS NULL" for field in fields.values())
     reason = F.expr(f"""
-        CASE WHEN NOT usual AND NOT array_size(objects) <=> 1 THEN 'bad_json'
+        CASE WHEN NOT usual AND body IS NULL THEN 'bad_json'
              WHEN NOT usual AND ({missing}) THEN 'missing_field'
              WHEN {" OR ".join(f"{name} IS NULL" for name in fields)} THEN 'bad_value'
         END""")
@@ -120,14 +123,21 @@ def _decode(messages: DataFrame, topic: str, fields: Mapping[str, str]) -> DataF
     return checked.withColumns({"topic": F.lit(topic), "payload": F.expr("IF(reason IS NULL, NULL, payload)")})
 
 
-def _json_objects(payload: Column, fields: list[str]) -> Column:
-    """Parse a payload as the contents of an array of objects, with each of ``fields`` as its text.
+def _with_body(messages: DataFrame, payload: Column, fields: list[str]) -> DataFrame:
+    """Add ``body``, with each of ``fields`` as its text. It is null unless all of ``payload`` is one JSON object.
 
-    Parsed alone, an object could be followed by any text, because the JSON reader stops at its end.
+    The JSON reader ignores whatever follows the first value. So the payload is parsed inside an
+    array, ahead of a seal made from its hash, and counts only if the reader gets to the seal
+    without having had to recover from an error.
     """
-    wrapped = F.concat(F.lit("["), F.regexp_replace(payload, _RESPELT_NUMBER, '":"$1"'), F.lit("]"))
-    schema = f"ARRAY<STRUCT<{', '.join(f'{field}: STRING' for field in fields)}>>"
-    return F.from_json(F.when(payload.rlike(r"(?s)\A\s*+\{.*\}\s*+\z"), wrapped), schema, _STANDARD_JSON)
+    seal = F.xxhash64(payload).cast("string")
+    quoted = F.regexp_replace(payload, _RESPELT_NUMBER, '":"$1"')
+    envelope = F.concat(F.lit('{"objects": ['), quoted, F.lit(', {"seal": '), seal, F.lit("}]}"))
+    texts = ", ".join(f"{field}: STRING" for field in [*fields, "seal"])
+    opened = F.from_json(envelope, f"objects ARRAY<STRUCT<{texts}>>, corrupt STRING", _STANDARD_JSON)
+    parsed = messages.select("*", evaluated_once(opened.alias("envelope")))
+    is_whole = F.isnull("envelope.corrupt") & (F.expr("get(envelope.objects, 1).seal") == seal)
+    return parsed.withColumn("body", F.when(is_whole, F.get("envelope.objects", 0)))
 
 
 def _encode(rows: DataFrame, fields: Mapping[str, str]) -> DataFrame:

@@ -1,6 +1,9 @@
 """Decoding and encoding of topic messages. The corrupted payloads are made up for the tests."""
 
 import json
+import random
+import re
+from datetime import datetime
 
 import pytest
 
@@ -45,6 +48,7 @@ INVALID_PINGS = {
         f"{PING}, {PING}",
         f"[{PING}]",
         PING + "]",
+        PING + "] {}",
         PING.replace('"', "'"),
         PING.replace("}", ",}"),
         PING.replace('"u"', "NaN"),
@@ -84,6 +88,43 @@ def test_invalid_pings_keep_their_payload_and_get_the_first_reason(spark, tmp_pa
     assert [(row.payload, row.reason) for row in rows] == [(payload, reason) for payload in INVALID_PINGS[reason]]
 
 
+def plain_decode(payload):
+    """What the standard library makes of a ping: its route, loc and user id, or the reason to reject it."""
+    try:
+        body = json.loads(payload, parse_int=str, parse_float=str, parse_constant=int)
+    except ValueError:
+        return "bad_json"
+    if not isinstance(body, dict):
+        return "bad_json"
+    values = [body.get(field) for field in ("user_route_num", "user_loc", "user_id", "ts")]
+    if None in values:
+        return "missing_field"
+    route, loc, user_id, ts = (value if isinstance(value, str) else json.dumps(value) for value in values)
+    try:
+        is_time = datetime.fromisoformat(ts).isoformat(" ")[:19] == ts
+    except ValueError:
+        return "bad_value"
+    are_numbers = all(re.fullmatch("[0-9]{1,18}", number) for number in (route, loc))
+    return (int(route), int(loc), user_id) if is_time and are_numbers else "bad_value"
+
+
+def test_randomly_edited_pings_are_judged_as_the_standard_library_judges_them(spark, tmp_path):
+    chance = random.Random(0)
+    snippets = [*'{}[]",:\\ \t\n0179.e-', "", "null", "true", '"x": 1, ']
+
+    def edited():
+        text = chance.choice([PING, PING.replace('"7"', "7").replace('"u"', "12")])
+        for _ in range(chance.randint(1, 2)):
+            place = chance.randrange(len(text) + 1)
+            text = text[:place] + chance.choice(snippets) + text[place + chance.choice([0, 1, 3]) :]
+        return text
+
+    payloads = [edited() for _ in range(20_000)]
+    rows = decoded(spark, tmp_path, "user_pos", decode_positions, payloads)
+    for payload, row in zip(payloads, rows, strict=True):
+        assert (row.reason or (row.route, row.loc, row.user_id)) == plain_decode(payload), payload
+
+
 def test_a_report_flag_must_be_exactly_zero_or_one(spark, tmp_path):
     payloads = [REPORT.replace('"1"', flag) for flag in ['"1"', '"0"', "0", '"01"', '"2"', "true"]]
     rows = decoded(spark, tmp_path, "user_accident", decode_incidents, payloads)
