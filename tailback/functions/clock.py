@@ -11,7 +11,9 @@ MINUTE = 60
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
+# The length of the batches in which pings are counted.
 BATCH_SECONDS = 4
+# How far a row's own time may lie from its arrival for it to count as timely.
 LATENESS_SECONDS = 10 * MINUTE
 # How much of one route's or one user's time a task takes on. Results do not depend on it.
 SLICE_SECONDS = 10 * MINUTE

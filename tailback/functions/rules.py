@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# How many segments behind an incident a commuter still counts as affected.
 ALERT_DISTANCE = 2
 
 

@@ -16,6 +16,7 @@ from tailback.functions.clock import TIME_FORMAT
 from tailback.functions.text import NUMBER, TIME
 from tailback.sources.tables import INCIDENT_TOPIC, POSITION_TOPIC
 
+# The number of partitions of each topic.
 TOPIC_PARTITIONS = 18
 
 # The wire format: the JSON field that carries each column.

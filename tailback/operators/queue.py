@@ -20,6 +20,7 @@ from tailback.operators.ordered import with_even_slices
 _REPORT = rf"([01]) {NUMBER} {NUMBER} {TIME} \1 {NUMBER}"
 # The repetition is possessive, so that a batch of any length is matched without recursion.
 _BATCH = rf"2 {NUMBER}(?: {NUMBER} \S++ {TIME})++"
+# Each space in the patterns stands for any run of white space.
 _RECORD = rf"\A\s*+(?:{_REPORT}|{_BATCH})\s*+\z".replace(" ", r"\s++")
 
 _SLICES_PER_CORE = 4

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tailback.session import use_utc
 from tailback.sources.store import Folder
 
+# The names of the two topics, which are also those of their stored tables.
 POSITION_TOPIC = "user_pos"
 INCIDENT_TOPIC = "user_accident"
 TOPICS = (POSITION_TOPIC, INCIDENT_TOPIC)
