@@ -45,14 +45,13 @@ def continue_episodes(
     return with_user_counts(pair_episodes(accepted, open_episodes(state)), pings, distance)
 
 
-def changed_state(state: DataFrame, log: DataFrame, episodes: DataFrame) -> DataFrame:
-    """The new state of every route with a record in ``log``, given what :func:`continue_episodes` made of it."""
-    # Every record is first taken as dropped; the episodes then move the accepted ones over to turns.
-    seen = log.selectExpr("route", "copies AS dropped", "true AS changed")
+def changed_state(state: DataFrame, lifecycle: DataFrame, episodes: DataFrame) -> DataFrame:
+    """The new state of every route with a record in ``lifecycle``, given the ``episodes`` that it continued."""
+    seen = lifecycle.selectExpr(
+        "route", "int(accepted) AS turns", "copies - int(accepted) AS dropped", "true AS changed"
+    )
     gained = episodes.selectExpr(
         "route",
-        "stage - prior_stage AS turns",
-        "prior_stage - stage AS dropped",
         *[f"{new_count(name)} AS {name}" for name in USER_COUNTS],
         *[f"IF(stage < 3, {name}, NULL) AS {kept}" for kept, name in _OPEN_INCIDENT.items()],
     )

@@ -33,13 +33,13 @@ class RouteTracker:
         self.table = StateTable(spark, path, STATE_SCHEMA, ["route"])
         self._distance = distance
 
-    def advance(self, version: int, log: DataFrame, pings: DataFrame, skip_repeats: bool = True) -> Step:
+    def advance(self, version: int, log: DataFrame, pings: DataFrame) -> Step:
         """Run the lifecycle over a ``log`` that follows all earlier ones, and upsert the routes that it changes.
 
         It starts from the state before ``version``, so a repeated call finds the same and stores nothing.
         """
         state = self.table.read(before=version)
-        lifecycle = run_lifecycle(log, state, skip_repeats)
+        lifecycle = checkpoint(run_lifecycle(log, state))
         episodes = checkpoint(continue_episodes(state, lifecycle.where("accepted"), pings, self._distance))
-        self.table.upsert(changed_state(state, log, episodes), version)
+        self.table.upsert(changed_state(state, lifecycle, episodes), version)
         return Step(state, lifecycle, episodes)
