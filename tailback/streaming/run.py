@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import logging
 import threading
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tailback.session import target_folder
+from tailback.session import target_folder, temporarily
 from tailback.sources import kafka
 from tailback.sources.store import Folder, LogTable, StateTable, empty_frame
 from tailback.sources.tables import follow_table
@@ -177,7 +177,7 @@ class StreamRun:
             settings["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
         with ExitStack() as running:
             queries = []
-            with _settings_lock, _temporarily(self.spark, settings):
+            with _settings_lock, temporarily(self.spark, settings):
                 for name, writer in self._writers.items():
                     checkpoint = self.path(f"checkpoints/{name}")
                     queries.append(writer.option("checkpointLocation", checkpoint).trigger(**trigger).start())
@@ -204,18 +204,3 @@ def _dropped_rows(queries: Sequence[StreamingQuery]) -> dict[tuple[str, int], in
         for progress in query.recentProgress
         if (dropped := sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators))
     }
-
-
-@contextmanager
-def _temporarily(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    earlier = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
