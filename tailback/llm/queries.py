@@ -13,7 +13,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tailback.llm import byte_bpe, capture_index, token_files, warc
+from tailback.llm import (
+    backoff_lm,
+    byte_bpe,
+    cap_filters,
+    capture_index,
+    decontamination,
+    jaccard_join,
+    language_id,
+    repeats,
+    token_files,
+    toxicity,
+    warc,
+)
 from tailback.llm.vocabulary import Vocabulary
 from tailback.session import target_folder
 from tailback.sources.tables import table_path
@@ -38,6 +50,26 @@ def in_fold(folds: int, fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
+def repeated_substrings(spark: SparkSession, source: str) -> DataFrame:
+    """Remove every 200-byte string that occurs twice or more; report how much each document loses."""
+    cut = repeats.remove_repeats(read_corpus_table(spark, source, "documents").select("doc_id", "text"))
+    return cut.selectExpr(
+        "doc_id", "n_bytes", "n_removed", "bigint(size(spans)) AS n_spans", "sha2(kept, 256) AS kept_sha256"
+    )
+
+
+def toxicity_model(docs: DataFrame, source: str) -> toxicity.ToxicityModel:
+    """Learn toxicity from the labels in ``source`` of three quarters of ``docs``."""
+    return toxicity.train(docs, read_corpus_table(docs.sparkSession, source, "labels").where(~in_fold(4, 2)))
+
+
+def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
+    """The chance that each document is toxic, and whether that is enough to reject it."""
+    docs = read_corpus_table(spark, source, "documents").select("doc_id", "text")
+    scored = toxicity.score(docs, toxicity_model(docs, source))
+    return scored.select("doc_id", in_fold(4, 2).alias("held_out"), "score", "predicted")
+
+
 def byte_bpe_round_trip(spark: SparkSession, source: str, tokenizers: str | None = None) -> DataFrame:
     """Encode every document to byte-level BPE ids and decode them again; report the digests of both."""
     ranks = tokenizer_file(BYTE_RANKS, tokenizers)
@@ -64,3 +96,40 @@ def packed_token_ids(
     vocabulary = Vocabulary(spark, tokenizer_file(WORD_TOKENIZER, tokenizers), END_OF_DOCUMENT, by_word=True)
     token_files.write_token_files(read_corpus_table(spark, source, "documents"), folder, vocabulary)
     return token_files.read_documents(spark, folder).selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
+
+
+def embedding_duplicates(spark: SparkSession, source: str) -> DataFrame:
+    """Group the vectors of one label that a cosine of 0.93 links, and keep the first of each group."""
+    return cap_filters.embedding_components(read_corpus_table(spark, source, "embeddings"))
+
+
+def document_languages(spark: SparkSession, source: str) -> DataFrame:
+    """Predict each document's language, having learned the languages from three quarters of them."""
+    docs = read_corpus_table(spark, source, "documents")
+    predicted = language_id.predict(docs.select("doc_id", "text"), language_id.train(docs.where(~in_fold(4, 2))))
+    return predicted.select("doc_id", in_fold(4, 2).alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def language_model_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Each document's log10 probability under unigram and trigram models of four fifths of the corpus."""
+    docs = read_corpus_table(spark, source, "documents")
+    return backoff_lm.score_documents(docs.select("doc_id", "text", in_fold(5, 1).alias("held_out")))
+
+
+def shingle_components(spark: SparkSession, source: str) -> DataFrame:
+    """Group the documents that are linked by sharing 90% of their three-word shingles."""
+    docs = read_corpus_table(spark, source, "documents")
+    return jaccard_join.jaccard_components(docs, jaccard_join.Similarity(shingle_words=3, percent=90))
+
+
+def benchmark_contamination(spark: SparkSession, source: str) -> DataFrame:
+    """Whether each document contains benchmark items, even edited ones, and which."""
+    docs = read_corpus_table(spark, source, "documents").select("doc_id", "text")
+    found = decontamination.find_contamination(docs, read_corpus_table(spark, source, "benchmark"))
+    return found.selectExpr(
+        "doc_id",
+        "contaminated",
+        "bigint(size(matches)) AS n_items",
+        "array_join(matches.item_id, ',') AS item_ids",
+        "array_min(matches.distance) AS min_distance",
+    )

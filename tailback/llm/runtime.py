@@ -87,14 +87,17 @@ def map_chunks(
     rows: DataFrame,
     compute: Callable[[pa.RecordBatch], Columns],
     schema: str,
-    sized_by: str = "text",
+    sized_by: str | None = "text",
     chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
-    """Replace each chunk of rows, with about ``chunk_bytes`` in the column ``sized_by``, by what ``compute`` returns."""
+    """Replace each chunk of rows by what ``compute`` returns for it.
+
+    A chunk has about ``chunk_bytes`` in the column ``sized_by``. Without such a column, it is one Arrow batch.
+    """
 
     def each_chunk(partition: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in partition:
-            for chunk in _chunks(batch[sized_by], chunk_bytes):
+            for chunk in _chunks(batch[sized_by], chunk_bytes) if sized_by else [slice(None)]:
                 yield compute(batch[chunk])
 
     return map_partitions(rows, each_chunk, schema)
@@ -122,9 +125,18 @@ def map_groups(rows: DataFrame, keys: list[str], compute: Callable[[pa.Table], C
 
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Add the fields of ``struct`` as columns. They replace any columns of the same names."""
-    both = rows.select(F.struct("*").alias("old"), struct.alias("new"))
+    return unnest(rows, F.struct("*"), struct)
+
+
+def unnest(rows: DataFrame, old: Column, new: Column) -> DataFrame:
+    """The fields of two structs as columns, those of ``new`` replacing any of the same names in ``old``.
+
+    Operators carry a caller's row as one struct, so that its column names cannot clash with theirs.
+    """
+    both = rows.select(old.alias("old"), new.alias("new"))
     added = {name.lower() for name in both.schema["new"].dataType.names}
-    return both.select(*(both["old"][name].alias(name) for name in rows.columns if name.lower() not in added), "new.*")
+    kept = [name for name in both.schema["old"].dataType.names if name.lower() not in added]
+    return both.select(*(both["old"][name].alias(name) for name in kept), "new.*")
 
 
 def _chunks(column: pa.Array, limit: int) -> Iterator[slice]:
