@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -14,7 +15,7 @@ from tailback.session import build_session
 from tailback.streaming import analyser as live_analyser
 from tailback.streaming import archive as live_archive
 from tailback.streaming import topics as live_topics
-from tailback.streaming.run import MODES, REPLAY, Schedule
+from tailback.streaming.run import MODES, Schedule
 
 _JOB_MODULES = (
     topics,
@@ -37,13 +38,23 @@ _OPTION_HELP = {
     "interval": "length of a batch in seconds",
     "distance": "how many segments behind an incident a commuter is affected",
     "lateness": "seconds by which a row's time may differ from its arrival",
-    "grace": "seconds by which one topic may lag behind the other",
+    "grace": "seconds for which a batch waits for a feed that lags",
     "queue": "location of the queue, if it is not in the source",
-    "store": "location of the counter store, if it is not in the source",
-    "history": "location of the history table, if it is not in the target",
-    "log": "folder of a stored event log",
+    "store": "location of the counter store or of an analyser's state, if it is not in the source",
+    "history": "location of the history table, if it is not in its usual place",
+    "log": "location of the event log, if it is not in its usual place",
+    "requests": "location of the requests, if they are not in the source",
+    "state": "location of the route state, if it is not in the target",
+    "warehouse": "warehouse table, as jdbc:...#table",
+    "mode": f"when to stop: {', '.join(MODES)}",
+    "trigger_seconds": "seconds between triggers when following",
+    "trigger_bytes": "most that a trigger takes of each input (default: 32 MB a core)",
+    "recent_steps": "latest parts and versions of a table that are not merged or deleted; 0 keeps all",
+    "keep_hours": "hours for which a finished batch can be corrected (default: for ever)",
+    "cutoff": "first day whose records have not been consumed",
+    "since": "first day to take",
     "split": "first day of the later part of the data",
-    "until": "first day to leave for the next run",
+    "until": "first day to leave out",
     "start": "first training day",
     "training_days": "days to learn from",
     "forecast_days": "days to forecast",
@@ -55,7 +66,7 @@ _OPTION_HELP = {
     "share": "share of all pings that makes a sender heavy",
     "clusters": "number of kinds of road",
     "min_pings": "pings that a road needs to have a profile",
-    "salts": "join keys over which a batch's pings are spread",
+    "state_partitions": "partitions of the streaming state, fixed by a target's first run",
     "overdue": "seconds after which an open incident is overdue",
     "minutes": "length of the sliding window",
 }
@@ -90,7 +101,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(argv))
     name, output = options.pop("job"), options.pop("output")
     if "mode" in options:
-        options["schedule"] = Schedule(options.pop("mode"), options.pop("waves"), options.pop("trigger_seconds"))
+        options["schedule"] = Schedule(*[options.pop(field.name) for field in fields(Schedule)])
     result = jobs()[name](build_session(f"tailback {name}"), **options)
     if output:
         result.write.parquet(output)
@@ -100,16 +111,15 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     if isinstance(parameter.default, Schedule):
-        command.add_argument("--mode", choices=MODES, default=REPLAY.mode, help="when to stop (default: %(default)s)")
-        command.add_argument("--waves", type=int, help="triggers to replay the source in (default: by its size)")
-        command.add_argument("--trigger-seconds", type=int, default=REPLAY.trigger_seconds, help="pace when following")
+        for setting in inspect.signature(Schedule).parameters.values():
+            _add_option(command, setting)
         return
     text = _OPTION_HELP[parameter.name]
     if parameter.default not in (None, parameter.empty):
         text += " (default: %(default)s)"
     command.add_argument(
         "--" + parameter.name.replace("_", "-"),
-        type=_OPTION_TYPES.get(parameter.annotation, str),
+        type=_OPTION_TYPES.get(parameter.annotation.removesuffix(" | None"), str),
         required=parameter.default is parameter.empty,
         default=parameter.default,
         help=text,

@@ -41,6 +41,11 @@ def midnight(day: date) -> Column:
     return F.expr(f"TIMESTAMP '{day.isoformat()} 00:00:00Z'")
 
 
+def epoch_seconds(day: date) -> int:
+    """The start of a calendar day in seconds since the epoch."""
+    return (day - date(1970, 1, 1)).days * DAY
+
+
 def seconds_later(column: str, seconds: int) -> Column:
     """Move a timestamp by ``seconds``, which may be negative."""
     return F.expr(f"timestampadd(SECOND, {seconds:d}, {column})")

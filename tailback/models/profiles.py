@@ -45,5 +45,5 @@ def _assign(profiles: DataFrame, clusters: int) -> DataFrame:
     for seed in _SEEDS:
         model = KMeans(k=clusters, seed=seed, tol=1e-9, maxIter=300, predictionCol="cluster_num").fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
-            break
-    return model.transform(points).drop("features")
+            return model.transform(points).drop("features")
+    raise RuntimeError(f"k-means left one of {clusters} clusters empty in each of {len(_SEEDS)} attempts.")

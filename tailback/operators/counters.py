@@ -26,6 +26,16 @@ def route_counters(store: DataFrame) -> DataFrame:
     )
 
 
+def state_as_counters(state: DataFrame) -> DataFrame:
+    """A route state table as keys and values. A counter exists once a record that concerns it has been accepted."""
+    first_turn = {"incidents_reported": 1, "users_total": 2, "users_affected": 2, "incidents_cleared": 3}
+    routes = state.where("turns > 0").selectExpr(
+        "route", "open_loc", *[f"IF(turns >= {turn}, {name}, NULL) AS {name}" for name, turn in first_turn.items()]
+    )
+    entries = _entries(routes).where("amount IS NOT NULL")
+    return entries.selectExpr("counter_key", "string(amount) AS counter_value")
+
+
 def with_consistency(routes: DataFrame) -> DataFrame:
     """Flag whether a route has exactly one uncleared incident if it has an ``open_loc``, and else none."""
     return routes.selectExpr("*", "incidents_reported - incidents_cleared = int(open_loc IS NOT NULL) AS consistent")
@@ -34,9 +44,10 @@ def with_consistency(routes: DataFrame) -> DataFrame:
 def audit_against_history(routes: DataFrame, history: DataFrame) -> DataFrame:
     """Compare each route's user counters with the copy of them in its latest history row.
 
-    ``verdict`` is ``behind_history`` if counts were wiped or lost since, and ``ahead_of_history`` if
-    they grew although no incident is open, which means that history lacks a row. Otherwise it is
-    ``agrees``, or ``no_counters`` or ``no_history`` where there is nothing to compare with.
+    ``verdict`` is ``agrees`` if both are equal, and ``behind_history`` if counts were wiped or lost since.
+    Counters that have grown are ``ahead_of_history``, which means that history lacks a row, or
+    ``ahead_with_incident_open``, where that incident's users may explain it. Where there is nothing to
+    compare, it is ``no_counters`` or ``no_history``.
     """
     usable = history.dropna(subset=["tod", "route", "users_total", "users_affected"])
     latest = usable.groupBy("route").agg(F.expr("max(struct(tod, users_total, users_affected)) AS latest"))
@@ -44,9 +55,9 @@ def audit_against_history(routes: DataFrame, history: DataFrame) -> DataFrame:
         CASE WHEN users_total IS NULL OR users_affected IS NULL THEN 'no_counters'
              WHEN latest IS NULL THEN 'no_history'
              WHEN users_total < latest.users_total OR users_affected < latest.users_affected THEN 'behind_history'
-             WHEN open_loc IS NOT NULL THEN 'agrees'
-             WHEN users_total > latest.users_total OR users_affected > latest.users_affected THEN 'ahead_of_history'
-             ELSE 'agrees'
+             WHEN users_total = latest.users_total AND users_affected = latest.users_affected THEN 'agrees'
+             WHEN open_loc IS NOT NULL THEN 'ahead_with_incident_open'
+             ELSE 'ahead_of_history'
         END"""
     return routes.join(latest, "route", "full").selectExpr(
         "route",
@@ -72,11 +83,7 @@ def counter_changes(store: DataFrame, episodes: DataFrame) -> DataFrame:
         F.expr("sum(users_past) AS users_affected"),
         F.expr("max(IF(stage < 3, incident_loc, NULL)) AS open_loc"),
     )
-    writes = [f"'{OPEN_INCIDENT}{ON_ROUTE}' || route, open_loc, false", "'routes_affected', incidents_reported, true"]
-    writes += [f"{key}, {name}, true" for name in TOTALS for key in (f"'{name}'", f"'{name}{ON_ROUTE}' || route")]
-    entries = routes.selectExpr(f"stack({len(writes)}, {', '.join(writes)}) AS (counter_key, amount, adds)")
-    entries = entries.where("amount IS NOT NULL OR NOT adds").groupBy("counter_key", "adds")
-    merged = entries.agg(F.sum("amount").alias("amount")).join(store, "counter_key", "left")
+    merged = _entries(routes).where("amount IS NOT NULL OR NOT adds").join(store, "counter_key", "left")
     start = F.coalesce(F.when(F.col("adds"), as_number(F.col("counter_value"))), F.lit(0))
     return merged.select("counter_key", (start + F.col("amount")).cast("string").alias("counter_value"))
 
@@ -85,3 +92,11 @@ def stored_series(store: DataFrame) -> DataFrame:
     """A chart series, ``name`` and ``data``, for every key whose value is a number."""
     values = store.select(F.col("counter_key").alias("name"), as_number(F.col("counter_value")).alias("value"))
     return values.where("value IS NOT NULL").selectExpr("name", "array(value) AS data")
+
+
+def _entries(routes: DataFrame) -> DataFrame:
+    """Each key's ``amount`` from per-route totals, and whether that ``adds`` to the key's value or sets it."""
+    writes = [f"'{OPEN_INCIDENT}{ON_ROUTE}' || route, open_loc, false", "'routes_affected', incidents_reported, true"]
+    writes += [f"{key}, {name}, true" for name in TOTALS for key in (f"'{name}'", f"'{name}{ON_ROUTE}' || route")]
+    entries = routes.selectExpr(f"stack({len(writes)}, {', '.join(writes)}) AS (counter_key, amount, adds)")
+    return entries.groupBy("counter_key", "adds").agg(F.sum("amount").alias("amount"))

@@ -4,9 +4,9 @@ An episode is one row, keyed by ``route`` and ``episode``:
 
 * ``stage`` is how many of its three records have been accepted, and ``prior_stage`` how many of
   those an earlier run had accepted already;
-* ``incident_seq``, ``incident_loc`` and ``opened_at`` come from the incident;
+* ``opened_batch``, ``incident_seq``, ``incident_loc`` and ``opened_at`` come from the incident;
 * ``counted_batch``, ``positions_seq`` and ``first_ts`` come from the ping batch;
-* ``clear_seq``, ``cleared_at`` and ``duration`` come from the clear;
+* ``cleared_batch``, ``clear_seq``, ``cleared_at`` and ``duration`` come from the clear;
 * ``users_total`` counts the batch's pings, ``users_affected`` those just behind the incident and
   ``users_past`` those beyond it. A commuter who sent two pings counts twice.
 """
@@ -26,9 +26,9 @@ from tailback.session import checkpoint
 USER_COUNTS = ("users_total", "users_affected", "users_past")
 
 _CONTRIBUTIONS = {
-    "incident": {"incident_seq": "seq", "incident_loc": "loc", "opened_at": "ts"},
+    "incident": {"opened_batch": "batch", "incident_seq": "seq", "incident_loc": "loc", "opened_at": "ts"},
     "positions": {"counted_batch": "batch", "positions_seq": "seq", "first_ts": "ts"},
-    "clear": {"clear_seq": "seq", "cleared_at": "ts", "duration": "duration"},
+    "clear": {"cleared_batch": "batch", "clear_seq": "seq", "cleared_at": "ts", "duration": "duration"},
 }
 _EPISODES_PER_SLICE = 10_000
 
@@ -85,18 +85,13 @@ def counted_batches(episodes: DataFrame) -> DataFrame:
     return counted.selectExpr("route", "counted_batch AS batch", "episode", "incident_seq", "incident_loc")
 
 
-def new_count(name: str) -> str:
-    """SQL for the part of an episode's user count that no earlier run has added to the route's totals."""
-    return f"IF(prior_stage < 2, {name}, 0)"
-
-
 def with_lifetime_counts(episodes: DataFrame, opening: DataFrame | None = None) -> DataFrame:
     """Add the route's running counts up to each episode, ``lifetime_total`` and ``lifetime_past``.
 
     They start from the route's ``users_total`` and ``users_past`` in ``opening``, or else from zero.
     """
     sources = {"lifetime_total": "users_total", "lifetime_past": "users_past"}
-    totals = {name: F.expr(new_count(source)) for name, source in sources.items()}
+    totals = {name: F.col(source) for name, source in sources.items()}
     running = scan_in_order(episodes, ["route"], ["episode"], F.expr(f"episode DIV {_EPISODES_PER_SLICE}"), totals)
     if opening is None:
         return running
@@ -106,16 +101,20 @@ def with_lifetime_counts(episodes: DataFrame, opening: DataFrame | None = None)
 
 
 def transitions(episodes: DataFrame) -> DataFrame:
-    """One row per record newly accepted into an episode. Only ping batches carry user counts."""
+    """One row per record newly accepted into an episode, with all that was known of the episode after it."""
     steps = episodes.where("stage > prior_stage").selectExpr("*", "explode(sequence(prior_stage, stage - 1)) AS code")
     return steps.selectExpr(
         "route",
         "episode",
         f"array{KINDS}[code] AS kind",
+        "3 * episode - 2 + code AS turns",
+        "array(opened_batch, counted_batch, cleared_batch)[code] AS batch",
         "array(incident_seq, positions_seq, clear_seq)[code] AS seq",
+        "incident_seq",
         "incident_loc",
-        "IF(code = 1, users_total, NULL) AS users_total",
-        "IF(code = 1, users_affected, NULL) AS users_affected",
+        "opened_at",
+        *[f"IF(code >= 1, {name}, NULL) AS {name}" for name in USER_COUNTS],
+        *[f"IF(code = 2, {name}, NULL) AS {name}" for name in ("cleared_at", "duration")],
     )
 
 

@@ -59,7 +59,7 @@ def tally(events: DataFrame) -> DataFrame:
     """Merge the pings of each route, batch and segment into one event, forgetting who sent them.
 
     That is all that counting needs, and its size follows the road network rather than the traffic.
-    Reports stay apart. Works on streams whose watermark is on ``batch``.
+    Reports stay apart.
     """
     own = [F.expr(f"IF(kind = 'positions', NULL, {name}) AS report_{name}") for name in ("clock", "seq")]
     merged = events.groupBy("route", "batch", "kind", "loc", "duration", *own).agg(
@@ -85,12 +85,14 @@ def event_log(events: DataFrame) -> DataFrame:
 def each_copy(records: DataFrame) -> DataFrame:
     """Repeat each row ``copies`` times, numbered by ``copy`` from 1.
 
-    The copies are dealt out to tasks in runs, so a much repeated row is not expanded by one of them.
+    Only a much repeated row is shuffled: its copies are dealt out in runs, so that no task expands them all.
     """
-    runs = records.where("copies > 0").selectExpr("*", f"explode(sequence(1L, copies, {_COPIES_PER_RUN}L)) AS _from")
+    few = records.where(f"copies BETWEEN 1 AND {_COPIES_PER_RUN}").selectExpr("*", "1L AS _from")
+    many = records.where(f"copies > {_COPIES_PER_RUN}")
+    runs = many.selectExpr("*", f"explode(sequence(1L, copies, {_COPIES_PER_RUN}L)) AS _from")
     spread = runs.repartition(records.sparkSession.sparkContext.defaultParallelism, *runs.columns)
     copy = f"explode(sequence(_from, least(copies, _from + {_COPIES_PER_RUN - 1}))) AS copy"
-    return spread.selectExpr(*records.columns, copy)
+    return few.union(spread).selectExpr(*records.columns, copy)
 
 
 def ping_list() -> Column:
@@ -99,22 +101,6 @@ def ping_list() -> Column:
 
 
 def collect_batches(pings: DataFrame) -> DataFrame:
-    """One row per route and batch, listing its pings. Works on streams whose watermark is on ``batch``."""
+    """One row per route and batch, listing its pings."""
     batches = pings.groupBy("route", "batch").agg(ping_list().alias("pings"))
     return batches.selectExpr("route", "batch AS batch_start", "bigint(size(pings)) AS ping_count", "pings")
-
-
-def listed_log(reports: DataFrame, batches: DataFrame) -> DataFrame:
-    """The log in the form in which it is handed to others: every report, and every batch with its pings."""
-    report_rows = reports.selectExpr("kind", "seq", "route", "batch AS batch_start", "clock", "ts", "loc", "duration")
-    batch_rows = batches.selectExpr(
-        "'positions' AS kind", "array_min(pings.seq) AS seq", "route", "batch_start", "get(pings, 0).ts AS ts", "pings"
-    )
-    return report_rows.unionByName(batch_rows, allowMissingColumns=True)
-
-
-def unlist_log(log: DataFrame) -> DataFrame:
-    """Expand a :func:`listed_log` back into batched events."""
-    pings = pings_of(log).select("kind", "route", "batch_start", F.inline("pings"))
-    events = reports_of(log).drop("pings").unionByName(pings, allowMissingColumns=True)
-    return events.withColumnRenamed("batch_start", "batch").withColumn("copies", F.expr("1L"))

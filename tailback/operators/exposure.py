@@ -24,32 +24,19 @@ from tailback.session import checkpoint
 POSITION_LIFETIME_SECONDS = 60
 
 
-def same_batch_pairs(reports: DataFrame, pings: DataFrame, distance: int = ALERT_DISTANCE, salts: int = 1) -> DataFrame:
-    """Pair every incident report with every ping of its route and batch, flagging the ``affected``.
-
-    With ``salts`` above 1, a batch's pings are spread over that many join keys and its reports are
-    sent to each. Streams need this, because Spark splits hot keys only in joins of tables.
-    """
+def same_batch_pairs(reports: DataFrame, pings: DataFrame, distance: int = ALERT_DISTANCE) -> DataFrame:
+    """Pair every incident report with every ping of its route and batch, flagging the ``affected``."""
     incidents = reports.where("kind = 'incident'").selectExpr(
-        "route",
-        "batch",
-        "seq AS incident_seq",
-        "loc AS incident_loc",
-        "ts AS incident_ts",
-        f"explode(sequence(0, {salts - 1:d})) AS salt",
-    )
-    salted = pings.selectExpr(
-        "route", "batch", "seq AS ping_seq", "user_id", "loc", "ts", f"pmod(hash(seq), {salts:d}) AS salt"
+        "route", "batch", "seq AS incident_seq", "loc AS incident_loc", "ts AS incident_ts"
     )
-    pairs = incidents.join(salted, ["route", "batch", "salt"]).drop("salt")
+    pairs = incidents.join(pings.selectExpr("route", "batch", "seq AS ping_seq", "user_id", "loc", "ts"), ["route", "batch"])
     return pairs.withColumnRenamed("batch", "batch_start").withColumn("affected", is_behind(distance))
 
 
 def same_batch_lists(events: DataFrame) -> DataFrame:
     """Each incident report with the list of pings of its route and batch, if there are any.
 
-    Both sides are grouped together, so a ping is shuffled once however many reports it is listed
-    under. Works on streams whose watermark is on ``batch``.
+    Both sides are grouped together, so a ping is shuffled once however many reports it is listed under.
     """
     incident = "struct(seq AS incident_seq, loc AS incident_loc, ts AS incident_ts)"
     batches = events.groupBy("route", "batch").agg(
@@ -64,27 +51,27 @@ def first_batch_pings(pings: DataFrame, episodes: DataFrame) -> DataFrame:
     return pings.join(broadcast_if_small(checkpoint(counted_batches(episodes))), ["route", "batch"])
 
 
-def with_open_incident(
-    pings: DataFrame, lifecycle: DataFrame, incidents: DataFrame | None = None, how: str = "inner"
-) -> DataFrame:
-    """Give each ping the ``episode``, ``incident_seq`` and ``incident_loc`` open for its batch.
+def open_batches(lifecycle: DataFrame, incidents: DataFrame) -> DataFrame:
+    """The ping batches during which one of ``incidents`` was open. ``counted`` marks each episode's first.
 
-    ``counted`` marks the episode's first batch. The lifecycle has labelled every ping batch with
-    its episode, so this as-of join needs no range condition. ``incidents`` are needed only if some
-    episodes began before ``lifecycle``. With ``how="left"`` pings on clear roads are kept as well.
+    The lifecycle has labelled every ping batch with its episode, so this needs no range condition.
     """
-    incidents = accepted_incidents(lifecycle) if incidents is None else incidents
     batches = lifecycle.where("kind = 'positions' AND turns % 3 != 0")
-    batches = batches.selectExpr("route", "batch", "episode", "accepted AS counted").join(
+    return batches.selectExpr("route", "batch", "episode", "accepted AS counted").join(
         incidents.select("route", "episode", "incident_seq", "incident_loc"), ["route", "episode"]
     )
-    return pings.join(broadcast_if_small(checkpoint(batches)), ["route", "batch"], how)
+
+
+def with_open_incident(pings: DataFrame, lifecycle: DataFrame, how: str = "inner") -> DataFrame:
+    """Give each ping the columns of :func:`open_batches`. With ``how="left"``, pings on clear roads are kept too."""
+    batches = checkpoint(open_batches(lifecycle, accepted_incidents(lifecycle)))
+    return pings.join(broadcast_if_small(batches), ["route", "batch"], how)
 
 
 def first_alerts(exposed: DataFrame, distance: int = ALERT_DISTANCE) -> DataFrame:
-    """One alert per incident and commuter who came close behind it, with the ``ts`` of their first such ping."""
+    """One alert per incident and commuter who came close behind it, with the ``ts`` and ``batch`` of the first time."""
     behind = exposed.where(is_behind(distance)).groupBy("incident_seq", "user_id", "route", "incident_loc")
-    return behind.agg(F.expr("min_by(ts, struct(clock, seq)) AS ts"))
+    return behind.agg(F.expr("min_by(ts, struct(clock, seq)) AS ts"), F.min("batch").alias("batch"))
 
 
 def last_position_alerts(

@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from tailback.functions.clock import CLOCK_FORMAT, DAY_FORMAT, time_slice
 from tailback.operators.ordered import scan_in_order, top_per_group
 
+# The legacy counts of a history row, and the episode columns that hold them.
+AS_CODED = {"users_total_as_coded": "lifetime_total", "users_affected_as_coded": "lifetime_past"}
+
 _CHARTED = ("users_total", "users_affected")
 
 
-def history_rows(episodes: DataFrame, lifetime: bool = False) -> DataFrame:
-    """A history row for each cleared episode, with the clear's time and the incident's place.
+def history_rows(episodes: DataFrame, *more: str, lifetime: bool = False) -> DataFrame:
+    """A history row for each cleared episode, with the clear's time, the incident's place and any ``more`` columns.
 
     It holds the incident's own user counts, or with ``lifetime`` the route's running ones by the
     legacy rule, as stored history does.
@@ -26,6 +29,7 @@ def history_rows(episodes: DataFrame, lifetime: bool = False) -> DataFrame:
         f"{total} AS users_total",
         f"{affected} AS users_affected",
         "duration",
+        *more,
     )
 
 
@@ -39,8 +43,7 @@ def history_both_ways(episodes: DataFrame) -> DataFrame:
         "duration",
         "users_total",
         "users_affected",
-        "lifetime_total AS users_total_as_coded",
-        "lifetime_past AS users_affected_as_coded",
+        *[f"{source} AS {name}" for name, source in AS_CODED.items()],
     )
 
 
@@ -50,10 +53,20 @@ def split_day_time(history: DataFrame) -> DataFrame:
     return history.select(day.alias("idate"), clock.alias("itime"), *history.drop("tod").columns)
 
 
-def daily_sums(day_time: DataFrame) -> DataFrame:
-    """Per ``idate``: the number of ``incidents`` and the sum of every ``users_*`` column."""
-    counts = [name for name in day_time.columns if name.startswith("users_")]
-    return day_time.groupBy("idate").agg(F.count("*").alias("incidents"), *[F.sum(name).alias(name) for name in counts])
+def daily_sums(day_time: DataFrame, *more: Column) -> DataFrame:
+    """Per ``idate``: the number of ``incidents``, any ``more`` aggregates, and the sum of every ``users_*`` column."""
+    sums = [F.sum(name).alias(name) for name in day_time.columns if name.startswith("users_")]
+    return day_time.groupBy("idate").agg(F.count("*").alias("incidents"), *more, *sums)
+
+
+def corrected_daily_sums(history: DataFrame) -> DataFrame:
+    """Per day: the incidents whose own counts can be recovered, the sums of those, and the sums of all rows as stored."""
+    own = own_counts(history).selectExpr("tod", "own_total AS users_total", "own_affected AS users_affected")
+    corrected = daily_sums(split_day_time(own)).withColumnRenamed("idate", "day")
+    as_coded = [f"{name} AS {name}_as_coded" for name in _CHARTED]
+    stored = daily_sums(split_day_time(history)).selectExpr("idate", *as_coded)
+    both = stored.join(corrected, F.expr("idate = day"), "left")
+    return both.selectExpr("idate", "coalesce(incidents, 0) AS incidents", *_CHARTED, *AS_CODED)
 
 
 def chart_series(daily: DataFrame) -> DataFrame:
@@ -103,9 +116,15 @@ def worst_routes(history: DataFrame, places: int) -> DataFrame:
 
 
 def row_changes(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
-    """The rows ``inserted``, ``updated`` or ``deleted`` from ``old`` to ``new``. Deleted ones show old values."""
+    """Each ``key`` whose row differs between two tables, with the structs ``old`` and ``new``, null for no row."""
     values = F.struct(*new.drop(key).columns)
     both = old.select(key, values.alias("old")).join(new.select(key, values.alias("new")), key, "full")
+    return both.where("NOT old <=> new")
+
+
+def net_changes(changes: DataFrame, key: str, order: str) -> DataFrame:
+    """What successive :func:`row_changes` come to: rows ``inserted``, ``updated``, or ``deleted`` with old values."""
+    net = changes.groupBy(key).agg(F.min_by("old", order).alias("old"), F.max_by("new", order).alias("new"))
     outcome = "CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'deleted' ELSE 'updated' END"
-    changed = both.where("NOT old <=> new").selectExpr(key, f"{outcome} AS outcome", "coalesce(new, old) AS shown")
+    changed = net.where("NOT old <=> new").selectExpr(key, f"{outcome} AS outcome", "coalesce(new, old) AS shown")
     return changed.select(key, "outcome", "shown.*")

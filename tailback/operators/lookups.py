@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tailback.functions.clock import SLICE_SECONDS
 from tailback.functions.rules import road_text
 from tailback.functions.text import as_route, glob_to_regex
 from tailback.operators.counters import ON_ROUTE, OPEN_INCIDENT, stored_series
-from tailback.operators.ordered import asof_join
+from tailback.operators.ordered import asof_join, scan_in_order
 
 _USER_COUNTER = rf"\Ausers_(?:total|affected){ON_ROUTE}"
 
@@ -66,3 +67,46 @@ def answer_conditions_asof(lookups: DataFrame, accepted: DataFrame) -> DataFrame
     probes = lookups.withColumn("route", as_route(F.col("route_arg")))
     answers = asof_join(probes, changes, key="route", time="asked_at", order="turns", value="condition")
     return answers.select("lookup_id", "condition.*", road_text("route_arg", "condition.loc").alias("roadtext"))
+
+
+def answer_from_state(lookups: DataFrame, opening: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Answer both kinds of request from route state, each as it stood when the request's ``batch`` began.
+
+    ``opening`` is the state before all of them, and ``accepted`` the transitions since, each at the ``position``
+    of its batch. A pattern is matched once, and a route's state found once per batch, however many ask.
+    """
+    lookups = lookups.selectExpr("lookup_id", "endpoint", "route_arg", "bigint(batch) AS position")
+    counts = ("users_total", "users_affected")
+    changes = accepted.selectExpr(
+        "route",
+        "position",
+        "turns",
+        "struct(IF(kind = 'clear', NULL, incident_loc) AS open_loc) AS road",
+        *[f"IF(kind = 'positions', {name}, 0) AS added_{name}" for name in counts],
+    ).union(opening.selectExpr("route", "NULL", "turns", "struct(open_loc)", *counts))
+
+    patterns = lookups.where("endpoint = 'curr'")
+    counted = changes.where("added_users_total > 0").selectExpr("route", "string(route) AS route_text").distinct()
+    matches = match_globs(patterns.select("route_arg").distinct(), counted, "route_arg", "route_text")
+    roads = lookups.where("endpoint = 'conditions'").withColumn("route", as_route(F.col("route_arg")))
+    probes = roads.unionByName(patterns.join(matches.drop("route_text"), "route_arg"))
+
+    # Nulls come first: the opening state has no position, and a request has no turn.
+    moments = probes.select("route", "position").dropna().distinct()
+    states = scan_in_order(
+        changes.unionByName(moments, allowMissingColumns=True),
+        ["route"],
+        ["position", "turns"],
+        F.expr(f"coalesce(position DIV {SLICE_SECONDS}, {-1 << 63})"),
+        totals={name: F.col(f"added_{name}") for name in counts},
+        previous={"held": F.col("road")},
+    )
+    answers = probes.join(states.where("turns IS NULL"), ["route", "position"], "left")
+    is_count = F.col("endpoint") == "curr"
+    return answers.where(~is_count | (F.col("users_total") > 0)).select(
+        "lookup_id",
+        F.when(is_count, F.col("route")).alias("route"),
+        F.when(~is_count, road_text("route_arg", "held.open_loc")).alias("roadtext"),
+        *[F.when(is_count, F.col(name)).alias(name) for name in counts],
+        F.col("position").alias("batch"),
+    )

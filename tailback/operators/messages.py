@@ -37,6 +37,7 @@ _STANDARD_JSON = {
 }
 # Unquoted numbers that the JSON reader would respell: -0, and those with a fraction or exponent.
 _RESPELT_NUMBER = r'"(?<=\w")\s*:\s*((?=-0|-?\d+[.eE])-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)(?=\s*[,}])'
+_JSON_TOKEN = r'"(?:[^"\\]++|\\.)*+"|[\[\]{},]|[^"\[\]{},]++'
 
 
 def report_kind(flag: Column) -> Column:
@@ -105,12 +106,14 @@ def _decode(messages: DataFrame, topic: str, fields: Mapping[str, str]) -> DataF
     usual = F.col("usual")
     parsed = messages.withColumn("usual", F.col("payload").rlike(rf"\A\{{{layout}\}}\z").eqNullSafe(True))
     parsed = _with_body(parsed, F.when(~usual, F.col("payload")), list(fields.values()))
+    if "user_id" in fields:
+        parsed = parsed.select("*", evaluated_once(_nested_text(fields["user_id"]).alias("nested")))
 
     def value(index: int, name: str) -> Column:
         pattern, convert = _FORMS[name]
         cut = F.expr(f"""substring_index(substring_index(payload, '"', {4 * index + 4}), '"', -1)""")
         text = F.col(f"body.{fields[name]}")
-        checked = F.when(text.rlike(rf"\A{pattern}\z"), text) if pattern else text
+        checked = F.when(text.rlike(rf"\A{pattern}\z"), text) if pattern else F.coalesce("nested", text)
         return convert(F.when(usual, cut).otherwise(checked))
 
     typed = parsed.withColumns({name: value(index, name) for index, name in enumerate(fields)})
@@ -141,6 +144,24 @@ def _with_body(messages: DataFrame, payload: Column, fields: list[str]) -> DataF
     return parsed.withColumn("body", F.when(is_whole, F.get("envelope.objects", 0)))
 
 
+def _nested_text(field: str) -> Column:
+    """If ``field`` is an object or array, its text as it was sent, which the JSON reader would respell."""
+
+    def read(state: Column, token: Column) -> Column:
+        ends_member = (state.depth == 0) | ((state.depth == 1) & token.isin(",", "}"))
+        is_wanted = ends_member & state.member.rlike(rf'\A\s*"{field}"')
+        return F.struct(
+            (state.depth + token.isin("[", "{").cast("int") - token.isin("]", "}").cast("int")).alias("depth"),
+            F.when(ends_member, "").otherwise(F.concat(state.member, token)).alias("member"),
+            F.when(is_wanted, state.member).otherwise(state.found).alias("found"),
+        )
+
+    start = F.expr("struct(0 AS depth, '' AS member, '' AS found)")
+    member = F.aggregate(F.regexp_extract_all("payload", F.lit(_JSON_TOKEN), 0), start, read).found
+    value = F.regexp_substr(F.regexp_replace(member, r"\A[^:]*:\s*", ""), F.lit(r"(?s)\A[\[{].*[\]}]"))
+    return F.when(F.col(f"body.{field}").rlike(r"\A[\[{]"), value)
+
+
 def _encode(rows: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     rows = rows.withColumn("ts", F.date_format("ts", TIME_FORMAT))
     body = F.struct(*[F.col(name).cast("string").alias(field) for name, field in fields.items()])

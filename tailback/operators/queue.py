@@ -86,7 +86,7 @@ def queue_log(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     Each record is a batch of its own. The gaps in ``seq`` can be of any size, so the slices are cut
     at its quantiles.
     """
-    log = valid_records(records).drop("pings").selectExpr("*", "seq AS batch", "ts AS clock", "1L AS copies")
+    log = valid_records(records).drop("pings", "batch").selectExpr("*", "seq AS batch", "ts AS clock", "1L AS copies")
     slices = min(_SLICES_PER_CORE * records.sparkSession.sparkContext.defaultParallelism, _MAX_SLICES)
     pings = records.selectExpr("route", "seq AS batch", "explode(pings.loc) AS loc", "1L AS copies")
     return with_even_slices(log, "seq", slices), pings

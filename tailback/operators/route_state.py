@@ -1,21 +1,31 @@
-"""Route state: all that must be remembered of a route to continue with new events alone."""
+"""Route state: all that must be remembered of a route to continue with new events alone.
+
+State moves forward by *transitions*, the records that the lifecycle accepts. A transition carries all
+that was known of its episode, so the same rows can also move the state back.
+"""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tailback.functions.rules import ALERT_DISTANCE
-from tailback.operators.episodes import USER_COUNTS, new_count, pair_episodes, with_user_counts
+from tailback.operators.episodes import USER_COUNTS
 from tailback.operators.lifecycle import KINDS
 
 STATE_SCHEMA = """
-    route BIGINT, expects STRING, incidents_reported BIGINT, incidents_cleared BIGINT,
-    turns BIGINT, dropped BIGINT, users_total BIGINT, users_affected BIGINT, users_past BIGINT,
+    route BIGINT, expects STRING, incidents_reported BIGINT, incidents_cleared BIGINT, dropped BIGINT,
+    turns BIGINT, records BIGINT, pings BIGINT, users_total BIGINT, users_affected BIGINT, users_past BIGINT,
     open_seq BIGINT, open_loc BIGINT, open_since TIMESTAMP, open_total BIGINT, open_affected BIGINT, open_past BIGINT
 """
+TRANSITION_SCHEMA = """
+    route BIGINT, episode BIGINT, kind STRING, turns BIGINT, seq BIGINT,
+    incident_seq BIGINT, incident_loc BIGINT, opened_at TIMESTAMP,
+    users_total BIGINT, users_affected BIGINT, users_past BIGINT, cleared_at TIMESTAMP, duration BIGINT
+"""
 
-_COUNTERS = ("turns", "dropped", *USER_COUNTS)
+_COUNTERS = ("turns", "records", "pings", *USER_COUNTS)
 # The episode column that each state column keeps for the open incident. All are null on a clear road.
 _OPEN_INCIDENT = {
     "open_seq": "incident_seq",
@@ -38,35 +48,50 @@ def open_episodes(state: DataFrame) -> DataFrame:
     )
 
 
-def continue_episodes(
-    state: DataFrame, accepted: DataFrame, pings: DataFrame, distance: int = ALERT_DISTANCE
-) -> DataFrame:
-    """The episodes that were open in ``state`` or have newly ``accepted`` records, with user counts."""
-    return with_user_counts(pair_episodes(accepted, open_episodes(state)), pings, distance)
+def settled_counts(state: DataFrame) -> DataFrame:
+    """Each route's ``users_total`` and ``users_past`` as they stood at its last clear."""
+    return state.selectExpr(
+        "route", *[f"users_{name} - coalesce(open_{name}, 0) AS users_{name}" for name in ("total", "past")]
+    )
 
 
-def changed_state(state: DataFrame, lifecycle: DataFrame, episodes: DataFrame) -> DataFrame:
-    """The new state of every route with a record in ``lifecycle``, given the ``episodes`` that it continued."""
-    seen = lifecycle.selectExpr(
-        "route", "int(accepted) AS turns", "copies - int(accepted) AS dropped", "true AS changed"
-    )
-    gained = episodes.selectExpr(
-        "route",
-        *[f"{new_count(name)} AS {name}" for name in USER_COUNTS],
-        *[f"IF(stage < 3, {name}, NULL) AS {kept}" for kept, name in _OPEN_INCIDENT.items()],
-    )
-    parts = state.select("route", *_COUNTERS)
-    parts = parts.unionByName(seen, allowMissingColumns=True).unionByName(gained, allowMissingColumns=True)
-    merged = parts.groupBy("route").agg(
-        F.bool_or("changed").alias("changed"),
+def changed_state(state: DataFrame, accepted: DataFrame, log: DataFrame, pings: DataFrame) -> DataFrame:
+    """The state of every route in ``log`` after that log, its ``pings`` and the transitions ``accepted`` from it."""
+    return _moved(state, accepted, log, pings, 1).where("moved").drop("moved")
+
+
+def rewound_state(state: DataFrame, accepted: DataFrame, log: DataFrame, pings: DataFrame) -> DataFrame:
+    """The state of all routes before the latest ``log``, its ``pings`` and the transitions ``accepted`` from it."""
+    return _moved(state, accepted, log, pings, -1).drop("moved")
+
+
+def _moved(state: DataFrame, accepted: DataFrame, log: DataFrame, pings: DataFrame, sign: int) -> DataFrame:
+    """Add or subtract counts, and take the open incident from after the last transition or before the first."""
+    stage = "turns % 3" if sign > 0 else "(turns - 1) % 3"
+    incident = [
+        f"IF({stage} > {int(name in USER_COUNTS)}, {name}, NULL) AS {kept}" for kept, name in _OPEN_INCIDENT.items()
+    ]
+    parts = [
+        state.selectExpr("route", *_COUNTERS, *_OPEN_INCIDENT, f"{-1 << 63} AS distance"),
+        log.selectExpr("route", f"{sign} * copies AS records", "true AS moved"),
+        pings.selectExpr("route", f"{sign} * copies AS pings"),
+        accepted.selectExpr(
+            "route",
+            f"{sign} AS turns",
+            *[f"IF(kind = 'positions', {sign} * {name}, 0) AS {name}" for name in USER_COUNTS],
+            *incident,
+            f"{sign} * turns AS distance",
+        ),
+    ]
+    merged = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts).groupBy("route")
+    return merged.agg(
+        F.bool_or("moved").alias("moved"),
         *[F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in _COUNTERS],
-        *[F.expr(f"max({name}) AS {name}") for name in _OPEN_INCIDENT],
-    )
-    return merged.where("changed").selectExpr(
-        "route",
+        *[F.expr(f"max_by({name}, distance) AS {name}") for name in _OPEN_INCIDENT],
+    ).selectExpr(
+        "*",
         f"array{KINDS}[int(turns % 3)] AS expects",
         "(turns + 2) DIV 3 AS incidents_reported",
         "turns DIV 3 AS incidents_cleared",
-        *_COUNTERS,
-        *_OPEN_INCIDENT,
+        "records - turns AS dropped",
     )

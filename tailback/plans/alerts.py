@@ -55,7 +55,7 @@ def user_alerts(
 ) -> DataFrame:
     """The commuters to notify: everyone who came close behind an open incident, once per incident."""
     pings, lifecycle = _pings_and_lifecycle(spark, source, interval)
-    return exposure.first_alerts(exposure.with_open_incident(pings, lifecycle), distance)
+    return exposure.first_alerts(exposure.with_open_incident(pings, lifecycle), distance).drop("batch")
 
 
 def alerts_from_last_position(

@@ -11,17 +11,17 @@ from tailback.operators.history import history_rows
 from tailback.operators.lifecycle import accepted_records
 from tailback.operators.queue import invalid_records, parse_records, queue_log, record_pings, valid_records
 from tailback.session import checkpoint, target_folder
-from tailback.sources.history import HISTORY_COLUMNS, HistoryTable
-from tailback.sources.store import StateTable, save_table
-from tailback.sources.tables import SCHEMAS, read_for_parsing, read_table
+from tailback.sources.history import HISTORY_COLUMNS, DailyReport, HistoryTable
+from tailback.sources.store import Folder, StateTable, save_table
+from tailback.sources.tables import SCHEMAS, read_for_parsing, read_table, table_path
 
 
 def queue_to_event_log(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Store the queue as the typed table ``event_log`` and a ``quarantine``; return a line for each record."""
+    """Store the queue as the typed table ``queue_log`` and a ``quarantine``; return a line for each record."""
     target = target_folder(spark, target)
     records, rejected = _validate(read_for_parsing(spark, source, "raw_input"), target)
     counted = valid_records(records).withColumn("ping_count", F.array_size("pings").cast("bigint"))
-    log = save_table(counted, f"{target}/event_log")
+    log = save_table(counted, f"{target}/queue_log")
     return log.drop("pings").unionByName(rejected.selectExpr("seq", "'invalid' AS kind"), allowMissingColumns=True)
 
 
@@ -42,21 +42,41 @@ def analyse_queue_to_history(
     """Append a history row for each incident that the queue clears, and return the whole history.
 
     The rows continue the lifetime counters of the counter store, by the legacy rule. The history
-    table is first created from ``hist_traffic`` if it is absent, and never takes a clear twice.
+    table is first created from ``hist_traffic`` if it is absent, and never takes a queue's clear twice.
     ``queue``, ``store`` and ``history`` name locations outside ``source`` and ``target``.
     """
     target = target_folder(spark, target)
-    episodes = _queue_episodes(read_for_parsing(spark, source, "raw_input", queue), target)
-    opening = route_counters(read_table(spark, source, "counter_store", store))
-    episodes = with_lifetime_counts(episodes, opening.withColumnRenamed("users_affected", "users_past"))
-
     table = HistoryTable(spark, history or f"{target}/history")
     if not table.exists():
-        table.create_from(read_table(spark, source, "hist_traffic"))
-    table.append_new(history_rows(episodes, lifetime=True))
+        table.revise(read_table(spark, source, "hist_traffic"), 0)
+    _append_history(spark, table, source, target, queue, store)
     return table.read().select(*HISTORY_COLUMNS)
 
 
+def history_report_refresh(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    queue: str | None = None,
+    store: str | None = None,
+    history: str | None = None,
+) -> DataFrame:
+    """Append the queue's cleared incidents to history, and bring the stored report ``daily`` up to date with them.
+
+    History and its report are first created from ``hist_traffic`` if they are absent. After that, only the days
+    that gain rows are summed again. Returns the whole report, in which ``appended`` counts the queue's rows.
+    """
+    target = target_folder(spark, target)
+    table = HistoryTable(spark, history or f"{target}/history")
+    report = DailyReport(spark, f"{target}/daily", table)
+    if not table.exists():
+        table.revise(read_table(spark, source, "hist_traffic"), 0)
+        report.refresh()
+    _append_history(spark, table, source, target, queue, store)
+    return report.refresh()
+
+
 def analyse_queue_to_counters(
     spark: SparkSession, source: str, target: str | None = None, *, queue: str | None = None, store: str | None = None
 ) -> DataFrame:
@@ -75,6 +95,16 @@ def analyse_queue_to_counters(
     return table.read()
 
 
+def _append_history(
+    spark: SparkSession, table: HistoryTable, source: str, target: str, queue: str | None, store: str | None
+) -> None:
+    episodes = _queue_episodes(read_for_parsing(spark, source, "raw_input", queue), target)
+    opening = route_counters(read_table(spark, source, "counter_store", store))
+    episodes = with_lifetime_counts(episodes, opening.withColumnRenamed("users_affected", "users_past"))
+    origin = Folder(spark, queue or table_path(source, "raw_input")).uri()
+    table.append_new(history_rows(episodes, lifetime=True), origin)
+
+
 def _validate(queue: DataFrame, target: str) -> tuple[DataFrame, DataFrame]:
     """Parse the queue once. Returns all its records, and the invalid ones as stored in the quarantine."""
     records = checkpoint(parse_records(queue))

@@ -13,11 +13,9 @@ QUEUE_TO_EVENT_LOG = f"""
 
 UNNEST_QUEUE_POSITIONS = f"WITH {QUEUE} SELECT seq, ping_num, route, loc, user_id, ts FROM p"
 
-ANALYSE_QUEUE_TO_HISTORY = over(
+_APPENDED_HISTORY = over(
     QUEUE,
     f"""
-    FROM hist_traffic
-    UNION ALL
     SELECT cleared_at, route, incident_loc, lifetime_total + coalesce({number("total.counter_value")}, 0),
            lifetime_past + coalesce({number("affected.counter_value")}, 0), duration
     FROM episodes
@@ -26,6 +24,14 @@ ANALYSE_QUEUE_TO_HISTORY = over(
     WHERE clear_seq IS NOT NULL""",
 )
 
+ANALYSE_QUEUE_TO_HISTORY = f"FROM hist_traffic UNION ALL ({_APPENDED_HISTORY})"
+
+HISTORY_REPORT_REFRESH = f"""
+    SELECT tod::DATE::TEXT AS idate, count(*) AS incidents, count(*) FILTER (is_appended) AS appended,
+           sum(users_total)::BIGINT AS users_total, sum(users_affected)::BIGINT AS users_affected
+    FROM (SELECT *, false AS is_appended FROM hist_traffic UNION ALL SELECT *, true FROM ({_APPENDED_HISTORY}))
+    GROUP BY idate"""
+
 ANALYSE_QUEUE_TO_COUNTERS = over(
     QUEUE,
     f"""

@@ -1,52 +1,114 @@
-"""Reports on stored history."""
+"""Reports on stored history.
+
+Each reads ``hist_traffic`` of its source, or the table at ``history``: one that an analyser appends to, plain
+Parquet, or ``jdbc:...#table`` in a warehouse. ``since`` and ``until`` narrow it to a range of days.
+"""
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tailback.operators.history import chart_series, daily_sums, own_counts, split_day_time, worst_routes
+from tailback.operators import history as reports
 from tailback.session import target_folder
+from tailback.sources.history import DailyReport, HistoryTable, JdbcHistoryTable, read_history
 from tailback.sources.store import save_table
-from tailback.sources.tables import read_table
 
 
-def history_day_time(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Export all of history to the table ``day_time``, with each clear's time split into day and clock."""
-    rows = split_day_time(read_table(spark, source, "hist_traffic"))
+def history_day_time(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    history: str | None = None,
+    since: date | None = None,
+    until: date | None = None,
+) -> DataFrame:
+    """Export history to the table ``day_time``, with each clear's time split into day and clock."""
+    rows = reports.split_day_time(read_history(spark, source, history, since, until))
     return save_table(rows, f"{target_folder(spark, target)}/day_time")
 
 
-def history_daily_report(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def history_daily_report(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    history: str | None = None,
+    since: date | None = None,
+    until: date | None = None,
+) -> DataFrame:
     """Refresh the table ``day_time`` and sum its users seen and affected by day, as they are stored."""
-    return daily_sums(history_day_time(spark, source, target)).drop("incidents")
+    day_time = history_day_time(spark, source, target, history=history, since=since, until=until)
+    return reports.daily_sums(day_time).drop("incidents")
+
+
+def refresh_daily_report(
+    spark: SparkSession, history: str, target: str, *, since: date | None = None, until: date | None = None
+) -> DataFrame:
+    """Keep the report ``daily`` current on a history table that an analyser appends to, and return all of it.
+
+    Only the days that have gained or lost rows since the last refresh are summed again, and those of the range.
+    """
+    if not (table := HistoryTable(spark, history)).exists():
+        raise FileNotFoundError(f"No analyser has written a history table at {history}.")
+    return DailyReport(spark, f"{target}/daily", table).refresh(since, until)
 
 
-def history_chart_series(spark: SparkSession, source: str) -> DataFrame:
+def history_chart_series(
+    spark: SparkSession, source: str, *, history: str | None = None, since: date | None = None, until: date | None = None
+) -> DataFrame:
     """The daily sums as the two aligned series of the history chart."""
-    return chart_series(daily_sums(split_day_time(read_table(spark, source, "hist_traffic"))))
+    day_time = reports.split_day_time(read_history(spark, source, history, since, until))
+    return reports.chart_series(reports.daily_sums(day_time))
 
 
-def history_per_incident(spark: SparkSession, source: str) -> DataFrame:
-    """Each incident's own user counts, recovered from the lifetime counters in stored history."""
-    return own_counts(read_table(spark, source, "hist_traffic")).drop("users_total", "users_affected")
+def history_per_incident(
+    spark: SparkSession, source: str, *, history: str | None = None, since: date | None = None, until: date | None = None
+) -> DataFrame:
+    """Each incident's own user counts, recovered from the lifetime counters of its row and the one before it."""
+    own = reports.own_counts(read_history(spark, source, history, None, until)).drop("users_total", "users_affected")
+    return own.where(F.col("tod") >= since) if since else own
 
 
-def history_daily_corrected(spark: SparkSession, source: str) -> DataFrame:
+def history_daily_corrected(
+    spark: SparkSession, source: str, *, history: str | None = None, since: date | None = None, until: date | None = None
+) -> DataFrame:
     """Users seen and affected per day, without counting earlier incidents again.
 
-    Summing stored history adds up lifetime counters, so each day repeats all the days before it.
-    This report sums each incident's own counts instead, with the legacy sums beside them.
+    Summing stored history adds up lifetime counters, so each day repeats all the days before it. This report
+    sums each incident's own counts instead. Beside them are the sums of the plain daily report, in which
+    repeated and incomplete rows count too.
     """
-    incidents = own_counts(read_table(spark, source, "hist_traffic")).selectExpr(
-        "tod",
-        "own_total AS users_total",
-        "own_affected AS users_affected",
-        "users_total AS users_total_as_coded",
-        "users_affected AS users_affected_as_coded",
-    )
-    return daily_sums(split_day_time(incidents))
+    days = reports.corrected_daily_sums(read_history(spark, source, history, None, until))
+    return days.where(F.col("idate") >= since) if since else days
+
+
+def history_worst_routes(
+    spark: SparkSession,
+    source: str,
+    *,
+    history: str | None = None,
+    since: date | None = None,
+    until: date | None = None,
+    places: int = 10,
+) -> DataFrame:
+    """Each month's worst roads, by the total duration of their cleared incidents."""
+    return reports.worst_routes(read_history(spark, source, history, since, until), places)
 
 
-def history_worst_routes(spark: SparkSession, source: str, *, places: int = 10) -> DataFrame:
-    """Each month's worst roads, by the total duration of their cleared incidents."""
-    return worst_routes(read_table(spark, source, "hist_traffic"), places)
+def history_to_warehouse(
+    spark: SparkSession, source: str, *, warehouse: str, since: date, until: date, history: str | None = None
+) -> DataFrame:
+    """Insert into an existing warehouse table the history rows of a range of days that it lacks, and return them.
+
+    A run that failed can therefore be repeated. The warehouse has no key, so a task that is retried after its
+    own commit can still insert its rows twice.
+    """
+    table = JdbcHistoryTable.at(spark, warehouse)
+    missing = read_history(spark, source, history, since, until).exceptAll(table.read(since, until))
+    missing = save_table(missing, target_folder(spark, None))
+    table.append(missing)
+    return missing

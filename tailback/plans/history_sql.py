@@ -28,10 +28,10 @@ _OWN_COUNTS = """
 HISTORY_PER_INCIDENT = f"SELECT * EXCLUDE (users_total, users_affected) FROM ({_OWN_COUNTS})"
 
 HISTORY_DAILY_CORRECTED = f"""
-    SELECT tod::DATE::TEXT AS idate, count(*) AS incidents, sum(own_total)::BIGINT AS users_total,
-           sum(own_affected)::BIGINT AS users_affected, sum(own.users_total)::BIGINT AS users_total_as_coded,
-           sum(own.users_affected)::BIGINT AS users_affected_as_coded
-    FROM ({_OWN_COUNTS}) own GROUP BY idate"""
+    SELECT idate, count(tod) AS incidents, sum(own_total)::BIGINT AS users_total,
+           sum(own_affected)::BIGINT AS users_affected, stored.users_total AS users_total_as_coded,
+           stored.users_affected AS users_affected_as_coded
+    FROM ({HISTORY_DAILY_REPORT}) stored LEFT JOIN ({_OWN_COUNTS}) ON idate = tod::DATE::TEXT GROUP BY ALL"""
 
 HISTORY_WORST_ROUTES = """
     SELECT month_start,

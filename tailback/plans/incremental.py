@@ -2,23 +2,45 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tailback.functions.clock import BATCH_SECONDS, LATENESS_SECONDS, is_timely, midnight
+from tailback.functions.clock import BATCH_SECONDS, LATENESS_SECONDS, epoch_seconds, is_timely, midnight, period_start
 from tailback.functions.rules import ALERT_DISTANCE
+from tailback.operators import log_records
 from tailback.operators.episodes import measure_episodes
-from tailback.operators.events import event_log, pings_of
-from tailback.operators.history import history_rows, row_changes
+from tailback.operators.events import in_batches
+from tailback.operators.history import history_rows, net_changes, row_changes
+from tailback.operators.joins import broadcast_if_small
 from tailback.operators.totals import TOTALS
 from tailback.plans.inputs import archive_events
-from tailback.session import target_folder
-from tailback.sources.store import LogTable, StateTable
-from tailback.streaming.tracker import RouteTracker
+from tailback.session import checkpoint, target_folder
+from tailback.sources.event_log import open_log
+from tailback.sources.store import LogTable, Note, StateTable
+from tailback.sources.tables import read_table
+from tailback.streaming.feeds import ARCHIVE, archive_rows
+from tailback.streaming.run import REPLAY, StreamRun
+from tailback.streaming.tracker import RouteTracker, Step
 
 _REPAIRED_VALUES = "tod TIMESTAMP, route BIGINT, loc BIGINT, users_total BIGINT, users_affected BIGINT"
+# Epoch seconds long before the year 1.
+_DAWN = -(10**12)
+
+_log = logging.getLogger(__name__)
+
+
+class _Run(NamedTuple):
+    """A run takes the batches from ``since`` up to ``until`` in seconds, as they had ``arrived`` in microseconds."""
+
+    number: int = -1
+    since: int = _DAWN
+    until: int = _DAWN
+    arrived_before: int = _DAWN * 10**6
+    arrived: int = _DAWN * 10**6
 
 
 def advance_route_state(
@@ -30,22 +52,14 @@ def advance_route_state(
     interval: int = BATCH_SECONDS,
     distance: int = ALERT_DISTANCE,
 ) -> DataFrame:
-    """Bring the table ``route_state`` up to the start of day ``until``, reading only the days that it lacks.
+    """Bring the table ``route_state`` up to the start of day ``until``, from the events that it lacks alone.
 
-    Returns each route that has had an incident, with the run's ``outcome`` for it. The table's
-    versions are numbered by the day that they reach, so repeating a run changes nothing. ``date.max``
-    takes all that is left, and leaves nothing for later runs.
+    Returns each route that has had an incident, with the ``outcome`` for it of the latest run that found
+    anything. The state remembers the last batch that it has really seen, and the next run goes on from there.
+    Events that have arrived since for earlier batches are stored in the table ``too_late``.
     """
     tracker = RouteTracker(spark, f"{target}/route_state", distance)
-    version, reached = until.toordinal(), tracker.table.next_number() - 1
-    if version > reached:
-        events = _batches_between(archive_events(spark, source, interval), reached, version, interval)
-        tracker.advance(version, event_log(events), pings_of(events))
-
-    earlier = tracker.table.read(before=version).selectExpr("route", "turns AS earlier_turns")
-    state = tracker.table.read(before=version + 1).where("turns > 0").join(earlier, "route", "left")
-    outcome = "CASE coalesce(earlier_turns, 0) WHEN 0 THEN 'inserted' WHEN turns THEN 'unchanged' ELSE 'updated' END"
-    return state.selectExpr("route", *TOTALS, "open_loc", f"{outcome} AS outcome")
+    return _with_outcome(tracker, _advance(tracker, archive_events(spark, source, interval), target, until, interval))
 
 
 def route_state_upsert(
@@ -57,10 +71,15 @@ def route_state_upsert(
     interval: int = BATCH_SECONDS,
     distance: int = ALERT_DISTANCE,
 ) -> DataFrame:
-    """Store route state up to the day ``split``, then continue it from that state and the later events alone."""
-    target = target_folder(spark, target)
-    advance_route_state(spark, source, target, until=split, interval=interval, distance=distance)
-    return advance_route_state(spark, source, target, until=date.max, interval=interval, distance=distance)
+    """Store route state up to the day ``split``, then continue it from that state and the later events alone.
+
+    ``outcome`` says what has become of each route since ``split``. A later run takes whatever has been added.
+    """
+    target, events = target_folder(spark, target), archive_events(spark, source, interval)
+    tracker = RouteTracker(spark, f"{target}/route_state", distance)
+    for until in (split, date.max):
+        _advance(tracker, events, target, until, interval)
+    return _with_outcome(tracker, epoch_seconds(split))
 
 
 def late_history_repair(
@@ -72,37 +91,138 @@ def late_history_repair(
     distance: int = ALERT_DISTANCE,
     lateness: int = LATENESS_SECONDS,
 ) -> DataFrame:
-    """Correct the table ``history`` for late events, and list the rows inserted, updated or deleted.
+    """Correct the table ``history`` for late events, and list the rows inserted, updated or deleted so far.
 
-    If the table is absent, it is first built from the timely events, as a live stream would have seen
-    them. One late record can change which later ones are accepted, so history is recomputed, but only
-    the differences are written. They are logged in ``repairs`` before they are merged, and the whole
-    log is returned.
+    If the table is absent, it is first built from the timely events, as a live stream would have seen them.
+    From then on, every event in a new file of the source is late. One late record can change which later
+    ones are accepted, so its route is done again from its last clear before that record. The differences
+    are logged in ``repairs`` and then merged.
     """
-    target = target_folder(spark, target)
-    events = archive_events(spark, source, interval)
-    history = StateTable(spark, f"{target}/history", f"clear_seq BIGINT, {_REPAIRED_VALUES}", ["clear_seq"])
-    repairs = LogTable(spark, f"{target}/repairs", f"clear_seq BIGINT, outcome STRING, {_REPAIRED_VALUES}")
+    run = StreamRun(spark, target, REPLAY)
+    history = StateTable(spark, run.path("history"), f"clear_seq BIGINT, {_REPAIRED_VALUES}", ["clear_seq"])
+    change = f"clear_seq BIGINT, version INT, old STRUCT<{_REPAIRED_VALUES}>, new STRUCT<{_REPAIRED_VALUES}>"
+    repairs = LogTable(spark, run.path("repairs"), change)
+    arrivals = LogTable(spark, run.path("arrivals"), "route BIGINT, first_batch TIMESTAMP, first_late TIMESTAMP")
+    late_batch = F.col("batch") if history.next_number() else F.when(~is_timely(lateness), F.col("batch"))
+
+    def note_arrivals(new: DataFrame, trigger: int) -> None:
+        firsts = F.min("batch").alias("first_batch"), F.min(late_batch).alias("first_late")
+        arrivals.append(in_batches(new, "ts", interval).groupBy("route").agg(*firsts), trigger)
 
     def history_of(known: DataFrame) -> DataFrame:
         return history_rows(measure_episodes(known, distance)).drop("duration")
 
-    if history.next_number() == 0:
+    def merge_latest_repair() -> None:
+        if (version := repairs.next_number() - 1) > 0:
+            changes = repairs.read(since=version).select("clear_seq", "new", "new.*")
+            history.upsert(changes, version, deleted="new IS NULL")
+
+    run.execute(archive_rows(run, source, *ARCHIVE).writeStream.foreachBatch(note_arrivals))
+    events = archive_events(spark, source, interval)
+    if not history.next_number():
         history.replace(history_of(events.where(is_timely(lateness))))
-    version = history.next_number()
-    repairs.append(row_changes(history.read(), history_of(events), "clear_seq"), version)
-    history.upsert(repairs.read(version), version, deleted="outcome = 'deleted'")
-    return repairs.read()
-
-
-def _batches_between(events: DataFrame, first_day: int, end_day: int, interval: int) -> DataFrame:
-    """The events whose batch starts in a range of day ordinals, so that no batch is shared by two runs."""
-    # The looser bounds on ts are there to be pushed down to the scan.
-    if first_day > 0:
-        since = midnight(date.fromordinal(first_day))
-        events = events.where((F.col("batch") >= since) & (F.col("ts") >= since))
-    if end_day < date.max.toordinal():
-        until = midnight(date.fromordinal(end_day))
-        batch_length = F.make_dt_interval(secs=F.lit(interval))
-        events = events.where((F.col("batch") < until) & (F.col("ts") < until + batch_length))
-    return events
+    merge_latest_repair()
+    # A version of history reflects the arrivals before its own number.
+    if (version := arrivals.next_number()) >= history.next_number():
+        restarts = _restarts(arrivals, history, interval)
+        old = history.read().join(restarts, "route").where("after IS NULL OR (tod, clear_seq) > after")
+        changes = row_changes(old.select(history.schema.names), history_of(_events_from(events, restarts)), "clear_seq")
+        repairs.append(changes.withColumn("version", F.lit(version)), version)
+        merge_latest_repair()
+    return net_changes(repairs.read(), "clear_seq", "version")
+
+
+def event_log_compaction(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    log: str | None = None,
+    cutoff: date = date(2025, 4, 21),
+) -> DataFrame:
+    """Merge an event log's split ping batches, and expire the records before ``cutoff`` that no open incident needs.
+
+    Compacts the ``log`` of a stream job, or else a copy of the source's ``event_log`` in ``target``, and returns it
+    as read back. Invalid rows go to ``quarantine``. The result takes the place of the parts that were there at the
+    start by one rename, so the log's writer and its followers can keep running. The replaced parts are deleted
+    if this run made them. Those of another run are named in a warning, to be deleted once all followers have them.
+    """
+    target = target_folder(spark, target)
+    path = log or f"{target}/event_log"
+    table, quarantine = open_log(spark, path), open_log(spark, f"{target}/quarantine")
+    if not table.parts():
+        if log:
+            raise FileNotFoundError(f"No stream job has written an event log at {log}.")
+        table.append(read_table(spark, source, "event_log"))
+    quarantine.append(log_records.invalid_rows(table.read(since=quarantine.next_number())), table.next_number() - 1)
+    kept = log_records.unexpired_rows(log_records.valid_rows(table.read()), midnight(cutoff))
+    table.rewrite(table.parts(), log_records.merge_split_batches(checkpoint(kept)))
+    if replaced := table.superseded():
+        _log.warning("%d folders of the event log are no longer read: %s", len(replaced), " ".join(replaced))
+    return open_log(spark, path).read()
+
+
+def _advance(tracker: RouteTracker, events: DataFrame, target: str, until: date, interval: int) -> int:
+    """Make a run if there are events for one, and return where the latest run began."""
+    note = Note(events.sparkSession, f"{target}/route_state/_runs")
+    too_late = LogTable(events.sparkSession, f"{target}/too_late", events.schema)
+
+    def complete(run: _Run) -> None:
+        if run.number < 0 or tracker.table.has(run.number):
+            return
+        known = events.where(~_arrived_after(run.arrived))
+        if run.number:
+            too_late.append(known.where(_arrived_after(run.arrived_before) & _before(run.since, interval)), run.number)
+        fresh = known.where(_since(run.since) & _before(run.until, interval))
+        tracker.advance(Step(run.number, run.since, run.until, fresh, fresh.limit(0)))
+
+    latest = _Run(**note.read())
+    complete(latest)
+    end = max(epoch_seconds(until), latest.until)
+    unseen = events.where((_since(latest.until) | _arrived_after(latest.arrived)) & _before(end, interval))
+    last_batch, arrived = unseen.selectExpr("bigint(max(batch))", "unix_micros(max(arrived_at))").first()
+    if last_batch is not None:
+        reached, arrived = max(last_batch + 1, latest.until), max(arrived, latest.arrived)
+        latest = _Run(latest.number + 1, latest.until, reached, latest.arrived, arrived)
+        note.write(latest._asdict())
+        complete(latest)
+    return latest.since
+
+
+def _with_outcome(tracker: RouteTracker, since: int) -> DataFrame:
+    recent = tracker.transitions.standing().where(f"position >= {since}").groupBy("route").count()
+    state = tracker.table.read().where("turns > 0").join(recent, "route", "left")
+    outcome = "CASE coalesce(count, 0) WHEN 0 THEN 'unchanged' WHEN turns THEN 'inserted' ELSE 'updated' END"
+    return state.selectExpr("route", *TOTALS, "open_loc", f"{outcome} AS outcome")
+
+
+def _restarts(arrivals: LogTable, history: StateTable, interval: int) -> DataFrame:
+    """Each route with new late events: the last clear before them, ``after`` which it is done again, and its batch."""
+    late = arrivals.read(since=history.next_number() - 1).groupBy("route").agg(F.min("first_late").alias("late")).dropna()
+    settled = history.read().join(late, "route").where("tod < late").groupBy("route")
+    settled = settled.agg(F.expr("max(struct(tod, clear_seq)) AS after"))
+    firsts = arrivals.read().groupBy("route").agg(F.min("first_batch").alias("first_batch"))
+    start = F.coalesce(period_start("after.tod", interval), "first_batch").alias("start")
+    return checkpoint(late.join(firsts, "route").join(settled, "route", "left").select("route", "after", start))
+
+
+def _events_from(events: DataFrame, restarts: DataFrame) -> DataFrame:
+    """The events that follow their route's restart in log order. Earlier times are not even scanned."""
+    earliest = restarts.selectExpr(f"coalesce(bigint(min(start)), {-_DAWN})").first()[0]
+    bounds = broadcast_if_small(restarts.select("route", "start", "after.*"))
+    later = events.where(_since(earliest)).join(bounds, "route").where("batch >= start")
+    return later.where("tod IS NULL OR kind = 'positions' OR ts > tod OR ts = tod AND seq > clear_seq").select(events.columns)
+
+
+def _since(second: int) -> Column:
+    """Whether ``batch`` starts at ``second`` or later. The looser bound on ``ts`` is pushed down to the scan."""
+    return F.expr(f"batch >= timestamp_seconds({second}) AND ts >= timestamp_seconds({second})")
+
+
+def _before(second: int, interval: int) -> Column:
+    """The opposite, likewise with a bound on ``ts``."""
+    return F.expr(f"batch < timestamp_seconds({second}) AND ts < timestamp_seconds({second + interval})")
+
+
+def _arrived_after(microsecond: int) -> Column:
+    return F.expr(f"arrived_at > timestamp_micros({microsecond})")

@@ -1,6 +1,6 @@
 """What the incremental jobs return, in plain DuckDB SQL."""
 
-from tailback.plans.inputs_sql import ARCHIVE, TIMELY_ARCHIVE, over
+from tailback.plans.inputs_sql import ARCHIVE, EVENT_LOG, TIMELY_ARCHIVE, over
 
 ROUTE_STATE_UPSERT = over(
     ARCHIVE,
@@ -23,3 +23,16 @@ LATE_HISTORY_REPAIR = f"""
     FROM (FROM whole EXCEPT FROM timely)
     UNION ALL
     SELECT clear_seq, 'deleted', * EXCLUDE (clear_seq) FROM timely ANTI JOIN whole USING (clear_seq)"""
+
+EVENT_LOG_COMPACTION = over(
+    EVENT_LOG,
+    """
+    WITH records AS (
+        FROM valid WHERE kind != 'positions'
+        UNION ALL
+        SELECT min(seq), kind, route, batch_start, min(ts), min(arrived_at), NULL, NULL, list_sort(flatten(list(pings)))
+        FROM valid WHERE kind = 'positions' GROUP BY kind, route, batch_start),
+    closed AS (FROM lifecycle WHERE accepted AND kind = 'clear' AND batch < DATE '2025-04-21'),
+    needed AS (SELECT seq FROM lifecycle ANTI JOIN closed USING (route, episode) WHERE accepted)
+    FROM records WHERE batch_start >= DATE '2025-04-21' OR seq IN (FROM needed)""",
+)

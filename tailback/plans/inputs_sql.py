@@ -24,13 +24,13 @@ def time(text: str) -> str:
     return f"CASE WHEN strftime({parsed}, '%Y-%m-%d %H:%M:%S') = {text} AND year({parsed}) > 0 THEN {parsed} END"
 
 
-def _archive(condition: str) -> str:
+def _archive(condition: str, clock: str = "ts") -> str:
     return f"""
         p AS (
-            SELECT *, ts AS clock, {batch_of("ts")} AS batch
+            SELECT *, {clock} AS clock, {batch_of(clock)} AS batch
             FROM pings WHERE COLUMNS(*) IS NOT NULL AND {condition}),
         r AS (
-            SELECT *, ts AS clock, {batch_of("ts")} AS batch, IF(occur_clear = 1, 'incident', 'clear') AS kind
+            SELECT *, {clock} AS clock, {batch_of(clock)} AS batch, IF(occur_clear = 1, 'incident', 'clear') AS kind
             FROM incident_reports WHERE COLUMNS(*) IS NOT NULL AND occur_clear IN (0, 1) AND {condition})"""
 
 
@@ -41,6 +41,7 @@ def _fields(topic: str, names: str) -> str:
 
 
 ARCHIVE = _archive("true")
+ARCHIVE_BY_ARRIVAL = _archive("true", "arrived_at")
 TIMELY_ARCHIVE = _archive("ts BETWEEN arrived_at - INTERVAL 10 MINUTE AND arrived_at + INTERVAL 10 MINUTE")
 
 TOPICS = f"""
@@ -69,6 +70,15 @@ QUEUE = rf"""
         FROM tokens WHERE len(t) = 7 AND t[1] IN ('0', '1') AND t[1] = t[6]),
     r AS (FROM written_reports WHERE COLUMNS(*) IS NOT NULL)"""
 
+EVENT_LOG = """
+    valid AS (
+        FROM event_log
+        WHERE kind IN ('incident', 'clear') AND loc + duration IS NOT NULL
+           OR kind = 'positions' AND len(pings) > 0 AND len(pings) = len(
+               [1 FOR p IN pings IF p.ts IS NOT NULL AND p.seq + p.loc IS NOT NULL AND p.user_id IS NOT NULL])),
+    p AS (SELECT route, batch_start AS batch, unnest(pings, recursive := true) FROM valid WHERE kind = 'positions'),
+    r AS (SELECT *, batch_start AS batch, arrived_at AS clock FROM valid WHERE kind != 'positions')"""
+
 BEHIND = "incident_loc - loc BETWEEN 0 AND 2"
 PING_LIST = "list(struct_pack(ts, seq, loc, user_id) ORDER BY ts, seq)"
 

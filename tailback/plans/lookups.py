@@ -1,4 +1,8 @@
-"""Jobs that answer questions about roads, and that read the counter store."""
+"""Jobs that answer questions about roads, and that read the counter store.
+
+They read ``counter_store`` of their source, or the table at ``store``. That can also be the ``counters`` or the
+``route_state`` that an analyser keeps, while it runs.
+"""
 
 from __future__ import annotations
 
@@ -13,18 +17,20 @@ from tailback.operators.lookups import answer_conditions, answer_conditions_asof
 from tailback.operators.totals import TOTALS
 from tailback.plans.inputs import archive_events
 from tailback.session import target_folder
+from tailback.sources.counters import read_counters
+from tailback.sources.history import read_history
 from tailback.sources.store import save_table
 from tailback.sources.tables import read_table
 
 
-def route_counter_lookup(spark: SparkSession, source: str) -> DataFrame:
+def route_counter_lookup(spark: SparkSession, source: str, *, store: str | None = None) -> DataFrame:
     """Answer every request for the user counters of a route, or of a pattern of routes such as ``4*``."""
-    return answer_counters(_requests(spark, source, "curr"), read_table(spark, source, "counter_store"))
+    return answer_counters(_requests(spark, source, "curr"), read_counters(spark, source, store))
 
 
-def road_conditions(spark: SparkSession, source: str) -> DataFrame:
+def road_conditions(spark: SparkSession, source: str, *, store: str | None = None) -> DataFrame:
     """Answer every request for a road's condition from the open incidents in the counter store."""
-    return answer_conditions(_requests(spark, source, "conditions"), read_table(spark, source, "counter_store"))
+    return answer_conditions(_requests(spark, source, "conditions"), read_counters(spark, source, store))
 
 
 def road_conditions_asof(spark: SparkSession, source: str, *, interval: int = BATCH_SECONDS) -> DataFrame:
@@ -33,21 +39,25 @@ def road_conditions_asof(spark: SparkSession, source: str, *, interval: int = BA
     return answer_conditions_asof(_requests(spark, source, "conditions"), accepted)
 
 
-def stored_counter_series(spark: SparkSession, source: str) -> DataFrame:
+def stored_counter_series(spark: SparkSession, source: str, *, store: str | None = None) -> DataFrame:
     """The series of the current users and incidents charts, as the counter store has them."""
-    return stored_series(read_table(spark, source, "counter_store").where(F.col("counter_key").isin(*TOTALS)))
+    return stored_series(read_counters(spark, source, store).where(F.col("counter_key").isin(*TOTALS)))
 
 
-def counters_to_route_state(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def counters_to_route_state(
+    spark: SparkSession, source: str, target: str | None = None, *, store: str | None = None
+) -> DataFrame:
     """Turn the counter store into the typed table ``route_counters``, flagging routes that contradict themselves."""
-    routes = with_consistency(route_counters(read_table(spark, source, "counter_store")))
+    routes = with_consistency(route_counters(read_counters(spark, source, store)))
     return save_table(routes, f"{target_folder(spark, target)}/route_counters")
 
 
-def counter_store_audit(spark: SparkSession, source: str) -> DataFrame:
+def counter_store_audit(
+    spark: SparkSession, source: str, *, store: str | None = None, history: str | None = None
+) -> DataFrame:
     """Check each route's stored user counters against history, before an analyser continues from them."""
-    routes = route_counters(read_table(spark, source, "counter_store"))
-    return audit_against_history(routes, read_table(spark, source, "hist_traffic"))
+    routes = route_counters(read_counters(spark, source, store))
+    return audit_against_history(routes, read_history(spark, source, history, None, None))
 
 
 def _requests(spark: SparkSession, source: str, endpoint: str) -> DataFrame:

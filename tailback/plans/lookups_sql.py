@@ -56,8 +56,8 @@ COUNTER_STORE_AUDIT = f"""
            CASE WHEN users_total + users_affected IS NULL THEN 'no_counters'
                 WHEN last_cleared IS NULL THEN 'no_history'
                 WHEN least(users_total - history_total, users_affected - history_affected) < 0 THEN 'behind_history'
-                WHEN open_loc IS NULL AND users_total + users_affected > history_total + history_affected
-                    THEN 'ahead_of_history'
+                WHEN users_total + users_affected > history_total + history_affected
+                    THEN IF(open_loc IS NULL, 'ahead_of_history', 'ahead_with_incident_open')
                 ELSE 'agrees'
            END AS verdict
     FROM ({COUNTERS_TO_ROUTE_STATE}) FULL JOIN latest USING (route)"""

@@ -8,11 +8,12 @@ from tailback.functions.clock import BATCH_SECONDS
 from tailback.functions.rules import ALERT_DISTANCE
 from tailback.operators import messages
 from tailback.operators.episodes import measure_episodes, with_lifetime_counts
-from tailback.operators.events import complete_pings, complete_reports, in_batches, tally, unlist_log
+from tailback.operators.events import complete_pings, complete_reports, in_batches, tally
 from tailback.operators.history import daily_sums, history_both_ways, split_day_time
+from tailback.operators.log_records import logged_events, single_rows
 from tailback.operators.totals import counter_series, network_totals, route_totals
 from tailback.plans.inputs import decoded_topics
-from tailback.session import checkpoint, target_folder, use_utc
+from tailback.session import checkpoint, target_folder
 from tailback.sources import kafka
 from tailback.sources.store import LogTable, save_table
 from tailback.sources.tables import INCIDENT_TOPIC, POSITION_TOPIC, SCHEMAS, read_for_parsing, read_table, table_path
@@ -77,28 +78,14 @@ def topics_to_daily_history(
     """Run the whole system once, from the raw topics to the users seen and affected per day.
 
     Replaces the tables ``quarantine``, ``event_log``, ``history`` and ``daily``, each made from the one
-    before as stored. The event log counts pings by segment, so no row of it grows with the traffic.
+    before as stored. The event log has a row for each ping, so none of its rows grows with the traffic.
     """
     target = target_folder(spark, target)
-    decoded = checkpoint(decoded_topics(spark, source).drop("user_id"))
+    decoded = checkpoint(decoded_topics(spark, source))
     save_table(messages.invalid_messages(decoded), f"{target}/quarantine")
     events = in_batches(messages.valid_messages(decoded), "arrived_at", interval)
-    return _store_history(save_table(tally(events), f"{target}/event_log"), target, distance)
-
-
-def event_log_to_daily_history(
-    spark: SparkSession, log: str, target: str | None = None, *, distance: int = ALERT_DISTANCE
-) -> DataFrame:
-    """Analyse the ``log`` that ``stream_topics_to_event_log`` has stored so far, without consuming it.
-
-    Replaces the tables ``history`` and ``daily``. The stream can keep running meanwhile.
-    """
-    use_utc(spark)
-    return _store_history(unlist_log(spark.read.parquet(log)), target_folder(spark, target), distance)
-
-
-def _store_history(events: DataFrame, target: str, distance: int) -> DataFrame:
-    episodes = with_lifetime_counts(measure_episodes(events, distance))
+    log = save_table(single_rows(events), f"{target}/event_log")
+    episodes = with_lifetime_counts(measure_episodes(logged_events(log), distance))
     history = save_table(history_both_ways(episodes), f"{target}/history")
     return save_table(daily_sums(split_day_time(history)), f"{target}/daily")
 

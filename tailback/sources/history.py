@@ -1,52 +1,79 @@
-"""The history table, with one row per cleared incident, as Parquet or in a SQL warehouse."""
+"""The history table, with one row per cleared incident, as Parquet or in a SQL warehouse, and its daily report."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tailback.session import use_utc
-from tailback.sources.store import LogTable
-from tailback.sources.tables import SCHEMAS
+from tailback.operators.history import daily_sums, split_day_time
+from tailback.session import checkpoint, use_utc
+from tailback.sources.store import Note, RevisedTable, StateTable
+from tailback.sources.tables import SCHEMAS, read_table
 
 HISTORY_COLUMNS = ("tod", "route", "loc", "users_total", "users_affected", "duration")
 
 
-class HistoryTable:
-    """History in Parquet, partitioned by month. ``clear_seq`` names the clear that a row came from."""
+class HistoryTable(RevisedTable):
+    """History in Parquet, partitioned by month, with any ``more_counts`` beside the usual columns.
 
-    def __init__(self, spark: SparkSession, path: str):
+    ``clear_seq`` names the clear that a row came from, and ``origin`` the queue in which it has that number.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, more_counts: Sequence[str] = ()):
         use_utc(spark)
-        schema = f"clear_seq BIGINT, {SCHEMAS['hist_traffic']}, month DATE"
-        self._log = LogTable(spark, path, schema, partition_by=["month"])
+        columns = ["clear_seq BIGINT", SCHEMAS["hist_traffic"], *[f"{name} BIGINT" for name in more_counts]]
+        super().__init__(spark, path, ", ".join([*columns, "origin STRING", "month DATE"]), partition_by=["month"])
 
     def exists(self) -> bool:
         """Whether anything has been written to the table yet."""
-        return self._log.next_number() > 0
-
-    def create_from(self, history: DataFrame) -> None:
-        """Start the table with existing ``history``, whose clears are not known."""
-        self.append(history.withColumn("clear_seq", F.lit(None).cast("bigint")), part=0)
+        return self.next_number() > 0
 
-    def append(self, rows: DataFrame, part: int | None = None) -> None:
-        """Add ``rows`` as ``part``, by default the next one, unless that part is there already."""
-        self._log.append(rows.withColumn("month", F.trunc("tod", "month")), part)
+    def revise(self, rows: DataFrame, step: int, replaced: DataFrame | None = None) -> None:
+        """Issue ``rows`` as of ``step``. Where they do not say what they came from, that is null."""
+        provenance = {"clear_seq": "bigint", "position": "bigint", "origin": "string"}
+        unknown = {name: F.lit(None).cast(kind) for name, kind in provenance.items() if name not in rows.columns}
+        super().revise(rows.withColumns({**unknown, "month": F.trunc("tod", "month")}), step, replaced)
 
-    def append_new(self, rows: DataFrame) -> None:
-        """Add those of ``rows`` whose clear is not in the table yet."""
-        self.append(rows.join(self.read().select("clear_seq"), "clear_seq", "left_anti"))
+    def append_new(self, rows: DataFrame, origin: str) -> None:
+        """Add those of ``rows`` whose clear the table has not had from ``origin``. Only their months are searched."""
+        rows = checkpoint(rows).withColumn("origin", F.lit(origin))
+        known = self.standing().where(_in_months(rows, "tod") & (F.col("origin") == origin))
+        self.revise(rows.join(known, ["clear_seq", "route", "tod"], "left_anti"), self.next_number())
 
     def read(self, since: date | None = None, until: date | None = None) -> DataFrame:
         """The rows cleared from day ``since`` up to, not including, ``until``. Other months are not opened."""
-        rows = self._log.read()
-        if since is not None:
-            rows = rows.where((F.col("month") >= since.replace(day=1)) & (F.col("tod") >= since))
-        if until is not None:
-            rows = rows.where((F.col("month") < until) & (F.col("tod") < until))
-        return rows.drop("month")
+        months = _between("month", since and since.replace(day=1), until)
+        return super().read().where(months & _between("tod", since, until)).drop("origin", "month")
+
+
+class DailyReport:
+    """The sums by day of a history table, stored at ``path``. ``appended`` counts the rows that an analyser added."""
+
+    def __init__(self, spark: SparkSession, path: str, history: HistoryTable):
+        self._history, self._progress = history, Note(spark, f"{path}/_progress")
+        self.table = StateTable(spark, path, self._sums(history.standing(before=0)).schema, ["idate"])
+
+    def refresh(self, since: date | None = None, until: date | None = None) -> DataFrame:
+        """Sum again the days whose rows have changed, and those of a range if one is given. Returns the whole report."""
+        steps = self._history.next_number()
+        days = split_day_time(self._history.changes(self._progress.read().get("steps", 0))).select("idate")
+        if since or until:
+            reported = self.table.read().where(_between("idate", since, until))
+            days = days.union(reported.select("idate"))
+            days = days.union(split_day_time(self._history.read(since, until)).select("idate"))
+        days = checkpoint(days.distinct().withColumnRenamed("idate", "day"))
+        sums = self._sums(self._history.standing().where(_in_months(days, "day")))
+        redone = days.join(sums, F.expr("day <=> idate"), "left").withColumn("idate", F.col("day"))
+        self.table.upsert(redone, deleted="incidents IS NULL")
+        self._progress.write({"steps": steps})
+        return self.table.read()
+
+    @staticmethod
+    def _sums(history: DataFrame) -> DataFrame:
+        return daily_sums(split_day_time(history), F.count("clear_seq").alias("appended"))
 
 
 class JdbcHistoryTable:
@@ -66,6 +93,12 @@ class JdbcHistoryTable:
         self._names = {name: (names or {}).get(name, name) for name in HISTORY_COLUMNS}
         self._options = {**(properties or {}), "url": url, "dbtable": table, "numPartitions": str(connections)}
 
+    @classmethod
+    def at(cls, spark: SparkSession, location: str) -> JdbcHistoryTable:
+        """The table at ``jdbc:...#table``, or ``hist_traffic`` in that database if no table is named."""
+        url, _, table = location.partition("#")
+        return cls(spark, url, table or "hist_traffic")
+
     def append(self, rows: DataFrame) -> None:
         """Insert ``rows`` in batches, creating the table if need be. A retried task can insert its rows twice."""
         renamed = rows.select(*[F.col(name).alias(stored) for name, stored in self._names.items()])
@@ -76,4 +109,31 @@ class JdbcHistoryTable:
         bounds = {"partitionColumn": self._names["tod"], "lowerBound": str(since), "upperBound": str(until)}
         stored = self._spark.read.format("jdbc").options(**self._options, **bounds).load()
         rows = stored.select(*[F.col(stored_name).alias(name) for name, stored_name in self._names.items()])
-        return rows.where((F.col("tod") >= since) & (F.col("tod") < until))
+        return rows.where(_between("tod", since, until))
+
+
+def read_history(
+    spark: SparkSession, source: str, location: str | None, since: date | None, until: date | None
+) -> DataFrame:
+    """A range of days of the history at ``location``, or else of ``hist_traffic`` in ``source``.
+
+    A location is a table that an analyser appends to, plain Parquet, or a warehouse table as ``jdbc:...#table``.
+    """
+    if str(location).startswith("jdbc:"):
+        if not (since and until):
+            raise ValueError("Reading from a warehouse needs both ends of the date range, by which it is split.")
+        return JdbcHistoryTable.at(spark, location).read(since, until)
+    if location and (table := HistoryTable(spark, location)).exists():
+        return table.read(since, until).select(*HISTORY_COLUMNS)
+    return read_table(spark, source, "hist_traffic", location).where(_between("tod", since, until))
+
+
+def _between(column: str, since: date | None, until: date | None) -> Column:
+    after = F.col(column) >= since if since else F.lit(True)
+    return after & (F.col(column) < until) if until else after
+
+
+def _in_months(rows: DataFrame, column: str) -> Column:
+    """A partition filter for the months of ``column`` in ``rows``. The calendar bounds how many are collected."""
+    months = [row[0] for row in rows.select(F.unix_date(F.trunc(column, "month"))).distinct().collect()]
+    return F.coalesce(F.unix_date("month").isin(months), F.isnull("month") & F.lit(None in months))

@@ -12,6 +12,7 @@ from tailback.session import use_utc
 
 _SCHEME = "kafka://"
 _MAX_PARTITIONS = 4096
+_USUAL_MESSAGE_BYTES = 128
 
 
 def is_kafka(location: str) -> bool:
@@ -19,11 +20,11 @@ def is_kafka(location: str) -> bool:
     return str(location).startswith(_SCHEME)
 
 
-def follow_topic(spark: SparkSession, location: str, topic: str) -> DataFrame:
-    """Stream a topic from its earliest offsets, with the columns of a stored topic."""
+def follow_topic(spark: SparkSession, location: str, topic: str, trigger_bytes: int) -> DataFrame:
+    """Stream a topic from its earliest offsets, about ``trigger_bytes`` at a time, as if it were a stored one."""
     use_utc(spark)
     reader = spark.readStream.format("kafka").options(**_brokers(location), subscribe=topic, startingOffsets="earliest")
-    return from_records(reader.load())
+    return from_records(reader.load(maxOffsetsPerTrigger=max(trigger_bytes // _USUAL_MESSAGE_BYTES, 1)))
 
 
 def send_messages(messages: DataFrame, location: str, topic: str) -> None:
@@ -34,10 +35,12 @@ def send_messages(messages: DataFrame, location: str, topic: str) -> None:
 def from_records(records: DataFrame) -> DataFrame:
     """Turn Kafka records into messages. The topic must stamp records on arrival (``LogAppendTime``).
 
-    Offsets are unique only within a partition, so ``seq`` combines the two.
+    Offsets are unique only within a partition, so ``seq`` combines the two. A topic with more partitions
+    than that leaves room for is refused.
     """
+    too_many = f"raise_error('A topic can have at most {_MAX_PARTITIONS} partitions.')"
     return records.selectExpr(
-        f"offset * {_MAX_PARTITIONS} + partition AS seq",
+        f"IF(partition < {_MAX_PARTITIONS}, offset * {_MAX_PARTITIONS} + partition, {too_many}) AS seq",
         "partition AS partition_num",
         "timestamp AS arrived_at",
         "string(value) AS payload",
@@ -45,8 +48,9 @@ def from_records(records: DataFrame) -> DataFrame:
 
 
 def to_records(messages: DataFrame, topic: str) -> DataFrame:
-    """Turn messages into Kafka records, keyed so that a route's messages stay in one partition."""
-    return messages.selectExpr("string(partition_num) AS key", "payload AS value").withColumn("topic", F.lit(topic))
+    """Turn messages into Kafka records. Each names its partition, since hashed keys would leave some empty."""
+    records = messages.selectExpr("string(partition_num) AS key", "payload AS value", "partition_num AS partition")
+    return records.withColumn("topic", F.lit(topic))
 
 
 def _brokers(location: str) -> dict[str, str]:

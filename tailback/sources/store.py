@@ -1,22 +1,30 @@
 """Parquet tables that a failed, repeated or replayed write cannot damage.
 
 Every write goes to a hidden folder and is then renamed to a numbered one. A number that already
-exists is not written again, so passing a trigger's id makes a stream's sink exactly-once. Nothing
-is overwritten or deleted. Like a streaming checkpoint, a table needs a file system with atomic
-renames and has one writer at a time.
+exists is not written again, so passing a trigger's id makes a stream's sink exactly-once. Like a
+streaming checkpoint, a table needs a file system with atomic renames and has one writer at a time.
+
+Nothing is overwritten, and a run deletes only folders that it has written itself. What earlier runs
+have left behind is ignored once it is replaced, and listed by the table's ``superseded``.
 """
 
 from __future__ import annotations
 
+import json
+import math
 import re
 import uuid
-from collections import defaultdict
 from collections.abc import Sequence
+from contextlib import closing
+from itertools import groupby
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
+_SMALL_PART_BYTES = 128 * 1024 * 1024
+
 
 class Folder:
     """A folder on any file system that the session can reach."""
@@ -24,86 +32,227 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._fs = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._root = self._hadoop_path(self.path)
+        self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._written: dict[str, int] = {}
 
-    def holds(self, name: str) -> bool:
-        """Whether the file or subfolder ``name`` exists."""
-        return self._fs.exists(self._hadoop_path(f"{self.path}/{name}"))
+    def uri(self) -> str:
+        """The path with its file system spelt out, which is the same however it was given."""
+        return self._fs.makeQualified(self._root).toString()
+
+    def exists(self) -> bool:
+        """Whether there is a folder or a file at this path."""
+        return self._fs.exists(self._root)
 
     def size(self) -> int:
         """The bytes stored at this path, or 0 if there is nothing."""
-        root = self._hadoop_path(self.path)
-        return self._fs.getContentSummary(root).getLength() if self._fs.exists(root) else 0
-
-    def numbered(self) -> dict[str, set[int]]:
-        """The numbers of the subfolders called ``label=number``, by label."""
-        numbers = defaultdict(set)
-        root = self._hadoop_path(self.path)
-        for status in self._fs.listStatus(root) if self._fs.exists(root) else ():
-            if match := re.fullmatch(r"(\w+)=(\d+)", status.getPath().getName()):
-                numbers[match[1]].add(int(match[2]))
-        return numbers
+        return self._fs.getContentSummary(self._root).getLength() if self.exists() else 0
+
+    def matching(self, pattern: str) -> list[re.Match[str]]:
+        """The matches of the entries whose whole name fits a regular expression."""
+        entries = self._fs.listStatus(self._root) if self.exists() else ()
+        return [match for entry in entries if (match := re.fullmatch(pattern, entry.getPath().getName()))]
 
     def write(self, rows: DataFrame, name: str, partition_by: Sequence[str] = ()) -> None:
         """Make ``rows`` appear all at once as the new subfolder ``name``."""
-        staging = f"{self.path}/_writing-{uuid.uuid4().hex}"
-        rows.write.partitionBy(*partition_by).parquet(staging)
-        self.adopt(staging, name)
-
-    def adopt(self, path: str, name: str) -> None:
-        """Rename the folder at ``path`` to the new subfolder ``name``."""
-        destination = self._hadoop_path(f"{self.path}/{name}")
-        self._fs.mkdirs(destination.getParent())
-        if self._fs.exists(destination) or not self._fs.rename(self._hadoop_path(path), destination):
+        staging = f"_writing-{uuid.uuid4().hex}"
+        rows.write.partitionBy(*partition_by).parquet(f"{self.path}/{staging}")
+        self._commit(staging, name)
+
+    def write_text(self, text: str, name: str) -> None:
+        """Make ``text`` appear all at once as the new file ``name``."""
+        staging = f"_writing-{uuid.uuid4().hex}"
+        with closing(self._fs.create(self._entry(staging))) as file:
+            file.write(text.encode())
+        self._commit(staging, name)
+
+    def read_text(self, name: str) -> str:
+        """The content of the small file ``name``."""
+        with closing(self._fs.open(self._entry(name))) as file:
+            return file.readAllBytes().decode()
+
+    def written_size(self, name: str) -> float:
+        """The bytes of ``name`` if this object wrote it, and else infinity."""
+        return self._written.get(name, math.inf)
+
+    def discard(self, name: str) -> bool:
+        """Delete ``name`` if this object wrote it, and say whether it did."""
+        if self._written.pop(name, None) is None:
+            return False
+        return self._fs.delete(self._entry(name), True)
+
+    def _entry(self, name: str) -> Any:
+        return self._hadoop_path(f"{self.path}/{name}")
+
+    def _commit(self, staging: str, name: str) -> None:
+        destination = self._entry(name)
+        if self._fs.exists(destination) or not self._fs.rename(self._entry(staging), destination):
             raise OSError(f"Could not commit {self.path}/{name}. Is another job writing there?")
+        self._written[name] = self._fs.getContentSummary(destination).getLength()
 
 
-class _Table:
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
-        self._spark = spark
+class Note:
+    """A few values, such as how far a job has come, that are replaced all at once."""
+
+    def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
-        self._numbers = self._folder.numbered()
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._number = max((int(match[1]) for match in self._folder.matching(r"(\d+)\.json")), default=-1)
+
+    def read(self) -> dict[str, Any]:
+        """The values last written, if any."""
+        return json.loads(self._folder.read_text(f"{self._number}.json")) if self._number >= 0 else {}
+
+    def write(self, values: dict[str, Any]) -> None:
+        """Replace the values."""
+        self._folder.write_text(json.dumps(values), f"{self._number + 1}.json")
+        self._folder.discard(f"{self._number}.json")
+        self._number += 1
 
-    def _commit(self, rows: DataFrame, label: str, number: int, partition_by: Sequence[str] = ()) -> None:
-        self._folder.write(rows, f"{label}={number}", partition_by)
-        self._numbers[label].add(number)
 
-    def _paths(self, label: str, numbers: Sequence[int]) -> list[str]:
-        return [f"{self._folder.path}/{label}={number}" for number in numbers]
+class Part(NamedTuple):
+    """A folder of a log: the writes from ``first`` to ``last``, and how often they have been rewritten."""
+
+    first: int
+    last: int
+    edition: int = 0
+
+    @property
+    def name(self) -> str:
+        """The name of the folder."""
+        return f"part={self.first}-{self.last}v{self.edition}" if self.edition else f"part={self.first}"
+
+
+class LogTable:
+    """A table that grows by one ``part=N`` at a time, and whose neighbouring parts can be merged."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        partition_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
+    ):
+        self.schema = _struct(schema)
+        self._spark, self._folder = spark, Folder(spark, path)
+        self._partition_by, self._sort_by = partition_by, sort_by
+        folders = self._folder.matching(r"part=(\d+)(?:-(\d+)v(\d+))?")
+        self._stored = {Part(int(name[1]), int(name[2] or name[1]), int(name[3] or 0)) for name in folders}
+
+    def parts(self) -> list[Part]:
+        """The folders that make up the table, oldest first."""
+        live: list[Part] = []
+        for part in sorted(self._stored, key=lambda part: (part.first, -part.last, -part.edition)):
+            if not live or live[-1].last < part.first:
+                live.append(part)
+        return live
 
     def has(self, number: int) -> bool:
         """Whether the write with this number has been committed."""
-        return any(number in numbers for numbers in self._numbers.values())
+        return any(part.first <= number <= part.last for part in self._stored)
 
     def next_number(self) -> int:
         """The number after that of the latest committed write."""
-        return 1 + max((max(numbers) for numbers in self._numbers.values() if numbers), default=-1)
+        return 1 + max((part.last for part in self._stored), default=-1)
+
+    def append(self, rows: DataFrame, number: int | None = None) -> int:
+        """Add ``rows`` as the write ``number``, by default the next one, unless it is there already."""
+        number = self.next_number() if number is None else number
+        if not self.has(number):
+            self._write(rows, Part(number, number))
+        return number
+
+    def read(self, since: int = 0, before: float = math.inf) -> DataFrame:
+        """All rows, or those of the folders whose last write is from ``since`` up to, not including, ``before``."""
+        paths = [f"{self._folder.path}/{part.name}" for part in self.parts() if since <= part.last < before]
+        if not paths:
+            return empty_frame(self._spark, self.schema)
+        reader = self._spark.read.schema(self.schema).option("basePath", self._folder.path)
+        return reader.parquet(*paths).select(*self.schema.names)
+
+    def rewrite(self, parts: Sequence[Part], rows: DataFrame) -> None:
+        """Put ``rows`` in the place of some neighbouring ``parts``, by one rename."""
+        merged = Part(parts[0].first, parts[-1].last, 1 + max(part.edition for part in parts))
+        self._write(rows, merged)
+        self.expire(parts)
+
+    def expire(self, parts: Sequence[Part]) -> None:
+        """Delete those of ``parts`` that this object has written."""
+        self._stored -= {part for part in parts if self._folder.discard(part.name)}
+
+    def tidy(self, recent: int) -> None:
+        """Leave the ``recent`` latest parts alone, and merge older small ones of this run by as many at a time.
 
+        Only parts of one edition are merged, so the folders grow with the logarithm of the writes.
+        """
 
-class LogTable(_Table):
-    """A table that only grows, one ``part=N`` at a time. Any Parquet reader can read its folder."""
+        def edition_if_small(part: Part) -> int | None:
+            return part.edition if self._folder.written_size(part.name) < _SMALL_PART_BYTES else None
+
+        for edition, run in groupby(self.parts()[:-recent], edition_if_small):
+            if edition is not None and len(parts := list(run)) >= max(recent, 2):
+                rows = self.read(parts[0].first, parts[-1].last + 1)
+                self.rewrite(parts, rows.hint("rebalance", *self._partition_by))
+
+    def superseded(self) -> list[str]:
+        """The folders whose rows have been rewritten."""
+        return [f"{self._folder.path}/{part.name}" for part in sorted(self._stored - set(self.parts()))]
+
+    def _write(self, rows: DataFrame, part: Part) -> None:
+        rows = rows.select(*self.schema.names)
+        ordered = rows.sortWithinPartitions(*self._sort_by) if self._sort_by else rows
+        self._folder.write(ordered, part.name, self._partition_by)
+        self._stored.add(part)
+
+
+class RevisedTable:
+    """A log of results that late input can correct.
+
+    Every row is stored with the ``position`` in time that it follows from and the ``step`` that issued it.
+    A row that turns out to be wrong stays where it is, and a copy goes to the log ``_withdrawn`` beside it.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str, partition_by: Sequence[str] = ()):
-        super().__init__(spark, path, schema)
-        self._partition_by = partition_by
-
-    def append(self, rows: DataFrame, part: int | None = None) -> int:
-        """Add ``rows`` as ``part``, by default the next one, unless it is there already."""
-        part = self.next_number() if part is None else part
-        if not self.has(part):
-            self._commit(rows.select(*self.schema.names), "part", part, self._partition_by)
-        return part
-
-    def read(self, part: int | None = None) -> DataFrame:
-        """All rows, or those of one part."""
-        if not self._numbers["part"]:
-            return empty_frame(self._spark, self.schema)
-        paths = [self._folder.path] if part is None else self._paths("part", [part])
-        return self._spark.read.schema(self.schema).parquet(*paths).select(*self.schema.names)
+        self.schema = _struct(schema)
+        stored = StructType([*self.schema, StructField("position", LongType()), StructField("step", LongType())])
+        self._issued = LogTable(spark, path, stored, partition_by)
+        self._withdrawn = LogTable(spark, f"{path}/_withdrawn", stored)
+
+    def next_number(self) -> int:
+        """The number after that of the latest committed step."""
+        return self._issued.next_number()
+
+    def revise(self, rows: DataFrame, step: int, replaced: DataFrame | None = None) -> None:
+        """Issue ``rows`` as of ``step``. If they replace some :meth:`standing` rows, only the differences are written."""
+        if self._issued.has(step):
+            return
+        rows = rows.select(*self.schema.names, "position")
+        if replaced is not None:
+            self._withdrawn.append(_without(replaced, rows), step)
+            rows = rows.exceptAll(replaced.drop("step"))
+        self._issued.append(rows.selectExpr("*", f"{step:d}L AS step"), step)
+
+    def read(self) -> DataFrame:
+        """The rows that have been issued and not withdrawn."""
+        return self.standing().select(*self.schema.names)
+
+    def standing(self, since: int = 0, before: float = math.inf) -> DataFrame:
+        """The rows of a range of steps, as :meth:`LogTable.read` takes it, that those steps have not withdrawn."""
+        before = min(before, self.next_number())
+        issued = self._issued.read(since, before)
+        return _without(issued, self._withdrawn.read(since, before)) if self._withdrawn.next_number() > since else issued
 
+    def changes(self, since: int) -> DataFrame:
+        """The rows issued or withdrawn from step ``since`` on."""
+        return self._issued.read(since).union(self._withdrawn.read(since))
 
-class StateTable(_Table):
+    def tidy(self, recent: int) -> None:
+        """Merge small parts, as :meth:`LogTable.tidy` does."""
+        self._issued.tidy(recent)
+        self._withdrawn.tidy(recent)
+
+
+class StateTable:
     """A table whose rows change: full copies (``base=N``) and changes by key since (``delta=N``).
 
     An upsert costs only as much as the rows it changes. After ``max_deltas`` of them the next one
@@ -118,9 +267,18 @@ class StateTable(_Table):
         keys: Sequence[str] = (),
         max_deltas: int = 16,
     ):
-        super().__init__(spark, path, schema)
-        self._keys = list(keys)
-        self._max_deltas = max_deltas
+        self.schema = _struct(schema)
+        self._spark, self._folder = spark, Folder(spark, path)
+        self._keys, self._max_deltas = list(keys), max_deltas
+        self._versions = _versions(self._folder)
+
+    def has(self, version: int) -> bool:
+        """Whether the write with this number has been committed."""
+        return version in self._versions
+
+    def next_number(self) -> int:
+        """The number after that of the latest committed write."""
+        return 1 + max(self._versions, default=-1)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole table as of ``version``, by default the next one."""
@@ -136,37 +294,48 @@ class StateTable(_Table):
         if self.has(version):
             return
         delta = changes.selectExpr(*self.schema.names, f"{version}L AS _version", f"{deleted} AS _deleted")
-        paths = self._live_paths(version)
-        if not paths:
+        live = self._live(version)
+        if not live:
             self.replace(delta.where("NOT _deleted"), version)
-        elif len(paths) > self._max_deltas:
-            self.replace(self._latest_by_key(self._read_versions(paths).unionByName(delta)), version)
+        elif len(live) > self._max_deltas:
+            self.replace(self._latest_by_key(self._read_versions(live).unionByName(delta)), version)
         else:
             self._commit(delta, "delta", version)
 
-    def read(self, before: int | None = None) -> DataFrame:
+    def read(self, before: float = math.inf) -> DataFrame:
         """The current rows, or the rows as they were before version ``before`` was written."""
-        paths = self._live_paths(self.next_number() if before is None else before)
-        if len(paths) > 1:
-            return self._latest_by_key(self._read_versions(paths))
-        return self._spark.read.schema(self.schema).parquet(*paths) if paths else empty_frame(self._spark, self.schema)
+        live = self._live(before)
+        if not live:
+            return empty_frame(self._spark, self.schema)
+        rows = self._read_versions(live)
+        return self._latest_by_key(rows) if len(live) > 1 else rows.select(*self.schema.names)
 
     def superseded(self) -> list[str]:
         """Folders that neither the current rows nor a replay of the latest write need any more."""
-        latest = self.next_number() - 1
-        needed = {*self._live_paths(latest), *self._live_paths(latest + 1)}
-        stored = [path for label in ("base", "delta") for path in self._paths(label, sorted(self._numbers[label]))]
-        return [path for path in stored if path not in needed]
-
-    def _live_paths(self, before: int) -> list[str]:
-        base = max((number for number in self._numbers["base"] if number < before), default=None)
-        if base is None:
-            return []
-        deltas = sorted(number for number in self._numbers["delta"] if base < number < before)
-        return self._paths("base", [base]) + self._paths("delta", deltas)
-
-    def _read_versions(self, paths: Sequence[str]) -> DataFrame:
+        return sorted(f"{self._folder.path}/{self._versions[version]}" for version in self._outdated(1))
+
+    def tidy(self, recent: int) -> None:
+        """Delete the versions of this run that no reader of the ``recent`` latest ones needs."""
+        for version in self._outdated(recent):
+            if self._folder.discard(self._versions[version]):
+                del self._versions[version]
+
+    def _outdated(self, recent: int) -> list[int]:
+        oldest_needed = min(self._live(self.next_number() - recent), default=0)
+        return [version for version in self._versions if version < oldest_needed]
+
+    def _live(self, before: float) -> list[int]:
+        earlier = sorted(version for version in self._versions if version < before)
+        bases = [index for index, version in enumerate(earlier) if self._versions[version].startswith("base")]
+        return earlier[bases[-1] :] if bases else []
+
+    def _commit(self, rows: DataFrame, label: str, version: int) -> None:
+        self._folder.write(rows, f"{label}={version}")
+        self._versions[version] = f"{label}={version}"
+
+    def _read_versions(self, versions: Sequence[int]) -> DataFrame:
         fields = [*self.schema.fields, StructField("_version", LongType()), StructField("_deleted", BooleanType())]
+        paths = [f"{self._folder.path}/{self._versions[version]}" for version in versions]
         return self._spark.read.schema(StructType(fields)).parquet(*paths)
 
     def _latest_by_key(self, versions: DataFrame) -> DataFrame:
@@ -189,12 +358,30 @@ def save_table(rows: DataFrame, path: str) -> DataFrame:
     return table.read()
 
 
+def stored_schema(spark: SparkSession, path: str) -> StructType | None:
+    """The schema of the replaced or upserted table at ``path``, if there is one."""
+    bases = [name for _, name in sorted(_versions(Folder(spark, path)).items()) if name.startswith("base")]
+    return spark.read.parquet(f"{path}/{bases[-1]}").schema if bases else None
+
+
 def load_table(spark: SparkSession, path: str, keys: Sequence[str] = ()) -> DataFrame:
     """Read the current rows of a replaced or upserted table. An upserted one needs its ``keys``."""
-    numbers = Folder(spark, path).numbered()
-    if not numbers["base"]:
+    if (schema := stored_schema(spark, path)) is None:
         raise FileNotFoundError(f"No table has been saved at {path}.")
-    if numbers["delta"] and not keys:
+    if not keys and Folder(spark, path).matching(r"delta=\d+"):
         raise ValueError(f"The table at {path} has been upserted, so reading it needs its keys.")
-    schema = spark.read.parquet(f"{path}/base={max(numbers['base'])}").schema
     return StateTable(spark, path, schema, keys).read()
+
+
+def _versions(folder: Folder) -> dict[int, str]:
+    return {int(name[1]): name[0] for name in folder.matching(r"(?:base|delta)=(\d+)")}
+
+
+def _struct(schema: StructType | str) -> StructType:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
+def _without(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """The ``rows`` that equal none of ``others`` in the columns of those. Inside a struct, nulls are equal."""
+    whole = F.struct(*others.columns).alias("_whole")
+    return rows.select("*", whole).join(others.select(whole), "_whole", "left_anti").drop("_whole")

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tailback.session import use_utc
 from tailback.sources.store import Folder
@@ -30,6 +33,10 @@ SCHEMAS = {
     "counter_store": "counter_key STRING, counter_value STRING",
     "route_lookups": "lookup_id BIGINT, asked_at TIMESTAMP, endpoint STRING, route_arg STRING",
     "roads": "route BIGINT, loc_start BIGINT, loc_end BIGINT",
+    "event_log": (
+        "seq BIGINT, kind STRING, route BIGINT, batch_start TIMESTAMP, ts TIMESTAMP, arrived_at TIMESTAMP, loc BIGINT, "
+        "duration BIGINT, pings ARRAY<STRUCT<ts: TIMESTAMP, seq: BIGINT, loc: BIGINT, user_id: STRING>>"
+    ),
 }
 
 
@@ -41,15 +48,18 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str, path: str | None = None) -> DataFrame:
     """Read an input table with its declared schema, from ``path`` if it lies outside ``folder``."""
     use_utc(spark)
-    return spark.read.schema(SCHEMAS[name]).parquet(path or table_path(folder, name)).select(*_columns(name))
+    schema = StructType.fromDDL(SCHEMAS[name])
+    return spark.read.schema(schema).parquet(path or table_path(folder, name)).select(*schema.names)
 
 
-def follow_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read an input table as a stream of the files that appear in it. It need not exist yet."""
+def follow_table(spark: SparkSession, path: str, name: str, trigger_bytes: int) -> DataFrame:
+    """Stream the files that appear at ``path``, about ``trigger_bytes`` at a time. It need not exist yet."""
     use_utc(spark)
     # The file source takes a folder or a glob. A glob with one alternative also matches a lone file.
-    glob = table_path(folder, f"{{{name}}}")
-    return spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", "true").parquet(glob)
+    glob = re.sub(r"([^/]+)/*\Z", r"{\1}", str(path))
+    # Unless given an age, Spark ignores a new file whose date is a week before that of the latest one.
+    options = {"recursiveFileLookup": True, "maxBytesPerTrigger": trigger_bytes, "maxFileAge": "100000d"}
+    return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(glob)
 
 
 def read_for_parsing(spark: SparkSession, folder: str, name: str, path: str | None = None) -> DataFrame:
@@ -57,7 +67,3 @@ def read_for_parsing(spark: SparkSession, folder: str, name: str, path: str | No
     rows, cores = read_table(spark, folder, name, path), spark.sparkContext.defaultParallelism
     is_small = Folder(spark, path or table_path(folder, name)).size() < cores * _SMALLEST_SPLIT_BYTES
     return rows.repartition(cores, "seq") if is_small else rows
-
-
-def _columns(name: str) -> list[str]:
-    return [field.split()[0] for field in SCHEMAS[name].split(",")]

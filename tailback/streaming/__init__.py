@@ -2,5 +2,5 @@
 
 Each takes a session, a source, a ``target`` folder and a :class:`~tailback.streaming.run.Schedule`,
 and returns what it has stored once it stops. Started again with the same target and settings, a job
-resumes where it stopped.
+resumes where it stopped and takes whatever has been added to its source.
 """

@@ -1,17 +1,18 @@
-"""The analyser as a standing service on its queue of text records."""
+"""The analyser as a standing service, on its queue of text records or on the stored event log."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tailback.operators.episodes import with_lifetime_counts
-from tailback.operators.history import history_rows
-from tailback.operators.queue import invalid_records, parse_records, queue_log
-from tailback.sources.history import HistoryTable
-from tailback.sources.store import LogTable
-from tailback.sources.tables import SCHEMAS
+from tailback.functions.rules import ALERT_DISTANCE
+from tailback.operators.history import AS_CODED, history_rows
+from tailback.operators.queue import queue_log
+from tailback.sources.history import DailyReport, HistoryTable
+from tailback.sources.tables import table_path
+from tailback.streaming.feeds import log_feed, queue_feed
+from tailback.streaming.journal import Timing
 from tailback.streaming.run import REPLAY, Schedule, StreamRun
-from tailback.streaming.tracker import RouteTracker
+from tailback.streaming.tracker import RouteTracker, Step
 
 
 def stream_queue_analyser(
@@ -22,18 +23,15 @@ def stream_queue_analyser(
     Each cleared incident is appended to ``history`` with the route's lifetime counters, and each
     invalid record to ``quarantine``. Affected users are counted by the legacy rule.
     """
-    run = StreamRun(spark, source, target, ["raw_input"], schedule)
-    tracker = RouteTracker(spark, run.path("route_state"))
-    history = HistoryTable(spark, run.path("history"))
-    quarantine = LogTable(spark, run.path("quarantine"), SCHEMAS["raw_input"])
-
-    def analyse(records: DataFrame, trigger: int) -> None:
-        quarantine.append(invalid_records(records), trigger)
-        step = tracker.advance(trigger, *queue_log(records))
-        history.append(history_rows(with_lifetime_counts(step.episodes, step.opening_state), lifetime=True), trigger)
-
-    run.log_and_analyse(parse_records(run.stream_for_parsing("raw_input")), "records", analyse)
-    run.execute()
+    run = StreamRun(spark, target, schedule)
+    tracker = run.keep(RouteTracker(spark, run.path("route_state"), to_log=queue_log))
+    history = run.keep(HistoryTable(spark, run.path("history")))
+
+    def analyse(step: Step) -> None:
+        cleared = tracker.advance(step).cleared_with_lifetime_counts()
+        step.publish(history, history_rows(cleared, "batch", lifetime=True))
+
+    run.analyse(queue_feed(run, source), analyse, Timing())
     return tracker.table.read().selectExpr(
         "route",
         "expects",
@@ -44,3 +42,32 @@ def stream_queue_analyser(
         "users_past AS users_affected",
         "dropped",
     )
+
+
+def event_log_to_daily_history(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    log: str | None = None,
+    schedule: Schedule = REPLAY,
+    distance: int = ALERT_DISTANCE,
+) -> DataFrame:
+    """Analyse what has been added to the event log, keep the report ``daily`` current, and return that report.
+
+    The log is only read, so its writer can keep running. Each cleared incident is appended to ``history``
+    with its own user counts and the legacy ones, and each invalid row to ``quarantine``.
+    """
+    run = StreamRun(spark, target, schedule)
+    tracker = run.keep(RouteTracker(spark, run.path("route_state"), distance))
+    history = run.keep(HistoryTable(spark, run.path("history"), list(AS_CODED)))
+    report = DailyReport(spark, run.path("daily"), history)
+    run.keep(report.table)
+
+    def analyse(step: Step) -> None:
+        cleared = tracker.advance(step).cleared_with_lifetime_counts()
+        step.publish(history, history_rows(cleared, "batch", *[f"{count} AS {name}" for name, count in AS_CODED.items()]))
+        report.refresh()
+
+    run.analyse(log_feed(run, log or table_path(source, "event_log")), analyse, Timing())
+    return report.table.read().drop("appended")

@@ -1,6 +1,7 @@
-"""The standing analyser's state at the end of the queue, in plain DuckDB SQL."""
+"""What the standing analyser has stored at the end of its input, in plain DuckDB SQL."""
 
-from tailback.plans.inputs_sql import QUEUE, over
+from tailback.plans.incidents_sql import SELECT_DAILY_HISTORY
+from tailback.plans.inputs_sql import EVENT_LOG, QUEUE, over
 
 STREAM_QUEUE_ANALYSER = over(
     QUEUE,
@@ -13,3 +14,5 @@ STREAM_QUEUE_ANALYSER = over(
           FROM lifecycle GROUP BY route)
     LEFT JOIN routes USING (route)""",
 )
+
+EVENT_LOG_TO_DAILY_HISTORY = over(EVENT_LOG, SELECT_DAILY_HISTORY)

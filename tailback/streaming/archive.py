@@ -1,43 +1,37 @@
-"""Streaming jobs on decoded pings and reports, which go by the sender's clock.
+"""Streaming jobs on decoded pings and reports.
 
-Rows whose ``ts`` is more than ``lateness`` seconds from their arrival go to the table ``untimely``.
-That depends on the row alone, not on a watermark, so results are the same however the input falls
-into triggers. The watermark then waits long enough for every row that is kept.
+Most go by the sender's clock. Rows whose ``ts`` is more than ``lateness`` seconds from their arrival go to the
+table ``untimely``. That depends on the row alone, so results are the same however the input falls into
+triggers. Batches wait long enough for every row that is kept, so input in arrival order needs no corrections.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tailback.functions.clock import BATCH_SECONDS, LATENESS_SECONDS, MINUTE, is_timely, period_start, seconds_later
+from tailback.functions.clock import BATCH_SECONDS, LATENESS_SECONDS, MINUTE, period_start, seconds_later
 from tailback.functions.rules import ALERT_DISTANCE
-from tailback.operators.episodes import transitions
-from tailback.operators.events import (
-    collect_batches,
-    complete_pings,
-    complete_reports,
-    event_log,
-    in_batches,
-    pings_of,
-    tally,
-)
+from tailback.operators.events import collect_batches, in_batches, pings_of, reports_of, tally
 from tailback.operators.exposure import same_batch_pairs
-from tailback.sources.store import LogTable
-from tailback.streaming.run import REPLAY, Schedule, StreamRun
-from tailback.streaming.tracker import RouteTracker
+from tailback.operators.lookups import answer_from_state
+from tailback.session import session_with
+from tailback.sources.store import LogTable, RevisedTable, StateTable
+from tailback.sources.tables import follow_table, table_path
+from tailback.streaming.feeds import ARCHIVE, archive_rows, timely_feed
+from tailback.streaming.journal import Timing
+from tailback.streaming.run import REPLAY, Feed, Schedule, StreamRun
+from tailback.streaming.topics import GRACE_SECONDS
+from tailback.streaming.tracker import RouteTracker, Step
 
 OVERDUE_SECONDS = 15 * MINUTE
 
-_CLEANERS = {"pings": complete_pings, "incident_reports": complete_reports}
-_BOTH_FEEDS = tuple(_CLEANERS)
 _TRANSITION = (
     "route BIGINT, episode BIGINT, kind STRING, seq BIGINT, incident_loc BIGINT, "
     "users_total BIGINT, users_affected BIGINT"
 )
 _NOTICE = "incident_seq BIGINT, route BIGINT, loc BIGINT, opened_at TIMESTAMP, due_at TIMESTAMP"
+_ANSWER = "lookup_id BIGINT, route BIGINT, roadtext STRING, users_total BIGINT, users_affected BIGINT"
 
 
 def stream_position_batches(
@@ -50,9 +44,13 @@ def stream_position_batches(
     lateness: int = LATENESS_SECONDS,
 ) -> DataFrame:
     """Append each route's batch of pings to the table ``batches`` once no late ping can join it."""
-    run = StreamRun(spark, source, target, ["pings"], schedule)
-    (pings,) = _timely_feeds(run, interval, lateness)
-    return run.execute_into(collect_batches(run.closing_batches(pings, _wait(interval, lateness))), "batches")
+
+    def batches(pings: DataFrame) -> DataFrame:
+        return collect_batches(pings).withColumn("batch", F.col("batch_start"))
+
+    run = StreamRun(spark, target, schedule)
+    feed = timely_feed(archive_rows(run, source, "pings"), interval, lateness)
+    return run.maintain(feed, "batches", batches, Timing(_wait(interval, lateness)))
 
 
 def stream_batch_join(
@@ -64,13 +62,21 @@ def stream_batch_join(
     interval: int = BATCH_SECONDS,
     distance: int = ALERT_DISTANCE,
     lateness: int = LATENESS_SECONDS,
-    salts: int = 4,
 ) -> DataFrame:
     """Append each pair of an incident and a ping of its route and batch to ``pairs``, as soon as both are there."""
-    run = StreamRun(spark, source, target, _BOTH_FEEDS, schedule)
-    wait = f"{_wait(interval, lateness)} seconds"
-    pings, reports = (feed.withWatermark("batch", wait) for feed in _timely_feeds(run, interval, lateness))
-    return run.execute_into(same_batch_pairs(reports, pings, distance, salts).drop("incident_ts"), "pairs")
+
+    def pairs_of(with_reports: DataFrame, with_pings: DataFrame) -> DataFrame:
+        return same_batch_pairs(reports_of(with_reports), pings_of(with_pings), distance).drop("incident_ts")
+
+    def analyse(step: Step) -> None:
+        pairs.append(pairs_of(step.fresh, step.events).union(pairs_of(step.earlier, step.fresh)), step.number)
+
+    run = StreamRun(spark, target, schedule)
+    feed = timely_feed(archive_rows(run, source, *ARCHIVE), interval, lateness)
+    events = feed.events(feed.rows)
+    pairs = run.keep(LogTable(spark, run.path("pairs"), pairs_of(events, events).schema))
+    run.analyse(feed, analyse, Timing())
+    return pairs.read()
 
 
 def stream_lifecycle(
@@ -87,17 +93,17 @@ def stream_lifecycle(
 
     Batches are finished by traffic on any route, so a route that falls silent is not left waiting.
     """
-    run = StreamRun(spark, source, target, _BOTH_FEEDS, schedule)
-    tracker = RouteTracker(spark, run.path("route_state"), distance)
-    accepted = LogTable(spark, run.path("transitions"), _TRANSITION)
+    run = StreamRun(spark, target, schedule)
+    tracker = run.keep(RouteTracker(spark, run.path("route_state"), distance))
+    transitions = run.keep(RevisedTable(spark, run.path("transitions"), _TRANSITION))
+    counts = {name: F.expr(f"IF(kind = 'positions', {name}, NULL)") for name in ("users_total", "users_affected")}
 
-    def analyse(events: DataFrame, trigger: int) -> None:
-        accepted.append(transitions(tracker.advance(trigger, event_log(events), pings_of(events)).episodes), trigger)
+    def analyse(step: Step) -> None:
+        step.publish(transitions, tracker.advance(step).accepted.withColumns({**counts, "batch": F.col("position")}))
 
-    events = _merged(_timely_feeds(run, interval, lateness))
-    run.log_and_analyse(tally(run.closing_batches(events, _wait(interval, lateness))), "events", analyse)
-    run.execute()
-    return accepted.read()
+    feed = timely_feed(archive_rows(run, source, *ARCHIVE), interval, lateness)
+    run.analyse(feed.reduced(tally), analyse, Timing(_wait(interval, lateness)))
+    return transitions.read()
 
 
 def stream_overdue_incidents(
@@ -112,25 +118,25 @@ def stream_overdue_incidents(
 ) -> DataFrame:
     """Append a notice to ``notices`` for each incident that is still open after ``overdue`` seconds.
 
-    Every event sets an alarm that much later, which waits with the unfinished batches. When the
-    watermark releases an alarm, all clears up to its time are known, and the incidents due then are
-    checked. So a notice needs no further message from its route.
+    A notice belongs to the batch in which its incident falls due. Once traffic on any route has finished that
+    batch, all clears up to then are known. So a notice needs no further message from its own route.
     """
-    run = StreamRun(spark, source, target, _BOTH_FEEDS, schedule)
-    tracker = RouteTracker(spark, run.path("route_state"))
-    notices = LogTable(spark, run.path("notices"), _NOTICE)
-
-    def analyse(released: DataFrame, trigger: int) -> None:
-        events, alarms = released.where("kind != 'alarm'"), released.where("kind = 'alarm'")
-        episodes = tracker.advance(trigger, event_log(events), pings_of(events)).episodes
-        episodes = episodes.withColumns({"due_at": seconds_later("opened_at", overdue), "loc": F.col("incident_loc")})
-        missed = episodes.where("cleared_at IS NULL OR cleared_at > due_at")
-        due_now = missed.withColumn("batch", period_start("due_at", interval)).join(alarms, "batch", "left_semi")
-        notices.append(due_now, trigger)
-
-    events = _with_alarms(_merged(_timely_feeds(run, interval, lateness)), overdue, interval)
-    run.log_and_analyse(tally(run.closing_batches(events, _wait(interval, lateness) + overdue)), "events", analyse)
-    run.execute()
+    run = StreamRun(spark, target, schedule)
+    tracker = run.keep(RouteTracker(spark, run.path("route_state"), distance=None))
+    notices = run.keep(RevisedTable(spark, run.path("notices"), _NOTICE))
+    due_at = seconds_later("opened_at", overdue)
+
+    def one_marker_per_ping_batch(events: DataFrame) -> DataFrame:
+        return tally(events.withColumn("loc", F.expr("IF(kind = 'positions', NULL, loc)")))
+
+    def analyse(step: Step) -> None:
+        advance = tracker.advance(step)
+        in_time = advance.cleared().where(F.col("cleared_at") <= due_at)
+        missed = advance.incidents().join(in_time, ["route", "episode"], "left_anti").withColumn("due_at", due_at)
+        step.publish(notices, missed.withColumns({"loc": F.col("incident_loc"), "batch": period_start("due_at", interval)}))
+
+    feed = timely_feed(archive_rows(run, source, *ARCHIVE), interval, lateness)
+    run.analyse(feed.reduced(one_marker_per_ping_batch), analyse, Timing(_wait(interval, lateness), overdue + interval))
     return notices.read()
 
 
@@ -144,30 +150,45 @@ def stream_dedup_pings(
 ) -> DataFrame:
     """Append each ping to ``distinct_pings`` when it is first seen, dropping its replays and resends.
 
-    ``dropDuplicates`` would shuffle a flood of copies of one ping to one task, whereas an aggregate
-    merges them first. A ping is new if all its copies so far carry the same trigger's time.
+    Copies are merged before they are shuffled, and looked for only among the pings of their own times.
     """
-    run = StreamRun(spark, source, target, ["pings"], schedule)
-    (pings,) = _timely_feeds(run, 1, lateness)
-    stamped = pings.withWatermark("ts", f"{_wait(1, lateness)} seconds").withColumn("trigger", F.current_timestamp())
-    seen = stamped.groupBy("user_id", "ts", "route", "loc").agg(
-        F.min("seq").alias("seq"), (F.min("trigger") == F.max("trigger")).alias("is_new")
-    )
-    table = run.append_updates(seen.where("is_new").drop("is_new"), "distinct_pings")
-    run.execute()
+    run, key = StreamRun(spark, target, schedule), ["user_id", "ts", "route", "loc"]
+    pings = archive_rows(run, source, "pings")
+    table = run.keep(LogTable(spark, run.path("distinct_pings"), pings.select(*key, "seq").schema))
+
+    def analyse(step: Step) -> None:
+        distinct = step.fresh.groupBy(key).agg(F.min("seq").alias("seq"))
+        table.append(distinct.join(step.earlier.join(distinct, key, "left_semi"), key, "left_anti"), step.number)
+
+    run.analyse(timely_feed(pings, 1, lateness), analyse, Timing())
     return table.read()
 
 
 def stream_last_position(
-    spark: SparkSession, source: str, target: str | None = None, *, schedule: Schedule = REPLAY
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    schedule: Schedule = REPLAY,
+    state_partitions: int = 16,
 ) -> DataFrame:
-    """Keep every commuter's latest ping in the table ``last_positions``. No ping is too late for it."""
-    run = StreamRun(spark, source, target, ["pings"], schedule)
-    users = complete_pings(run.stream("pings")).groupBy("user_id")
-    latest = users.agg(F.expr("max(struct(ts, seq, route, loc)) AS ping"))
+    """Keep every commuter's latest ping in the table ``last_positions``. No ping is too late for it.
+
+    Spark's state store holds one row per commuter, in as many partitions as the target's first run asked for.
+    """
+    run = StreamRun(session_with(spark, {"spark.sql.shuffle.partitions": str(state_partitions)}), target, schedule)
+    latest = archive_rows(run, source, "pings").groupBy("user_id").agg(F.expr("max(struct(ts, seq, route, loc)) AS ping"))
     positions = latest.select("user_id", "ping.route", "ping.loc", "ping.ts", "ping.seq")
-    table = run.upsert(positions, "last_positions", ["user_id"])
-    run.execute()
+    table = run.keep(StateTable(spark, run.path("last_positions"), positions.schema, ["user_id"]))
+
+    def upsert(changed: DataFrame, trigger: int) -> None:
+        # Spark commits a trigger's state only if its rows are computed, even when the table has them already.
+        if table.has(trigger):
+            changed.write.format("noop").mode("append").save()
+        table.upsert(changed, trigger)
+        run.tidy()
+
+    run.execute(positions.writeStream.outputMode("update").foreachBatch(upsert))
     return table.read()
 
 
@@ -183,38 +204,62 @@ def stream_route_load(
     """Append each road's pings and distinct commuters to ``route_load``, for a window that slides by the minute.
 
     Pings are counted per commuter first and per road second, which makes the number of commuters
-    exact without ever holding a busy road's ids in one place.
+    exact without ever holding a busy road's ids in one place. A window is finished with its last minute.
     """
-    run = StreamRun(spark, source, target, ["pings"], schedule)
-    (pings,) = _timely_feeds(run, MINUTE, lateness)
-    window = F.window("batch", f"{minutes:d} minutes", "1 minute")
-    commuters = run.closing_batches(pings, _wait(MINUTE, lateness)).groupBy("route", window, "user_id").count()
-    load = commuters.groupBy("route", "window").agg(F.sum("count").alias("ping_count"), F.count("*").alias("commuters"))
-    windows = load.selectExpr("route", "window.start AS window_start", "ping_count", "commuters")
-    return run.execute_into(windows, "route_load")
+    span = (minutes - 1) * MINUTE
 
+    def load(pings: DataFrame) -> DataFrame:
+        window_start = F.window("batch", f"{minutes:d} minutes", "1 minute").start.alias("window_start")
+        commuters = pings.groupBy("route", window_start, "user_id").count().groupBy("route", "window_start")
+        windows = commuters.agg(F.sum("count").alias("ping_count"), F.count("*").alias("commuters"))
+        return windows.withColumn("batch", seconds_later("window_start", span))
 
-def _timely_feeds(run: StreamRun, interval: int, lateness: int) -> list[DataFrame]:
-    """The complete and timely events of each of the run's tables. The untimely ones are set aside."""
-    feeds = [_CLEANERS[name](run.stream(name)) for name in run.tables]
-    run.append(_merged(feeds).where(~is_timely(lateness)), "untimely")
-    return [in_batches(feed.where(is_timely(lateness)), "ts", interval) for feed in feeds]
+    run = StreamRun(spark, target, schedule)
+    feed = timely_feed(archive_rows(run, source, "pings"), MINUTE, lateness)
+    return run.maintain(feed, "route_load", load, Timing(_wait(MINUTE, lateness), reach=span, memory=span))
 
 
-def _merged(feeds: list[DataFrame]) -> DataFrame:
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), feeds)
+def stream_lookup_answers(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    requests: str | None = None,
+    state: str | None = None,
+    schedule: Schedule = REPLAY,
+    interval: int = BATCH_SECONDS,
+    distance: int = ALERT_DISTANCE,
+    grace: int = GRACE_SECONDS,
+) -> DataFrame:
+    """Keep ``route_state`` current, and append to ``answers`` what it says to each request about a road.
+
+    Events are batched by their arrival, and a request sees exactly the batches that had ended when it was made.
+    ``conditions`` gets the road's open incident in words, and ``curr`` the user counters of every route that
+    matches its pattern. Requests to any other endpoint go to the table ``unanswered``.
+    """
+    run = StreamRun(spark, target, schedule)
+    tracker = run.keep(RouteTracker(spark, state or run.path("route_state"), distance))
+    answers = run.keep(RevisedTable(spark, run.path("answers"), _ANSWER))
+    is_known = F.col("endpoint").isin("conditions", "curr") & F.isnotnull("route_arg") & F.isnotnull("asked_at")
+
+    def events_and_requests(rows: DataFrame) -> DataFrame:
+        events = tally(in_batches(rows.where("kind != 'request'"), "arrived_at", interval))
+        known = rows.where(is_known).select("kind", *asked.columns, period_start("asked_at", interval).alias("batch"))
+        return events.unionByName(known, allowMissingColumns=True)
+
+    def unanswered(rows: DataFrame) -> DataFrame:
+        return rows.where((F.col("kind") == "request") & ~is_known.eqNullSafe(True)).select(*asked.columns)
+
+    def analyse(step: Step) -> None:
+        opening, _, accepted = tracker.advance(step.where("kind != 'request'"))
+        step.publish(answers, answer_from_state(step.events.where("kind = 'request'"), opening, accepted))
+
+    asked = follow_table(spark, requests or table_path(source, "route_lookups"), "route_lookups", run.trigger_bytes)
+    rows = archive_rows(run, source, *ARCHIVE).unionByName(asked.withColumn("kind", F.lit("request")), True)
+    run.analyse(Feed(rows, events_and_requests, "unanswered", unanswered), analyse, Timing(interval + grace))
+    return answers.read()
 
 
 def _wait(interval: int, lateness: int) -> int:
     """How far a timely row's batch can lie behind the newest: one clock early, the other late, and a batch long."""
     return 2 * lateness + interval
-
-
-def _with_alarms(events: DataFrame, delay: int, interval: int) -> DataFrame:
-    """Add for each event a row of kind ``alarm`` that has nothing but a batch, ``delay`` seconds later."""
-    timed = events.withColumn("due_at", seconds_later("ts", delay))
-    doubled = timed.selectExpr("*", "explode(array(false, true)) AS alarm")
-    alarm = {"kind": F.lit("alarm"), "batch": period_start("due_at", interval)}
-    return doubled.select(
-        *[F.when(F.col("alarm"), alarm.get(name)).otherwise(F.col(name)).alias(name) for name in events.columns]
-    )

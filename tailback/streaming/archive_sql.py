@@ -1,7 +1,7 @@
 """What the streams of pings and reports have stored at the end of their input, in plain DuckDB SQL."""
 
 from tailback.plans.alerts_sql import SELECT_SAME_BATCH_PAIRS
-from tailback.plans.inputs_sql import ARCHIVE, TIMELY_ARCHIVE, over
+from tailback.plans.inputs_sql import ARCHIVE, ARCHIVE_BY_ARRIVAL, TIMELY_ARCHIVE, over
 from tailback.plans.traffic_sql import SELECT_BATCHES
 
 STREAM_POSITION_BATCHES = f"WITH {TIMELY_ARCHIVE} {SELECT_BATCHES}"
@@ -36,3 +36,26 @@ STREAM_ROUTE_LOAD = f"""
     SELECT route, window_start, count(*) AS ping_count, count(DISTINCT user_id) AS commuters
     FROM (SELECT *, date_trunc('minute', ts) - to_minutes(unnest(range(5))) AS window_start FROM p)
     GROUP BY ALL"""
+
+# GLOB agrees with route patterns as long as they have no backslash and only digits in brackets.
+STREAM_LOOKUP_ANSWERS = over(
+    ARCHIVE_BY_ARRIVAL,
+    """
+    WITH seen AS (
+        SELECT route, route::TEXT AS name, batch + INTERVAL 4 SECOND AS ended, turns, kind, incident_loc,
+               IF(kind = 'positions', users_total, 0) AS total, IF(kind = 'positions', users_affected, 0) AS affected
+        FROM lifecycle JOIN episodes USING (route, episode) WHERE accepted),
+    matches AS (
+        FROM (SELECT DISTINCT route_arg FROM route_lookups) JOIN (SELECT DISTINCT name FROM seen) ON name GLOB route_arg)
+    SELECT lookup_id, NULL::BIGINT AS route,
+           IF(arg_max(kind, turns) != 'clear',
+              'Incident(s) on Route ' || route_arg || ' at location ' || arg_max(incident_loc, turns),
+              'No incidents on Route ' || route_arg) AS roadtext,
+           NULL::BIGINT AS users_total, NULL::BIGINT AS users_affected
+    FROM route_lookups LEFT JOIN seen ON name = route_arg AND ended <= asked_at
+    WHERE endpoint = 'conditions' GROUP BY lookup_id, route_arg
+    UNION ALL
+    SELECT lookup_id, route, NULL, sum(total)::BIGINT, sum(affected)::BIGINT
+    FROM route_lookups JOIN matches USING (route_arg) JOIN seen USING (name)
+    WHERE endpoint = 'curr' AND ended <= asked_at GROUP BY lookup_id, route HAVING sum(total) > 0""",
+)

@@ -1,49 +1,50 @@
-"""The plumbing that all streaming jobs share: their inputs, sinks, checkpoints and end of input."""
+"""The plumbing that all streaming jobs share: their bounded inputs, their one query and their housekeeping."""
 
 from __future__ import annotations
 
-import logging
-import threading
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
-from tailback.session import target_folder, temporarily
+from tailback.functions.clock import HOUR
+from tailback.session import target_folder
 from tailback.sources import kafka
-from tailback.sources.store import Folder, LogTable, StateTable, empty_frame
-from tailback.sources.tables import follow_table
-from tailback.streaming.backlog import Backlog
+from tailback.sources.store import Folder, LogTable, RevisedTable
+from tailback.sources.tables import follow_table, table_path
+from tailback.streaming.journal import Journal, Timing
+from tailback.streaming.tracker import Step
 
 MODES = ("replay", "catch_up", "follow")
 
-TriggerHandler = Callable[[DataFrame, int], None]
-
-_END_OF_TIME = "TIMESTAMP '9999-12-31 00:00:00'"
-_TOO_LATE = "At least %d rows came too late for %s and were left out."
-
-_log = logging.getLogger(__name__)
-_settings_lock = threading.Lock()
+_TRIGGER_BYTES_PER_CORE = 32 * 1024 * 1024
 
 
 @dataclass(frozen=True)
 class Schedule:
-    """How long a streaming job runs.
-
-    ``replay``
-        The source is complete. Work through it in arrival order, in ``waves`` triggers if given, then
-        finish the last batches too. This is final: the target takes no more input afterwards.
-    ``catch_up``
-        Process what has arrived and stop. Batches that may still grow wait for the next run.
-    ``follow``
-        Keep running, with a trigger every ``trigger_seconds``, until one of the job's queries is stopped.
+    """How long a streaming job runs, how much it takes at a time, and what it keeps.
+
+    ``mode``
+        ``follow`` keeps running, with a trigger every ``trigger_seconds``. ``catch_up`` processes what has
+        arrived and stops; batches that may still grow wait for the next run. ``replay`` finishes those too.
+        Any mode can continue from any other, and corrects the results of a batch that grows after all.
+    ``trigger_bytes``
+        About the most that a trigger takes of each input, though at least one file. By default 32 MB a core.
+    ``recent_steps``
+        How many of a table's latest parts and versions stay as they are, for the sake of its readers. Older
+        small parts are merged and older versions deleted. 0 leaves everything.
+    ``keep_hours``
+        How long after it was finished a batch can still be corrected, by default for ever. Older events
+        expire, and any that still come for them are stored in the table ``too_late``.
     """
 
     mode: str = "replay"
-    waves: int | None = None
     trigger_seconds: int = 4
+    trigger_bytes: int | None = None
+    recent_steps: int = 30
+    keep_hours: int | None = None
 
     def __post_init__(self) -> None:
         if self.mode not in MODES:
@@ -53,154 +54,100 @@ class Schedule:
 REPLAY = Schedule()
 
 
-class OutOfOrderError(RuntimeError):
-    """Rows turned up for batches that had already been passed on as finished."""
+class Feed(NamedTuple):
+    """A stream, how to get the batched ``events`` of its rows, and which to ``set_aside`` in a ``side_table``."""
 
+    rows: DataFrame
+    events: Callable[[DataFrame], DataFrame]
+    side_table: str
+    set_aside: Callable[[DataFrame], DataFrame]
 
-class StreamRun:
-    """One run of a streaming job: open its inputs, declare its sinks, then :meth:`execute`."""
+    def reduced(self, reduce_events: Callable[[DataFrame], DataFrame]) -> Feed:
+        """The same feed, keeping only what ``reduce_events`` leaves of each trigger's events."""
+        return self._replace(events=lambda rows: reduce_events(self.events(rows)))
 
-    def __init__(self, spark: SparkSession, source: str, target: str | None, tables: Sequence[str], schedule: Schedule):
-        if schedule.mode == "replay" and kafka.is_kafka(source):
-            raise ValueError("A Kafka topic is never complete. Use the mode catch_up or follow.")
-        self.spark = spark
-        self.tables = tables
-        self._target = Folder(spark, target_folder(spark, target))
-        self._schedule = schedule
-        self._backlog = Backlog(spark, source, tables, self.path("backlog"))
-        self._writers: dict[str, DataStreamWriter] = {}
-        self._end_marker: LogTable | None = None
-        # A job that has begun on the source's own files must stay on them.
-        if schedule.mode == "replay" and not self._target.holds("checkpoints"):
-            self._backlog.cut(schedule.waves)
-        elif schedule.mode != "replay" and self._backlog.is_cut():
-            raise ValueError(f"{self._target.path} holds a replay, which can only be resumed as one.")
 
-    def path(self, name: str) -> str:
-        """Where the job keeps its table ``name``."""
-        return f"{self._target.path}/{name}"
+class _Tidied(Protocol):
+    def tidy(self, recent: int) -> None: ...
 
-    def stream(self, table: str) -> DataFrame:
-        """Open one of the job's input tables as a stream."""
-        location = self._backlog.location()
-        return (kafka.follow_topic if kafka.is_kafka(location) else follow_table)(self.spark, location, table)
 
-    def stream_for_parsing(self, table: str) -> DataFrame:
-        """Open a table of raw text, spread over all cores: unless it is a wave, a trigger often brings one file."""
-        rows = self.stream(table)
-        return rows if self._backlog.is_cut() else rows.repartition(self.spark.sparkContext.defaultParallelism, "seq")
+class StreamRun:
+    """One run of a streaming job, with its tables and its checkpoint in ``target``."""
 
-    def closing_batches(self, events: DataFrame, wait: int) -> DataFrame:
-        """Watermark ``batch``, so that aggregates by it are emitted ``wait`` seconds later, or at the end of input.
+    def __init__(self, spark: SparkSession, target: str | None, schedule: Schedule):
+        self.spark = spark
+        self.trigger_bytes = schedule.trigger_bytes or _TRIGGER_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+        self._target, self._schedule = str(target_folder(spark, target)).rstrip("/"), schedule
+        self._tables: list[_Tidied] = []
 
-        The end of input is one more row, dated at the end of time. Its own batch never closes, so it
-        is never emitted. Aggregate next: a filter would be pushed below the watermark and hide that row.
-        """
-        self._end_marker = LogTable(self.spark, self.path("end_of_input"), "batch TIMESTAMP")
-        end = self.spark.readStream.schema(self._end_marker.schema).parquet(self.path("end_of_input/part=*"))
-        return events.unionByName(end, allowMissingColumns=True).withWatermark("batch", f"{wait:d} seconds")
-
-    def append(self, rows: DataFrame, name: str) -> None:
-        """Append a stream to the table ``name``, exactly once."""
-        self._writers[name] = rows.writeStream.format("parquet").option("path", self.path(name))
-
-    def append_updates(self, rows: DataFrame, name: str) -> LogTable:
-        """Append the rows of a streaming aggregate that each trigger changes to the table ``name``."""
-        table = LogTable(self.spark, self.path(name), rows.schema)
-        self._writers[name] = rows.writeStream.outputMode("update").foreachBatch(_sink(table, table.append))
-        return table
+    def path(self, name: str) -> str:
+        """Where the job keeps its table ``name``."""
+        return f"{self._target}/{name}"
 
-    def upsert(self, rows: DataFrame, name: str, keys: Sequence[str]) -> StateTable:
-        """Upsert the rows of a streaming aggregate that each trigger changes into the table ``name``."""
-        table = StateTable(self.spark, self.path(name), rows.schema, keys)
-        self._writers[name] = rows.writeStream.outputMode("update").foreachBatch(_sink(table, table.upsert))
+    def keep[Table: _Tidied](self, table: Table) -> Table:
+        """Tidy ``table`` after every trigger, and return it."""
+        self._tables.append(table)
         return table
 
-    def log_and_analyse(self, rows: DataFrame, name: str, analyse: TriggerHandler) -> None:
-        """Append each trigger's rows to the table ``name``, then pass them as read back to ``analyse``.
-
-        Read back, they are an ordinary table, on which Spark plans adaptively and splits hot keys.
-        After a failure, ``analyse`` may be given the same trigger again.
+    def streams(self, source: str, *tables: str) -> list[DataFrame]:
+        """Open tables of a folder, or topics of a Kafka location, as streams. A replay needs one of them to exist."""
+        if kafka.is_kafka(source):
+            return [kafka.follow_topic(self.spark, source, name, self.trigger_bytes) for name in tables]
+        paths = {name: table_path(source, name) for name in tables}
+        if self._schedule.mode == "replay" and not any(Folder(self.spark, path).exists() for path in paths.values()):
+            raise FileNotFoundError(f"There is no {' or '.join(tables)} to replay in {source}.")
+        return [follow_table(self.spark, path, name, self.trigger_bytes) for name, path in paths.items()]
+
+    def analyse(
+        self, feed: Feed, analyse: Callable[[Step], object], timing: Timing, writer: Callable[[], object] | None = None
+    ) -> None:
+        """Store the feed's events and pass them to ``analyse`` as their batches finish, for as long as scheduled.
+
+        A ``writer`` is a job that fills the feed's source. It is run at the same time, and followed until it ends.
         """
-        log = LogTable(self.spark, self.path(name), rows.schema)
-
-        def handle(trigger_rows: DataFrame, trigger: int) -> None:
-            stored = log.read(log.append(trigger_rows, trigger))
-            if not stored.isEmpty():
-                analyse(stored, trigger)
-
-        self._writers[name] = rows.writeStream.foreachBatch(_sink(log, handle))
-
-    def execute(self) -> None:
-        """Run all sinks for as long as the schedule says."""
+        journal = self.keep(Journal(self.spark, self._target, feed.events(feed.rows).schema, timing, analyse))
+        side_table = self.keep(LogTable(self.spark, self.path(feed.side_table), feed.set_aside(feed.rows).schema))
+
+        def on_trigger(rows: DataFrame, trigger: int) -> None:
+            rows.persist()
+            try:
+                side_table.append(feed.set_aside(rows), trigger)
+                journal.store(feed.events(rows), trigger)
+            finally:
+                rows.unpersist()
+            if self._schedule.mode == "follow" or journal.is_worth_a_step():
+                journal.advance()
+                if self._schedule.keep_hours is not None:
+                    journal.expire(self._schedule.keep_hours * HOUR)
+                self.tidy()
+
+        self.execute(feed.rows.writeStream.foreachBatch(on_trigger), writer)
+        if self._schedule.mode != "follow":
+            journal.advance(to_the_end=self._schedule.mode == "replay")
+
+    def maintain(self, feed: Feed, name: str, view: Callable[[DataFrame], DataFrame], timing: Timing) -> DataFrame:
+        """Keep the table ``name`` equal to a ``view`` of the events whose rows each belong to one ``batch``."""
+        table = self.keep(RevisedTable(self.spark, self.path(name), view(feed.events(feed.rows)).drop("batch").schema))
+        self.analyse(feed, lambda step: step.publish(table, view(step.events)), timing)
+        return table.read()
+
+    def tidy(self) -> None:
+        """Merge and delete what the schedule does not keep of the job's tables."""
+        for table in self._tables if self._schedule.recent_steps else ():
+            table.tidy(self._schedule.recent_steps)
+
+    def execute(self, sink: DataStreamWriter, writer: Callable[[], object] | None = None) -> None:
+        """Run the job's query for as long as the schedule says, or until it has all that ``writer`` writes."""
         if self._schedule.mode == "follow":
-            self._follow()
-            return
-        for is_last in self._backlog.deliveries():
-            if is_last and self._schedule.mode == "replay" and self._end_marker:
-                # Every run marks the end anew: restarted without new input, Spark would not emit what it still holds.
-                self._end_marker.append(self.spark.sql(f"SELECT {_END_OF_TIME} AS batch"))
-            self._catch_up()
-
-    def execute_into(self, rows: DataFrame, name: str) -> DataFrame:
-        """Append a stream to the table ``name``, run all sinks, and return that table as read back."""
-        self.append(rows, name)
-        self.execute()
-        if not self._target.holds(name):
-            return empty_frame(self.spark, rows.schema)
-        return self.spark.read.schema(rows.schema.toDDL()).parquet(self.path(name))
-
-    def _catch_up(self) -> None:
-        with self._started(availableNow=True) as queries:
-            for query in queries:
+            sink = sink.trigger(processingTime=f"{self._schedule.trigger_seconds:d} seconds")
+        else:
+            sink = sink.trigger(processingTime="200 milliseconds") if writer else sink.trigger(availableNow=True)
+        query = sink.start(checkpointLocation=self.path("checkpoint"))
+        try:
+            if writer:
+                writer()
+                query.processAllAvailable()
+            else:
                 query.awaitTermination()
-            if count := sum(_dropped_rows(queries).values()):
-                raise OutOfOrderError(_TOO_LATE % (count, self._target.path))
-
-    def _follow(self) -> None:
-        seconds = self._schedule.trigger_seconds
-        with self._started(processingTime=f"{seconds:d} seconds") as queries:
-            reported = {}
-            while not any(query.awaitTermination(seconds) for query in queries):
-                dropped = _dropped_rows(queries)
-                if count := sum(dropped[trigger] for trigger in dropped.keys() - reported.keys()):
-                    _log.error(_TOO_LATE, count, self._target.path)
-                reported = dropped
-
-    @contextmanager
-    def _started(self, **trigger: str | bool) -> Iterator[list[StreamingQuery]]:
-        """Start every sink, and stop them all when the block ends or one of them fails to start."""
-        # Only sinks that wait for batches to close have anything to do in a trigger without input.
-        settings = {"spark.sql.streaming.noDataMicroBatches.enabled": str(self._end_marker is not None).lower()}
-        if self.spark.conf.get("spark.sql.shuffle.partitions", None) is None:
-            # State is never coalesced, and every partition of it costs a commit in every trigger.
-            settings["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
-        with ExitStack() as running:
-            queries = []
-            with _settings_lock, temporarily(self.spark, settings):
-                for name, writer in self._writers.items():
-                    checkpoint = self.path(f"checkpoints/{name}")
-                    queries.append(writer.option("checkpointLocation", checkpoint).trigger(**trigger).start())
-                    running.callback(queries[-1].stop)
-            yield queries
-
-
-def _sink(table: LogTable | StateTable, handle: TriggerHandler) -> TriggerHandler:
-    """Compute even a trigger that ``table`` already holds, since Spark commits its state only then."""
-
-    def sink(rows: DataFrame, trigger: int) -> None:
-        if table.has(trigger):
-            rows.write.format("noop").mode("append").save()
-        handle(rows, trigger)
-
-    return sink
-
-
-def _dropped_rows(queries: Sequence[StreamingQuery]) -> dict[tuple[str, int], int]:
-    """How many rows the watermark turned away in each recent trigger of each query."""
-    return {
-        (query.id, progress.batchId): dropped
-        for query in queries
-        for progress in query.recentProgress
-        if (dropped := sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators))
-    }
+        finally:
+            query.stop()

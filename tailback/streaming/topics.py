@@ -1,8 +1,9 @@
 """Streaming jobs on the two raw topics.
 
 Messages are batched by the broker's clock, so none is late whatever its own ``ts`` says. A batch is
-finished once either topic is ``grace`` seconds past it, which must cover any lag between the two.
-A silent topic therefore holds nothing up. Invalid messages go to the table ``quarantine``.
+finished once the topics that are delivering are ``grace`` seconds past it, so a silent topic holds nothing
+up. If that topic was only lagging, its messages correct the results when they come. Invalid messages go
+to the table ``quarantine``.
 """
 
 from __future__ import annotations
@@ -12,16 +13,18 @@ from pyspark.sql import functions as F
 
 from tailback.functions.clock import BATCH_SECONDS
 from tailback.functions.rules import ALERT_DISTANCE
-from tailback.operators.events import collect_batches, event_log, in_batches, listed_log, pings_of, reports_of, tally
-from tailback.operators.exposure import first_alerts, same_batch_lists, with_open_incident
+from tailback.operators.events import pings_of, tally
+from tailback.operators.exposure import first_alerts, open_batches, same_batch_lists
 from tailback.operators.history import history_rows
-from tailback.operators.messages import decode_topics, invalid_messages, valid_messages
+from tailback.operators.log_records import listed_rows, merge_split_batches
 from tailback.operators.totals import with_network_row
+from tailback.sources.event_log import open_log
 from tailback.sources.history import HistoryTable
-from tailback.sources.store import LogTable, StateTable
-from tailback.sources.tables import TOPICS
+from tailback.sources.store import LogTable, RevisedTable, StateTable
+from tailback.streaming.feeds import log_feed, topic_feed
+from tailback.streaming.journal import Timing
 from tailback.streaming.run import REPLAY, Schedule, StreamRun
-from tailback.streaming.tracker import RouteTracker
+from tailback.streaming.tracker import RouteTracker, Step
 
 GRACE_SECONDS = 8
 
@@ -33,15 +36,57 @@ def stream_topics_to_event_log(
     source: str,
     target: str | None = None,
     *,
+    log: str | None = None,
     schedule: Schedule = REPLAY,
     interval: int = BATCH_SECONDS,
     grace: int = GRACE_SECONDS,
 ) -> DataFrame:
-    """Append every report, and every route's batch of pings, to the table ``event_log``."""
-    run = StreamRun(spark, source, target, TOPICS, schedule)
-    events = _topic_events(run, interval)
-    batches = collect_batches(run.closing_batches(pings_of(events), interval + grace))
-    return run.execute_into(listed_log(reports_of(events), batches), "event_log").drop("clock")
+    """Append every report, and every route's batch of pings, to the table ``event_log``, and return its records.
+
+    The log only grows, so that an analyser can follow it. Pings that come after their batch has been
+    written are appended as a further row of that batch, and the two are one record as returned.
+    """
+    stored = _write_log(StreamRun(spark, target, schedule), source, log, interval, grace)
+    return merge_split_batches(stored.read()).select("kind", "seq", "route", "batch_start", "ts", "loc", "duration", "pings")
+
+
+def stream_log_handover(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    log: str | None = None,
+    schedule: Schedule = REPLAY,
+    interval: int = BATCH_SECONDS,
+    distance: int = ALERT_DISTANCE,
+    grace: int = GRACE_SECONDS,
+) -> DataFrame:
+    """Run the stream job, and at the same time an analyser that follows its event log; return each route's account.
+
+    They share nothing but the log. The stream job is ``stream_topics_to_event_log`` in the subfolder ``ingest``,
+    and can also be run alone. The analyser keeps ``route_state`` and appends to ``history``. Every record
+    logged for a route is either accepted or dropped.
+    """
+    run = StreamRun(spark, target, schedule)
+    ingest, log = StreamRun(spark, run.path("ingest"), schedule), log or run.path("ingest/event_log")
+    tracker = run.keep(RouteTracker(spark, run.path("route_state"), distance))
+    history = run.keep(HistoryTable(spark, run.path("history")))
+
+    def analyse(step: Step) -> None:
+        step.publish(history, history_rows(tracker.advance(step).cleared(), "batch"))
+
+    run.analyse(log_feed(run, log), analyse, Timing(), lambda: _write_log(ingest, source, log, interval, grace))
+    return tracker.table.read().selectExpr(
+        "route",
+        "records AS records_logged",
+        "pings AS pings_logged",
+        "dropped",
+        "incidents_cleared AS history_rows",
+        "expects",
+        "open_loc",
+        "users_total",
+        "users_affected",
+    )
 
 
 def stream_topic_join(
@@ -54,9 +99,12 @@ def stream_topic_join(
     grace: int = GRACE_SECONDS,
 ) -> DataFrame:
     """Append each reported incident, with all pings of its route and batch, to the table ``joined``."""
-    run = StreamRun(spark, source, target, TOPICS, schedule)
-    events = run.closing_batches(_topic_events(run, interval), interval + grace)
-    return run.execute_into(same_batch_lists(events), "joined")
+
+    def joined(events: DataFrame) -> DataFrame:
+        return same_batch_lists(events).withColumn("batch", F.col("batch_start"))
+
+    run = StreamRun(spark, target, schedule)
+    return run.maintain(topic_feed(run, source, interval), "joined", joined, Timing(interval + grace))
 
 
 def stream_route_counters(
@@ -73,14 +121,9 @@ def stream_route_counters(
 
     Returns the counters of each route and their sums for the network.
     """
-    run = StreamRun(spark, source, target, TOPICS, schedule)
-    tracker = RouteTracker(spark, run.path("route_state"), distance)
-
-    def analyse(events: DataFrame, trigger: int) -> None:
-        tracker.advance(trigger, event_log(events), pings_of(events))
-
-    run.log_and_analyse(tally(run.closing_batches(_topic_events(run, interval), interval + grace)), "events", analyse)
-    run.execute()
+    run = StreamRun(spark, target, schedule)
+    tracker = run.keep(RouteTracker(spark, run.path("route_state"), distance))
+    run.analyse(topic_feed(run, source, interval).reduced(tally), tracker.advance, Timing(interval + grace))
     return with_network_row(tracker.table.read(), "open_loc")
 
 
@@ -95,16 +138,14 @@ def stream_incident_history(
     grace: int = GRACE_SECONDS,
 ) -> DataFrame:
     """Append a row with the incident's own user counts to the table ``history`` as each incident clears."""
-    run = StreamRun(spark, source, target, TOPICS, schedule)
-    tracker = RouteTracker(spark, run.path("route_state"), distance)
-    history = HistoryTable(spark, run.path("history"))
+    run = StreamRun(spark, target, schedule)
+    tracker = run.keep(RouteTracker(spark, run.path("route_state"), distance))
+    history = run.keep(HistoryTable(spark, run.path("history")))
 
-    def analyse(events: DataFrame, trigger: int) -> None:
-        step = tracker.advance(trigger, event_log(events), pings_of(events))
-        history.append(history_rows(step.episodes), trigger)
+    def analyse(step: Step) -> None:
+        step.publish(history, history_rows(tracker.advance(step).cleared(), "batch"))
 
-    run.log_and_analyse(tally(run.closing_batches(_topic_events(run, interval), interval + grace)), "events", analyse)
-    run.execute()
+    run.analyse(topic_feed(run, source, interval).reduced(tally), analyse, Timing(interval + grace))
     return history.read()
 
 
@@ -122,32 +163,32 @@ def stream_user_alerts(
 
     The table ``alerted`` remembers who has been told, and forgets them when the incident clears.
     """
-    run = StreamRun(spark, source, target, TOPICS, schedule)
-    tracker = RouteTracker(spark, run.path("route_state"), distance)
-    alerts = LogTable(spark, run.path("alerts"), f"{_ALERT_KEY}, route BIGINT, incident_loc BIGINT, ts TIMESTAMP")
-    key = ["incident_seq", "user_id"]
-    alerted = StateTable(spark, run.path("alerted"), _ALERT_KEY, key)
-
-    def analyse(events: DataFrame, trigger: int) -> None:
-        step = tracker.advance(trigger, event_log(events), pings_of(events))
-        due = first_alerts(with_open_incident(pings_of(events), step.lifecycle, step.episodes), distance)
-        told = alerted.read(before=trigger)
-        alerts.append(due.join(told, key, "left_anti"), trigger)
-
-        cleared = step.episodes.where("stage = 3").select("incident_seq")
-        remember = alerts.read(trigger).join(cleared, "incident_seq", "left_anti").selectExpr(*key, "false AS forget")
-        forget = told.join(cleared, "incident_seq", "left_semi").selectExpr(*key, "true AS forget")
-        alerted.upsert(remember.unionByName(forget), trigger, deleted="forget")
-
-    events = run.closing_batches(_topic_events(run, interval).drop("arrived_at"), interval + grace)
-    # Alerts need to know who sent each ping, so single events wait for their batch to finish.
-    finished = events.groupBy(*events.drop("copies").columns).agg(F.sum("copies").alias("copies"))
-    run.log_and_analyse(finished, "events", analyse)
-    run.execute()
+    run = StreamRun(spark, target, schedule)
+    tracker = run.keep(RouteTracker(spark, run.path("route_state"), distance=None))
+    schema = f"{_ALERT_KEY}, route BIGINT, incident_loc BIGINT, ts TIMESTAMP"
+    alerts = run.keep(RevisedTable(spark, run.path("alerts"), schema))
+    alerted = run.keep(StateTable(spark, run.path("alerted"), _ALERT_KEY))
+    key = alerted.schema.names
+
+    def analyse(step: Step) -> None:
+        advance = tracker.advance(step)
+        exposed = pings_of(step.events).join(open_batches(advance.lifecycle, advance.incidents()), ["route", "batch"])
+        if step.redoes is None:
+            told = alerted.read(before=step.number)
+        else:
+            # Going back in time reopens incidents that have been forgotten.
+            told = alerts.standing(before=step.number).where(f"position < {step.since}").select(key)
+        step.publish(alerts, first_alerts(exposed, distance).join(told, key, "left_anti"))
+        still_open = tracker.table.read().selectExpr("open_seq AS incident_seq")
+        told = told.union(step.published(alerts).select(key))
+        alerted.replace(told.join(still_open, "incident_seq", "left_semi"), step.number)
+
+    run.analyse(topic_feed(run, source, interval), analyse, Timing(interval + grace))
     return alerts.read()
 
 
-def _topic_events(run: StreamRun, interval: int) -> DataFrame:
-    decoded = decode_topics(*map(run.stream_for_parsing, TOPICS))
-    run.append(invalid_messages(decoded), "quarantine")
-    return in_batches(valid_messages(decoded), "arrived_at", interval)
+def _write_log(run: StreamRun, source: str, log: str | None, interval: int, grace: int) -> LogTable:
+    table = open_log(run.spark, log or run.path("event_log"))
+    feed = topic_feed(run, source, interval)
+    run.analyse(feed, lambda step: table.append(listed_rows(step.fresh), step.number), Timing(interval + grace))
+    return table

@@ -8,6 +8,18 @@ STREAM_TOPICS_TO_EVENT_LOG = f"""
     UNION ALL
     SELECT 'positions', min(seq), route, batch, min(ts), NULL, NULL, {PING_LIST} FROM p GROUP BY route, batch"""
 
+STREAM_LOG_HANDOVER = over(
+    TOPICS,
+    """
+    SELECT route, records_logged, (SELECT count(*) FROM p WHERE p.route = logged.route) AS pings_logged, dropped,
+           coalesce(incidents_cleared, 0) AS history_rows, expects, open_loc,
+           coalesce(users_total, 0) AS users_total, coalesce(users_affected, 0) AS users_affected
+    FROM (SELECT route, count(*) AS records_logged, count(*) FILTER (NOT accepted) AS dropped,
+                 ['incident', 'positions', 'clear'][max(turns) % 3 + 1] AS expects
+          FROM lifecycle GROUP BY route) logged
+    LEFT JOIN routes USING (route)""",
+)
+
 STREAM_TOPIC_JOIN = f"""
     WITH {TOPICS}
     SELECT seq AS incident_seq, route, batch AS batch_start, loc AS incident_loc, ts AS incident_ts, pings

@@ -1,4 +1,4 @@
-"""Carries the incident lifecycle from one trigger or run to the next, in a stored table.
+"""Carries the incident lifecycle from one trigger or run to the next, in stored tables.
 
 Keyed state in Spark's own store would send all of a route's events through one task. Kept in a
 table of one row per route, the state lets every trigger use the sliced batch operators instead, and
@@ -7,39 +7,125 @@ anyone can query it while the stream runs.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tailback.functions.rules import ALERT_DISTANCE
+from tailback.operators import route_state
+from tailback.operators.episodes import pair_episodes, transitions, with_lifetime_counts, with_user_counts
+from tailback.operators.events import event_log, pings_of
 from tailback.operators.lifecycle import run_lifecycle
-from tailback.operators.route_state import STATE_SCHEMA, changed_state, continue_episodes
 from tailback.session import checkpoint
-from tailback.sources.store import StateTable
+from tailback.sources.store import RevisedTable, StateTable
 
+LogAndPings = Callable[[DataFrame], tuple[DataFrame, DataFrame]]
 
-class Step(NamedTuple):
-    """What one advance found: the state it began from, its labelled log, and the episodes open during it."""
 
-    opening_state: DataFrame
+@dataclass(frozen=True)
+class Step:
+    """The batches from position ``since`` up to, not including, ``until``, to be analysed as step ``number``.
+
+    A batch's position is its start in epoch seconds, or a queued record's ``seq``. No earlier step has had
+    the ``fresh`` events. If some of them are late, this step does their batches and all later ones again: it
+    also gets the ``earlier`` events of those, and replaces what the steps from ``redoes`` on made of them.
+    """
+
+    number: int
+    since: int
+    until: int
+    fresh: DataFrame
+    earlier: DataFrame
+    redoes: int | None = None
+
+    @property
+    def events(self) -> DataFrame:
+        """The fresh events and the earlier ones."""
+        return self.fresh.union(self.earlier)
+
+    def where(self, condition: str) -> Step:
+        """The same step with only some of its events."""
+        return replace(self, fresh=self.fresh.where(condition), earlier=self.earlier.where(condition))
+
+    def replaced(self, table: RevisedTable) -> DataFrame | None:
+        """What earlier steps have published in ``table`` for this step's batches, if they had any of them."""
+        if self.redoes is None:
+            return None
+        return table.standing(self.redoes, self.number).where(f"position >= {self.since}")
+
+    def publish(self, table: RevisedTable, rows: DataFrame) -> None:
+        """Make those of ``rows`` whose ``batch`` is among this step's the table's results for these batches."""
+        placed = rows.withColumn("position", F.col("batch").cast("bigint"))
+        own = placed.where(f"position >= {self.since} AND position < {self.until}")
+        table.revise(own, self.number, self.replaced(table))
+
+    def published(self, table: RevisedTable) -> DataFrame:
+        """The table's results for this step's batches, as read back."""
+        first = self.number if self.redoes is None else self.redoes
+        return table.standing(first, self.number + 1).where(f"position >= {self.since}")
+
+
+class Advance(NamedTuple):
+    """What one step found: the state that it began from, its labelled log, and the transitions that it accepted."""
+
+    opening: DataFrame
     lifecycle: DataFrame
-    episodes: DataFrame
+    accepted: DataFrame
+
+    def incidents(self) -> DataFrame:
+        """The incidents that were open at some point of the step."""
+        columns = ("route", "episode", "incident_seq", "incident_loc", "opened_at")
+        opened = self.accepted.where("kind = 'incident'").select(*columns)
+        return route_state.open_episodes(self.opening).select(*columns).union(opened)
+
+    def cleared(self) -> DataFrame:
+        """The episodes that the step has ended, each with the ``batch`` of its clear."""
+        return self.accepted.where("kind = 'clear'").selectExpr("*", "3 AS stage", "seq AS clear_seq", "position AS batch")
+
+    def cleared_with_lifetime_counts(self) -> DataFrame:
+        """The same with the route's running counts at each clear."""
+        return with_lifetime_counts(self.cleared(), route_state.settled_counts(self.opening))
 
 
 class RouteTracker:
-    """The route state table at ``path``."""
+    """The route state table at ``path``, and inside it ``_transitions``, the log of what has moved it.
+
+    Without a ``distance``, no users are counted. ``to_log`` turns events into their log and their pings.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, distance: int = ALERT_DISTANCE):
-        self.table = StateTable(spark, path, STATE_SCHEMA, ["route"])
-        self._distance = distance
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        distance: int | None = ALERT_DISTANCE,
+        to_log: LogAndPings = lambda events: (event_log(events), pings_of(events)),
+    ):
+        self.table = StateTable(spark, path, route_state.STATE_SCHEMA, ["route"])
+        self.transitions = RevisedTable(spark, f"{path}/_transitions", route_state.TRANSITION_SCHEMA)
+        self._distance, self._to_log = distance, to_log
 
-    def advance(self, version: int, log: DataFrame, pings: DataFrame) -> Step:
-        """Run the lifecycle over a ``log`` that follows all earlier ones, and upsert the routes that it changes.
+    def advance(self, step: Step) -> Advance:
+        """Run the lifecycle over a step's batches, and upsert the routes that have events in them.
 
-        It starts from the state before ``version``, so a repeated call finds the same and stores nothing.
+        It starts from the tables as they were before the step, so a repeated call finds the same and stores nothing.
         """
-        state = self.table.read(before=version)
-        lifecycle = checkpoint(run_lifecycle(log, state))
-        episodes = checkpoint(continue_episodes(state, lifecycle.where("accepted"), pings, self._distance))
-        self.table.upsert(changed_state(state, lifecycle, episodes), version)
-        return Step(state, lifecycle, episodes)
+        state = self.table.read(before=step.number)
+        if (undone := step.replaced(self.transitions)) is not None:
+            state = checkpoint(route_state.rewound_state(state, undone, *self._to_log(step.earlier)))
+        log, pings = self._to_log(step.events)
+        lifecycle = run_lifecycle(log, state)
+        episodes = pair_episodes(lifecycle.where("accepted"), route_state.open_episodes(state))
+        if self._distance is not None:
+            episodes = with_user_counts(episodes, pings, self._distance)
+        step.publish(self.transitions, transitions(episodes))
+        accepted = step.published(self.transitions)
+        self.table.upsert(route_state.changed_state(state, accepted, log, pings), step.number)
+        return Advance(state, lifecycle, accepted)
+
+    def tidy(self, recent: int) -> None:
+        """Drop old versions of the state, and merge small parts of the transitions."""
+        self.table.tidy(recent)
+        self.transitions.tidy(recent)

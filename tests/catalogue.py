@@ -2,6 +2,7 @@
 
 import importlib
 import importlib.util
+import inspect
 
 from tailback.cli import jobs
 
@@ -14,3 +15,4 @@ def _sql_beside(name, job):
 
 
 SQL = {name: sql for name, job in JOBS.items() if (sql := _sql_beside(name, job))}
+STREAMS = [name for name in SQL if "schedule" in inspect.signature(JOBS[name]).parameters]

@@ -1,6 +1,7 @@
 """Fixtures: one small Spark session, and the folders of tables that the tests run on."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -30,6 +31,22 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="module")
+def started_together(request):
+    """Starts a function on the parameters of all selected cases of a test, and gives each case's future by name.
+
+    A few run at a time, because jobs this small mostly wait for their plans.
+    """
+    threads = ThreadPoolExecutor(4)
+
+    def start(test, function):
+        cases = [item for item in request.session.items if item.function is test]
+        return {item.name: threads.submit(function, **item.callspec.params) for item in cases}
+
+    yield start
+    threads.shutdown(cancel_futures=True)
+
+
 @pytest.fixture(scope="session")
 def data_dir():
     return Path(os.environ["TEST_DATA_DIR"])

@@ -5,11 +5,12 @@ route and one user have a large share of the rows.
 """
 
 import random
+from collections import defaultdict
 from datetime import datetime, timedelta
 from itertools import count
 
 from tailback.streaming.run import Schedule
-from tests.support import at, message, ping, report, write_tables
+from tests.support import at, log_row, message, ping, report, write_tables
 
 _BURSTS = [datetime(2025, 3, 16, 22) + timedelta(minutes=minutes) for minutes in (0, 10, 16, 60, 120, 135, 180, 3000)]
 _ROUTES = [42, 42, 42, 0, 7, 1001]
@@ -38,28 +39,38 @@ def rough_tables(seed=1):
             {"route": route, "loc_start": start, "loc_end": end}
             for route, start, end in [(0, 0, 4), (7, 3, 6), (42, 1, 5), (8, 6, 6), (9, 7, 10**15)]
         ],
+        "event_log": _event_log(chance),
     }
 
 
 def run_with_stops(spark, job, folder):
-    """Feed the rough tables to a streaming job in three runs, and return its final result."""
-    for tables, mode in zip(_instalments(), ["catch_up", "catch_up", "replay"], strict=True):
+    """Feed the rough tables to a streaming job in arrival order, and return its final result.
+
+    The first run leaves its last batches unfinished. The second finishes its own, and the third adds to them.
+    """
+
+    def part_of(row):
+        arrival = row.get("arrived_at") or row.get("asked_at")
+        return sum(arrival >= stop for stop in _STOPS) if arrival else sum(row["seq"] >= stop for stop in _QUEUE_STOPS)
+
+    for tables, mode in zip(_instalments(part_of), ["catch_up", "replay", "replay"], strict=True):
         source = write_tables(folder / "source", **tables)
         result = job(spark, source, str(folder / "target"), schedule=Schedule(mode))
     return result
 
 
-def _instalments():
-    """The rough tables cut into three parts in arrival order."""
-    tables = rough_tables()
-    feeds = ("pings", "incident_reports", "user_pos", "user_accident")
-    for part in range(3):
-        rows = {
-            name: [row for row in tables[name] if sum(row["arrived_at"] >= stop for stop in _STOPS) == part]
-            for name in feeds
-        }
-        queue = [row for row in tables["raw_input"] if sum(row["seq"] >= stop for stop in _QUEUE_STOPS) == part]
-        yield {**rows, "raw_input": queue}
+def scatter(folder):
+    """Write the rough tables as three files each, with their rows in no order, and return the folder."""
+    chance = random.Random(2)
+    return [write_tables(folder, **tables) for tables in _instalments(lambda row: chance.randrange(3))][-1]
+
+
+def _instalments(part_of):
+    tables, parts = rough_tables(), [defaultdict(list) for _ in range(3)]
+    for name in ("pings", "incident_reports", "user_pos", "user_accident", "raw_input", "route_lookups", "event_log"):
+        for row in tables[name]:
+            parts[part_of(row)][name].append(row)
+    return parts
 
 
 def _moment(chance):
@@ -83,6 +94,15 @@ def _events(chance):
     return [_with_null(chance, row) for row in pings], [_with_null(chance, row) for row in reports]
 
 
+def _event_log(chance):
+    pings, reports = ([row for row in rows if row["ts"] and row["route"] is not None] for rows in _events(chance))
+    pieces = defaultdict(list)
+    for row in pings:
+        pieces[row["route"], log_row(row)["batch_start"], chance.randrange(2)].append({**row, "seq": row["seq"] + 5000})
+    rows = [log_row(*piece) for piece in pieces.values()] + [log_row(row) for row in reports]
+    return [{**row, "pings": chance.choice([None, [], [None]])} if chance.random() < 0.03 else row for row in rows]
+
+
 def _with_null(chance, row):
     nullable = [name for name in row if name not in ("seq", "arrived_at")]
     return {**row, chance.choice(nullable): None} if chance.random() < 0.05 else row

@@ -1,6 +1,7 @@
 """Helpers to write small input tables and to compare results."""
 
 import json
+import re
 from collections import Counter
 from datetime import datetime
 from pathlib import Path
@@ -12,6 +13,7 @@ import pyarrow.parquet as pq
 from tailback.sources.tables import SCHEMAS
 
 _ARROW_TYPES = {"BIGINT": pa.int64(), "INT": pa.int32(), "STRING": pa.string(), "TIMESTAMP": pa.timestamp("us")}
+_FIELD = re.compile(r"(\w+):? (\w+)(?:<STRUCT<(.*)>>)?")
 
 
 def at(clock, day="2025-03-05"):
@@ -45,10 +47,21 @@ def message(row):
     return {"seq": row["seq"], "partition_num": 0, "arrived_at": row["arrived_at"], "payload": json.dumps(body)}
 
 
+def log_row(*events):
+    """A row of ``event_log`` for one report, or for some pings of one route and batch."""
+    first, arrived_at = events[0], min(event["arrived_at"] for event in events)
+    start = arrived_at.replace(second=arrived_at.second // 4 * 4, microsecond=0)
+    row = {"route": first["route"], "batch_start": start, "arrived_at": arrived_at}
+    if "occur_clear" in first:
+        return {**first, **row, "kind": {1: "incident", 0: "clear"}.get(first["occur_clear"], "other")}
+    pings = sorted(events, key=lambda event: (event["ts"], event["seq"]))
+    return {**row, "kind": "positions", "seq": min(event["seq"] for event in events), "ts": pings[0]["ts"], "pings": pings}
+
+
 def write_tables(folder, **tables):
     """Add one file to every input table in ``folder``, empty unless rows are given, and return the folder."""
     for name, ddl in SCHEMAS.items():
-        schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in map(str.split, ddl.split(","))])
+        schema = pa.schema(_arrow_fields(ddl))
         path = Path(folder, f"{name}.parquet")
         path.mkdir(parents=True, exist_ok=True)
         number = len(list(path.glob("*.parquet")))
@@ -86,6 +99,11 @@ def assert_matches_sql(frame, sql, folder):
     return expected.num_rows
 
 
+def _arrow_fields(ddl):
+    fields = _FIELD.findall(ddl)
+    return [(name, pa.list_(pa.struct(_arrow_fields(inner))) if inner else _ARROW_TYPES[kind]) for name, kind, inner in fields]
+
+
 def _plain(value):
     if isinstance(value, dict):
         value = list(value.values())

@@ -1,35 +1,33 @@
 """Every job whose result can be stated exactly returns what its plain SQL does."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
-from tests.catalogue import JOBS, SQL
-from tests.rough_traffic import run_with_stops
+from tailback.streaming.run import Schedule
+from tests.catalogue import JOBS, SQL, STREAMS
+from tests.rough_traffic import run_with_stops, scatter
 from tests.support import assert_matches_sql
 
+CASES = [(name, tables) for name in SQL for tables in ["sample", "rough", "empty", *["scattered"] * (name in STREAMS)]]
+
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, sample, rough, empty, tmp_path_factory):
-    """The selected comparisons, running a few at a time: jobs this small mostly wait for their plans."""
-    folders = {"sample": sample, "rough": rough, "empty": empty}
+def comparisons(started_together, spark, sample, rough, empty, tmp_path_factory):
+    folders = {"sample": sample, "rough": rough, "empty": empty, "scattered": scatter(tmp_path_factory.mktemp("files"))}
 
     def compare(name, tables):
-        if tables == "rough" and name.startswith("stream_"):
+        if tables == "scattered":
+            result = JOBS[name](spark, folders[tables], schedule=Schedule(trigger_bytes=1))
+        elif tables == "rough" and name in STREAMS:
             result = run_with_stops(spark, JOBS[name], tmp_path_factory.mktemp(name))
         else:
             result = JOBS[name](spark, folders[tables])
         return assert_matches_sql(result, SQL[name], folders[tables])
 
-    selected = [item for item in request.session.items if item.module is request.module]
-    threads = ThreadPoolExecutor(4)
-    yield {item.name: threads.submit(compare, **item.callspec.params) for item in selected}
-    threads.shutdown(cancel_futures=True)
+    return started_together(test_job_matches_its_sql, compare)
 
 
-@pytest.mark.parametrize("tables", ["sample", "rough", "empty"])
-@pytest.mark.parametrize("name", SQL)
+@pytest.mark.parametrize(("name", "tables"), CASES)
 def test_job_matches_its_sql(request, comparisons, name, tables):
-    """Streams get the rough tables in three instalments, and are stopped and resumed in between."""
+    """Streams get the rough tables in three runs, and the scattered ones in a trigger for each file."""
     rows = comparisons[request.node.name].result()
     assert rows > 0 or tables == "empty"

@@ -153,4 +153,15 @@ def test_kafka_records_convert_both_ways(spark):
     )
     messages = kafka.from_records(records)
     assert_rows(messages, [(seq, part, at("13:00"), "\u00e9") for seq, part in [(4096, 0), (4097, 1), (8193, 1)]])
-    assert_rows(kafka.to_records(messages, "user_pos"), [(key, "\u00e9", "user_pos") for key in "011"])
+    assert_rows(kafka.to_records(messages, "user_pos"), [(key, "\u00e9", int(key), "user_pos") for key in "011"])
+    with pytest.raises(Exception, match="at most 4096 partitions"):
+        kafka.from_records(records.withColumn("partition", records.partition + 4096)).collect()
+
+
+def test_a_nested_user_id_keeps_its_own_text(spark, tmp_path):
+    nested = ['{"a": 1.50}', "[1.50, 2]", '[ {"user_id": [-0, "],\\"}"]} ,\n1e3 ]', "{}"]
+    payloads = [PING.replace('"u"', f' {text} , "more": {{"user_id": [0]}}') for text in nested]
+    payloads.append(PING.replace('"u"', '"[1.50,  \\u0032]"'))
+    rows = [{"seq": seq, "arrived_at": at("13:00"), "payload": payload} for seq, payload in enumerate(payloads)]
+    pings = ingest_positions(spark, write_tables(tmp_path, user_pos=rows))
+    assert_rows(pings.select("seq", "user_id"), enumerate([*nested, "[1.50,  2]"]))

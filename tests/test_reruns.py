@@ -2,12 +2,12 @@
 
 from datetime import date, datetime
 
-from tailback.plans import incremental, incremental_sql
+from tailback.plans import analyser, analyser_sql, history, incremental, incremental_sql
 from tailback.plans.incidents_sql import INCIDENT_HISTORY
 from tailback.plans.topics import topics_to_daily_history
 from tailback.sources.store import load_table
 from tests.rough_traffic import rough_tables
-from tests.support import assert_matches_sql, rows_of, write_tables
+from tests.support import assert_matches_sql, assert_rows, at, ping, report, rows_of, write_tables
 
 
 def test_the_whole_system_leaves_the_same_tables_when_run_again(spark, rough, tmp_path):
@@ -37,3 +37,61 @@ def test_repaired_history_equals_a_rebuilt_one_however_often_it_is_repaired(spar
         assert_matches_sql(repairs, incremental_sql.LATE_HISTORY_REPAIR, rough)
         assert_matches_sql(load_table(spark, f"{tmp_path}/history", ["clear_seq"]).drop("clear_seq"), rebuilt, rough)
     assert {row.outcome for row in repairs.collect()} == {"inserted", "updated", "deleted"}
+
+
+def test_a_third_upsert_applies_a_new_clear_and_sets_a_late_ping_aside(spark, tmp_path):
+    def upsert(**tables):
+        return incremental.route_state_upsert(spark, write_tables(tmp_path / "source", **tables), str(tmp_path))
+
+    opened, seen = report(1, 7, 5, 1, at("13:00")), ping(1, 7, 4, "a", at("13:00", "2025-03-20"))
+    assert_rows(upsert(incident_reports=[opened], pings=[seen]), [(7, 1, 0, 1, 1, 5, "updated")])
+    cleared = report(2, 7, 5, 0, at("14:00", "2025-03-20"))
+    late = ping(2, 7, 4, "b", at("13:30"), arrived_at=at("13:30", "2025-03-20"))
+    for added in ({"incident_reports": [cleared], "pings": [late]}, {}):
+        assert_rows(upsert(**added), [(7, 1, 1, 1, 1, None, "updated")])
+        assert_rows(spark.read.parquet(f"{tmp_path}/too_late").select("user_id"), [("b",)])
+
+
+def test_a_second_repair_reads_only_the_affected_stretch_and_returns_the_net_change(spark, tmp_path, monkeypatch):
+    def repair(**tables):
+        return incremental.late_history_repair(spark, write_tables(tmp_path / "source", **tables), str(tmp_path))
+
+    episodes = [(100 * route + hour, route, hour) for route in (7, 8) for hour in (10, 11, 12)]
+    reports = [report(seq, route, 5, 1, at(f"{hour}:00")) for seq, route, hour in episodes]
+    reports += [report(seq + 50, route, 5, 0, at(f"{hour}:30")) for seq, route, hour in episodes]
+    pings = [ping(seq, route, 4, "a", at(f"{hour}:10")) for seq, route, hour in episodes]
+    late = [ping(seq, 7, 4, "b", at("12:10"), arrived_at=at("15:00")) for seq in (1, 2)]
+    assert_rows(repair(incident_reports=reports, pings=[*pings, late[0]]), [(762, "updated", at("12:30"), 7, 5, 2, 2)])
+
+    measure, read = incremental.measure_episodes, []
+    monkeypatch.setattr(incremental, "measure_episodes", lambda events, reach: read.append(events) or measure(events, reach))
+    assert_rows(repair(pings=late[1:]), [(762, "updated", at("12:30"), 7, 5, 3, 3)])
+    assert_rows(read[0].select("seq"), [(1,), (2,), (712,), (712,), (762,)])
+
+
+def episode_records(day):
+    texts = [f"1 7 5 {day} 12:00:00 1 0", f"2 7 6 a {day} 12:00:00", f"0 7 9 {day} 12:00:00 0 8"]
+    return [{"seq": seq, "record_text": text} for seq, text in enumerate(texts)]
+
+
+def test_two_queues_with_the_same_numbers_both_reach_history(spark, tmp_path):
+    queues = [write_tables(tmp_path / name, raw_input=episode_records("2025-03-05")) for name in ("north", "south")]
+    for source, rows in zip([*queues, f"file://{queues[0]}/"], (1, 2, 2)):
+        assert analyser.analyse_queue_to_history(spark, source, history=f"{tmp_path}/history").count() == rows
+
+
+def test_the_daily_report_redoes_only_days_that_gained_rows_or_were_asked_for(spark, rough, tmp_path):
+    def days_of_last_refresh():
+        return spark.read.parquet(str(max(tmp_path.glob("daily/delta=*")))).select("idate")
+
+    target, table = str(tmp_path), f"{tmp_path}/history"
+    for _ in range(2):
+        assert_matches_sql(analyser.history_report_refresh(spark, rough, target), analyser_sql.HISTORY_REPORT_REFRESH, rough)
+    assert_rows(days_of_last_refresh(), [])
+
+    source = write_tables(tmp_path / "next", raw_input=episode_records("2025-05-01"))
+    analyser.analyse_queue_to_history(spark, source, history=table)
+    daily = history.refresh_daily_report(spark, table, target, since=date(2025, 1, 16), until=date(2025, 1, 17))
+    assert_rows(days_of_last_refresh(), [("2025-05-01",), ("2025-01-16",)])
+    assert_rows(daily.where("idate > '2025-04'"), [("2025-05-01", 1, 1, 1, 1)])
+    assert_rows(history.history_daily_report(spark, rough, history=table, since=date(2025, 4, 1)), [("2025-05-01", 1, 1)])

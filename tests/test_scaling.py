@@ -8,8 +8,8 @@ from pyspark.sql.classic.dataframe import DataFrame
 
 from tailback.operators import joins
 from tailback.session import CLUSTER_STATE_STORE, shared_folder
-from tailback.streaming.run import Schedule
 from tests.catalogue import JOBS, SQL
+from tests.rough_traffic import run_with_stops
 from tests.support import assert_matches_sql
 
 
@@ -80,10 +80,11 @@ def test_only_rows_of_a_proven_size_are_broadcast(spark, monkeypatch):
     assert not joins.fits_broadcast(spark.range(1).selectExpr("string(id)"))
 
 
-def test_streams_resume_from_the_state_store_used_on_clusters(spark, rough, configure):
+def test_streams_resume_from_the_state_store_used_on_clusters(spark, rough, configure, tmp_path):
     configure(CLUSTER_STATE_STORE)
-    name = "stream_route_load"
-    assert_matches_sql(JOBS[name](spark, rough, schedule=Schedule(waves=2)), SQL[name], rough)
+    name = "stream_last_position"
+    assert_matches_sql(run_with_stops(spark, JOBS[name], tmp_path), SQL[name], rough)
+    assert list(tmp_path.rglob("*.changelog"))
 
 
 def test_a_cluster_must_name_its_shared_folder():

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from tailback.sources.store import LogTable, StateTable, load_table, save_table
+from tailback.sources.store import LogTable, Note, RevisedTable, StateTable, load_table, save_table
 from tests.support import assert_rows
 
 
@@ -15,7 +15,7 @@ def test_a_part_is_appended_once(spark, tmp_path):
     table = LogTable(spark, tmp_path, "id BIGINT")
     assert table.append(spark.range(9, 10)) == 6
     assert_rows(table.read(), [(0,), (5,), (9,)])
-    assert_rows(table.read(5), [(5,)])
+    assert_rows(table.read(since=5, before=6), [(5,)])
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
@@ -52,3 +52,39 @@ def test_upserts_and_deletes_follow_a_dictionary_through_compactions(spark, tmp_
     assert table.superseded() == [str(tmp_path / name) for name in expired]
     with pytest.raises(ValueError, match="keys"):
         load_table(spark, str(tmp_path))
+
+
+def test_tidying_merges_and_deletes_only_what_the_same_run_wrote(spark, tmp_path):
+    LogTable(spark, tmp_path / "log", "id BIGINT").append(spark.range(1))
+    StateTable(spark, tmp_path / "state", "id BIGINT").replace(spark.range(1))
+    log, state = LogTable(spark, tmp_path / "log", "id BIGINT"), StateTable(spark, tmp_path / "state", "id BIGINT")
+    for number in range(1, 8):
+        log.append(spark.range(number, number + 1))
+        state.replace(spark.range(number))
+        log.tidy(2)
+        state.tidy(2)
+    assert {path.name for path in tmp_path.glob("log/part=*")} == {"part=0", "part=1-4v2", "part=5", "part=6", "part=7"}
+    assert {path.name for path in tmp_path.glob("state/base=*")} == {"base=0", "base=5", "base=6", "base=7"}
+    assert_rows(spark.read.parquet(f"{tmp_path}/log").drop("part"), [(number,) for number in range(8)])
+
+    later = LogTable(spark, tmp_path / "log", "id BIGINT")
+    later.rewrite(later.parts()[:2], spark.range(1))
+    assert later.superseded() == [f"{tmp_path}/log/part=0", f"{tmp_path}/log/part=1-4v2"]
+    assert_rows(LogTable(spark, tmp_path / "log", "id BIGINT").read(), [(0,), (5,), (6,), (7,)])
+
+
+def test_a_withdrawn_row_can_be_issued_again(spark, tmp_path):
+    table = RevisedTable(spark, str(tmp_path), "id BIGINT, note STRING")
+    for step, end in enumerate([3, 1, 2]):
+        table.revise(spark.range(end).selectExpr("id", "string(NULL) AS note", "id AS position"), step, table.standing())
+        assert_rows(table.read(), [(number, None) for number in range(end)])
+    assert_rows(table.standing().select("id", "step"), [(0, 0), (1, 2)])
+
+
+def test_a_note_holds_its_latest_values(spark, tmp_path):
+    note = Note(spark, tmp_path)
+    assert note.read() == {}
+    for reached in range(12):
+        note.write({"reached": reached})
+    assert Note(spark, tmp_path).read() == {"reached": 11}
+    assert len(list(tmp_path.glob("*.json"))) == 1

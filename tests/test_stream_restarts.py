@@ -4,15 +4,16 @@ from itertools import count
 from unittest.mock import patch
 
 import pytest
-from pyspark.sql.streaming import DataStreamWriter
 
 from tailback.sources.store import Folder
 from tailback.streaming.archive import stream_dedup_pings
 from tailback.streaming.archive_sql import DISTINCT_TIMELY_PINGS
 from tailback.streaming.run import Schedule
 from tests.catalogue import JOBS, SQL
-from tests.rough_traffic import run_with_stops
-from tests.support import assert_matches_sql, rows_of, run_sql
+from tests.rough_traffic import run_with_stops, scatter
+from tests.support import assert_matches_sql, at, message, ping, report, rows_of, run_sql, write_tables
+
+ONE_FILE_AT_A_TIME = Schedule(trigger_bytes=1)
 
 
 def test_copies_are_recognised_across_restarts(spark, rough, tmp_path):
@@ -21,33 +22,50 @@ def test_copies_are_recognised_across_restarts(spark, rough, tmp_path):
     assert set(rows_of(distinct)) <= set(rows_of(run_sql("SELECT user_id, ts, route, loc, seq FROM pings", rough)))
 
 
-@pytest.mark.parametrize("name", ["stream_batch_join", "stream_topic_join", "stream_queue_analyser"])
-def test_an_unordered_backlog_is_replayed_in_waves(spark, rough, tmp_path, name):
-    result = JOBS[name](spark, rough, str(tmp_path), schedule=Schedule(waves=3))
-    assert assert_matches_sql(result, SQL[name], rough) > 0
-    assert len({path.name for path in tmp_path.glob("backlog/delivered/*/wave=*")}) == 3
+def test_copies_are_recognised_in_files_of_any_order(spark, rough, tmp_path):
+    distinct = stream_dedup_pings(spark, scatter(tmp_path), schedule=ONE_FILE_AT_A_TIME)
+    assert_matches_sql(distinct.drop("seq"), DISTINCT_TIMELY_PINGS, rough)
 
 
-@pytest.mark.parametrize(
-    ("name", "table"),
-    [
-        ("stream_user_alerts", "alerted"),
-        ("stream_incident_history", "history"),
-        ("stream_last_position", "last_positions"),
-    ],
-)
-def test_a_trigger_that_fails_after_writing_is_not_counted_twice(spark, rough, tmp_path, monkeypatch, name, table):
-    write, writes = Folder.write, count(1)
+@pytest.fixture(scope="module")
+def recoveries(started_together, spark, tmp_path_factory):
+    write, countdowns = Folder.write, {}
 
-    def write_then_fail_once(folder, *arguments):
+    def write_then_fail(folder, *arguments):
         write(folder, *arguments)
-        if folder.path.endswith(table) and next(writes) == 2:
+        if folder.path in countdowns and next(countdowns[folder.path]) == 1:
             raise OSError("lost the cluster")
 
-    monkeypatch.setattr(Folder, "write", write_then_fail_once)
-    with pytest.raises(Exception, match="lost the cluster"):
-        JOBS[name](spark, rough, str(tmp_path), schedule=Schedule(waves=3))
-    assert_matches_sql(JOBS[name](spark, rough, str(tmp_path)), SQL[name], rough)
+    def fail_and_resume(name, table, writes):
+        folder = tmp_path_factory.mktemp(name)
+        source, target = scatter(folder / "source"), str(folder / "target")
+        countdowns[f"{target}/{table}"] = count(writes, -1)
+        with pytest.raises(Exception, match="lost the cluster"):
+            JOBS[name](spark, source, target, schedule=ONE_FILE_AT_A_TIME)
+        moment = at("22:00", "2025-03-16")
+        opened, seen = report(9000, 55, 5, 1, moment), ping(9000, 55, 4, "newcomer", moment)
+        write_tables(source, pings=[seen], incident_reports=[opened], user_pos=[message(seen)], user_accident=[message(opened)])
+        assert_matches_sql(JOBS[name](spark, source, target), SQL[name], source)
+
+    with patch.object(Folder, "write", write_then_fail):
+        yield started_together(test_a_run_that_fails_after_a_write_resumes_with_more_input, fail_and_resume)
+
+
+@pytest.mark.parametrize(
+    ("name", "table", "writes"),
+    [
+        ("stream_user_alerts", "alerted", 2),
+        ("stream_incident_history", "history/_withdrawn", 1),
+        ("stream_route_counters", "route_state/_transitions", 3),
+        ("stream_position_batches", "batches", 3),
+        ("stream_topics_to_event_log", "event_log", 2),
+        ("stream_batch_join", "events", 2),
+        ("stream_last_position", "last_positions", 2),
+    ],
+)
+def test_a_run_that_fails_after_a_write_resumes_with_more_input(request, recoveries, name, table, writes):
+    """A third write is that of the step which finishes the last batches, after Spark has committed all triggers."""
+    recoveries[request.node.name].result()
 
 
 def test_a_finished_replay_can_be_run_again(spark, rough, tmp_path):
@@ -56,13 +74,9 @@ def test_a_finished_replay_can_be_run_again(spark, rough, tmp_path):
     assert_matches_sql(JOBS[name](spark, rough, str(tmp_path)), SQL[name], rough)
 
 
-def test_a_replay_stopped_just_before_its_last_batches_are_emitted_still_emits_them(spark, rough, tmp_path):
-    name, start = "stream_position_batches", DataStreamWriter.start
-
-    def start_without_final_trigger(writer):
-        spark.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "false")
-        return start(writer)
-
-    with patch.object(DataStreamWriter, "start", start_without_final_trigger):
-        assert JOBS[name](spark, rough, str(tmp_path)).isEmpty()
-    assert_matches_sql(JOBS[name](spark, rough, str(tmp_path)), SQL[name], rough)
+def test_a_source_that_took_several_triggers_is_still_followed(spark, tmp_path):
+    name, source, target = "stream_last_position", scatter(tmp_path / "source"), tmp_path / "target"
+    JOBS[name](spark, source, str(target), schedule=ONE_FILE_AT_A_TIME, state_partitions=3)
+    assert len(list(target.glob("checkpoint/commits/[0-9]"))) == len(list(target.glob("checkpoint/state/0/[0-9]"))) == 3
+    write_tables(source, pings=[ping(9000, 7, 4, "newcomer", at("13:00"))])
+    assert_matches_sql(JOBS[name](spark, source, str(target), schedule=Schedule("catch_up")), SQL[name], source)

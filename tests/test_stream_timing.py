@@ -4,12 +4,13 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
-from tailback.plans.topics import event_log_to_daily_history
 from tailback.plans.topics_sql import REJECTED_MESSAGES, TOPICS_TO_DAILY_HISTORY
 from tailback.sources.history import HistoryTable
 from tailback.streaming import analyser, archive, topics
-from tailback.streaming.run import OutOfOrderError, Schedule
+from tailback.streaming.run import Schedule
+from tests.catalogue import JOBS, SQL
 from tests.support import assert_matches_sql, assert_rows, at, message, ping, report, write_tables
 
 
@@ -17,9 +18,9 @@ from tests.support import assert_matches_sql, assert_rows, at, message, ping, re
 def feed(spark, tmp_path):
     """Adds rows to the source, lets a job catch up, and returns what it has stored."""
 
-    def deliver(job, **tables):
+    def deliver(job, schedule=Schedule("catch_up"), **tables):
         source = write_tables(tmp_path / "source", **tables)
-        return job(spark, source, str(tmp_path / "target"), schedule=Schedule("catch_up"))
+        return job(spark, source, str(tmp_path / "target"), schedule=schedule)
 
     return deliver
 
@@ -77,14 +78,64 @@ def test_the_analyser_keeps_history_and_quarantine_across_restarts(spark, feed,
 
 def test_the_stored_event_log_can_be_analysed_afterwards(spark, rough, tmp_path):
     topics.stream_topics_to_event_log(spark, rough, str(tmp_path))
-    assert_matches_sql(spark.read.parquet(str(tmp_path / "quarantine")), REJECTED_MESSAGES, rough)
-    assert_matches_sql(event_log_to_daily_history(spark, str(tmp_path / "event_log")), TOPICS_TO_DAILY_HISTORY, rough)
-
-
-def test_input_out_of_arrival_order_is_not_lost_silently(feed):
-    feed(archive.stream_position_batches, pings=[ping(2, 7, 4, "a", at("15:00"))])
-    with pytest.raises(OutOfOrderError):
-        feed(archive.stream_position_batches, pings=[ping(1, 7, 4, "a", at("13:00"))])
+    assert_matches_sql(spark.read.parquet(str(tmp_path / "quarantine")).drop("part"), REJECTED_MESSAGES, rough)
+    daily = analyser.event_log_to_daily_history(spark, rough, log=str(tmp_path / "event_log"))
+    assert_matches_sql(daily, TOPICS_TO_DAILY_HISTORY, rough)
+
+
+def test_input_out_of_arrival_order_joins_its_finished_batch(spark, feed, tmp_path):
+    job = archive.stream_position_batches
+    feed(job, pings=[ping(1, 7, 4, "a", at("13:00")), ping(2, 8, 4, "b", at("14:00")), ping(3, 7, 4, "c", at("15:00"))])
+    batches = feed(job, pings=[ping(4, 7, 4, "d", at("13:00:01"))])
+    assert_rows(batches.select("route", "pings.user_id"), [(7, ["a", "d"]), (8, ["b"])])
+    for folder, users in {"part=1": ["a", "d"], "_withdrawn/part=1": ["a"]}.items():
+        assert_rows(spark.read.parquet(f"{tmp_path}/target/batches/{folder}").select("pings.user_id"), [(users,)])
+
+
+@pytest.fixture(scope="module")
+def lagging_runs(started_together, spark, tmp_path_factory):
+    def deliver_reports_a_trigger_behind(name):
+        folder = tmp_path_factory.mktemp(name)
+        for minute in range(3):
+            pings = [ping(10 * minute + n, 7, n, f"user{n}", at(f"13:0{minute + n // 6}:{n % 6}1")) for n in range(8)]
+            reports = [report(10 * minute + n, 7, 3, n % 2, at(f"13:0{minute - 1}:{n}0")) for n in (1, 4, 5) if minute]
+            source = write_tables(folder, user_pos=[*map(message, pings)], user_accident=[*map(message, reports)])
+            result = JOBS[name](spark, source, f"{folder}/target", schedule=Schedule("catch_up" if minute < 2 else "replay"))
+        return assert_matches_sql(result, SQL[name], source)
+
+    return started_together(test_a_topic_that_lags_by_a_minute_loses_nothing, deliver_reports_a_trigger_behind)
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["stream_route_counters", "stream_incident_history", "stream_user_alerts", "stream_topic_join", "stream_log_handover"],
+)
+def test_a_topic_that_lags_by_a_minute_loses_nothing(request, lagging_runs, name):
+    assert lagging_runs[request.node.name].result() > 0
+
+
+def test_a_notice_from_the_end_of_a_replay_is_withdrawn_if_its_clear_was_in_time(feed):
+    job, opened = archive.stream_overdue_incidents, [report(route, route, 5, 1, at("13:00")) for route in (7, 8)]
+    assert feed(job, Schedule(), incident_reports=opened, pings=[ping(1, 7, 4, "a", at("13:00"))]).count() == 2
+    assert_rows(feed(job, Schedule(), incident_reports=[report(9, 7, 5, 0, at("13:14"))]).select("route"), [(8,)])
+
+
+def test_a_long_run_keeps_few_folders_and_stores_what_comes_too_late(spark, feed, tmp_path, monkeypatch):
+    checkpoint, checkpoints, hours = DataFrame.checkpoint, [], 12
+    monkeypatch.setattr(DataFrame, "checkpoint", lambda rows: checkpoints.append(1) or checkpoint(rows))
+    for hour in range(hours):
+        reports = [report(2 * hour, 7, 5, 1, at(f"{hour:02}:00")), report(2 * hour + 1, 7, 5, 0, at(f"{hour:02}:30"))]
+        pings = [ping(hour, 7, 4, "a", at(f"{hour:02}:10"))]
+        write_tables(tmp_path / "source", user_pos=[*map(message, pings)], user_accident=[*map(message, reports)])
+    schedule, straggler = Schedule(trigger_bytes=1, recent_steps=2, keep_hours=1), ping(99, 7, 4, "b", at("00:10"))
+    alerts = feed(topics.stream_user_alerts, schedule, user_pos=[message(straggler)])
+
+    assert_rows(alerts.select("incident_seq", "user_id"), [(2 * hour, "a") for hour in range(hours)])
+    assert_rows(spark.read.parquet(f"{tmp_path}/target/too_late").select("seq"), [(99,)])
+    assert len(checkpoints) <= hours + 1
+    for table in ("events", "alerts", "alerted", "quarantine", "route_state/_transitions"):
+        assert len(list(tmp_path.glob(f"target/{table}/*=*"))) <= 6, table
+    assert spark.read.parquet(f"{tmp_path}/target/events").count() < 3 * hours / 2
 
 
 def test_a_following_job_takes_up_new_files_until_it_is_stopped(spark, tmp_path):
@@ -99,17 +150,15 @@ def test_a_following_job_takes_up_new_files_until_it_is_stopped(spark, tmp_path)
     with ThreadPoolExecutor() as threads:
         running = threads.submit(archive.stream_last_position, spark, source, str(tmp_path), schedule=schedule)
         try:
-            wait_for("checkpoints/last_positions/commits/0")
+            wait_for("checkpoint/commits/0")
             write_tables(source, pings=[ping(2, 8, 5, "a", at("13:01"))])
-            wait_for("checkpoints/last_positions/commits/1")
+            wait_for("checkpoint/commits/1")
         finally:
             for query in spark.streams.active:
                 query.stop()
     assert_rows(running.result(), [("a", 8, 5, at("13:01"), 2)])
 
 
-def test_a_replay_needs_a_complete_source(spark, tmp_path):
+def test_a_replay_needs_a_source(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         archive.stream_lifecycle(spark, str(tmp_path))
-    with pytest.raises(ValueError, match="never complete"):
-        topics.stream_route_counters(spark, "kafka://broker:9092")
