@@ -29,7 +29,8 @@ def same_batch_pairs(reports: DataFrame, pings: DataFrame, distance: int = ALERT
     incidents = reports.where("kind = 'incident'").selectExpr(
         "route", "batch", "seq AS incident_seq", "loc AS incident_loc", "ts AS incident_ts"
     )
-    pairs = incidents.join(pings.selectExpr("route", "batch", "seq AS ping_seq", "user_id", "loc", "ts"), ["route", "batch"])
+    seen = pings.selectExpr("route", "batch", "seq AS ping_seq", "user_id", "loc", "ts")
+    pairs = incidents.join(seen, ["route", "batch"])
     return pairs.withColumnRenamed("batch", "batch_start").withColumn("affected", is_behind(distance))
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tailback.functions.clock import CLOCK_FORMAT, DAY_FORMAT, time_slice
@@ -60,7 +60,7 @@ def daily_sums(day_time: DataFrame, *more: Column) -> DataFrame:
 
 
 def corrected_daily_sums(history: DataFrame) -> DataFrame:
-    """Per day: the incidents whose own counts can be recovered, the sums of those, and the sums of all rows as stored."""
+    """Per day: the incidents whose own counts can be recovered, their sums, and the sums of all rows as stored."""
     own = own_counts(history).selectExpr("tod", "own_total AS users_total", "own_affected AS users_affected")
     corrected = daily_sums(split_day_time(own)).withColumnRenamed("idate", "day")
     as_coded = [f"{name} AS {name}_as_coded" for name in _CHARTED]

@@ -58,7 +58,12 @@ def refresh_daily_report(
 
 
 def history_chart_series(
-    spark: SparkSession, source: str, *, history: str | None = None, since: date | None = None, until: date | None = None
+    spark: SparkSession,
+    source: str,
+    *,
+    history: str | None = None,
+    since: date | None = None,
+    until: date | None = None,
 ) -> DataFrame:
     """The daily sums as the two aligned series of the history chart."""
     day_time = reports.split_day_time(read_history(spark, source, history, since, until))
@@ -66,7 +71,12 @@ def history_chart_series(
 
 
 def history_per_incident(
-    spark: SparkSession, source: str, *, history: str | None = None, since: date | None = None, until: date | None = None
+    spark: SparkSession,
+    source: str,
+    *,
+    history: str | None = None,
+    since: date | None = None,
+    until: date | None = None,
 ) -> DataFrame:
     """Each incident's own user counts, recovered from the lifetime counters of its row and the one before it."""
     own = reports.own_counts(read_history(spark, source, history, None, until)).drop("users_total", "users_affected")
@@ -74,7 +84,12 @@ def history_per_incident(
 
 
 def history_daily_corrected(
-    spark: SparkSession, source: str, *, history: str | None = None, since: date | None = None, until: date | None = None
+    spark: SparkSession,
+    source: str,
+    *,
+    history: str | None = None,
+    since: date | None = None,
+    until: date | None = None,
 ) -> DataFrame:
     """Users seen and affected per day, without counting earlier incidents again.
 

@@ -198,7 +198,8 @@ def _with_outcome(tracker: RouteTracker, since: int) -> DataFrame:
 
 def _restarts(arrivals: LogTable, history: StateTable, interval: int) -> DataFrame:
     """Each route with new late events: the last clear before them, ``after`` which it is done again, and its batch."""
-    late = arrivals.read(since=history.next_number() - 1).groupBy("route").agg(F.min("first_late").alias("late")).dropna()
+    unrepaired = arrivals.read(since=history.next_number() - 1)
+    late = unrepaired.groupBy("route").agg(F.min("first_late").alias("late")).dropna()
     settled = history.read().join(late, "route").where("tod < late").groupBy("route")
     settled = settled.agg(F.expr("max(struct(tod, clear_seq)) AS after"))
     firsts = arrivals.read().groupBy("route").agg(F.min("first_batch").alias("first_batch"))
@@ -211,7 +212,8 @@ def _events_from(events: DataFrame, restarts: DataFrame) -> DataFrame:
     earliest = restarts.selectExpr(f"coalesce(bigint(min(start)), {-_DAWN})").first()[0]
     bounds = broadcast_if_small(restarts.select("route", "start", "after.*"))
     later = events.where(_since(earliest)).join(bounds, "route").where("batch >= start")
-    return later.where("tod IS NULL OR kind = 'positions' OR ts > tod OR ts = tod AND seq > clear_seq").select(events.columns)
+    follows_clear = "tod IS NULL OR kind = 'positions' OR ts > tod OR ts = tod AND seq > clear_seq"
+    return later.where(follows_clear).select(events.columns)
 
 
 def _since(second: int) -> Column:

@@ -57,7 +57,7 @@ class DailyReport:
         self.table = StateTable(spark, path, self._sums(history.standing(before=0)).schema, ["idate"])
 
     def refresh(self, since: date | None = None, until: date | None = None) -> DataFrame:
-        """Sum again the days whose rows have changed, and those of a range if one is given. Returns the whole report."""
+        """Sum again the days whose rows have changed, and those of the range if any; return the whole report."""
         steps = self._history.next_number()
         days = split_day_time(self._history.changes(self._progress.read().get("steps", 0))).select("idate")
         if since or until:

@@ -223,7 +223,7 @@ class RevisedTable:
         return self._issued.next_number()
 
     def revise(self, rows: DataFrame, step: int, replaced: DataFrame | None = None) -> None:
-        """Issue ``rows`` as of ``step``. If they replace some :meth:`standing` rows, only the differences are written."""
+        """Issue ``rows`` as of ``step``. If they replace :meth:`standing` rows, only the differences are written."""
         if self._issued.has(step):
             return
         rows = rows.select(*self.schema.names, "position")
@@ -240,7 +240,9 @@ class RevisedTable:
         """The rows of a range of steps, as :meth:`LogTable.read` takes it, that those steps have not withdrawn."""
         before = min(before, self.next_number())
         issued = self._issued.read(since, before)
-        return _without(issued, self._withdrawn.read(since, before)) if self._withdrawn.next_number() > since else issued
+        if self._withdrawn.next_number() <= since:
+            return issued
+        return _without(issued, self._withdrawn.read(since, before))
 
     def changes(self, since: int) -> DataFrame:
         """The rows issued or withdrawn from step ``since`` on."""

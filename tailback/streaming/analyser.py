@@ -63,10 +63,11 @@ def event_log_to_daily_history(
     history = run.keep(HistoryTable(spark, run.path("history"), list(AS_CODED)))
     report = DailyReport(spark, run.path("daily"), history)
     run.keep(report.table)
+    as_coded = [f"{count} AS {name}" for name, count in AS_CODED.items()]
 
     def analyse(step: Step) -> None:
         cleared = tracker.advance(step).cleared_with_lifetime_counts()
-        step.publish(history, history_rows(cleared, "batch", *[f"{count} AS {name}" for name, count in AS_CODED.items()]))
+        step.publish(history, history_rows(cleared, "batch", *as_coded))
         report.refresh()
 
     run.analyse(log_feed(run, log or table_path(source, "event_log")), analyse, Timing())

@@ -133,7 +133,8 @@ def stream_overdue_incidents(
         advance = tracker.advance(step)
         in_time = advance.cleared().where(F.col("cleared_at") <= due_at)
         missed = advance.incidents().join(in_time, ["route", "episode"], "left_anti").withColumn("due_at", due_at)
-        step.publish(notices, missed.withColumns({"loc": F.col("incident_loc"), "batch": period_start("due_at", interval)}))
+        placed = missed.withColumns({"loc": F.col("incident_loc"), "batch": period_start("due_at", interval)})
+        step.publish(notices, placed)
 
     feed = timely_feed(archive_rows(run, source, *ARCHIVE), interval, lateness)
     run.analyse(feed.reduced(one_marker_per_ping_batch), analyse, Timing(_wait(interval, lateness), overdue + interval))
@@ -177,7 +178,8 @@ def stream_last_position(
     Spark's state store holds one row per commuter, in as many partitions as the target's first run asked for.
     """
     run = StreamRun(session_with(spark, {"spark.sql.shuffle.partitions": str(state_partitions)}), target, schedule)
-    latest = archive_rows(run, source, "pings").groupBy("user_id").agg(F.expr("max(struct(ts, seq, route, loc)) AS ping"))
+    commuters = archive_rows(run, source, "pings").groupBy("user_id")
+    latest = commuters.agg(F.expr("max(struct(ts, seq, route, loc)) AS ping"))
     positions = latest.select("user_id", "ping.route", "ping.loc", "ping.ts", "ping.seq")
     table = run.keep(StateTable(spark, run.path("last_positions"), positions.schema, ["user_id"]))
 

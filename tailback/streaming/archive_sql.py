@@ -46,7 +46,8 @@ STREAM_LOOKUP_ANSWERS = over(
                IF(kind = 'positions', users_total, 0) AS total, IF(kind = 'positions', users_affected, 0) AS affected
         FROM lifecycle JOIN episodes USING (route, episode) WHERE accepted),
     matches AS (
-        FROM (SELECT DISTINCT route_arg FROM route_lookups) JOIN (SELECT DISTINCT name FROM seen) ON name GLOB route_arg)
+        FROM (SELECT DISTINCT route_arg FROM route_lookups)
+        JOIN (SELECT DISTINCT name FROM seen) ON name GLOB route_arg)
     SELECT lookup_id, NULL::BIGINT AS route,
            IF(arg_max(kind, turns) != 'clear',
               'Incident(s) on Route ' || route_arg || ' at location ' || arg_max(incident_loc, turns),

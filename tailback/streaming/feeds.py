@@ -23,8 +23,12 @@ ARCHIVE = tuple(_CLEANERS)
 
 def topic_feed(run: StreamRun, source: str, interval: int) -> Feed:
     """The valid messages of both topics, batched by the broker's clock. The others go to ``quarantine``."""
+
+    def events(rows: DataFrame) -> DataFrame:
+        return in_batches(valid_messages(rows), "arrived_at", interval)
+
     decoded = decode_topics(*map(_spread, run.streams(source, *TOPICS)))
-    return Feed(decoded, lambda rows: in_batches(valid_messages(rows), "arrived_at", interval), "quarantine", invalid_messages)
+    return Feed(decoded, events, "quarantine", invalid_messages)
 
 
 def archive_rows(run: StreamRun, source: str, *tables: str) -> DataFrame:
@@ -33,16 +37,24 @@ def archive_rows(run: StreamRun, source: str, *tables: str) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), streams)
 
 
-def timely_feed(rows: DataFrame, interval: int, lateness: int) -> Feed:
+def timely_feed(archived: DataFrame, interval: int, lateness: int) -> Feed:
     """The archive rows that arrived close to their own time, batched by it. The others go to ``untimely``."""
     timely = is_timely(lateness)
-    return Feed(rows, lambda rows: in_batches(rows.where(timely), "ts", interval), "untimely", lambda rows: rows.where(~timely))
+
+    def events(rows: DataFrame) -> DataFrame:
+        return in_batches(rows.where(timely), "ts", interval)
+
+    return Feed(archived, events, "untimely", lambda rows: rows.where(~timely))
 
 
 def queue_feed(run: StreamRun, source: str) -> Feed:
     """The valid records of the queue, each a batch of its own. The others go to ``quarantine``."""
+
+    def events(rows: DataFrame) -> DataFrame:
+        return valid_records(rows).selectExpr("*", "seq AS batch")
+
     records = parse_records(*map(_spread, run.streams(source, "raw_input")))
-    return Feed(records, lambda rows: valid_records(rows).selectExpr("*", "seq AS batch"), "quarantine", invalid_records)
+    return Feed(records, events, "quarantine", invalid_records)
 
 
 def log_feed(run: StreamRun, log: str) -> Feed:

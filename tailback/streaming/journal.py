@@ -103,7 +103,8 @@ class Journal:
         self._events.append(events, trigger)
 
         by_feed = self._events.read(since=trigger).groupBy(F.expr("IF(kind = 'clear', 'incident', kind)"))
-        feeds = by_feed.agg(*map(F.expr, ["min(position) AS low", "max(position) AS high", "count(*) AS rows"])).collect()
+        extents = F.min("position").alias("low"), F.max("position").alias("high"), F.count("*").alias("rows")
+        feeds = by_feed.agg(*extents).collect()
         highest = max([latest.highest, *(feed.high for feed in feeds)])
         progress.marks.append(_Mark(trigger, highest, latest.rows + sum(feed.rows for feed in feeds), progress.steps))
         if feeds:

@@ -47,7 +47,8 @@ def stream_topics_to_event_log(
     written are appended as a further row of that batch, and the two are one record as returned.
     """
     stored = _write_log(StreamRun(spark, target, schedule), source, log, interval, grace)
-    return merge_split_batches(stored.read()).select("kind", "seq", "route", "batch_start", "ts", "loc", "duration", "pings")
+    records = merge_split_batches(stored.read())
+    return records.select("kind", "seq", "route", "batch_start", "ts", "loc", "duration", "pings")
 
 
 def stream_log_handover(

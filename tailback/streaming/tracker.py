@@ -83,7 +83,8 @@ class Advance(NamedTuple):
 
     def cleared(self) -> DataFrame:
         """The episodes that the step has ended, each with the ``batch`` of its clear."""
-        return self.accepted.where("kind = 'clear'").selectExpr("*", "3 AS stage", "seq AS clear_seq", "position AS batch")
+        clears = self.accepted.where("kind = 'clear'")
+        return clears.selectExpr("*", "3 AS stage", "seq AS clear_seq", "position AS batch")
 
     def cleared_with_lifetime_counts(self) -> DataFrame:
         """The same with the route's running counts at each clear."""

@@ -55,7 +55,8 @@ def log_row(*events):
     if "occur_clear" in first:
         return {**first, **row, "kind": {1: "incident", 0: "clear"}.get(first["occur_clear"], "other")}
     pings = sorted(events, key=lambda event: (event["ts"], event["seq"]))
-    return {**row, "kind": "positions", "seq": min(event["seq"] for event in events), "ts": pings[0]["ts"], "pings": pings}
+    seq = min(event["seq"] for event in events)
+    return {**row, "kind": "positions", "seq": seq, "ts": pings[0]["ts"], "pings": pings}
 
 
 def write_tables(folder, **tables):
@@ -100,8 +101,10 @@ def assert_matches_sql(frame, sql, folder):
 
 
 def _arrow_fields(ddl):
-    fields = _FIELD.findall(ddl)
-    return [(name, pa.list_(pa.struct(_arrow_fields(inner))) if inner else _ARROW_TYPES[kind]) for name, kind, inner in fields]
+    return [
+        (name, pa.list_(pa.struct(_arrow_fields(inner))) if inner else _ARROW_TYPES[kind])
+        for name, kind, inner in _FIELD.findall(ddl)
+    ]
 
 
 def _plain(value):

@@ -21,7 +21,10 @@ def test_answers_change_after_an_incident_and_again_after_its_clear(spark, tmp_p
         stream_log_handover(spark, source, str(tmp_path))
         return lookups.road_conditions(spark, source, store=state).first().roadtext
 
-    asked = [{"lookup_id": 1, "endpoint": "conditions", "route_arg": "7"}, {"lookup_id": 2, "endpoint": "curr", "route_arg": "*"}]
+    asked = [
+        {"lookup_id": 1, "endpoint": "conditions", "route_arg": "7"},
+        {"lookup_id": 2, "endpoint": "curr", "route_arg": "*"},
+    ]
     source, state = write_tables(tmp_path / "source", route_lookups=asked), f"{tmp_path}/route_state"
     assert deliver(user_pos=ping(1, 7, 4, "a", at("12:00"))) == "No incidents on Route 7"
     assert deliver(user_accident=report(1, 7, 5, 1, at("13:00"))) == "Incident(s) on Route 7 at location 5"
@@ -39,7 +42,8 @@ def test_charts_read_the_counters_that_the_queue_analyser_keeps(spark, tmp_path)
     store = [{"counter_key": "incidents_reported", "counter_value": "41"}]
     source = write_tables(tmp_path / "source", raw_input=queue, counter_store=store)
     analyse_queue_to_counters(spark, source, str(tmp_path))
-    assert_rows(lookups.stored_counter_series(spark, source, store=f"{tmp_path}/counters"), [("incidents_reported", [42])])
+    series = lookups.stored_counter_series(spark, source, store=f"{tmp_path}/counters")
+    assert_rows(series, [("incidents_reported", [42])])
 
 
 def test_the_batch_run_writes_the_event_log_that_the_analyser_reads(spark, rough, tmp_path):
@@ -49,10 +53,13 @@ def test_the_batch_run_writes_the_event_log_that_the_analyser_reads(spark, rough
 
 
 def test_compaction_frees_its_copy_and_changes_nothing_the_second_time(spark, rough, tmp_path):
-    assert_matches_sql(incremental.event_log_compaction(spark, rough, str(tmp_path)), incremental_sql.EVENT_LOG_COMPACTION, rough)
+    def compact():
+        return incremental.event_log_compaction(spark, rough, str(tmp_path))
+
+    assert_matches_sql(compact(), incremental_sql.EVENT_LOG_COMPACTION, rough)
     assert [path.name for path in tmp_path.glob("event_log/part=*")] == ["part=0-0v1"]
     invalid = spark.read.parquet(f"{tmp_path}/quarantine").count()
-    assert_matches_sql(incremental.event_log_compaction(spark, rough, str(tmp_path)), incremental_sql.EVENT_LOG_COMPACTION, rough)
+    assert_matches_sql(compact(), incremental_sql.EVENT_LOG_COMPACTION, rough)
     assert spark.read.parquet(f"{tmp_path}/quarantine").count() == invalid > 0
 
 
@@ -62,7 +69,8 @@ def test_a_log_can_be_compacted_under_its_writer_and_its_followers(spark, tmp_pa
         writer.append(read_table(spark, source, "event_log"))
 
     def incidents_by_day(follower):
-        return event_log_to_daily_history(spark, "", f"{tmp_path}/{follower}", log=log).select("idate", "incidents", "users_total")
+        daily = event_log_to_daily_history(spark, "", f"{tmp_path}/{follower}", log=log)
+        return daily.select("idate", "incidents", "users_total")
 
     def compact(before_commit):
         with monkeypatch.context() as patches:
@@ -71,8 +79,10 @@ def test_a_log_can_be_compacted_under_its_writer_and_its_followers(spark, tmp_pa
 
     log, commit = f"{tmp_path}/log", Folder._commit
     writer = open_log(spark, log)
-    append(report(1, 7, 5, 1, at("10:00", APRIL)), ping(2, 7, 4, "a", at("10:01", APRIL)), report(3, 7, 5, 0, at("10:02", APRIL)))
-    append(report(4, 7, 5, 1, at("11:00", APRIL)), *[ping(seq, 7, 4, "a", at(f"11:0{seq // 7}", APRIL)) for seq in (5, 6, 7)])
+    opened, cleared = report(1, 7, 5, 1, at("10:00", APRIL)), report(3, 7, 5, 0, at("10:02", APRIL))
+    append(opened, ping(2, 7, 4, "a", at("10:01", APRIL)), cleared)
+    later_pings = [ping(seq, 7, 4, "a", at(f"11:0{seq // 7}", APRIL)) for seq in (5, 6, 7)]
+    append(report(4, 7, 5, 1, at("11:00", APRIL)), *later_pings)
     assert_rows(incidents_by_day("old"), [(APRIL, 1, 1)])
 
     with pytest.raises(ZeroDivisionError):

@@ -27,8 +27,10 @@ def test_counters_agree_with_history_only_if_they_are_equal(spark, tmp_path):
 
 
 def test_corrected_sums_stand_beside_those_of_all_stored_rows(spark, tmp_path):
-    rows = [stored(7, at("09:00"), 10, 1), *[stored(7, at("10:00"), 15, 3)] * 2, stored(7, at("09:00", NEXT_DAY), 18, 3)]
-    source = write_tables(tmp_path, hist_traffic=[*rows, stored(None, at("11:00", NEXT_DAY), 100, None), stored(7, None, 2, 2)])
+    repeated = [stored(7, at("10:00"), 15, 3)] * 2
+    rows = [stored(7, at("09:00"), 10, 1), *repeated, stored(7, at("09:00", NEXT_DAY), 18, 3)]
+    incomplete = [stored(None, at("11:00", NEXT_DAY), 100, None), stored(7, None, 2, 2)]
+    source = write_tables(tmp_path, hist_traffic=[*rows, *incomplete])
     corrected = [("2025-03-05", 2, 15, 3, 40, 7), (NEXT_DAY, 1, 3, 0, 118, 3), (None, 0, None, None, 2, 2)]
     assert_rows(history.history_daily_corrected(spark, source), corrected)
     assert_rows(history.history_daily_report(spark, source), [(day[0], *day[-2:]) for day in corrected])

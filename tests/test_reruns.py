@@ -64,7 +64,7 @@ def test_a_second_repair_reads_only_the_affected_stretch_and_returns_the_net_cha
     assert_rows(repair(incident_reports=reports, pings=[*pings, late[0]]), [(762, "updated", at("12:30"), 7, 5, 2, 2)])
 
     measure, read = incremental.measure_episodes, []
-    monkeypatch.setattr(incremental, "measure_episodes", lambda events, reach: read.append(events) or measure(events, reach))
+    monkeypatch.setattr(incremental, "measure_episodes", lambda *call: read.append(call[0]) or measure(*call))
     assert_rows(repair(pings=late[1:]), [(762, "updated", at("12:30"), 7, 5, 3, 3)])
     assert_rows(read[0].select("seq"), [(1,), (2,), (712,), (712,), (762,)])
 
@@ -86,7 +86,8 @@ def test_the_daily_report_redoes_only_days_that_gained_rows_or_were_asked_for(sp
 
     target, table = str(tmp_path), f"{tmp_path}/history"
     for _ in range(2):
-        assert_matches_sql(analyser.history_report_refresh(spark, rough, target), analyser_sql.HISTORY_REPORT_REFRESH, rough)
+        refreshed = analyser.history_report_refresh(spark, rough, target)
+        assert_matches_sql(refreshed, analyser_sql.HISTORY_REPORT_REFRESH, rough)
     assert_rows(days_of_last_refresh(), [])
 
     source = write_tables(tmp_path / "next", raw_input=episode_records("2025-05-01"))
@@ -94,4 +95,5 @@ def test_the_daily_report_redoes_only_days_that_gained_rows_or_were_asked_for(sp
     daily = history.refresh_daily_report(spark, table, target, since=date(2025, 1, 16), until=date(2025, 1, 17))
     assert_rows(days_of_last_refresh(), [("2025-05-01",), ("2025-01-16",)])
     assert_rows(daily.where("idate > '2025-04'"), [("2025-05-01", 1, 1, 1, 1)])
-    assert_rows(history.history_daily_report(spark, rough, history=table, since=date(2025, 4, 1)), [("2025-05-01", 1, 1)])
+    since_april = history.history_daily_report(spark, rough, history=table, since=date(2025, 4, 1))
+    assert_rows(since_april, [("2025-05-01", 1, 1)])

@@ -76,7 +76,8 @@ def test_tidying_merges_and_deletes_only_what_the_same_run_wrote(spark, tmp_path
 def test_a_withdrawn_row_can_be_issued_again(spark, tmp_path):
     table = RevisedTable(spark, str(tmp_path), "id BIGINT, note STRING")
     for step, end in enumerate([3, 1, 2]):
-        table.revise(spark.range(end).selectExpr("id", "string(NULL) AS note", "id AS position"), step, table.standing())
+        rows = spark.range(end).selectExpr("id", "string(NULL) AS note", "id AS position")
+        table.revise(rows, step, table.standing())
         assert_rows(table.read(), [(number, None) for number in range(end)])
     assert_rows(table.standing().select("id", "step"), [(0, 0), (1, 2)])
 

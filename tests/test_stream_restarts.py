@@ -44,7 +44,8 @@ def recoveries(started_together, spark, tmp_path_factory):
             JOBS[name](spark, source, target, schedule=ONE_FILE_AT_A_TIME)
         moment = at("22:00", "2025-03-16")
         opened, seen = report(9000, 55, 5, 1, moment), ping(9000, 55, 4, "newcomer", moment)
-        write_tables(source, pings=[seen], incident_reports=[opened], user_pos=[message(seen)], user_accident=[message(opened)])
+        topics = {"user_pos": [message(seen)], "user_accident": [message(opened)]}
+        write_tables(source, pings=[seen], incident_reports=[opened], **topics)
         assert_matches_sql(JOBS[name](spark, source, target), SQL[name], source)
 
     with patch.object(Folder, "write", write_then_fail):

@@ -100,7 +100,8 @@ def lagging_runs(started_together, spark, tmp_path_factory):
             pings = [ping(10 * minute + n, 7, n, f"user{n}", at(f"13:0{minute + n // 6}:{n % 6}1")) for n in range(8)]
             reports = [report(10 * minute + n, 7, 3, n % 2, at(f"13:0{minute - 1}:{n}0")) for n in (1, 4, 5) if minute]
             source = write_tables(folder, user_pos=[*map(message, pings)], user_accident=[*map(message, reports)])
-            result = JOBS[name](spark, source, f"{folder}/target", schedule=Schedule("catch_up" if minute < 2 else "replay"))
+            schedule = Schedule("catch_up" if minute < 2 else "replay")
+            result = JOBS[name](spark, source, f"{folder}/target", schedule=schedule)
         return assert_matches_sql(result, SQL[name], source)
 
     return started_together(test_a_topic_that_lags_by_a_minute_loses_nothing, deliver_reports_a_trigger_behind)
@@ -108,7 +109,13 @@ def lagging_runs(started_together, spark, tmp_path_factory):
 
 @pytest.mark.parametrize(
     "name",
-    ["stream_route_counters", "stream_incident_history", "stream_user_alerts", "stream_topic_join", "stream_log_handover"],
+    [
+        "stream_route_counters",
+        "stream_incident_history",
+        "stream_user_alerts",
+        "stream_topic_join",
+        "stream_log_handover",
+    ],
 )
 def test_a_topic_that_lags_by_a_minute_loses_nothing(request, lagging_runs, name):
     assert lagging_runs[request.node.name].result() > 0
