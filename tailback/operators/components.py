@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tailback.operators.joins import join_summary
 from tailback.session import checkpoint
 
 
@@ -24,12 +25,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point each node's larger neighbours at the smallest node of its neighbourhood."""
     smallest = edges.groupBy("node").agg(F.min("root").alias("smallest")).withColumnRenamed("node", "root")
-    return edges.join(smallest, "root", "left").selectExpr("node", "coalesce(smallest, root) AS root")
+    return join_summary(edges, smallest, "root", "left").selectExpr("node", "coalesce(smallest, root) AS root")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Point each node and its smaller neighbours at the smallest of them."""
-    joined = edges.join(edges.groupBy("node").agg(F.min("root").alias("smallest")), "node")
+    joined = join_summary(edges, edges.groupBy("node").agg(F.min("root").alias("smallest")), "node")
     return joined.selectExpr("IF(root = smallest, node, root) AS node", "smallest AS root").distinct()
 
 

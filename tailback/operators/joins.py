@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, TimestampType
 
+from tailback.functions.barrier import evaluated_once
+
 BROADCAST_BYTES = 64 * 1024 * 1024
 
 _FIXED_WIDTH = (NumericType, TimestampType, BooleanType)
@@ -30,6 +32,15 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join ``rows`` with an aggregate by ``key``, in such a way that Spark can split a hot key between tasks.
+
+    It does so only if both sides come straight from a shuffle. An aggregate is partitioned by its key already,
+    so that is hidden from the planner, and its one row per key is shuffled again.
+    """
+    return rows.join(summary.select(evaluated_once("*")).hint("merge"), key, how)
+
+
 def range_join(points: DataFrame, ranges: DataFrame, point: str, start: str, end: str) -> DataFrame:
     """Pair integer points with the half-open ranges that cover them, by an equi-join.
 
