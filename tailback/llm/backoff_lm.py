@@ -11,9 +11,8 @@ history is a state, every seen n-gram an arc, and a failure arc with the weight
 the shorter history.
 
 The model is never pruned, so it outgrows any machine. Instead, the corpus is cut into blocks, and each block
-builds only the part of the automaton that its own text can reach. One shuffle per order both counts and looks
-up: a block sends its distinct n-grams with its own counts, and gets the corpus's totals back. N-grams are dealt
-by their 64-bit hash and come from a block at most once, so frequent ones cause no skew.
+builds only the part of the automaton that its own text can reach, from the whole corpus's counts of its
+n-grams (:mod:`.corpus_counts`). N-grams are known by their 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -31,7 +30,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tailback.llm.arrays import GOLDEN, binary_array, flat_bytes, from_varints, mix, offsets_of, rank, run_starts, to_varints
+from tailback.llm import corpus_counts
+from tailback.llm.arrays import GOLDEN, flat_bytes, from_varints, mix, offsets_of, rank, to_varints
 from tailback.llm.runtime import Columns, map_chunks, map_groups, map_partitions, materialise
 from tailback.llm.words import Words
 
@@ -41,7 +41,10 @@ _SHARD_TOKENS = 1 << 19
 _LANE_TOKENS = 256
 _END, _ROOT = 0, 0
 _BLOCK = "doc_ids ARRAY<BIGINT>, held_out ARRAY<BOOLEAN>, words BINARY, tokens BINARY, size BIGINT, train_size BIGINT"
-_SCORES = "doc_id BIGINT, held_out BOOLEAN, n_tokens BIGINT, n_known BIGINT, train_tokens BIGINT, base_score DOUBLE, score DOUBLE"
+_SCORES = (
+    "doc_id BIGINT, held_out BOOLEAN, n_tokens BIGINT, n_known BIGINT, train_tokens BIGINT, "
+    "base_score DOUBLE, score DOUBLE"
+)
 
 
 @dataclass(frozen=True)
@@ -64,29 +67,38 @@ class Smoothing:
 TRIGRAMS = Smoothing()
 
 
-def score_documents(docs: DataFrame, smoothing: Smoothing = TRIGRAMS, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def score_documents(
+    docs: DataFrame,
+    smoothing: Smoothing = TRIGRAMS,
+    block_bytes: int = BLOCK_BYTES,
+    pool_blocks: int = corpus_counts.POOL_BLOCKS,
+) -> DataFrame:
     """Learn from the rows of ``docs(doc_id, text, held_out)`` that are not held out, and score every row.
 
     Returns ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens``
     (``N``), ``base_score`` (the log10 probability under ``P(w)`` alone) and ``score`` (under the full model).
-    To score one corpus by the model of another, pass their union with the first held out.
+    To score one corpus by the model of another, pass their union with the first held out. ``block_bytes`` and
+    ``pool_blocks`` size the tasks and change no result.
 
-    A null or empty text is just its end token, and a null ``held_out`` is false. Repeated rows are each counted
-    and scored, whatever their id. Other columns are ignored. Without training rows, every score is 0.
+    Texts are taken whole. A null or empty one is just its end token, and a null ``held_out`` is false. Repeated
+    rows are each counted and scored, whatever their id. Other columns are ignored, and an empty table stays
+    empty. Without training rows, every score is 0.
     """
     docs = docs.selectExpr("bigint(doc_id)", "text", "held_out IS TRUE AS held_out")
     blocks = map_chunks(docs, _pack_block, _BLOCK, chunk_bytes=block_bytes)
     blocks = materialise(blocks.withColumn("block", F.monotonically_increasing_id()))
-    n_tokens, train_tokens = (total or 0 for total in blocks.agg(F.sum("size"), F.sum("train_size")).first())
+    sizes = blocks.selectExpr("count(*)", "nvl(sum(size), 0)", "nvl(sum(train_size), 0)")
+    n_blocks, n_tokens, train_tokens = sizes.first()
     n_shards = max(math.ceil(n_tokens / _SHARD_TOKENS), int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    totals = [materialise(_corpus_totals(blocks, order, n_shards)) for order in range(1, smoothing.order + 1)]
+    orders, totals = range(1, smoothing.order + 1), []
+    for order in orders:
+        answers = corpus_counts.answer(_requests(blocks, order, n_shards), n_blocks, pool_blocks)
+        totals.append(materialise(answers.withColumn("order", F.lit(order))))
     vocabulary = totals[0].agg(F.sum("n_seen")).first()[0] or 0
 
     def score_block(rows: pa.Table) -> Columns:
-        rows = rows.sort_by([("order", "ascending"), ("shard", "ascending")])
-        block = _Block(rows.slice(len(rows) - 1))
-        replies = (rows["totals"].filter(pc.equal(rows["order"], n)) for n in range(1, smoothing.order + 1))
-        counts = [from_varints(flat_bytes(reply)[0]) for reply in replies]
+        block = _Block(rows.filter(pc.field("order").is_null()))
+        counts = [corpus_counts.totals_of(rows.filter(pc.field("order") == order)) for order in orders]
         base = (counts[0] + 0.5) / (train_tokens + 0.5 * (vocabulary + 1))
         automaton = Automaton(block.grams(), counts, base, smoothing)
         return {
@@ -139,8 +151,8 @@ class Automaton:
                 failures.append((shorter + level.suffix).astype(np.int32))
                 failure_weights.append(-np.log10(1 + counts / smoothing.escape(counts)))
         self._start = first_state[0] + _END if self._memory else _ROOT
-        order = np.argsort(labels := np.concatenate(labels))
-        self._labels, self._targets, self._weights = labels[order], np.concatenate(targets)[order], np.concatenate(weights)[order]
+        order = np.argsort(np.concatenate(labels))
+        self._labels, self._targets, self._weights = (np.concatenate(own)[order] for own in (labels, targets, weights))
         self._targets[self._labels % self._n_words == _END] = self._start
         self._failures, self._failure_weights = np.concatenate(failures), np.concatenate(failure_weights)
 
@@ -220,39 +232,12 @@ def _pack_block(chunk: pa.RecordBatch) -> Columns:
     }
 
 
-def _corpus_totals(blocks: DataFrame, order: int, n_shards: int) -> DataFrame:
-    """For each block and shard of the keys, the whole corpus's counts of the block's n-grams of one order.
-
-    Shards are ranges of keys, so a block's answers in the order of their shards line up with its sorted keys.
-    ``n_seen`` adds up to the number of distinct n-grams in the training documents.
-    """
+def _requests(blocks: DataFrame, order: int, n_shards: int) -> DataFrame:
+    """Each block's requests for the corpus's counts of its n-grams of one order."""
 
     def ask(partition: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for row in (batch.slice(index, 1) for batch in partition for index in range(len(batch))):
             grams = next(islice(_Block(row).grams(), order - 1, None))
-            shards = (grams.keys >> 33).view(np.int64) * n_shards >> 31
-            bounds = np.append(np.flatnonzero(run_starts(shards)), len(shards))
-            counts, offsets = to_varints(grams.counts)
-            yield {
-                "shard": shards[bounds[:-1]],
-                "block": pa.repeat(row["block"][0], len(bounds) - 1),
-                "keys": binary_array(grams.keys, bounds),
-                "counts": binary_array(counts, offsets[bounds]),
-            }
-
-    def answer(requests: pa.Table) -> Columns:
-        keys, bounds = flat_bytes(requests["keys"])
-        numbers, examples = rank(keys.view(np.uint64).copy())
-        totals = np.zeros(len(examples), np.int64)
-        np.add.at(totals, numbers, from_varints(flat_bytes(requests["counts"])[0]))
-        encoded, offsets = to_varints(totals[numbers])
-        return {
-            "block": requests["block"],
-            "shard": requests["shard"],
-            "totals": binary_array(encoded, offsets[bounds // 8]),
-            "n_seen": np.pad([np.count_nonzero(totals)], (0, len(requests) - 1)),
-        }
+            yield corpus_counts.requests_of(row["block"][0].as_py(), grams.keys, grams.counts, n_shards)
 
-    requests = map_partitions(blocks, ask, "shard INT, block BIGINT, keys BINARY, counts BINARY")
-    answers = map_groups(requests, ["shard"], answer, "block BIGINT, shard INT, totals BINARY, n_seen BIGINT")
-    return answers.withColumn("order", F.lit(order))
+    return map_partitions(blocks, ask, corpus_counts.REQUESTS)

@@ -13,17 +13,20 @@ from tests.support import assert_rows
 
 
 def small_vocabulary(seed, words):
-    return " ".join(random.Random(seed).choices(["a", "B", "b", "cé", "CÉ", f"rare{seed}"], [9, 4, 4, 3, 1, 1], k=words))
+    vocabulary = ["a", "B", "b", "cé", "CÉ", f"rare{seed}"]
+    return " ".join(random.Random(seed).choices(vocabulary, [9, 4, 4, 3, 1, 1], k=words))
 
 
-@pytest.mark.parametrize(("order", "block_bytes"), [(1, 1 << 20), (2, 1 << 20), (3, 300), (4, 2000)])
-def test_scores_equal_the_recursion_for_any_block_size(spark, order, block_bytes):
+@pytest.mark.parametrize(
+    ("order", "block_bytes", "pool_blocks"), [(1, 1 << 20, 100), (2, 1 << 20, 100), (3, 300, 3), (4, 2000, 100)]
+)
+def test_scores_equal_the_recursion_for_any_size_of_blocks_and_pools(spark, order, block_bytes, pool_blocks):
     rows = with_odd_rows([small_vocabulary(seed, seed if seed != 8 else 30_000) for seed in range(40)])
     docs = frame(spark, rows, "score", "block").withColumn("held_out", F.expr("doc_id % 4 = 0"))
     model = CountingModel([text for doc_id, text in rows if doc_id is None or doc_id % 4], Smoothing(order))
-    scored = score_documents(docs, Smoothing(order), block_bytes).drop("held_out").fillna(-1, "doc_id").collect()
+    scored = score_documents(docs, Smoothing(order), block_bytes, pool_blocks).drop("held_out").fillna(-1, "doc_id")
     expected = [(-1 if doc_id is None else doc_id, *model.scores(text)) for doc_id, text in rows]
-    assert sorted(map(tuple, scored)) == [pytest.approx(row) for row in sorted(expected)]
+    assert sorted(map(tuple, scored.collect())) == [pytest.approx(row) for row in sorted(expected)]
 
 
 def test_the_chances_after_any_history_add_up_to_one():
