@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-from array import array
 from functools import lru_cache
-from itertools import filterfalse
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+from tailback.llm.arrays import flat_bytes
 from tailback.llm.runtime import broadcast_vocabulary
 
 REMEMBERED_WORDS = 1_000_000
 
+_WORDS_PER_CALL = 256
 _SPACING_PROBE = " It's  a\ttest,\r\n of 12 spaces \x0b\x0c!\n\n"
 
 
@@ -39,43 +41,57 @@ class Vocabulary:
         """
         encoder = _encoder(self._definition.value, self._end_id)
         encode = encoder.word_by_word if self._by_word else encoder.whole
-        packed = [encode(text) + encoder.end for text in texts.cast(pa.binary()).fill_null(b"").to_pylist()]
-        ids = np.frombuffer(b"".join(packed), encoder.type_code)
-        return ids, np.array([len(text) for text in packed], np.int64) // ids.itemsize
+        data, offsets = flat_bytes(encode(texts.fill_null("")))
+        ids = data.view(encoder.id_type)
+        offsets = offsets // ids.itemsize
+        return np.insert(ids, offsets[1:], self._end_id), np.diff(offsets) + 1
 
 
 class _Encoder:
+    """Turns texts into the bytes of their ids."""
+
     def __init__(self, definition: bytes, end_id: int):
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
-        self.type_code = "H" if max(self._tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "I"
-        self.end = array(self.type_code, [end_id]).tobytes()
-
-    def whole(self, text: bytes) -> bytes:
-        ids = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
-        return array(self.type_code, ids).tobytes()
-
-    def word_by_word(self, text: bytes) -> bytes:
-        words, known = text.split(), self._known
-        if new := list(dict.fromkeys(filterfalse(known.__contains__, words))):
-            self._learn(new)
-        packed = b"".join(map(known.__getitem__, words))
-        # Frequent words are met early, so the latest ones are those to forget.
-        while len(known) > REMEMBERED_WORDS:
-            known.popitem()
-        return packed
+        self._known = {b"": b""}
+        self.id_type = np.uint16 if max(self._tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else np.uint32
 
-    def ignores_spacing(self) -> bool:
-        return self.whole(_SPACING_PROBE.encode()) == self.word_by_word(_SPACING_PROBE.encode())
+    def whole(self, texts: pa.Array) -> pa.Array:
+        decoded = (text.decode(errors="replace") for text in _as_bytes(texts))
+        encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in decoded)
+        return pa.array([np.array(encoding.ids, self.id_type).tobytes() for encoding in encodings], pa.binary())
+
+    def word_by_word(self, texts: pa.Array) -> pa.Array:
+        words = pc.ascii_split_whitespace(texts)
+        numbered = words.values.dictionary_encode()
+        ids = pa.array(self._ids_of(_as_bytes(numbered.dictionary)), pa.binary()).take(numbered.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"")
 
-    def _learn(self, words: list[bytes]) -> None:
+    def ignores_spacing(self) -> bool:
+        probe = pa.array([_SPACING_PROBE])
+        return self.whole(probe).equals(self.word_by_word(probe))
+
+    def _ids_of(self, words: list[bytes]) -> list[bytes]:
+        found = list(map(self._known.get, words))
+        for places in batched([place for place, ids in enumerate(found) if ids is None], _WORDS_PER_CALL):
+            for place, ids in zip(places, self._encode_words([words[place] for place in places])):
+                found[place] = ids
+                # Frequent words are met early, so little is lost by not remembering the later ones.
+                if len(self._known) < REMEMBERED_WORDS:
+                    self._known[words[place]] = ids
+        return found
+
+    def _encode_words(self, words: list[bytes]) -> list[bytes]:
         decoded = [word.decode(errors="replace") for word in words]
         encoding = self._tokenizer.encode(decoded, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, self.type_code)
-        bounds = (np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * ids.itemsize).tolist()
-        self._known.update(zip(words, map(ids.tobytes().__getitem__, map(slice, bounds, bounds[1:]))))
+        ids = np.array(encoding.ids, self.id_type)
+        data, bounds = ids.tobytes(), np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * ids.itemsize
+        return [data[start:end] for start, end in pairwise(bounds.tolist())]
+
+
+def _as_bytes(texts: pa.Array) -> list[bytes]:
+    return texts.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist()
 
 
 _encoder = lru_cache(maxsize=1)(_Encoder)

@@ -54,7 +54,8 @@ def test_cutting_at_safe_boundaries_changes_no_token(text, piece_chars):
 
 @pytest.mark.parametrize("piece_chars", [16, byte_bpe.PIECE_CHARS])
 def test_odd_texts_encode_as_in_the_library_and_decode_to_their_bytes(spark, piece_chars):
-    rows, ranks = with_odd_rows([prose("long", 60_000), "a" * 5000, f"a{' ' * 900}b{chr(10) * 900}"]), tokenizer_file(BYTE_RANKS)
+    rows = with_odd_rows([prose("long", 60_000), "a" * 5000, f"a{' ' * 900}b{chr(10) * 900}"])
+    ranks = tokenizer_file(BYTE_RANKS)
     decoded = byte_bpe.decode(byte_bpe.encode(frame(spark, rows, "ids", "decoded"), ranks, piece_chars), ranks)
     found = decoded.select("doc_id", byte_bpe.unpack_ids(spark, "ids"), "decoded")
     assert_rows(found, [(doc_id, byte_ids(text), (text or "").encode()) for doc_id, text in rows])
@@ -62,7 +63,8 @@ def test_odd_texts_encode_as_in_the_library_and_decode_to_their_bytes(spark, pie
 
 def test_ids_that_end_inside_a_character_decode_to_raw_bytes(spark):
     ids = byte_ids("\U0001f697")[:-1]
-    decoded = byte_bpe.decode(spark.createDataFrame([(packed(ids),), (None,)], "ids BINARY"), tokenizer_file(BYTE_RANKS))
+    encoded = spark.createDataFrame([(packed(ids),), (None,)], "ids BINARY")
+    decoded = byte_bpe.decode(encoded, tokenizer_file(BYTE_RANKS))
     assert_rows(decoded.select("decoded"), [(byte_encoding().decode_bytes(ids),), (b"",)])
 
 
@@ -101,5 +103,7 @@ def test_a_tokenizer_that_encodes_spaces_cannot_work_word_by_word(spark):
 def test_the_token_file_report_matches_the_library(spark, sample, documents):
     ids = [word_ids(doc["text"]) for doc in documents]
     starts = accumulate(map(len, ids), initial=0)
-    expected = [(doc["doc_id"], start, len(own), zlib.crc32(packed(own))) for doc, start, own in zip(documents, starts, ids)]
+    expected = [
+        (doc["doc_id"], start, len(own), zlib.crc32(packed(own))) for doc, start, own in zip(documents, starts, ids)
+    ]
     assert_rows(queries.packed_token_ids(spark, sample), expected)
