@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from tailback.llm import files
 from tailback.llm.runtime import Columns, map_partitions
+from tailback.operators.joins import join_summary
 
 MIN_REVISIT_BYTES = 100
 ARCHIVE_BYTES = 1 << 30
@@ -36,6 +37,7 @@ CAPTURE_SCHEMA = (
 )
 
 _NO_URL = "about:blank"
+_ID_FIELDS = ("Page-ID", "Refers-To-Page-ID")
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _BLANK_LINE = b"\r\n\r\n"
@@ -70,7 +72,7 @@ class Record:
         digest = fields["WARC-Payload-Digest"].removeprefix("sha256:")
         if payload is not None and hashlib.sha256(payload).hexdigest() != digest:
             raise ValueError(f"The record at byte {self.offset} of {self.file} does not match its digest.")
-        page_id, refers_to = (int(fields[name]) if name in fields else None for name in ("Page-ID", "Refers-To-Page-ID"))
+        page_id, refers_to = (int(fields[name]) if name in fields else None for name in _ID_FIELDS)
         return {
             "page_id": page_id,
             "url": fields["WARC-Target-URI"],
@@ -118,7 +120,7 @@ def write_archives(
         )
         .where("copies > 1")
     )
-    records = captures.join(originals, "digest", "left").selectExpr(
+    records = join_summary(captures, originals, "digest", "left").selectExpr(
         *captures.columns, "IF(page_id <=> original.page_id, NULL, original) AS original"
     )
 

@@ -30,7 +30,8 @@ def expected_records(pages):
 
 @pytest.fixture(scope="module")
 def archived(spark, tmp_path_factory):
-    bodies = [*ODD_TEXTS, "x" * 99, "é" * 50, "a\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n" * 4, prose("long", 200_000)]
+    forged = "a\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n" * 4
+    bodies = [*ODD_TEXTS, "x" * 99, "é" * 50, forged, prose("long", 200_000)]
     urls = [None, "", "http://a.example/x y\r\nPage-ID: 7", "https://www.Example.org/ü", *["http://hot.example/"] * 3]
     rows = [(number, urls[number % 7], bodies[number % 11], 1000 - number % 5) for number in range(44)]
     rows += [rows[8], (None, urls[3], bodies[8], None)]
@@ -56,7 +57,8 @@ def test_archives_give_back_every_page_with_repeated_payloads_stored_once(spark,
     folder, rows = archived
     records = warc.read_archives(spark, str(folder))
     assert_rows(records.select(*REPORTED), expected_records([(row[0], row[2]) for row in rows]))
-    assert all(row.payload == (rows[row.page_id][2] or "").encode() for row in records.where("refers_to IS NULL").collect())
+    responses = records.where("refers_to IS NULL").collect()
+    assert all(row.payload == (rows[row.page_id][2] or "").encode() for row in responses)
     assert all(gzip.decompress(path.read_bytes()).startswith(b"WARC/1.1\r\n") for path in folder.glob("*.warc.gz"))
 
 
