@@ -65,6 +65,7 @@ def find_contamination(
 
     Null and empty documents are clean, and every row is kept, repeated or not. Items that are null or have fewer
     than ``min_words`` words match nothing, since ordinary prose would contain them. Repeated items count once.
+    An empty table stays empty, and an empty benchmark contaminates nothing.
     """
     if not 0 <= edit_percent <= 30 or not 0 < recall < 1 or min_words < 1:
         raise ValueError("Edits must be 0 to 30 percent, the recall between 0 and 1, and items at least a word long.")
@@ -75,7 +76,8 @@ def find_contamination(
         index = spark.sparkContext.broadcast(BenchmarkIndex(items, edit_percent, recall, min_words))
         search = column_function(spark, lambda texts, index=index: index.value.search(texts), _MATCHES)
         rows = rows.withColumn("matches", F.concat("matches", search(F.make_valid_utf8("row.text"))))
-    return unnest(rows, F.col("row"), F.expr("struct(size(matches) > 0 AS contaminated, sort_array(matches) AS matches)"))
+    verdict = F.expr("struct(size(matches) > 0 AS contaminated, sort_array(matches) AS matches)")
+    return unnest(rows, F.col("row"), verdict)
 
 
 class BenchmarkIndex:
@@ -98,7 +100,8 @@ class BenchmarkIndex:
         """Each text's list of matches."""
         words = _split(texts)
         symbols = words.hashes()
-        known = [offsets_of(index.may_hold(grams)).astype(np.int32) for index, grams in zip(self._grams, _word_grams(symbols))]
+        is_known = (index.may_hold(grams) for index, grams in zip(self._grams, _word_grams(symbols)))
+        known = [offsets_of(flags).astype(np.int32) for flags in is_known]
         found = [np.zeros((4, 0), np.int64)]
         for length_class in self._classes:
             starts = length_class.promising_windows(known)
@@ -125,7 +128,13 @@ class _LengthClass:
     """Items of about one length, embedded by as many of their first words as the shortest has."""
 
     def __init__(
-        self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray, edits: np.ndarray, items: np.ndarray, recall: float
+        self,
+        symbols: np.ndarray,
+        starts: np.ndarray,
+        lengths: np.ndarray,
+        edits: np.ndarray,
+        items: np.ndarray,
+        recall: float,
     ):
         self._items, self._width, self._edits = items, int(lengths[items].min()), int(edits[items].max())
         self._reach = int((lengths + edits)[items].max())
@@ -198,7 +207,7 @@ def walks_needed(width: int, edits: int, recall: float) -> int:
         if len(items) <= (1 - recall) * _SIMULATED_ITEMS:
             return walks
         if walks >= _MAX_WALKS:
-            raise ValueError(f"{_MAX_WALKS} walks do not reach a recall of {recall} with {edits} edits in {width} words.")
+            raise ValueError(f"{_MAX_WALKS} walks miss a recall of {recall} with {edits} edits in {width} words.")
 
 
 def closest_passages(patterns: np.ndarray, lengths: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

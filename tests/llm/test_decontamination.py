@@ -29,12 +29,11 @@ def test_verification_gives_the_exact_distance(pattern, text):
 
 def test_items_with_the_most_edits_allowed_reach_the_recall_and_none_is_found_wrongly(spark):
     items = [(number, prose(f"item {number}", 10 + number % 70)) for number in range(300)]
-    rows = [
-        (number, f"{prose(number, 30)} {edited(text, len(text.split()) * (20 if number < 250 else 45) // 100, number)} end")
-        for number, text in items
-    ]
+    lengths = [len(text.split()) for _, text in items]
+    edits = [length * (20 if number < 250 else 45) // 100 for number, length in enumerate(lengths)]
+    rows = [(number, f"{prose(number, 30)} {edited(text, edits[number], number)} end") for number, text in items]
     distances = [edit_distance_to_best_passage(item[1].split(), row[1].split()) for item, row in zip(items, rows)]
-    expected = {(number, number, distances[number]) for number, text in items if 5 * distances[number] <= len(text.split())}
+    expected = {(number, number, least) for number, least in enumerate(distances) if 5 * least <= lengths[number]}
     matches = find_contamination(frame(spark, rows), benchmark(spark, items)).selectExpr("doc_id", "inline(matches)")
     found = {row[:3] for row in matches.collect()}
     assert found <= expected and len(found) >= 0.98 * len(expected)
@@ -44,7 +43,8 @@ def test_items_with_the_most_edits_allowed_reach_the_recall_and_none_is_found_wr
 def test_odd_documents_and_items_have_defined_results(spark, index_bytes):
     first, second = prose("first", 30), prose("second", 12)
     half = len(first) // 2
-    texts = [first, f"{prose('long', 80_000)} {second}", second.upper().replace(" ", ",\n") + f" {first}", first[:half], first[half:]]
+    respelt = second.upper().replace(" ", ",\n")
+    texts = [first, f"{prose('long', 80_000)} {second}", f"{respelt} {first}", first[:half], first[half:]]
     rows = with_odd_rows(texts)
     items = [(1, first), (1, first), (2, second), (3, None), (4, ""), (5, "x"), (6, prose("absent", 20))]
     docs = frame(spark, rows, "matches", "row")
@@ -55,10 +55,11 @@ def test_odd_documents_and_items_have_defined_results(spark, index_bytes):
 
 
 def test_an_empty_benchmark_contaminates_nothing(spark):
-    assert_rows(find_contamination(frame(spark, [(1, "a b c d e")]), benchmark(spark, [])), [(1, "a b c d e", False, [])])
+    found = find_contamination(frame(spark, [(1, "a b c d e")]), benchmark(spark, []))
+    assert_rows(found, [(1, "a b c d e", False, [])])
 
 
-def test_the_report_flags_every_document_that_quotes_an_item_and_only_related_ones(spark, sample, sample_rows, documents):
+def test_the_report_flags_all_quoting_documents_and_only_related_ones(spark, sample, sample_rows, documents):
     def words(text):
         return re.findall(r"[^\W_]+", (text or "").casefold())
 
