@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from tailback.llm import crowds
 from tailback.llm.arrays import mix, offsets_of, owners_of, ranges
 from tailback.llm.runtime import Columns, map_chunks, materialise
+from tailback.operators.joins import join_summary
 
 MIN_COSINE = 0.93
 RECALL = 0.995
@@ -72,7 +73,8 @@ class ProductCode:
             partial, choice = owners_of(choices[rows]), ranges(offsets_of(choices)[rows], choices[rows])
             alive = left[partial] >= loss[choice]
             partial, choice = partial[alive], choice[alive]
-            rows, words, left = rows[partial], words[partial] * scores.shape[2] + word[choice], left[partial] - loss[choice]
+            rows, left = rows[partial], left[partial] - loss[choice]
+            words = words[partial] * scores.shape[2] + word[choice]
         return rows, words
 
 
@@ -112,7 +114,7 @@ def embedding_components(
 
     A row links with nothing if its label is null, or its vector is null, empty or zero or holds a null or
     non-finite value. Vectors of different lengths do not link. Repeated rows link with each other, and a null
-    id names no component unless it has no other. Other columns are ignored.
+    id names no component unless it has no other. Other columns are ignored, and an empty table stays empty.
     """
     if not 0 < min_cosine < 1 or not 0 < recall < 1:
         raise ValueError("The cosine and the recall must lie between 0 and 1.")
@@ -128,12 +130,12 @@ def embedding_components(
     )
     nodes = rows.where("usable").groupBy(*_VECTOR_KEY, "space", F.col("embedding").alias("payload"))
     nodes = nodes.agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
-    nodes = materialise(nodes.withColumns({"node": F.monotonically_increasing_id(), "load": F.lit(1 / block_vectors)}))
+    nodes = crowds.as_nodes(nodes.withColumn("load", F.lit(math.ceil(crowds.BLOCK_LOAD / block_vectors))))
 
     postings = materialise(_passed_filters(nodes, min_cosine, recall))
-    sizes = materialise(postings.groupBy("bucket").count().where("count > 1"))
-    postings = materialise(postings.join(sizes.hint("merge"), "bucket"))
-    members = crowds.gather(postings.where(f"count > {_SMALL_FILTER}").drop("count"))
+    postings = materialise(join_summary(postings, postings.groupBy("bucket").count().where("count > 1"), "bucket"))
+    full = postings.where(f"count > {_SMALL_FILTER}").selectExpr("bucket", "node", "true AS probes")
+    members = crowds.gather(full, nodes)
 
     def compare(payloads: pa.Array) -> np.ndarray:
         vectors = _unit_matrix(payloads)
@@ -141,9 +143,9 @@ def embedding_components(
 
     listed = _verified_pairs(postings.where(f"count <= {_SMALL_FILTER}"), nodes, members, min_cosine)
     edges = materialise(crowds.count_links(members, nodes, compare).union(listed))
-    links = edges.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-    vectors = crowds.label_components(nodes.select("node", "first_id", "copies", *_VECTOR_KEY), edges)
-    found = rows.select("vec_id", "usable", *_VECTOR_KEY).join(vectors.join(links, "node", "left"), _VECTOR_KEY, "left")
+    links = edges.groupBy("name.node").agg(F.sum("n_links").alias("n_links"))
+    vectors = crowds.label_components(nodes.drop("payload"), edges).join(links.hint("merge"), "node", "left")
+    found = rows.select("vec_id", "usable", *_VECTOR_KEY).join(vectors.hint("merge"), _VECTOR_KEY, "left")
     return found.selectExpr(
         "vec_id",
         "IF(usable, nvl(n_links, 0) + copies - 1, 0) AS n_links",
@@ -170,13 +172,14 @@ def _passed_filters(nodes: DataFrame, min_cosine: float, recall: float) -> DataF
 
 
 def _verified_pairs(postings: DataFrame, nodes: DataFrame, members: DataFrame, min_cosine: float) -> DataFrame:
-    """Rows ``(node, root, n_links)`` for both ends of each link in small filters that no crowd has counted."""
-    ends = postings.selectExpr("bucket", "node AS a").join(postings.selectExpr("bucket", "node AS b"), "bucket")
-    pairs = ends.where("a < b").select("a", "b").distinct()
-    nodes = nodes.join(crowds.memberships(members), "node", "left")
+    """Edges with their ``n_links`` from both ends of each link in small filters that no crowd has counted."""
+    one, other = (postings.selectExpr("bucket", f"node AS {end}") for end in "ab")
+    pairs = one.join(other.hint("merge"), "bucket").where("a < b").select("a", "b").repartition("a").distinct()
+    memberships = members.where("crowd = array_min(crowds)").select("node", "crowds")
+    nodes = nodes.join(memberships.hint("merge"), "node", "left")
     for end in "ab":
-        columns = (f"{name} AS {name}_{end}" for name in ("payload", "copies", "crowds"))
-        pairs = pairs.join(nodes.selectExpr(f"node AS {end}", *columns), end)
+        columns = (f"{name} AS {name}_{end}" for name in ("name", "payload", "copies", "crowds"))
+        pairs = pairs.join(nodes.selectExpr(f"node AS {end}", *columns).hint("merge"), end)
 
     def verify(batch: pa.RecordBatch) -> Columns:
         linked = [
@@ -186,8 +189,9 @@ def _verified_pairs(postings: DataFrame, nodes: DataFrame, members: DataFrame, m
         return pa.concat_batches(linked)
 
     pairs = pairs.where("arrays_overlap(crowds_a, crowds_b) IS NOT TRUE").drop("crowds_a", "crowds_b")
-    links = map_chunks(pairs, verify, "a BIGINT, b BIGINT, copies_a BIGINT, copies_b BIGINT", sized_by=None)
-    return links.selectExpr("stack(2, a, b, copies_b, b, a, copies_a) AS (node, root, n_links)")
+    schema = f"name_a {crowds.NAME}, name_b {crowds.NAME}, copies_a BIGINT, copies_b BIGINT"
+    links = map_chunks(pairs, verify, schema, sized_by=None)
+    return links.selectExpr("stack(2, name_a, name_b, copies_b, name_b, name_a, copies_a) AS (name, root, n_links)")
 
 
 def _by_length(batch: pa.RecordBatch, column: str, limit: int) -> list[pa.RecordBatch]:

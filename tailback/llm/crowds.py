@@ -5,8 +5,9 @@ merged into *crowds*, so that an item is sent to a task about once rather than o
 A crowd too large for a task is cut into blocks, and a task compares one *tile* of at most two blocks. It
 returns a spanning forest of the links that it finds, so the output stays linear in the tile.
 
-Items are given as ``nodes(node, load, copies, payload)``, where a block holds a ``load`` of about 1.
-``compare`` takes a tile's payloads and returns the boolean matrix of which are linked.
+Items are given as ``nodes(node, name, load, copies, payload)``, where a block holds about ``BLOCK_LOAD``.
+``compare`` takes a tile's payloads and returns the boolean matrix of which are linked. An *edge* leads from
+one node's ``name`` to that of another in its component, the ``root``.
 """
 
 from __future__ import annotations
@@ -15,33 +16,51 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tailback.llm.arrays import owners_of, rank
 from tailback.llm.runtime import Columns, map_groups, materialise
 from tailback.operators.components import connected_components
+from tailback.operators.joins import join_summary
 
 Compare = Callable[[pa.Array], np.ndarray]
 
+# Loads are whole numbers, so that a task which is run again adds them up to the same blocks.
+BLOCK_LOAD = 1 << 24
+NAME = "STRUCT<lacks_id: BOOLEAN, first_id: BIGINT, node: BIGINT>"
+
 _MATRIX_CELLS = 1 << 22
+_FOREST = f"crowd BIGINT, blocks BIGINT, node BIGINT, load BIGINT, name {NAME}, root {NAME}, stray BOOLEAN"
+
+
+def as_nodes(items: DataFrame) -> DataFrame:
+    """Checkpoint ``items``, each with a number, ``node``, and a ``name`` that sorts by ``first_id``, nulls last."""
+    numbered = items.withColumn("node", F.monotonically_increasing_id())
+    return materialise(numbered.withColumn("name", F.expr("struct(first_id IS NULL, first_id, node)").cast(NAME)))
 
 
-def gather(postings: DataFrame) -> DataFrame:
-    """Merge ``postings(bucket, node)`` into ``members(crowd, node, n_buckets)``.
+def gather(postings: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Merge ``postings(bucket, node, probes)`` into ``members(crowd, node, load, n_buckets, crowds)``.
 
-    Nodes that share a bucket share a crowd. A bucket goes to the smallest node among its members' buckets.
-    That is one step only, so chance collisions cannot chain a whole corpus into one crowd.
+    Nodes share a crowd if they share a bucket that anyone probes. A bucket goes to the smallest node among its
+    members' buckets. That is one step only, so chance collisions cannot chain a whole corpus into one crowd.
+    ``crowds`` lists all those of the node, which are at most as many as its buckets.
     """
-    hubs = postings.groupBy("bucket").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last")
-    spokes = materialise(postings.join(hubs, "bucket").groupBy("hub", "node").count())
-    nearest = spokes.groupBy("node").agg(F.min("hub").alias("nearest"))
-    crowds = spokes.join(nearest, "node").groupBy("hub").agg(F.min("nearest").alias("crowd"))
-    return materialise(spokes.join(crowds, "hub").groupBy("crowd", "node").agg(F.sum("count").alias("n_buckets")))
+    by_node = Window.partitionBy("node")
+    is_meeting = F.expr("bool_or(probes) AND min(node) < max(node) AS is_meeting")
+    hubs = postings.groupBy("bucket").agg(F.min("node").alias("hub"), is_meeting).where("is_meeting")
+    spokes = join_summary(postings, hubs, "bucket").repartition("node").groupBy("hub", "node").count()
+    spokes = materialise(spokes.withColumn("nearest", F.min("hub").over(by_node)))
+
+    crowds = spokes.groupBy("hub").agg(F.min("nearest").alias("crowd"))
+    members = _with_nodes(join_summary(spokes, crowds, "hub"), nodes, "load").groupBy("crowd", "node", "load")
+    members = members.agg(F.sum("count").alias("n_buckets"))
+    return materialise(members.withColumn("crowds", F.collect_list("crowd").over(by_node)))
 
 
 def connect(members: DataFrame, nodes: DataFrame, compare: Compare) -> DataFrame:
-    """Edges ``(node, root)`` that connect exactly the nodes which the links within crowds connect.
+    """Edges that connect exactly the nodes which the links within crowds connect.
 
     First every block is compared together with its crowd's centre, the node in the most buckets. Two nodes
     that both reach the centre need no comparison, so only the strays meet the other blocks. For a crowd of
@@ -49,65 +68,56 @@ def connect(members: DataFrame, nodes: DataFrame, compare: Compare) -> DataFrame
     """
 
     def forest(tile: pa.Table) -> Columns:
-        tile = tile.sort_by([("is_centre", "descending"), ("node", "ascending")])
+        tile = tile.sort_by([("stray", "ascending"), ("name", "ascending")])
         roots = _roots(compare(tile["payload"].combine_chunks()))
-        return {"crowd": tile["crowd"], "node": tile["node"], "root": tile["node"].take(roots)}
+        return dict(zip(tile.column_names, tile.columns)) | {name: tile[name].take(roots) for name in ("root", "stray")}
 
     def forests(tiles: DataFrame) -> DataFrame:
-        loaded = tiles.select("crowd", "tile", "node", "is_centre").join(nodes.select("node", "payload"), "node")
-        return materialise(map_groups(loaded, ["crowd", "tile"], forest, "crowd BIGINT, node BIGINT, root BIGINT"))
+        return materialise(map_groups(tiles, ["crowd", "tile"], forest, _FOREST))
 
-    members = members.join(nodes.select("node", "load"), "node")
     crowds = members.groupBy("crowd").agg(
-        F.expr("least(ceil(sum(load)), count(*) - 1) AS blocks"), F.expr("max_by(node, n_buckets) AS centre")
+        F.expr(f"least(ceil(sum(load) / {BLOCK_LOAD}), count(*) - 1) AS blocks"),
+        F.expr("max(struct(n_buckets, node)).node AS centre"),
     )
-    members = materialise(members.join(crowds, "crowd").withColumn("is_centre", F.expr("node = centre")))
-    own_tiles = "IF(is_centre, sequence(0, blocks - 1), array(pmod(xxhash64(node), blocks)))"
-    first = forests(members.withColumn("tile", F.explode(F.expr(own_tiles))))
-    if (large := members.where("blocks > 1")).isEmpty():
-        return first.select("node", "root")
-    large = large.join(first, ["crowd", "node"]).selectExpr("crowd", "node", "load", "is_centre", "root != centre AS stray")
-    return first.union(forests(_tiles(large))).select("node", "root")
+    own_tiles = "explode(IF(node = centre, sequence(0, blocks - 1), array(pmod(xxhash64(node), blocks)))) AS tile"
+    tiles = join_summary(members, crowds, "crowd")
+    tiles = tiles.selectExpr("crowd", "blocks", "node", "load", "node != centre AS stray", own_tiles)
+    edges = forests(_with_nodes(tiles, nodes, "name", "payload").withColumn("root", F.col("name")))
+
+    large = edges.where("blocks > 1")
+    if not large.where("stray").isEmpty():
+        edges = edges.union(forests(_with_nodes(_tiles(large), nodes, "payload")))
+    return edges.select("name", "root")
 
 
 def count_links(members: DataFrame, nodes: DataFrame, compare: Compare) -> DataFrame:
-    """Rows ``(node, root, n_links)``: edges as from :func:`connect`, and counts that add up to each node's links.
+    """Edges as from :func:`connect`, with counts ``n_links`` that add up to the links of each ``name``.
 
     A link counts the other node's copies, and only in the first crowd that the two share. Every pair of a
     crowd has to be compared, which takes matrix products but no rows.
     """
 
     def count(tile: pa.Table) -> Columns:
+        tile = tile.sort_by("name")
         linked = compare(tile["payload"].combine_chunks())
         roots, blocks, (low, high) = _roots(linked), tile["block"].to_numpy(), tile["tile"][0].as_py()
         earlier = tile["earlier"].combine_chunks()
         linked &= overlaps(owners_of(earlier.value_lengths()), earlier.flatten().to_numpy(), len(tile)) == 0
         linked &= blocks[:, None] != blocks if low < high else ~np.eye(len(tile), dtype=bool)
         n_links = np.einsum("ij,j->i", linked, tile["copies"].to_numpy())
-        return {"node": tile["node"], "root": tile["node"].take(roots), "n_links": n_links}
+        return {"name": tile["name"], "root": tile["name"].take(roots), "n_links": n_links}
 
-    members = members.join(memberships(members), "node").join(nodes.select("node", "load"), "node")
     earlier = "filter(crowds, other -> other < crowd) AS earlier"
     tiles = _tiles(members.selectExpr("crowd", "node", "load", earlier, "true AS stray"))
-    loaded = tiles.join(nodes.select("node", "copies", "payload"), "node")
-    return map_groups(loaded, ["crowd", "tile"], count, "node BIGINT, root BIGINT, n_links BIGINT")
-
-
-def memberships(members: DataFrame) -> DataFrame:
-    """Each node's ``crowds``, which are at most as many as its buckets."""
-    return members.groupBy("node").agg(F.collect_list("crowd").alias("crowds"))
+    loaded = _with_nodes(tiles, nodes, "name", "copies", "payload")
+    return map_groups(loaded, ["crowd", "tile"], count, f"name {NAME}, root {NAME}, n_links BIGINT")
 
 
 def label_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Add to ``nodes(node, first_id, ...)`` their component's smallest ``first_id`` and the node that has it.
-
-    The columns are ``component_id`` and ``first_node``. A null id counts as the largest.
-    """
-    roots = connected_components(edges.selectExpr("node AS a", "root AS b"))
-    rooted = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    firsts = rooted.groupBy("root").agg(F.expr("min(struct(first_id IS NULL, first_id, node)) AS first"))
-    firsts = firsts.selectExpr("root", "first.first_id AS component_id", "first.node AS first_node")
-    return rooted.join(materialise(firsts), "root").drop("root")
+    """Add to ``nodes`` their component's smallest ``first_id``, as ``component_id``, and which node ``is_first``."""
+    roots = connected_components(edges.selectExpr("name AS a", "root AS b")).select("node.node", "root")
+    rooted = nodes.join(roots.hint("merge"), "node", "left")
+    return rooted.selectExpr(*nodes.columns, "nvl(root, name).first_id AS component_id", "root IS NULL AS is_first")
 
 
 def overlaps(owners: np.ndarray, items: np.ndarray, n_sets: int) -> np.ndarray:
@@ -126,15 +136,20 @@ def overlaps(owners: np.ndarray, items: np.ndarray, n_sets: int) -> np.ndarray:
     return sizes
 
 
+def _with_nodes(rows: DataFrame, nodes: DataFrame, *columns: str) -> DataFrame:
+    """Join by merging, since Spark cannot tell the size of what Python has made and might broadcast it."""
+    return rows.join(nodes.select("node", *columns).hint("merge"), "node")
+
+
 def _tiles(members: DataFrame) -> DataFrame:
     """Put members into a ``block``, strays first, and into a ``tile`` for each pair of blocks that has strays."""
     crowds = members.groupBy("crowd").agg(
-        F.expr("least(ceil(sum(IF(stray, load, 0))), count_if(stray)) AS n_stray"),
-        F.expr("least(ceil(sum(IF(stray, 0, load))), count_if(NOT stray)) AS n_other"),
+        F.expr(f"least(ceil(sum(IF(stray, load, 0)) / {BLOCK_LOAD}), count_if(stray)) AS n_stray"),
+        F.expr(f"least(ceil(sum(IF(stray, 0, load)) / {BLOCK_LOAD}), count_if(NOT stray)) AS n_other"),
     )
     block = "IF(stray, pmod(xxhash64(node), n_stray), n_stray + pmod(xxhash64(node), n_other)) AS block"
     partners = "explode(sequence(0, n_stray + IF(stray, n_other, 0) - 1)) AS partner"
-    paired = members.join(materialise(crowds.where("n_stray > 0")), "crowd").selectExpr("*", block, partners)
+    paired = join_summary(members, crowds.where("n_stray > 0"), "crowd").selectExpr("*", block, partners)
     return paired.selectExpr(*members.columns, "block", "array_sort(array(block, partner)) AS tile")
 
 

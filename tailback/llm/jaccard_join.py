@@ -16,127 +16,25 @@ one shingle apart in a segment with two.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from functools import cached_property
-from typing import NamedTuple
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tailback.llm import crowds
-from tailback.llm.arrays import GOLDEN, mix, offsets_of, owners_of, ranges, rank, run_starts
+from tailback.llm.arrays import run_starts
 from tailback.llm.runtime import Columns, map_chunks, materialise
-from tailback.llm.words import Words
+from tailback.llm.shingle_sets import Segments, Similarity
+from tailback.operators.joins import join_summary
 
+NEAR_DUPLICATE = Similarity(shingle_words=5, percent=80)
 BLOCK_SHINGLES = 1 << 18
 
 _BLOCK_TEXTS = 768
-_FIRST_BAND_TOP = 8
+# Equal texts are known by 128 bits of hash.
 _TEXT_KEY = ["text_hash", "text_check"]
 _TEXT_HASHES = ["xxhash64(text) AS text_hash", "xxhash64(octet_length(text), text) AS text_check"]
-
-
-@dataclass(frozen=True)
-class Similarity:
-    """Two texts link if their sets of ``shingle_words``-word shingles share ``percent`` of their union or more.
-
-    Words lie between ASCII white space, with A to Z lower-cased. A text with fewer words than a shingle has
-    their whole sequence as its one shingle. A text without words has none, and links with nothing.
-    """
-
-    shingle_words: int = 5
-    percent: int = 80
-
-    def __post_init__(self) -> None:
-        if self.shingle_words < 1 or not 0 < self.percent <= 100:
-            raise ValueError("A shingle needs a word or more, and the percentage must be from 1 to 100.")
-
-    def links(self, texts: pa.Array) -> np.ndarray:
-        """Which of ``texts`` link, decided on the words themselves and not on their hashes."""
-        words = Words.between_spaces(texts)
-        symbols, starts, counts = self._shingles(words, words.numbers().astype(np.int64) + 1)
-        shingles = symbols[starts]
-        for word in range(1, self.shingle_words):
-            shingles = rank(shingles << 32 | symbols[starts + word])[0].astype(np.int64)
-        pairs = np.sort(owners_of(counts) << 32 | shingles)
-        pairs = pairs[run_starts(pairs)]
-        common = crowds.overlaps(pairs >> 32, pairs & 0xFFFFFFFF, len(texts)).astype(np.int64)
-        sizes = common.diagonal()
-        return (common > 0) & ((100 + self.percent) * common >= self.percent * (sizes[:, None] + sizes))
-
-    def hashed_sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's distinct shingles as a ragged array of 64-bit hashes."""
-        words = Words.between_spaces(texts)
-        symbols, starts, counts = self._shingles(words, words.hashes())
-        rolled = symbols
-        for word in range(1, self.shingle_words):
-            rolled = rolled[:-1] * GOLDEN + symbols[word:]
-        hashes, offsets = mix(rolled[starts]), offsets_of(counts)
-        for start, end in zip(offsets.tolist(), offsets[1:].tolist()):
-            hashes[start:end].sort()
-        first = run_starts(hashes)
-        first[offsets[:-1][counts > 0]] = True
-        return hashes[first], offsets - np.searchsorted(np.flatnonzero(~first), offsets)
-
-    def distance_down(self, sizes: np.ndarray) -> np.ndarray:
-        """In how many shingles a set can differ from a linked one that is no larger."""
-        return 2 * sizes * (100 - self.percent) // (100 + self.percent)
-
-    def placements(self, sizes: np.ndarray) -> _Placements:
-        """Place each set in the band of its size, and in the next one too if a partner could lie there."""
-        homes = np.searchsorted(self._band_tops, sizes)
-        at_home = np.flatnonzero(sizes > 0)
-        visiting = np.flatnonzero(sizes * 100 // self.percent > self._band_tops[homes])
-        sets, bands = np.append(at_home, visiting), np.append(homes[at_home], homes[visiting] + 1)
-        widest = self.distance_down(self._band_tops[bands])
-        distances = np.minimum(widest, sizes[sets] * (100 - self.percent) // self.percent)
-        return _Placements(sets, bands, bands == homes[sets], widest + widest // 8 + 2, distances)
-
-    @cached_property
-    def _band_tops(self) -> np.ndarray:
-        tops = [_FIRST_BAND_TOP]
-        while tops[-1] < 1 << 40:
-            tops.append(max(tops[-1] * 3 // 2, tops[-1] * 100 // self.percent))
-        return np.array(tops)
-
-    def _shingles(self, words: Words, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The words' symbols with zeros after each text, where shingles start in them, and how many each text has."""
-        padding = self.shingle_words - 1
-        firsts = offsets_of(words.counts + padding)
-        padded = np.zeros(firsts[-1], symbols.dtype)
-        padded[ranges(firsts[:-1], words.counts)] = symbols
-        counts = np.maximum(words.counts - padding, words.counts > 0)
-        return padded, ranges(firsts[:-1], counts), counts
-
-
-class _Placements(NamedTuple):
-    """Sets in bands, with each band's number of segments and the most that a partner in it can differ by."""
-
-    sets: np.ndarray
-    bands: np.ndarray
-    at_home: np.ndarray
-    n_segments: np.ndarray
-    distances: np.ndarray
-
-
-class _Segments:
-    """A chunk's sets cut into segments. A subset's key is a sum, so deleting a shingle is a subtraction."""
-
-    def __init__(self, texts: pa.Array, similarity: Similarity):
-        hashes, offsets = similarity.hashed_sets(texts)
-        self.placed = placed = similarity.placements(np.diff(offsets))
-        self.sizes = sizes = np.diff(offsets)[placed.sets]
-        self.placement, self.number = owners_of(placed.n_segments), ranges(0, placed.n_segments)
-        self.shingles = hashes[ranges(offsets[placed.sets], sizes)]
-        within = (self.shingles >> 33).view(np.int64) * np.repeat(placed.n_segments, sizes) >> 31
-        self.of_shingle = np.repeat(offsets_of(placed.n_segments)[:-1], sizes) + within
-        self.keys = mix(placed.bands[self.placement] << 40 | self.number)
-        np.add.at(self.keys, self.of_shingle, self.shingles)
-
-
-NEAR_DUPLICATE = Similarity()
+_MEASURES = ["n_shingles", "home_distance", "away_distance"]
 
 
 def jaccard_components(
@@ -150,13 +48,15 @@ def jaccard_components(
     ``count_links`` adds ``n_links``, the number of other rows linked directly. Without it, near copies that are
     already known to be connected are not compared. ``block_shingles`` sizes the tasks and changes no result.
 
-    A null or wordless text is its own component. Repeated rows link with each other, and rows that only share
-    an id are different documents. A null id names no component unless it has no other. Other columns are ignored.
+    Texts are taken whole, and a null or wordless one is its own component. Repeated rows link with each other,
+    and rows that only share an id are different documents. A null id names no component unless it has no other.
+    Other columns are ignored, and an empty table stays empty.
     """
     rows, texts = _join(docs, similarity, count_links, block_shingles)
-    return rows.join(texts, _TEXT_KEY, "left").selectExpr(
-        "doc_id", "n_shingles", "nvl(component_id, doc_id) AS component_id", *["nvl(n_links, 0) AS n_links"] * count_links
-    )
+    columns = ["doc_id", "n_shingles", "nvl(component_id, doc_id) AS component_id"]
+    if count_links:
+        columns.append("nvl(n_links, 0) AS n_links")
+    return rows.join(texts.hint("merge"), _TEXT_KEY, "left").selectExpr(*columns)
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = NEAR_DUPLICATE) -> DataFrame:
@@ -165,71 +65,113 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = NEAR_DUPLICAT
     Texts without words link with nothing and so stay, but rows with the same id and text are kept only once.
     """
     _, texts = _join(docs, similarity, False, BLOCK_SHINGLES)
-    keepers = texts.where("node = first_node").selectExpr(*_TEXT_KEY, "string(first_id) AS id", "true AS keep")
-    rows = docs.selectExpr("struct(*) AS row", *_TEXT_HASHES, "string(bigint(doc_id)) AS id")
+    keepers = texts.where("is_first").selectExpr(*_TEXT_KEY, "nvl(string(first_id), '') AS id", "true AS keep")
+    rows = docs.selectExpr("struct(*) AS row", *_TEXT_HASHES, "nvl(string(bigint(doc_id)), '') AS id")
     # With the id in the key, the copies of one text do not meet in one task.
     key = ["id", *_TEXT_KEY]
-    judged = rows.fillna("", "id").join(keepers.fillna("", "id"), key, "left")
-    return judged.where(r"keep OR nvl(row.text, '') NOT RLIKE r'[^\x20\x09-\x0D]'").dropDuplicates(key).select("row.*")
+    judged = rows.join(keepers.hint("merge"), key, "left")
+    stays = r"keep OR nvl(row.text, '') NOT RLIKE r'[^\x20\x09-\x0D]'"
+    return judged.where(stays).dropDuplicates(key).select("row.*")
 
 
-def _join(docs: DataFrame, similarity: Similarity, count_links: bool, block_shingles: int) -> tuple[DataFrame, DataFrame]:
+def _join(
+    docs: DataFrame, similarity: Similarity, count_links: bool, block_shingles: int
+) -> tuple[DataFrame, DataFrame]:
     """Each row's text key and set size, and each distinct text that has words with its component."""
     docs = docs.selectExpr("bigint(doc_id)", *_TEXT_HASHES, "text")
+    rows = materialise(_measured(docs, similarity))
+    texts = crowds.as_nodes(_distinct_texts(rows, _own_subsets(docs, similarity)))
+    nodes = materialise(_with_payloads(texts.where("NOT settled"), docs, block_shingles))
 
-    def measure(chunk: pa.RecordBatch) -> Columns:
-        sizes = np.diff(similarity.hashed_sets(chunk["text"])[1])
-        return {name: chunk[name] for name in ("doc_id", *_TEXT_KEY)} | {"n_shingles": sizes}
-
-    rows = materialise(map_chunks(docs, measure, "doc_id BIGINT, text_hash BIGINT, text_check BIGINT, n_shingles BIGINT"))
-    texts = rows.where("n_shingles > 0").groupBy(*_TEXT_KEY, "n_shingles")
-    texts = texts.agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
-    texts = materialise(texts.withColumn("node", F.monotonically_increasing_id()))
-
-    unsettled = materialise(_unsettled(docs, texts, similarity))
-    same_row = [docs.doc_id.eqNullSafe(unsettled.first_id), *(docs[name] == unsettled[name] for name in _TEXT_KEY)]
-    load = f"greatest(n_shingles / {block_shingles}, 1 / {_BLOCK_TEXTS}) AS load"
-    nodes = docs.join(unsettled, same_row).selectExpr("node", load, "copies", "text AS payload")
-    nodes = materialise(nodes.dropDuplicates(["node"]))
-
-    members = crowds.gather(materialise(_probed_lists(nodes, similarity)))
+    members = crowds.gather(_probed_lists(nodes, similarity), nodes)
     if count_links:
         edges = materialise(crowds.count_links(members, nodes, similarity.links))
-        texts = texts.join(edges.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left")
-        texts = texts.withColumn("n_links", F.expr("nvl(n_links, 0) + copies - 1"))
+        links = edges.groupBy("name.node").agg(F.sum("n_links").alias("n_links")).hint("merge")
+        texts = texts.join(links, "node", "left").withColumn("n_links", F.expr("nvl(n_links, 0) + copies - 1"))
     else:
         edges = crowds.connect(members, nodes, similarity.links)
     return rows, crowds.label_components(texts.drop("n_shingles"), edges)
 
 
-def _unsettled(docs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The texts that have too few subsets of their own, in one of their bands, to rule out a partner."""
+def _measured(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each row's set size, and the most that a partner can differ by in its own band and in the next, or -1."""
+
+    def measure(chunk: pa.RecordBatch) -> Columns:
+        sizes = np.diff(similarity.hashed_sets(chunk["text"])[1])
+        placed, distances = similarity.placements(sizes), np.full((2, len(sizes)), -1)
+        distances[np.where(placed.at_home, 0, 1), placed.sets] = placed.distances
+        return {name: chunk[name] for name in ("doc_id", *_TEXT_KEY)} | dict(zip(_MEASURES, [sizes, *distances]))
+
+    return map_chunks(docs, measure, ", ".join(f"{name} BIGINT" for name in ("doc_id", *_TEXT_KEY, *_MEASURES)))
+
+
+def _own_subsets(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """How many subsets each ``text_hash`` has that no other does, in its own band and in the next."""
 
     def subsets(chunk: pa.RecordBatch) -> Columns:
-        segments = _Segments(chunk["text"], similarity)
+        segments = Segments(chunk["text"], similarity)
         filled = segments.of_shingle[run_starts(segments.of_shingle)]
-        owners = chunk["text_hash"].to_numpy()[segments.placed.sets] ^ segments.placed.bands
-        return {"key": segments.keys[filled].view(np.int64), "owner": owners[segments.placement[filled]]}
+        placement = segments.placement[filled]
+        return {
+            "key": segments.keys[filled].view(np.int64),
+            "text_hash": chunk["text_hash"].to_numpy()[segments.placed.sets][placement],
+            "at_home": segments.placed.at_home[placement],
+        }
+
+    keys = map_chunks(docs.select("text_hash", "text"), subsets, "key BIGINT, text_hash BIGINT, at_home BOOLEAN")
+    holders = keys.groupBy("key").agg(
+        F.min("text_hash").alias("text_hash"), F.max("text_hash").alias("other"), F.bool_or("at_home").alias("at_home")
+    )
+    own = holders.where("text_hash = other").groupBy("text_hash")
+    return own.agg(F.expr("count_if(at_home) AS own_at_home"), F.expr("count_if(NOT at_home) AS own_away"))
+
+
+def _distinct_texts(rows: DataFrame, own_subsets: DataFrame) -> DataFrame:
+    """Each text that has words, and whether its own subsets have ``settled`` that it has no partner."""
+    texts = rows.where("n_shingles > 0").groupBy(*_TEXT_KEY, *_MEASURES)
+    texts = texts.agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
+    # Should two texts ever share half of their key, their counts are mixed up, and neither is settled.
+    settled = """
+        (own_at_home > home_distance AND own_away > away_distance) IS TRUE
+        AND count(*) OVER (PARTITION BY text_hash) = 1 AS settled"""
+    counted = texts.join(own_subsets.hint("merge"), "text_hash", "left")
+    return counted.selectExpr(*_TEXT_KEY, "n_shingles", "first_id", "copies", settled)
 
-    def distances(chunk: pa.RecordBatch) -> Columns:
-        placed = similarity.placements(chunk["n_shingles"].to_numpy())
-        owners = chunk["text_hash"].to_numpy()[placed.sets] ^ placed.bands
-        return {"node": chunk["node"].take(placed.sets), "owner": owners, "distance": placed.distances}
 
-    keys = map_chunks(docs.select("text_hash", "text"), subsets, "key BIGINT, owner BIGINT").groupBy("key")
-    own = keys.agg(F.min("owner").alias("owner"), F.max("owner").alias("other")).where("owner = other")
-    placed = map_chunks(texts, distances, "node BIGINT, owner BIGINT, distance BIGINT", sized_by=None)
-    # Should two texts ever share an owner's hash, their counts are mixed up, and neither is settled here.
-    placed = placed.withColumn("namesakes", F.count("*").over(Window.partitionBy("owner")))
-    judged = placed.join(own.groupBy("owner").count(), "owner", "left")
-    return texts.join(judged.where("nvl(count, 0) <= distance OR namesakes > 1"), "node", "left_semi")
+def _with_payloads(texts: DataFrame, docs: DataFrame, block_shingles: int) -> DataFrame:
+    """``texts`` as the nodes of crowds, each with the text of its first row."""
+    first_row = [docs.doc_id.eqNullSafe(texts.first_id), *(docs[name] == texts[name] for name in _TEXT_KEY)]
+    load = f"bigint(ceil({crowds.BLOCK_LOAD} * greatest(n_shingles / {block_shingles}, 1 / {_BLOCK_TEXTS}))) AS load"
+    nodes = docs.join(texts.hint("merge"), first_row).selectExpr("node", "name", load, "copies", "text AS payload")
+    return nodes.dropDuplicates(["node"])
 
 
 def _probed_lists(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """Postings ``(bucket, node)`` of each index list that a set probes: the list's members and its probers."""
+    """Postings ``(bucket, node, probes)`` of the members of each index list, and of the sets that probe it."""
+    entries = _index_entries(nodes, similarity)
+    lists = entries.groupBy("key").agg(F.expr("count_if(NOT deleted) AS n_whole"), F.expr("count_if(deleted) AS n_cut"))
+    hits = materialise(join_summary(entries, lists.where("n_whole > 0 AND n_whole + n_cut > 1"), "key"))
+
+    # Step 1 meets equal subsets. Step 2 also meets those with one shingle more, and those with one fewer.
+    # It costs what both steps do, so it is always left out first, even if its own list is empty.
+    equal, near = "IF(deleted, 0, n_whole - 1)", "IF(deleted, n_whole, n_cut)"
+    steps = hits.where("spare_steps >= 0").selectExpr(
+        "node",
+        "segment",
+        "spare_steps",
+        f"""stack(2, 1, xxhash64(key, false), {equal}, {equal},
+                     2, xxhash64(key, NOT deleted), {near}, {equal} + {near}) AS (step, bucket, listed, cost)""",
+    )
+    chosen = _cheapest_steps(steps.where("cost > 0")).where("listed > 0")
+    probes = materialise(chosen.selectExpr("bucket", "node", "true AS probes"))
+    return probes.union(hits.selectExpr("xxhash64(key, deleted)", "node", "false"))
+
+
+def _index_entries(nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``key`` of each subset of a node, whole and with each of its shingles ``deleted``."""
 
     def index(chunk: pa.RecordBatch) -> Columns:
-        segments = _Segments(chunk["payload"], similarity)
+        segments = Segments(chunk["payload"], similarity)
         placed, whole = segments.placed, np.arange(len(segments.keys))
         segment = np.append(whole, segments.of_shingle)
         placement = segments.placement[segment]
@@ -244,28 +186,12 @@ def _probed_lists(nodes: DataFrame, similarity: Similarity) -> DataFrame:
         }
 
     schema = "key BIGINT, node BIGINT, segment INT, deleted BOOLEAN, spare_steps INT"
-    entries = map_chunks(nodes, index, schema, sized_by="payload")
-    lists = entries.groupBy("key").agg(F.expr("count_if(NOT deleted) AS n_whole"), F.expr("count_if(deleted) AS n_cut"))
-    lists = materialise(lists.where("n_whole > 0 AND n_whole + n_cut > 1"))
-    hits = materialise(entries.join(lists.hint("merge"), "key"))
-
-    # Step 1 meets equal subsets. Step 2 meets those with one shingle more, and those with one fewer.
-    probes = hits.where("spare_steps >= 0").selectExpr(
-        "node",
-        "segment",
-        "spare_steps",
-        """stack(2, 1, xxhash64(key, false), IF(deleted, 0, n_whole - 1),
-                    2, xxhash64(key, NOT deleted), IF(deleted, n_whole, n_cut)) AS (step, bucket, cost)""",
-    )
-    chosen = _cheapest_steps(probes.where("cost > 0")).select("bucket", "node")
-    listed = hits.selectExpr("xxhash64(key, deleted) AS bucket", "node")
-    return listed.join(materialise(chosen.select("bucket").distinct()), "bucket").union(chosen)
+    return map_chunks(nodes.select("node", "payload"), index, schema, sized_by="payload")
 
 
-def _cheapest_steps(probes: DataFrame) -> DataFrame:
-    """Leave out each set's dearest steps, as many as it has to spare. A second step always goes before its first."""
-    own = probes.repartition("node")
+def _cheapest_steps(steps: DataFrame) -> DataFrame:
+    """Leave out each set's dearest steps, as many as it has to spare. A step has a row for each of its lists."""
+    own = steps.repartition("node")
     own = own.withColumn("cost", F.sum("cost").over(Window.partitionBy("node", "segment", "step")))
-    own = own.withColumn("cost", F.max("cost").over(Window.partitionBy("node", "segment").orderBy("step")))
     dearest_first = Window.partitionBy("node").orderBy(F.desc("cost"), F.desc("step"), "segment")
     return own.withColumn("place", F.dense_rank().over(dearest_first)).where("place > spare_steps")

@@ -49,8 +49,9 @@ def test_crowds_copies_and_unusable_vectors_are_counted_exactly(spark, block_vec
     centre, base = random.standard_normal((2, 64))
     crowd = (centre + random.uniform(0.05, 0.2, (90, 1)) * random.standard_normal((90, 64))).tolist()
     broken = [None, [], [0.0] * 64, *([odd, *base[1:].tolist()] for odd in (None, math.nan, math.inf))]
-    vectors = [*crowd, *pairs_at(0.99, 20, random), *[crowd[0]] * 30, *broken, *broken, [1.0, 2.0], [2.0, 4.1], [3e38] * 3]
-    rows = [(vec_id, vector, 0) for vec_id, vector in enumerate([*vectors, [1e-40] * 3])]
+    vectors = [*crowd, *pairs_at(0.99, 20, random), *[crowd[0]] * 30, *broken, *broken]
+    vectors += [[1.0, 2.0], [2.0, 4.1], [3e38] * 3, [1e-40] * 3]
+    rows = [(vec_id, vector, 0) for vec_id, vector in enumerate(vectors)]
     rows += [rows[1], (None, crowd[2], 0), (900, crowd[0], 1), (901, crowd[0], None), (902, crowd[0], None)]
     embeddings = spark.createDataFrame(rows, SCHEMA).withColumns({name: F.lit("junk") for name in ("node", "kept")})
     assert_rows(embedding_components(embeddings, block_vectors=block_vectors), expected_rows(rows))

@@ -3,7 +3,8 @@
 import pytest
 
 from tailback.llm import queries
-from tailback.llm.jaccard_join import Similarity, drop_near_duplicates, jaccard_components
+from tailback.llm.jaccard_join import drop_near_duplicates, jaccard_components
+from tailback.llm.shingle_sets import Similarity
 from tests.llm.brute_force import components, jaccard_links, shingles
 from tests.llm.texts import edited, frame, prose, with_odd_rows
 from tests.support import assert_rows
@@ -21,7 +22,8 @@ def awkward_rows():
     chain = prose("chain", 200).split()
     texts += [" ".join(chain[start : start + 100]) for start in range(0, 100, 4)]
     texts += [f"{prose('boilerplate', 60)} {prose(seed, 20)}" for seed in range(100, 120)]
-    texts += ["Two Words", "two\twords ", "words two", "É", "é", prose("long", 40_000), edited(prose("long", 40_000), 90, 1)]
+    texts += ["Two Words", "two\twords ", "words two", "É", "é"]
+    texts += [prose("long", 40_000), edited(prose("long", 40_000), 90, 1)]
     return with_odd_rows(texts)
 
 
@@ -43,7 +45,8 @@ def test_a_pair_exactly_on_the_threshold_links(spark):
 
 def test_one_document_of_each_group_stays_with_all_its_columns(spark):
     text, other = prose("kept", 200), prose("other", 200)
-    rows = [(3, text), (3, text), (4, text), (5, edited(text, 1, 1)), (None, text), (5, other), (6, None), (7, None), (8, " ")]
+    rows = [(3, text), (3, text), (4, text), (5, edited(text, 1, 1)), (None, text)]
+    rows += [(5, other), (6, None), (7, None), (8, " ")]
     kept = drop_near_duplicates(frame(spark, rows, "row", "id", "keep"))
     assert_rows(kept, [(*row, "junk", "junk", "junk") for row in [(3, text), *rows[5:]]])
 
