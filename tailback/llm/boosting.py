@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
@@ -30,7 +31,7 @@ class BoostedTrees:
         edges = np.full((n_features, _BINS), np.inf)
         if n_rows:
             edges[:, :-1] = np.quantile(rows, np.arange(1, _BINS) / _BINS, axis=0, method="lower").T
-        cells = np.stack([f * _BINS + np.searchsorted(edges[f], rows[:, f]) for f in range(n_features)], axis=1)
+        bins = np.stack([np.searchsorted(own_edges, values) for own_edges, values in zip(edges, rows.T)])
         base = float(np.log((labels.sum() + 0.5) / (n_rows - labels.sum() + 0.5)))
         margins = np.full(n_rows, base)
         splits, leaves = np.zeros((N_TREES, 2**DEPTH - 1), np.int64), np.zeros((N_TREES, 2**DEPTH))
@@ -38,8 +39,8 @@ class BoostedTrees:
             chance = _sigmoid(margins)
             slopes, curvatures, nodes = labels - chance, chance * (1 - chance), np.zeros(n_rows, np.int64)
             for width in 2 ** np.arange(DEPTH):
-                best = splits[tree, width - 1 : 2 * width - 1] = _best_splits(cells, nodes, width, slopes, curvatures)
-                nodes = 2 * nodes + (cells[np.arange(n_rows), best[nodes] // _BINS] > best[nodes])
+                best = splits[tree, width - 1 : 2 * width - 1] = _best_splits(bins, nodes, width, slopes, curvatures)
+                nodes = 2 * nodes + (bins[(best // _BINS)[nodes], np.arange(n_rows)] > (best % _BINS)[nodes])
             slope, curvature = (np.bincount(nodes, values, 2**DEPTH) for values in (slopes, curvatures))
             leaves[tree] = LEARNING_RATE * slope / (curvature + _RIDGE)
             margins += leaves[tree, nodes]
@@ -78,31 +79,38 @@ class CalibratedTrees:
         return np.interp(self.trees.margins(rows), self.margins, self.chances)
 
 
-def isotonic(scores: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pool adjacent violators. Returns each pool's mean score and mean label, both strictly rising.
+class _Pool(NamedTuple):
+    """The examples whose scores lie from ``low`` to ``high``."""
+
+    low: float
+    high: float
+    size: int
+    positives: float
 
-    Interpolating between the pools' centres keeps the ranking that a step function would flatten.
-    """
+
+def isotonic(scores: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pool adjacent violators. Returns the scores at both ends of each pool, and the pool's mean label for each."""
     values, which, counts = np.unique(scores, return_inverse=True, return_counts=True)
-    pools: list[tuple[float, float, float]] = []
-    for size, total, positives in zip(counts, values * counts, np.bincount(which, labels)):
-        while pools and pools[-1][2] * size >= positives * pools[-1][0]:
-            size, total, positives = (own + other for own, other in zip((size, total, positives), pools.pop()))
-        pools.append((size, total, positives))
-    sizes, totals, positives = np.array(pools, float).reshape(-1, 3).T
-    return totals / sizes, positives / sizes
+    pools: list[_Pool] = []
+    for pool in map(_Pool, values, values, counts, np.bincount(which, labels)):
+        while pools and pools[-1].positives * pool.size >= pool.positives * pools[-1].size:
+            lower = pools.pop()
+            pool = _Pool(lower.low, pool.high, lower.size + pool.size, lower.positives + pool.positives)
+        pools.append(pool)
+    ends = [end for pool in pools for end in (pool.low, pool.high)]
+    return np.array(ends), np.repeat([pool.positives / pool.size for pool in pools], 2)
 
 
 def _best_splits(
-    cells: np.ndarray, nodes: np.ndarray, n_nodes: int, slopes: np.ndarray, curvatures: np.ndarray
+    bins: np.ndarray, nodes: np.ndarray, n_nodes: int, slopes: np.ndarray, curvatures: np.ndarray
 ) -> np.ndarray:
     """For each node, the last cell (feature and bin) on the left of its most useful split."""
-    n_features = cells.shape[1]
-    slots, size = (nodes[:, None] * n_features * _BINS + cells).ravel(), n_nodes * n_features * _BINS
-    slope, curvature = (
-        np.bincount(slots, np.repeat(values, n_features), size).reshape(n_nodes, n_features, _BINS).cumsum(axis=2)
-        for values in (slopes, curvatures)
-    )
+    histograms, first_cells = np.empty((2, n_nodes, len(bins), _BINS)), nodes * _BINS
+    for feature, own_bins in enumerate(bins):
+        cells = first_cells + own_bins
+        for histogram, values in zip(histograms, (slopes, curvatures)):
+            histogram[:, feature] = np.bincount(cells, values, n_nodes * _BINS).reshape(n_nodes, _BINS)
+    slope, curvature = histograms.cumsum(axis=3)
     left = slope**2 / (curvature + _RIDGE)
     right = (slope[..., -1:] - slope) ** 2 / (curvature[..., -1:] - curvature + _RIDGE)
     return (left + right).reshape(n_nodes, -1).argmax(axis=1)

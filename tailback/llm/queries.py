@@ -26,6 +26,7 @@ from tailback.llm import (
     toxicity,
     warc,
 )
+from tailback.llm.shingle_sets import Similarity
 from tailback.llm.vocabulary import Vocabulary
 from tailback.session import target_folder
 from tailback.sources.tables import table_path
@@ -58,15 +59,11 @@ def repeated_substrings(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def toxicity_model(docs: DataFrame, source: str) -> toxicity.ToxicityModel:
-    """Learn toxicity from the labels in ``source`` of three quarters of ``docs``."""
-    return toxicity.train(docs, read_corpus_table(docs.sparkSession, source, "labels").where(~in_fold(4, 2)))
-
-
 def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
-    """The chance that each document is toxic, and whether that is enough to reject it."""
+    """The chance that each document is toxic and whether to reject it, learned from three quarters of the labels."""
     docs = read_corpus_table(spark, source, "documents").select("doc_id", "text")
-    scored = toxicity.score(docs, toxicity_model(docs, source))
+    labels = read_corpus_table(spark, source, "labels").where(~in_fold(4, 2))
+    scored = toxicity.score(docs, toxicity.train(docs, labels))
     return scored.select("doc_id", in_fold(4, 2).alias("held_out"), "score", "predicted")
 
 
@@ -75,7 +72,10 @@ def byte_bpe_round_trip(spark: SparkSession, source: str, tokenizers: str | None
     ranks = tokenizer_file(BYTE_RANKS, tokenizers)
     encoded = byte_bpe.encode(read_corpus_table(spark, source, "documents"), ranks).select("doc_id", "ids")
     return byte_bpe.decode(encoded, ranks).selectExpr(
-        "doc_id", "length(ids) DIV 4 AS n_tokens", "sha2(ids, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256"
+        "doc_id",
+        "length(ids) DIV 4 AS n_tokens",
+        "sha2(ids, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
     )
 
 
@@ -83,9 +83,8 @@ def archived_pages(spark: SparkSession, source: str, target: str | None = None)
     """Write every page to WARC archives in ``target``, and report each from the index of the archives as read back."""
     folder = target_folder(spark, target)
     warc.write_archives(read_corpus_table(spark, source, "pages"), folder)
-    return capture_index.build_index(spark, folder).select(
-        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "capture_number", "position"
-    )
+    record = ("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    return capture_index.build_index(spark, folder).select(*record, "url_key", "capture_number", "position")
 
 
 def packed_token_ids(
@@ -95,7 +94,8 @@ def packed_token_ids(
     folder = target_folder(spark, target)
     vocabulary = Vocabulary(spark, tokenizer_file(WORD_TOKENIZER, tokenizers), END_OF_DOCUMENT, by_word=True)
     token_files.write_token_files(read_corpus_table(spark, source, "documents"), folder, vocabulary)
-    return token_files.read_documents(spark, folder).selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
+    stored = token_files.read_documents(spark, folder)
+    return stored.selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
 
 
 def embedding_duplicates(spark: SparkSession, source: str) -> DataFrame:
@@ -119,7 +119,7 @@ def language_model_scores(spark: SparkSession, source: str) -> DataFrame:
 def shingle_components(spark: SparkSession, source: str) -> DataFrame:
     """Group the documents that are linked by sharing 90% of their three-word shingles."""
     docs = read_corpus_table(spark, source, "documents")
-    return jaccard_join.jaccard_components(docs, jaccard_join.Similarity(shingle_words=3, percent=90))
+    return jaccard_join.jaccard_components(docs, Similarity(shingle_words=3, percent=90))
 
 
 def benchmark_contamination(spark: SparkSession, source: str) -> DataFrame:

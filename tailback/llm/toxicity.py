@@ -1,15 +1,13 @@
-"""Scores documents for toxicity with gradient-boosted trees over a few dense features.
+"""Scores documents for toxicity with gradient-boosted trees and isotonic calibration.
 
-The features are the densities of lexicons, how close their words come to a second-person pronoun, and the
-rates of capitals, punctuation and obfuscation. One lexicon is a short built-in list. The others, of words
-and of word stems, are learned from the labels, which is what makes the model work in any language. A
-training document gets its features from lexicons learned without it, or the trees would trust them too much.
+The trees see a few dense features (:mod:`.toxicity_features`), some of which come from lexicons that are
+learned from the same labels. A training document gets its features from lexicons learned without it, or the
+trees would trust them too much.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -17,69 +15,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tailback.llm.arrays import HashIndex, mix, rank, run_starts
 from tailback.llm.boosting import CalibratedTrees
+from tailback.llm.lexicon import Lexicon, learn_lexicons
 from tailback.llm.runtime import Columns, column_function, map_chunks, materialise, with_fields
-from tailback.llm.words import LOW_BYTES, Words, fold_case, octets, spaced_bytes
+from tailback.llm.toxicity_features import FEATURES, Texts
 
 THRESHOLD = 0.3
-MAX_EXAMPLES = 40_000
-MAX_TERMS = 50_000
-
-# Common insults in English, German, French and Spanish.
-INSULTS = """
-    asshole bastard bitch crap dumb fool fuck fucking hate idiot jerk loser moron shit stupid ugly
-    arschloch depp dumm dummkopf scheiße schlampe trottel wichser
-    abruti connard connasse crétin imbécile merde putain salaud salope
-    cabrón estúpido gilipollas idiota imbécil mierda pendejo puta tonto
-"""
-# Second-person pronouns and possessives in the same languages.
-SECOND_PERSON = """
-    u ur you your yours yourself yourselves
-    dein deine dich dir du euch euer eure
-    ta te tes toi ton tu vos votre vous
-    os ti tú tus usted ustedes vosotros
-"""
-
-FEATURES = (
-    "log_words",
-    *(f"{lexicon}_{measure}" for lexicon in ("insult", "word", "sure_word", "stem", "sure_stem") for measure in ("density", "hits")),
-    "strongest_term",
-    "second_person_density",
-    "second_person_proximity",
-    "capital_rate",
-    "exclamation_rate",
-    "punctuation_rate",
-    "obfuscation_rate",
-    "stretch_rate",
-)
-
-_FOLDS = 5
-_STEM_BYTES = (5, 7)
-# A term's evidence is its log-likelihood ratio statistic. These admit it to a lexicon, and to its sure part.
-_MIN_EVIDENCE, _SURE_EVIDENCE, _SURE_WEIGHT = 10.0, 20.0, 2.5
-# Characters that stand in for letters, and the letters that they stand for.
-_DISGUISES = bytes.maketrans(b"013457@$!*", b"oieastasiu")
-_UNDISGUISED = np.frombuffer(_DISGUISES, np.uint8)
-
-
-class Lexicon:
-    """Hashed terms with their weights, the log of how much likelier they are in toxic text."""
-
-    def __init__(self, terms: np.ndarray, weights: np.ndarray, evidence: np.ndarray):
-        admitted = evidence >= _MIN_EVIDENCE
-        self._index, self._weights = HashIndex(terms[admitted]), weights[admitted]
-        self._is_sure = (evidence[admitted] >= _SURE_EVIDENCE) & (self._weights >= _SURE_WEIGHT)
-
-    def hits(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The positions of the lexicon's terms among ``terms``, their weights, and whether they are sure ones."""
-        positions, entries = self._index.matches(terms)
-        return positions, self._weights[entries], self._is_sure[entries]
+MAX_EXAMPLES = 20_000
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """At most ``MAX_TERMS`` terms and a fixed number of small trees, so it is always fit to broadcast."""
+    """At most ``lexicon.MAX_TERMS`` terms and a fixed number of small trees, so it is always fit to broadcast."""
 
     lexicon: Lexicon
     classifier: CalibratedTrees
@@ -91,163 +38,44 @@ def train(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES)
     Labels with a null or without a document are ignored. Copies of a text count once, and as toxic if any of
     their labels says so. A model that has seen no toxic example scores everything 0.
     """
-    known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id")
-    picked = known.agg(F.expr("max(int(toxic)) > 0 AS toxic")).orderBy(F.xxhash64("doc_id")).limit(max_examples)
-    texts = docs.selectExpr("doc_id", "make_valid_utf8(text) AS text").join(F.broadcast(picked), "doc_id")
-    examples = materialise(texts.groupBy("text").agg(F.max("toxic").alias("toxic")))
-    *without_fold, complete = _learn_lexicons(examples)
+    examples = materialise(_examples(docs, labels, max_examples))
+    *without_fold, complete = learn_lexicons(examples, lambda texts: Texts(texts).terms)
     lexicons = docs.sparkSession.sparkContext.broadcast(without_fold)
 
     def describe(chunk: pa.RecordBatch) -> Columns:
-        batch = _Batch(chunk["text"])
-        folds = batch.folds()
-        rows = np.stack([batch.features(lexicon) for lexicon in lexicons.value])[folds, np.arange(len(folds))]
-        return {"features": pa.FixedSizeListArray.from_arrays(rows.ravel(), len(FEATURES)), "toxic": chunk["toxic"], "fold": folds}
-
-    sample = map_chunks(examples, describe, "features ARRAY<DOUBLE>, toxic BOOLEAN, fold INT").toArrow()
+        texts = Texts(chunk["text"])
+        folds = texts.terms.folds()
+        rows = np.stack([texts.features(lexicon) for lexicon in lexicons.value])[folds, np.arange(len(folds))]
+        return {"features": list(rows), "marked": chunk["marked"], "fold": folds}
+
+    described = map_chunks(examples, describe, "features ARRAY<DOUBLE>, marked BOOLEAN, fold INT")
+    # The limit holds even if many texts share an id, and the order makes the fit repeatable.
+    sample = described.orderBy(F.xxhash64(*described.columns)).limit(max_examples).toArrow()
     rows = pc.list_flatten(sample["features"]).to_numpy().reshape(-1, len(FEATURES))
-    order = np.lexsort(rows.T)
-    toxic, folds = (sample[name].to_numpy()[order] for name in ("toxic", "fold"))
-    return ToxicityModel(complete, CalibratedTrees.fit(rows[order], toxic.astype(float), folds))
+    classifier = CalibratedTrees.fit(rows, sample["marked"].to_numpy().astype(float), sample["fold"].to_numpy())
+    return ToxicityModel(complete, classifier)
 
 
 def score(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """Add ``score``, the calibrated chance that the whole ``text`` is toxic, and ``predicted`` (1 from ``threshold`` on).
+    """Add ``score``, the calibrated chance that the whole ``text`` is toxic, and ``predicted`` (1 from ``threshold``).
 
     Only the text is looked at, and a null or empty one scores 0. Every row is kept with its other columns,
-    repeated or not, and columns of the two names are replaced. Nothing is shuffled.
+    repeated or not, and columns of the two names are replaced. An empty table stays empty. Nothing is shuffled.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def judge(texts: pa.Array) -> Columns:
-        batch = _Batch(texts)
-        chances = shared.value.classifier.probabilities(batch.features(shared.value.lexicon)) * (batch.n_bytes > 0)
+        chances = shared.value.classifier.probabilities(Texts(texts).features(shared.value.lexicon))
+        chances *= pc.binary_length(texts).fill_null(0).to_numpy() > 0
         return {"score": chances, "predicted": (chances >= threshold).astype(np.int32)}
 
     judged = column_function(docs.sparkSession, judge, "score DOUBLE, predicted INT")
     return with_fields(docs, judged(F.make_valid_utf8("text")))
 
 
-def features(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:
-    """One row of ``FEATURES`` for each text."""
-    return _Batch(texts).features(lexicon)
-
-
-class _Batch:
-    """Some texts, split into words with their case folded and their disguises undone."""
-
-    def __init__(self, texts: pa.Array):
-        raw, raw_bounds = spaced_bytes(texts)
-        data, bounds = spaced_bytes(fold_case(texts))
-        is_letter = data - ord("a") < 26
-        between_letters = 1 + np.flatnonzero(is_letter[:-2] & is_letter[2:] & (data[1:-1] - ord("!") < 32))
-        disguised = between_letters[_UNDISGUISED[data[between_letters]] != data[between_letters]]
-        stretched = np.flatnonzero(is_letter[2:] & (data[2:] == data[1:-1]) & (data[2:] == data[:-2]))
-        data = data.copy()
-        data[disguised] = _UNDISGUISED[data[disguised]]
-
-        self.words = words = Words.alphanumeric(data, bounds)
-        self.n_bytes = np.diff(raw_bounds) - 1
-        self.word_terms = words.hashes()
-        stemmed = [np.flatnonzero(words.ends - words.starts > size) for size in _STEM_BYTES]
-        heads = octets(data)[words.starts]
-        self.stem_terms = mix(np.concatenate([heads[at] & LOW_BYTES[size] for at, size in zip(stemmed, _STEM_BYTES)]))
-        self.stem_words = np.concatenate(stemmed)
-
-        self._insults = _listed(INSULTS).matches(self.word_terms)[0]
-        self._pronouns = _listed(SECOND_PERSON).matches(self.word_terms)[0]
-        is_capital = raw - ord("A") < 26
-        is_capital[1:] |= (raw[:-1] == 0xC3) & (raw[1:] < 0x9F)
-        is_punctuation = (raw - ord("!") < 94) & ((raw | 0x20) - ord("a") >= 26) & (raw - ord("0") >= 10)
-        marks = [np.flatnonzero(flags) for flags in (is_capital, (raw == ord("!")) | (raw == ord("?")), is_punctuation)]
-        self._style = [np.diff(np.searchsorted(at, raw_bounds)) / (self.n_bytes + 1) for at in marks]
-        self._style += [np.diff(np.searchsorted(at, bounds)) / (words.counts + 1) for at in (disguised, stretched)]
-
-    def folds(self) -> np.ndarray:
-        """Each text's fold, from the smallest hash of its long words, so that near copies tend to share one."""
-        smallest = np.full(len(self.n_bytes), np.iinfo(np.uint64).max)
-        long = self.words.ends - self.words.starts > max(_STEM_BYTES)
-        np.minimum.at(smallest, self.words.owners[long], self.word_terms[long])
-        return (smallest % _FOLDS).astype(np.int64)
-
-    def features(self, lexicon: Lexicon) -> np.ndarray:
-        """One row of ``FEATURES`` for each text."""
-        sizes = self.words.counts + 1
-        words, word_weights, sure_words = lexicon.hits(self.word_terms)
-        stems, stem_weights, sure_stems = lexicon.hits(self.stem_terms)
-        stems = self.stem_words[stems]
-        columns = [np.log(sizes)]
-        for at, weights in (
-            (self._insults, None),
-            (words, word_weights),
-            (words[sure_words], None),
-            (stems, stem_weights),
-            (stems[sure_stems], None),
-        ):
-            total = self._per_text(at, weights)
-            columns += [total / sizes, total]
-        strongest = np.zeros(len(sizes))
-        np.maximum.at(strongest, self.words.owners[np.append(words, stems)], np.append(word_weights, stem_weights))
-        address = [self._per_text(self._pronouns) / sizes, self._proximity(np.union1d(self._insults, words[sure_words]))]
-        return np.column_stack([*columns, strongest, *address, *self._style])
-
-    def _per_text(self, words: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
-        return np.bincount(self.words.owners[words], weights, len(self.n_bytes))
-
-    def _proximity(self, offences: np.ndarray) -> np.ndarray:
-        """One over the distance between each text's closest offence and second-person pronoun, or 0."""
-        closest, owners = np.zeros(len(self.n_bytes)), self.words.owners
-        following = np.searchsorted(self._pronouns, offences)
-        for neighbour in (following - 1, following) if len(self._pronouns) else ():
-            pronouns = self._pronouns.take(neighbour, mode="clip")
-            closeness = (owners[pronouns] == owners[offences]) / np.maximum(np.abs(pronouns - offences), 1)
-            np.maximum.at(closest, owners[offences], closeness)
-        return closest
-
-
-@cache
-def _listed(words: str) -> HashIndex:
-    return HashIndex(np.unique(Words.between_spaces(fold_case(pa.array([words]))).hashes()))
-
-
-def _learn_lexicons(examples: DataFrame) -> list[Lexicon]:
-    """The terms that most surely mark toxic examples: one lexicon without each fold, and last one from them all."""
-    counters = [f"{label}_{fold}" for label in ("clean", "toxic") for fold in range(_FOLDS)]
-
-    def count_documents(chunk: pa.RecordBatch) -> Columns:
-        batch = _Batch(chunk["text"])
-        terms = np.append(batch.word_terms, batch.stem_terms)
-        numbers, examples_of = rank(terms)
-        pairs = np.sort(numbers.astype(np.int64) << 32 | np.append(batch.words.owners, batch.words.owners[batch.stem_words]))
-        pairs = pairs[run_starts(pairs)]
-        counter = batch.folds() + _FOLDS * chunk["toxic"].to_numpy(zero_copy_only=False)
-        cells = counter[pairs & 0xFFFFFFFF] * len(examples_of) + (pairs >> 32)
-        counts = np.bincount(cells, minlength=len(counters) * len(examples_of)).reshape(len(counters), -1)
-        return {"term": terms[examples_of].view(np.int64), **dict(zip(counters, counts))}
-
-    schema = ", ".join(["term BIGINT", *(f"{name} INT" for name in counters)])
-    sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counters]
-    counts = materialise(map_chunks(examples, count_documents, schema, chunk_bytes=1 << 21).groupBy("term").agg(*sums))
-    exposure = _leaving_out_each_fold(np.array(counts.agg(*sums).first(), float)[:, None]) + 1
-
-    def weigh(batch: pa.RecordBatch) -> Columns:
-        seen = _leaving_out_each_fold(np.stack([batch[name].to_numpy() for name in counters]))
-        share = exposure / exposure.sum(axis=0)
-        evidence = 2 * (seen * np.log(np.maximum(seen, 1) / np.maximum(share * seen.sum(axis=0), 1e-9))).sum(axis=0)
-        clean_rate, toxic_rate = (seen + 2 * share) / share
-        weights = np.log(toxic_rate / clean_rate)
-        evidence *= weights > 1
-        useful = np.flatnonzero(evidence.max(axis=0) >= _MIN_EVIDENCE)
-        return {"term": batch["term"].take(useful), "weights": list(weights.T[useful]), "evidence": list(evidence.T[useful])}
-
-    weighed = map_chunks(counts, weigh, "term BIGINT, weights ARRAY<DOUBLE>, evidence ARRAY<DOUBLE>", sized_by=None)
-    best = weighed.orderBy(F.array_max("evidence").desc(), "term").limit(MAX_TERMS).toArrow()
-    weights, evidence = (pc.list_flatten(best[name]).to_numpy().reshape(-1, _FOLDS + 1).T for name in ("weights", "evidence"))
-    return [Lexicon(best["term"].to_numpy().view(np.uint64), *scores) for scores in zip(weights, evidence)]
-
-
-def _leaving_out_each_fold(counts: np.ndarray) -> np.ndarray:
-    """From counts by (label and fold, term) to counts by (label, fold left out or none, term)."""
-    by_fold = counts.reshape(2, _FOLDS, -1)
-    totals = by_fold.sum(axis=1, keepdims=True)
-    return np.concatenate([totals - by_fold, totals], axis=1)
+def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
+    """The distinct texts of the picked labels, and whether they are ``marked`` as toxic."""
+    known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id")
+    picked = known.agg(F.expr("max(int(toxic)) > 0 AS marked")).orderBy(F.xxhash64("doc_id")).limit(max_examples)
+    labelled = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
+    return labelled.groupBy(F.make_valid_utf8("text").alias("text")).agg(F.max("marked").alias("marked"))

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tailback.llm import language_id, queries, toxicity
 from tailback.llm.boosting import CalibratedTrees, isotonic
+from tailback.llm.lexicon import Lexicon
+from tailback.llm.toxicity_features import FEATURES, Texts
 from tests.llm.texts import ODD_TEXTS, frame, in_fold, prose, with_odd_rows
 from tests.support import assert_rows
 
@@ -16,7 +18,7 @@ ALPHABETS = {"aa": "aeklmnt", "bb": "ouprstvz", "cc": "абвгдео"}
 
 def test_isotonic_regression_pools_adjacent_violators():
     scores, chances = isotonic(np.array([1.0, 2, 3, 4, 5, 5]), np.array([0.0, 1, 0, 0, 1, 1]))
-    assert (scores.tolist(), chances.tolist()) == ([1, 3, 5], pytest.approx([0, 1 / 3, 1]))
+    assert (scores.tolist(), chances.tolist()) == ([1, 1, 2, 4, 5, 5], pytest.approx([0, 0, 1 / 3, 1 / 3, 1, 1]))
 
 
 def test_boosted_trees_learn_an_interaction_and_are_calibrated():
@@ -31,12 +33,12 @@ def test_boosted_trees_learn_an_interaction_and_are_calibrated():
 
 
 def test_features_measure_insults_address_and_style():
-    nothing_learned = toxicity.Lexicon(np.zeros(0, np.uint64), np.zeros(0), np.zeros(0))
+    nothing_learned = Lexicon(np.zeros(0, np.uint64), np.zeros(0), np.zeros(0))
     texts = pa.array(["YOU st*pid id1ot!!!", "the idiot left and then you came", "sooo calm"])
-    shouted, distant, calm = (dict(zip(toxicity.FEATURES, row)) for row in toxicity.features(texts, nothing_learned))
+    shouted, distant, calm = (dict(zip(FEATURES, row)) for row in Texts(texts).features(nothing_learned))
     assert [text["insult_hits"] for text in (shouted, distant, calm)] == [2, 1, 0]
     assert [text["second_person_proximity"] for text in (shouted, distant, calm)] == [1, 1 / 4, 0]
-    assert all(shouted[f"{name}_rate"] > 0 == calm[f"{name}_rate"] for name in ("capital", "punctuation", "obfuscation"))
+    assert all(shouted[name] > 0 == calm[name] for name in ("capital_rate", "punctuation_rate", "obfuscation_rate"))
     assert calm["stretch_rate"] > 0
 
 
@@ -44,8 +46,10 @@ def test_toxicity_is_learned_from_odd_labels_and_scores_odd_rows(spark):
     def text(number):
         return f"{prose(number, 30)} {'you gronkhead' if number % 5 == 0 else 'you neighbour'} {prose(-number - 1, 30)}"
 
-    labels = [(number, int(number % 5 == 0)) for number in range(300)] + [(0, 1), (1, None), (None, 1), (9999, 1), (300, 0)]
-    model = toxicity.train(frame(spark, with_odd_rows(map(text, range(300))), "toxic"), spark.createDataFrame(labels, LABELS))
+    labels = [(number, int(number % 5 == 0)) for number in range(300)]
+    labels += [(0, 1), (1, None), (None, 1), (9999, 1), (300, 0)]
+    docs = frame(spark, with_odd_rows(map(text, range(300))), "toxic", "marked")
+    model = toxicity.train(docs, spark.createDataFrame(labels, LABELS))
     rows = with_odd_rows([text(1000), text(1001), f"{prose('long', 100_000)} you gronkhead"])
     scored = toxicity.score(frame(spark, rows, "Score", "old"), model)
     assert scored.columns == ["doc_id", "text", "old", "score", "predicted"]
@@ -55,13 +59,15 @@ def test_toxicity_is_learned_from_odd_labels_and_scores_odd_rows(spark):
 
 def test_without_labels_nothing_is_toxic(spark):
     docs = frame(spark, [(1, "you idiot")])
-    assert_rows(toxicity.score(docs, toxicity.train(docs, spark.createDataFrame([], LABELS))), [(1, "you idiot", 0.0, 0)])
+    model = toxicity.train(docs, spark.createDataFrame([], LABELS))
+    assert_rows(toxicity.score(docs, model), [(1, "you idiot", 0.0, 0)])
 
 
 def test_the_toxicity_report_is_accurate_on_held_out_labels(spark, sample, sample_rows, documents):
     scored = {row.doc_id: row for row in queries.toxicity_scores(spark, sample).collect()}
     assert len(scored) == len(documents)
-    assert all(row.held_out == in_fold(row.doc_id, 4, 2) and row.predicted == (row.score >= 0.3) for row in scored.values())
+    assert all(row.held_out == in_fold(row.doc_id, 4, 2) for row in scored.values())
+    assert all(row.predicted == (row.score >= 0.3) for row in scored.values())
     unseen = [label for label in sample_rows("labels") if scored[label["doc_id"]].held_out]
     toxic = {label["doc_id"] for label in unseen if label["toxic"]}
     rejected = {label["doc_id"] for label in unseen if scored[label["doc_id"]].predicted}
@@ -69,7 +75,7 @@ def test_the_toxicity_report_is_accurate_on_held_out_labels(spark, sample, sampl
 
 
 def test_languages_are_told_apart_and_strange_texts_rejected(spark):
-    rows = [(number, prose(number, 20 + number % 50, letters), lang) for lang, letters in ALPHABETS.items() for number in range(90)]
+    rows = [(n, prose(n, 20 + n % 50, letters), lang) for lang, letters in ALPHABETS.items() for n in range(90)]
     rows += [(None, text, "aa") for text in ODD_TEXTS[:3]] + [(1, "no language", None), (2, "123", "zz")]
     model = language_id.train(spark.createDataFrame(rows, "doc_id BIGINT, text STRING, lang STRING"), max_examples=60)
     assert set(model.languages) == set(ALPHABETS) and len(model.languages) > len(ALPHABETS)
