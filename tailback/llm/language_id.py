@@ -1,9 +1,9 @@
 """Language identification by the nearest centroid of TF-IDF vectors.
 
-A text is the hashed counts of its byte n-grams, with logarithmic term frequencies, inverse document
-frequencies and unit length. Spherical k-means gives each language several centroids, so that its short
-texts, its lists and its prose need not resemble each other. A text that is unusually far from even its
-nearest centroid is marked as rejected.
+A text is the hashed counts of its byte n-grams, weighted by inverse document frequencies and scaled to unit
+length. Counts are damped by their square root, which unlike a logarithm treats long and short texts alike.
+Spherical k-means gives each language several centroids, so that its short texts, its lists and its prose need
+not resemble each other. A text that is unusually far from even its nearest centroid is marked as rejected.
 """
 
 from __future__ import annotations
@@ -61,7 +61,8 @@ def train(
     """
     known = docs.selectExpr("string(lang)", "make_valid_utf8(text) AS text")
     known = known.where(r"lang IS NOT NULL AND text RLIKE r'\p{L}'")
-    sizes = known.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")).alias("size")).limit(MAX_LANGUAGES + 1).toArrow()
+    languages = known.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")).alias("size"))
+    sizes = languages.limit(MAX_LANGUAGES + 1).toArrow()
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"There are more than {MAX_LANGUAGES} languages.")
     idf = _inverse_document_frequencies(known.select("text"))
@@ -76,9 +77,10 @@ def train(
         vectors = np.concatenate(list(_vectors(language.sort_by("place")["text"].combine_chunks(), idf)))
         centres = _spherical_k_means(vectors, centroids)
         floor = np.quantile((vectors @ centres.T).max(axis=1), rejected_share)
-        return {"lang": pa.repeat(language["lang"][0], len(centres)), "centre": list(centres), "floor": [floor] * len(centres)}
+        return {"lang": language["lang"][: len(centres)], "centre": list(centres), "floor": [floor] * len(centres)}
 
-    fitted = map_groups(examples, ["lang"], cluster, "lang STRING, centre ARRAY<FLOAT>, floor FLOAT").toArrow().sort_by("lang")
+    schema = "lang STRING, centre ARRAY<FLOAT>, floor FLOAT"
+    fitted = map_groups(examples, ["lang"], cluster, schema).toArrow().sort_by("lang")
     centres = pc.list_flatten(fitted["centre"]).to_numpy().reshape(-1, _BUCKETS)
     return LanguageModel(idf, centres, fitted["lang"].to_pylist(), fitted["floor"].to_numpy())
 
@@ -88,7 +90,8 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     A rejected text still has its nearest language, and ties go to the first in alphabetical order. A text that
     is null or has no letter is ``und`` with score 0 and rejected, as is every text if the model knows no
-    language. Every row is kept with its other columns, and those of the three names are replaced.
+    language. Every row is kept with its other columns, repeated or not, and those of the three names are
+    replaced. An empty table stays empty. Nothing is shuffled.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -127,7 +130,7 @@ def _gram_counts(texts: pa.Array) -> Iterator[np.ndarray]:
 
 
 def _vectors(texts: pa.Array, idf: np.ndarray) -> Iterator[np.ndarray]:
-    return (_unit(np.log(counts + 1) * idf) for counts in _gram_counts(texts))
+    return (_unit(np.sqrt(counts) * idf) for counts in _gram_counts(texts))
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
