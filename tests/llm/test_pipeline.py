@@ -56,8 +56,13 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, sample,
     tokens = corpus_pipeline.run(spark, write_corpus(tmp_path, sample, **tables), f"{tmp_path}/stages")
 
     cut = {310: "first!", 311: "second?"}
-    stages = [clean | copies | sharing | leaking, clean | sharing | leaking, clean | cut | leaking, clean | cut]
+    stages = [
+        [*(clean | copies | sharing | leaking).items(), (0, clean[0])],
+        (clean | sharing | leaking).items(),
+        (clean | cut | leaking).items(),
+        (clean | cut).items(),
+    ]
     for (name, _), kept in zip(corpus_pipeline.STAGES, stages):
-        expected = [(number, text, None, None, len(text or "")) for number, text in kept.items()]
+        expected = [(number, text, None, None, len(text or "")) for number, text in kept]
         assert_rows(spark.read.parquet(f"{tmp_path}/stages/{name}"), expected)
-    assert_rows(tokens.select("doc_id", "lossless"), [(number, True) for number in stages[-1]])
+    assert_rows(tokens.select("doc_id", "lossless"), [(number, True) for number in clean | cut])
