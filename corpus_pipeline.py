@@ -1,8 +1,9 @@
 """From raw documents to token ids: drop toxic text, near duplicates, repeated passages and benchmark items.
 
 A stage takes the session, the documents that the stage before it kept, and the folder of the input tables.
-All but the last return the columns of ``documents`` and drop any others. Null and empty texts pass every
-stage and end up with no tokens, rows that repeat an id and its text are kept once, and an empty table stays empty.
+All but the last return the columns of ``documents`` and drop any others. Texts are taken whole, however long.
+Null and empty ones pass every stage and end up with no tokens, and other nulls are carried along. Rows that
+repeat an id and its text become one in the second stage. An empty table stays empty.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tailback.llm import byte_bpe, decontamination, jaccard_join, repeats, toxicity
-from tailback.llm.queries import BYTE_RANKS, read_corpus_table, tokenizer_file, toxicity_model
+from tailback.llm.queries import BYTE_RANKS, read_corpus_table, tokenizer_file
 from tailback.session import target_folder
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -20,7 +21,8 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn toxicity from the table ``labels``, and drop the documents that the model rejects."""
     docs = docs.select(*DOCUMENT_COLUMNS)
-    return toxicity.score(docs, toxicity_model(docs, sf_dir)).where("predicted = 0").select(*DOCUMENT_COLUMNS)
+    model = toxicity.train(docs, read_corpus_table(spark, sf_dir, "labels"))
+    return toxicity.score(docs, model).where("predicted = 0").select(*DOCUMENT_COLUMNS)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,9 +50,8 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     """Replace each text by its packed byte-level BPE ``ids``, and say whether decoding them gives the text back."""
     ranks = tokenizer_file(BYTE_RANKS)
     decoded = byte_bpe.decode(byte_bpe.encode(docs.select(*DOCUMENT_COLUMNS), ranks), ranks)
-    return decoded.selectExpr(
-        "doc_id", "lang", "source", "length(ids) DIV 4 AS n_tokens", "ids", "decoded = binary(nvl(text, '')) AS lossless"
-    )
+    lossless = "decoded = binary(nvl(text, '')) AS lossless"
+    return decoded.selectExpr("doc_id", "lang", "source", "length(ids) DIV 4 AS n_tokens", "ids", lossless)
 
 
 STAGES = [
