@@ -1,0 +1,5 @@
+"""Failed comparisons in the shared helpers show their values, as those in the tests do."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.support")
