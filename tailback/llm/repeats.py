@@ -26,6 +26,7 @@ from tailback.llm import bwt
 from tailback.llm.arrays import GOLDEN, batches, binary_array, flat_bytes, mix, offsets_of, ranges, run_starts
 from tailback.llm.runtime import Columns, column_function, map_chunks, map_partitions, materialise, unnest
 from tailback.llm.words import LOW_BYTES, octets
+from tailback.operators.joins import join_summary
 
 REPEAT_BYTES = 200
 MAX_REPEAT_BYTES = 10_000
@@ -73,7 +74,7 @@ def _repeats(texts: DataFrame, length: int, widths: Sequence[int], anchor_bytes:
     """The byte ranges ``start, end`` of each source that its repeated windows cover. They may overlap."""
     segments = map_chunks(texts, lambda chunk: _segments(chunk, length, widths[0]), _SEGMENTS)
     anchors = segments.groupBy("anchor").agg(F.expr("sum(IF(recurs, 2, 1)) AS occurrences"))
-    candidates = materialise(segments.join(anchors.where("occurrences > 1").hint("merge"), "anchor", "left_semi"))
+    candidates = materialise(join_summary(segments, anchors.where("occurrences > 1"), "anchor", "left_semi"))
     variants = materialise(_variants(texts, candidates, anchor_bytes if widths[1:] else None))
 
     grouped = variants.where("NOT crowded").repartition("anchor").sortWithinPartitions("anchor")
@@ -92,7 +93,7 @@ def _variants(texts: DataFrame, candidates: DataFrame, anchor_bytes: int | None)
     variants = candidates.groupBy(*_VARIANT).agg(F.expr("int(least(sum(copies), 2)) AS copies"), *examples)
     variants = materialise(variants)
     is_crowded = F.sum("size") > anchor_bytes if anchor_bytes else F.lit(False)
-    marked = variants.join(variants.groupBy("anchor").agg(is_crowded.alias("crowded")), "anchor")
+    marked = join_summary(variants, variants.groupBy("anchor").agg(is_crowded.alias("crowded")), "anchor")
     request = F.struct(*_VARIANT, "copies", "crowded", "start", "size")
     wanted = texts.join(marked.groupBy(*_SOURCE).agg(F.collect_list(request).alias("requests")), _SOURCE)
 

@@ -55,8 +55,8 @@ def test_repeats_are_removed_exactly_however_crowded_anchors_are_dealt_out(spark
     docs = frame(spark, rows, "spans", "KEPT", "row", "source", "anchor")
     cut = remove_repeats(docs, length, anchor_bytes=anchor_bytes)
     assert cut.columns == ["doc_id", "text", "row", "source", "anchor", "n_bytes", "n_removed", "spans", "kept"]
-    expected = without_repeats([text for _, text in rows], length)
-    assert_rows(cut.select("doc_id", "n_removed", "spans", "kept"), [(row[0], *own) for row, own in zip(rows, expected)])
+    expected = [(row[0], *own) for row, own in zip(rows, without_repeats([text for _, text in rows], length))]
+    assert_rows(cut.select("doc_id", "n_removed", "spans", "kept"), expected)
 
 
 def test_whole_characters_leave_valid_text(spark):
