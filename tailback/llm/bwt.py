@@ -14,13 +14,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
 
-from tailback.llm.arrays import offsets_of, owners_of, ranges, rank, run_starts, true_runs
-from tailback.llm.words import LOW_BYTES, octets
+from tailback.llm.arrays import offsets_of, owners_of, ranges, run_starts, true_runs
 
 # The symbol that ends a string. No two of them are equal: the earlier one is the smaller.
 END = 0
-SHARD_BYTES = 1 << 15
+SHARD_BYTES = 1 << 14
+MAX_STRIDE = 40
 
 # A sort key and a position share one 64-bit integer, which NumPy sorts much faster than it can argsort.
 _POSITION_BITS = 21
@@ -34,7 +35,7 @@ def repeated_spans(
 
     The strings are the ragged array ``data, offsets``, and each stands for so many ``copies`` of itself.
     """
-    stride = max(divisor for divisor in range(1, 9) if length % divisor == 0)
+    stride = max(divisor for divisor in range(1, MAX_STRIDE + 1) if length % divisor == 0)
     n_shards = min(len(data) // shard_bytes + 2, len(copies))
     # Neighbouring strings are the similar ones. Dealt in turn, they meet only in the merge.
     shard = np.arange(len(copies)) % n_shards
@@ -42,8 +43,8 @@ def repeated_spans(
     sizes = np.diff(offsets)[dealt]
     string, within = dealt[owners_of(sizes + 1)], ranges(0, sizes + 1)
     remaining = np.repeat(sizes, sizes + 1) - within
-    words = octets(data, 1)[offsets[string] + within] & LOW_BYTES[stride]
-    symbols = np.where(remaining >= stride, rank(words.byteswap())[0] + np.int64(1), END)
+    symbols, whole = np.full(len(within), END), np.flatnonzero(remaining >= stride)
+    symbols[whole] = 1 + _number_words(data, (offsets[string] + within)[whole], stride)
 
     bounds = [*offsets_of(sizes + 1)[:-1][run_starts(shard[dealt])], len(symbols)]
     shards = [transform(symbols[start:end], stride) for start, end in zip(bounds, bounds[1:])]
@@ -107,6 +108,13 @@ def merge(transforms: Sequence[np.ndarray], depth: int) -> tuple[np.ndarray, np.
     return interleave, common
 
 
+def _number_words(data: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+    """A number for the ``size`` bytes from each start, which only equal bytes share. Their order does not matter."""
+    words = np.ndarray(max(len(data) - size + 1, 0), f"V{size}", data, strides=(1,))[starts]
+    column = pa.Array.from_buffers(pa.binary(size), len(words), [None, pa.py_buffer(words)])
+    return column.dictionary_encode().indices.to_numpy()
+
+
 def _last_to_first(bwt: np.ndarray) -> np.ndarray:
     """For each row, that of the suffix which starts one symbol earlier."""
     rows = np.empty(len(bwt), np.int64)

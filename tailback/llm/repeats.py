@@ -32,7 +32,7 @@ REPEAT_BYTES = 200
 MAX_REPEAT_BYTES = 10_000
 ANCHOR_BYTES = 1 << 19
 
-_BLOCK_BYTES = 1 << 17
+_BLOCK_BYTES = 1 << 16
 _SLAB_WINDOWS = 1 << 15
 _SLAB_POSITION = np.uint64(0xFFFF)
 _SOURCE = ["source", "source_hash"]
