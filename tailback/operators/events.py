@@ -68,6 +68,15 @@ def tally(events: DataFrame) -> DataFrame:
     return merged.withColumnRenamed("report_clock", "clock").drop("report_seq")
 
 
+def tally_by_commuter(events: DataFrame) -> DataFrame:
+    """Merge a commuter's pings of each route, batch and segment into the earliest, which is all that alerts need."""
+    own = F.expr("IF(kind = 'positions', NULL, seq) AS report_seq")
+    merged = events.groupBy("route", "batch", "kind", "loc", "duration", "user_id", own).agg(
+        F.expr("min(struct(clock, seq, ts)) AS earliest"), F.sum("copies").alias("copies")
+    )
+    return merged.select("*", "earliest.*").drop("earliest", "report_seq")
+
+
 def event_log(events: DataFrame) -> DataFrame:
     """Reduce events to the log that the incident lifecycle runs on, cut into slices of time.
 

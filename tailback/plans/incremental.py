@@ -174,7 +174,7 @@ def _advance(tracker: RouteTracker, events: DataFrame, target: str, until: date,
         if run.number:
             too_late.append(known.where(_arrived_after(run.arrived_before) & _before(run.since, interval)), run.number)
         fresh = known.where(_since(run.since) & _before(run.until, interval))
-        tracker.advance(Step(run.number, run.since, run.until, fresh, fresh.limit(0)))
+        tracker.advance(Step(run.number, f"position >= {run.since}", run.until, fresh, fresh.limit(0)))
 
     latest = _Run(**note.read())
     complete(latest)

@@ -47,11 +47,6 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
-def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
-    """Return a copy of the session with other ``settings``, which jobs running beside it do not see."""
-    return SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession(), dict(settings))
-
-
 @contextmanager
 def temporarily(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply ``settings`` to the session for the length of a block."""

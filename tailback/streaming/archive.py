@@ -15,7 +15,6 @@ from tailback.functions.rules import ALERT_DISTANCE
 from tailback.operators.events import collect_batches, in_batches, pings_of, reports_of, tally
 from tailback.operators.exposure import same_batch_pairs
 from tailback.operators.lookups import answer_from_state
-from tailback.session import session_with
 from tailback.sources.store import LogTable, RevisedTable, StateTable
 from tailback.sources.tables import follow_table, table_path
 from tailback.streaming.feeds import ARCHIVE, archive_rows, timely_feed
@@ -177,7 +176,7 @@ def stream_last_position(
 
     Spark's state store holds one row per commuter, in as many partitions as the target's first run asked for.
     """
-    run = StreamRun(session_with(spark, {"spark.sql.shuffle.partitions": str(state_partitions)}), target, schedule)
+    run = StreamRun(spark, target, schedule, {"spark.sql.shuffle.partitions": str(state_partitions)})
     commuters = archive_rows(run, source, "pings").groupBy("user_id")
     latest = commuters.agg(F.expr("max(struct(ts, seq, route, loc)) AS ping"))
     positions = latest.select("user_id", "ping.route", "ping.loc", "ping.ts", "ping.seq")
@@ -258,7 +257,8 @@ def stream_lookup_answers(
 
     asked = follow_table(spark, requests or table_path(source, "route_lookups"), "route_lookups", run.trigger_bytes)
     rows = archive_rows(run, source, *ARCHIVE).unionByName(asked.withColumn("kind", F.lit("request")), True)
-    run.analyse(Feed(rows, events_and_requests, "unanswered", unanswered), analyse, Timing(interval + grace))
+    feed = Feed(rows, events_and_requests, "unanswered", unanswered)
+    run.analyse(feed, analyse, Timing(interval + grace, by_route=False))
     return answers.read()
 
 

@@ -21,6 +21,9 @@ from tailback.streaming.tracker import Step
 # Positions beyond those of any batch.
 BEGINNING, END = -1 << 64, 1 << 64
 
+# Routes with late events are remembered by group, which bounds the list however many routes there are.
+_ROUTE_GROUP = "pmod(route, 4096)"
+
 
 @dataclass(frozen=True)
 class Timing:
@@ -33,11 +36,14 @@ class Timing:
         How long after its last event a job can still have results.
     ``memory``
         How long before a result's batch the events begin that it depends on.
+    ``by_route``
+        Whether a result depends on its own route alone, so that a late event leaves the other routes as they are.
     """
 
     wait: int = 0
     reach: int = 0
     memory: int = 0
+    by_route: bool = True
 
 
 class _Mark(NamedTuple):
@@ -53,8 +59,9 @@ class _Mark(NamedTuple):
 class _Progress:
     """The batches before ``frontier`` have been analysed with the events up to the mark ``analysed``.
 
-    The events stored since begin at ``lowest``, and finish the batches before ``finished``. A step that
-    has begun but not ended goes ``until`` there. Events before the ``horizon`` may have expired.
+    The events stored since begin at ``lowest``, finish the batches before ``finished``, and are late for the
+    routes in ``late_groups``. A step that has begun but not ended goes ``until`` there. Events before the
+    ``horizon`` may have expired.
     """
 
     marks: list[_Mark] = field(default_factory=lambda: [_Mark()])
@@ -63,6 +70,7 @@ class _Progress:
     frontier: int = BEGINNING
     lowest: int = END
     finished: int = BEGINNING
+    late_groups: list[int] = field(default_factory=list)
     until: int | None = None
     horizon: int = BEGINNING
 
@@ -104,13 +112,15 @@ class Journal:
 
         by_feed = self._events.read(since=trigger).groupBy(F.expr("IF(kind = 'clear', 'incident', kind)"))
         extents = F.min("position").alias("low"), F.max("position").alias("high"), F.count("*").alias("rows")
-        feeds = by_feed.agg(*extents).collect()
+        late = F.expr(f"collect_set(IF(position < {progress.frontier}, {_ROUTE_GROUP}, NULL)) AS late")
+        feeds = by_feed.agg(*extents, late).collect()
         highest = max([latest.highest, *(feed.high for feed in feeds)])
         progress.marks.append(_Mark(trigger, highest, latest.rows + sum(feed.rows for feed in feeds), progress.steps))
         if feeds:
             pace = min(feed.high for feed in feeds) if self._timing.wait else highest
             progress.finished = max(progress.finished, pace - self._timing.wait + 1)
             progress.lowest = min(progress.lowest, *(feed.low for feed in feeds))
+            progress.late_groups = sorted(set(progress.late_groups).union(*(feed.late for feed in feeds)))
         self._note.write(asdict(progress))
 
     def is_worth_a_step(self) -> bool:
@@ -122,15 +132,14 @@ class Journal:
         again = progress.analysed.rows - progress.mark_before(progress.lowest).rows
         return progress.lowest >= progress.frontier or again <= progress.marks[-1].rows - progress.analysed.rows
 
-    def advance(self, to_the_end: bool = False) -> None:
-        """Analyse late events and finished batches, or ``to_the_end`` of what has been stored so far."""
-        self._finish_step()
-        progress, latest = self._progress, self._progress.marks[-1]
-        until = latest.highest + self._timing.reach + 1 if to_the_end and latest.rows else progress.finished
-        if until > progress.frontier or progress.lowest < progress.frontier:
-            progress.until = max(until, progress.frontier)
-            self._note.write(asdict(progress))
-            self._finish_step()
+    def advance(self) -> None:
+        """Analyse late events and finished batches."""
+        self._analyse_until(self._progress.finished)
+
+    def drain(self, to_the_end: bool) -> None:
+        """Advance once no feed has a backlog, at the pace of the furthest, or ``to_the_end`` of what is stored."""
+        if (latest := self._progress.marks[-1]).rows:
+            self._analyse_until(latest.highest + 1 + (self._timing.reach if to_the_end else -self._timing.wait))
 
     def expire(self, seconds: int) -> None:
         """Let go of the events whose batches were finished more than ``seconds`` ago."""
@@ -148,13 +157,22 @@ class Journal:
         ends = {marks[0].trigger, marks[-1].trigger, *(part.last for part in self._events.parts())}
         marks[:] = [mark for mark in marks if mark.trigger in ends]
 
+    def _analyse_until(self, until: int) -> None:
+        self._finish_step()
+        progress = self._progress
+        if until > progress.frontier or progress.lowest < progress.frontier:
+            progress.until = max(until, progress.frontier)
+            self._note.write(asdict(progress))
+            self._finish_step()
+
     def _finish_step(self) -> None:
         progress = self._progress
         if progress.until is None:
             return
         self._analyse(self._step())
         progress.steps, progress.analysed = progress.steps + 1, progress.marks[-1]
-        progress.frontier, progress.lowest, progress.until = progress.until, END, None
+        progress.frontier, progress.until = progress.until, None
+        progress.lowest, progress.late_groups = END, []
         self._note.write(asdict(progress))
 
     def _step(self) -> Step:
@@ -166,7 +184,15 @@ class Journal:
 
         recalled = since - self._timing.memory
         first = progress.mark_before(recalled).trigger + 1 if recalled < progress.frontier else unread
-        earlier = self._events.read(first, unread).where(f"position >= {recalled} AND {was_analysed}")
+        earlier = self._events.read(first, unread).where(was_analysed).where(self._scope(since, self._timing.memory))
         redoes = progress.mark_before(since - self._timing.reach).steps if since < progress.frontier else None
         fresh, earlier = (events.drop("position", "trigger") for events in (fresh, earlier))
-        return Step(progress.steps, since, progress.until, fresh, earlier, redoes)
+        return Step(progress.steps, self._scope(since), progress.until, fresh, earlier, redoes)
+
+    def _scope(self, since: int, margin: int = 0) -> str:
+        """Routes with late events are analysed from ``since`` on, and the others from the frontier."""
+        progress, from_since = self._progress, f"position >= {since - margin}"
+        if not (self._timing.by_route and progress.late_groups):
+            return from_since
+        is_late = f"{_ROUTE_GROUP} IN ({', '.join(map(str, progress.late_groups))})"
+        return f"{from_since} AND ({is_late} OR position >= {progress.frontier - margin})"

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from typing import NamedTuple, Protocol
 
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tailback.functions.clock import HOUR
-from tailback.session import target_folder
+from tailback.session import target_folder, temporarily
 from tailback.sources import kafka
 from tailback.sources.store import Folder, LogTable, RevisedTable
 from tailback.sources.tables import follow_table, table_path
@@ -72,10 +72,12 @@ class _Tidied(Protocol):
 
 
 class StreamRun:
-    """One run of a streaming job, with its tables and its checkpoint in ``target``."""
+    """One run of a streaming job, with its tables and its checkpoint in ``target``, and its query's ``settings``."""
 
-    def __init__(self, spark: SparkSession, target: str | None, schedule: Schedule):
-        self.spark = spark
+    def __init__(
+        self, spark: SparkSession, target: str | None, schedule: Schedule, settings: Mapping[str, str] | None = None
+    ):
+        self.spark, self._settings = spark, settings or {}
         self.trigger_bytes = schedule.trigger_bytes or _TRIGGER_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
         self._target, self._schedule = str(target_folder(spark, target)).rstrip("/"), schedule
         self._tables: list[_Tidied] = []
@@ -123,7 +125,7 @@ class StreamRun:
 
         self.execute(feed.rows.writeStream.foreachBatch(on_trigger), writer)
         if self._schedule.mode != "follow":
-            journal.advance(to_the_end=self._schedule.mode == "replay")
+            journal.drain(to_the_end=self._schedule.mode == "replay")
 
     def maintain(self, feed: Feed, name: str, view: Callable[[DataFrame], DataFrame], timing: Timing) -> DataFrame:
         """Keep the table ``name`` equal to a ``view`` of the events whose rows each belong to one ``batch``."""
@@ -142,7 +144,9 @@ class StreamRun:
             sink = sink.trigger(processingTime=f"{self._schedule.trigger_seconds:d} seconds")
         else:
             sink = sink.trigger(processingTime="200 milliseconds") if writer else sink.trigger(availableNow=True)
-        query = sink.start(checkpointLocation=self.path("checkpoint"))
+        # A query copies the session's settings as it starts.
+        with temporarily(self.spark, self._settings):
+            query = sink.start(checkpointLocation=self.path("checkpoint"))
         try:
             if writer:
                 writer()

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tailback.functions.clock import BATCH_SECONDS
 from tailback.functions.rules import ALERT_DISTANCE
-from tailback.operators.events import pings_of, tally
+from tailback.operators.events import pings_of, tally, tally_by_commuter
 from tailback.operators.exposure import first_alerts, open_batches, same_batch_lists
 from tailback.operators.history import history_rows
 from tailback.operators.log_records import listed_rows, merge_split_batches
@@ -178,13 +178,13 @@ def stream_user_alerts(
             told = alerted.read(before=step.number)
         else:
             # Going back in time reopens incidents that have been forgotten.
-            told = alerts.standing(before=step.number).where(f"position < {step.since}").select(key)
+            told = alerts.standing(before=step.number).where(f"NOT ({step.scope})").select(key)
         step.publish(alerts, first_alerts(exposed, distance).join(told, key, "left_anti"))
         still_open = tracker.table.read().selectExpr("open_seq AS incident_seq")
         told = told.union(step.published(alerts).select(key))
         alerted.replace(told.join(still_open, "incident_seq", "left_semi"), step.number)
 
-    run.analyse(topic_feed(run, source, interval), analyse, Timing(interval + grace))
+    run.analyse(topic_feed(run, source, interval).reduced(tally_by_commuter), analyse, Timing(interval + grace))
     return alerts.read()
 
 

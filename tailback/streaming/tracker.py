@@ -27,15 +27,16 @@ LogAndPings = Callable[[DataFrame], tuple[DataFrame, DataFrame]]
 
 @dataclass(frozen=True)
 class Step:
-    """The batches from position ``since`` up to, not including, ``until``, to be analysed as step ``number``.
+    """The batches in ``scope`` up to, not including, position ``until``, to be analysed as step ``number``.
 
-    A batch's position is its start in epoch seconds, or a queued record's ``seq``. No earlier step has had
-    the ``fresh`` events. If some of them are late, this step does their batches and all later ones again: it
-    also gets the ``earlier`` events of those, and replaces what the steps from ``redoes`` on made of them.
+    A batch's position is its start in epoch seconds, or a queued record's ``seq``. The scope is a condition on
+    ``position`` and ``route`` that says where each route begins. No earlier step has had the ``fresh`` events.
+    If some of them are late, this step does their routes again from their batches on: it also gets the
+    ``earlier`` events of those, and replaces what the steps from ``redoes`` on made of them.
     """
 
     number: int
-    since: int
+    scope: str
     until: int
     fresh: DataFrame
     earlier: DataFrame
@@ -54,18 +55,18 @@ class Step:
         """What earlier steps have published in ``table`` for this step's batches, if they had any of them."""
         if self.redoes is None:
             return None
-        return table.standing(self.redoes, self.number).where(f"position >= {self.since}")
+        return table.standing(self.redoes, self.number).where(self.scope)
 
     def publish(self, table: RevisedTable, rows: DataFrame) -> None:
         """Make those of ``rows`` whose ``batch`` is among this step's the table's results for these batches."""
         placed = rows.withColumn("position", F.col("batch").cast("bigint"))
-        own = placed.where(f"position >= {self.since} AND position < {self.until}")
+        own = placed.where(self.scope).where(f"position < {self.until}")
         table.revise(own, self.number, self.replaced(table))
 
     def published(self, table: RevisedTable) -> DataFrame:
         """The table's results for this step's batches, as read back."""
         first = self.number if self.redoes is None else self.redoes
-        return table.standing(first, self.number + 1).where(f"position >= {self.since}")
+        return table.standing(first, self.number + 1).where(self.scope)
 
 
 class Advance(NamedTuple):
