@@ -13,7 +13,7 @@ An episode is one row, keyed by ``route`` and ``episode``:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tailback.functions.rules import ALERT_DISTANCE, is_behind, is_past
@@ -65,18 +65,20 @@ def with_user_counts(episodes: DataFrame, pings: DataFrame, distance: int = ALER
     if fits_broadcast(batches):
         batches = F.broadcast(batches)
     else:
-        pings = pings.groupBy("route", "batch", "loc").agg(F.sum("copies").alias("copies"))
-    copies = F.col("copies")
-    counts = (
-        pings.join(batches, ["route", "batch"])
-        .groupBy("route", "episode")
-        .agg(
-            F.sum(copies).alias("users_total"),
-            F.sum(F.when(is_behind(distance), copies).otherwise(0)).alias("users_affected"),
-            F.sum(F.when(is_past(), copies).otherwise(0)).alias("users_past"),
-        )
-    )
-    return _merge_parts(episodes, counts)
+        pings = _by_segment(pings)
+    counts = [count.alias(name) for name, count in _user_counts(distance).items()]
+    return _merge_parts(episodes, pings.join(batches, ["route", "batch"]).groupBy("route", "episode").agg(*counts))
+
+
+def continue_user_counts(episodes: DataFrame, pings: DataFrame, distance: int = ALERT_DISTANCE) -> DataFrame:
+    """The same for episodes of which some may have their counts from an earlier run.
+
+    This form takes no checkpoint, which suits a trigger: its pings are few enough to be shuffled by segment.
+    """
+    segments = _by_segment(pings).withColumnRenamed("batch", "counted_batch")
+    counts = [F.coalesce(count, F.max(name)).alias(name) for name, count in _user_counts(distance).items()]
+    joined = episodes.join(segments, ["route", "counted_batch"], "left")
+    return joined.groupBy(*episodes.drop(*USER_COUNTS).columns).agg(*counts)
 
 
 def counted_batches(episodes: DataFrame) -> DataFrame:
@@ -118,6 +120,15 @@ def transitions(episodes: DataFrame) -> DataFrame:
     )
 
 
+def _by_segment(pings: DataFrame) -> DataFrame:
+    return pings.groupBy("route", "batch", "loc").agg(F.sum("copies").alias("copies"))
+
+
+def _user_counts(distance: int) -> dict[str, Column]:
+    conditions = (F.lit(True), is_behind(distance), is_past())
+    return {name: F.sum(F.col("copies") * holds.cast("int")) for name, holds in zip(USER_COUNTS, conditions)}
+
+
 def _merge_parts(parts: DataFrame, more: DataFrame | None) -> DataFrame:
     """Merge rows that each know some columns of an episode and have nulls in the rest."""
     if more is not None:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tailback.functions.rules import ALERT_DISTANCE
 from tailback.operators import route_state
-from tailback.operators.episodes import pair_episodes, transitions, with_lifetime_counts, with_user_counts
+from tailback.operators.episodes import continue_user_counts, pair_episodes, transitions, with_lifetime_counts
 from tailback.operators.events import event_log, pings_of
 from tailback.operators.lifecycle import run_lifecycle
 from tailback.session import checkpoint
@@ -121,7 +121,7 @@ class RouteTracker:
         lifecycle = run_lifecycle(log, state)
         episodes = pair_episodes(lifecycle.where("accepted"), route_state.open_episodes(state))
         if self._distance is not None:
-            episodes = with_user_counts(episodes, pings, self._distance)
+            episodes = continue_user_counts(episodes, pings, self._distance)
         step.publish(self.transitions, transitions(episodes))
         accepted = step.published(self.transitions)
         self.table.upsert(route_state.changed_state(state, accepted, log, pings), step.number)
