@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
@@ -11,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 _DEFAULTS = {
     "spark.ui.enabled": "false",
+    # A plan is described again after every adaptive stage, even with nobody to look at it.
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.checkpoint.compress": "true",
@@ -66,7 +70,7 @@ def temporarily(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[No
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that all executors can reach: ``spark.checkpoint.dir``.
 
-    Only a local session may leave it unset, in which case it gets a temporary folder.
+    Only a local session may leave it unset, in which case it gets a temporary folder that ends with the process.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -74,7 +78,9 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not _is_local(spark):
         raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tailback-"))
+    own_folder = tempfile.mkdtemp(prefix="tailback-")
+    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+    context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
 
 
