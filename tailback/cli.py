@@ -7,6 +7,7 @@ import inspect
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import date
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -69,25 +70,26 @@ _OPTION_HELP = {
     "state_partitions": "partitions of the streaming state, fixed by a target's first run",
     "overdue": "seconds after which an open incident is overdue",
     "minutes": "length of the sliding window",
+    "tokenizers": "folder of the vocabulary files (default: $TOKENIZER_DIR)",
 }
 _OPTION_TYPES = {"int": int, "float": float, "date": date.fromisoformat}
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """Every job by name: the public functions of the job modules."""
     return {
         name: member
-        for module in _JOB_MODULES
+        for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = _JOB_MODULES) -> argparse.ArgumentParser:
     """A parser with one command per job, whose options are the job's parameters."""
     parser = argparse.ArgumentParser(prog="tailback", description="Road-incident analytics on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
@@ -96,13 +98,13 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = _JOB_MODULES) -> None:
     """Run the job that the arguments name."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(modules).parse_args(argv))
     name, output = options.pop("job"), options.pop("output")
     if "mode" in options:
         options["schedule"] = Schedule(*[options.pop(field.name) for field in fields(Schedule)])
-    result = jobs()[name](build_session(f"tailback {name}"), **options)
+    result = jobs(modules)[name](build_session(f"tailback {name}"), **options)
     if output:
         result.write.parquet(output)
     else:
