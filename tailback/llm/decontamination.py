@@ -1,15 +1,14 @@
 """Finds benchmark items in documents, even after edits, by embedding edit distance into Hamming distance.
 
 Texts are compared as sequences of case-folded words, so punctuation and spacing do not matter. The embedding
-is the random walk of Chakraborty, Goldenberg and Koucký (STOC 2016): at each step it writes the current word,
-and moves on if a random bit of that word and step says so. Walks over similar texts fall back into step
-after an edit, so their outputs differ in few places. As in Zhang and Zhang's EmbedJoin (KDD 2017), a hash
-table is keyed by a few sampled places of the output, and many walks and samples make up for the misses.
+is a random walk, whose output is hashed by sampling it (:mod:`.edit_distance`).
 
-1. Items are sorted into classes by length, and every position of a document starts a window of each class.
-2. A window is walked only if it has as many of the benchmark's words, pairs and triples as a match must have.
+1. An item is one *piece*, or several if it is long, since walks lose each other over many edits. Of an item
+   that matches, at least one piece has no more than its share of the edits.
+2. Pieces are sorted into classes by length, and every position of a document starts a window of each class.
+3. A window is walked only if it has as many of the benchmark's words, pairs and triples as a match must have.
    That count cannot lose a match, and spares nearly all of a clean corpus.
-3. A collision with an item is verified by the exact edit distance to the best passage around the window.
+4. A collision is verified by the exact edit distance of the whole item to the best passage around the window.
 
 The benchmark's index is broadcast, so the documents are never shuffled. A benchmark too large for one index is
 searched in parts, with one pass over the documents for each.
@@ -19,32 +18,30 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tailback.llm.arrays import GOLDEN, HashIndex, batches, mix, offsets_of, ranges, run_starts
+from tailback.llm.arrays import GOLDEN, HashIndex, batches, offsets_of, owners_of, ranges, run_starts
+from tailback.llm.edit_distance import MAX_WALKS, TABLES_PER_WALK, closest_passages, sketch, walks_needed
 from tailback.llm.runtime import column_function, materialise, unnest
 from tailback.llm.words import Words, fold_case, spaced_bytes
 
 EDIT_PERCENT = 20
 RECALL = 0.99
 MIN_WORDS = 5
-INDEX_BYTES = 64 << 20
+INDEX_BYTES = 256 << 20
 
+_PIECE_WORDS = 96
 _GRAM_WORDS = (1, 2, 3)
 _CLASS_GROWTH = 1.3
-_TABLES_PER_WALK = 4
-_SAMPLED_STEPS = 3
-_SIMULATED_ITEMS = 400
-_MAX_WALKS = 256
 _WALKED_WINDOWS = 1 << 12
-_ALIGNED_CELLS = 1 << 20
-# An upper bound on what an index takes: its hash tables for each item, and its filters for each byte of text.
-_INDEX_COST = f"{16 * _MAX_WALKS * _TABLES_PER_WALK} + 32 * bigint(octet_length(text))"
+_ALIGNED_WORDS = 1 << 19
+# The most that an index takes for a piece, in its hash tables, and for a word, with its three q-grams.
+_PIECE_BYTES, _WORD_BYTES = 12 * MAX_WALKS * TABLES_PER_WALK, 48
 _MATCHES = "ARRAY<STRUCT<item_id: BIGINT, distance: INT, end_word: INT>>"
 
 
@@ -80,6 +77,19 @@ def find_contamination(
     return unnest(rows, F.col("row"), verdict)
 
 
+class _Pieces(NamedTuple):
+    """Pieces of items: where they start among the benchmark's symbols, and the edits that they must survive."""
+
+    items: np.ndarray
+    starts: np.ndarray
+    lengths: np.ndarray
+    edits: np.ndarray
+
+    def take(self, which: np.ndarray) -> _Pieces:
+        """Some of the pieces, by position or by a mask."""
+        return _Pieces(*(column[which] for column in self))
+
+
 class BenchmarkIndex:
     """The items of ``items(item_id, text)`` in hash tables, one set for each class of lengths."""
 
@@ -89,59 +99,67 @@ class BenchmarkIndex:
         self._starts, self._lengths = words.offsets[:-1], words.counts
         self._edits = self._lengths * edit_percent // 100
         self._grams = [HashIndex(np.unique(grams)) for grams in _word_grams(self._symbols)]
-        searched = np.flatnonzero(self._lengths >= min_words)
-        classes = np.floor(np.log(self._lengths[searched]) / math.log(_CLASS_GROWTH))
-        self._classes = [
-            _LengthClass(self._symbols, self._starts, self._lengths, self._edits, searched[classes == number], recall)
-            for number in np.unique(classes)
-        ]
+        pieces = self._cut(np.flatnonzero(self._lengths >= min_words))
+        classes = _classes(pieces.lengths)
+        self._classes = [_LengthClass(self._symbols, pieces.take(members), recall) for members in classes]
 
     def search(self, texts: pa.Array) -> pa.Array:
         """Each text's list of matches."""
         words = _split(texts)
         symbols = words.hashes()
+        passages, found = self._candidates(words, symbols), [np.zeros((4, 0), np.int64)]
+        lengths = self._lengths[passages[1]]
+        for alike in _classes(lengths):
+            for batch in batches(lengths[alike], _ALIGNED_WORDS):
+                found.append(self._verify(words, symbols, *passages[:, alike[batch]]))
+        text, item, distance, end = _first_by(np.concatenate(found, axis=1), 2)
+        fields = [self._ids.take(item), pa.array(distance, pa.int32()), pa.array(end, pa.int32())]
+        matches = pa.StructArray.from_arrays(fields, ["item_id", "distance", "end_word"])
+        return pa.ListArray.from_arrays(np.searchsorted(text, np.arange(len(texts) + 1)), matches)
+
+    def _cut(self, items: np.ndarray) -> _Pieces:
+        counts = -(-self._lengths[items] // _PIECE_WORDS)
+        owners, numbers = owners_of(counts), ranges(0, counts)
+        items, counts = items[owners], counts[owners]
+        starts, ends = (self._starts[items] + self._lengths[items] * cut // counts for cut in (numbers, numbers + 1))
+        return _Pieces(items, starts, ends - starts, self._edits[items] // counts)
+
+    def _candidates(self, words: Words, symbols: np.ndarray) -> np.ndarray:
+        """Columns of (text, item, rough start). Starts are rounded down, so that nearby collisions become one."""
         is_known = (index.may_hold(grams) for index, grams in zip(self._grams, _word_grams(symbols)))
         known = [offsets_of(flags).astype(np.int32) for flags in is_known]
-        found = [np.zeros((4, 0), np.int64)]
+        found = [np.zeros((3, 0), np.int64)]
         for length_class in self._classes:
             starts = length_class.promising_windows(known)
             for first in range(0, len(starts), _WALKED_WINDOWS):
-                window, item = length_class.collisions(symbols, starts[first : first + _WALKED_WINDOWS])
-                for pairs in batches(self._lengths[item], _ALIGNED_CELLS):
-                    found.append(_closest(self._verify(words, symbols, window[pairs], item[pairs])))
-        text, item, distance, end = _closest(np.concatenate(found, axis=1))
-        fields = [self._ids.take(item), pa.array(distance, pa.int32()), pa.array(end, pa.int32())]
-        matches = pa.StructArray.from_arrays(fields, ["item_id", "distance", "end_word"])
-        return pa.ListArray.from_arrays(np.searchsorted(text, np.arange(len(texts) + 1)), matches)
-
-    def _verify(self, words: Words, symbols: np.ndarray, window: np.ndarray, item: np.ndarray) -> np.ndarray:
-        """Columns of (text, item, distance, end) for the pairs in which a passage around the window matches."""
-        text, lengths, edits = words.owners[window], self._lengths[item], self._edits[item]
-        low = np.maximum(window - edits, words.offsets[text])
-        high = np.minimum(window + lengths + 2 * edits, words.offsets[text + 1])
+                windows, pieces = length_class.collisions(symbols, starts[first : first + _WALKED_WINDOWS])
+                start = windows - (pieces.starts - self._starts[pieces.items])
+                rough = start - start % (self._edits[pieces.items] + 1)
+                found.append(_first_by(np.stack([words.owners[windows], pieces.items, rough]), 3))
+        return _first_by(np.concatenate(found, axis=1), 3)
+
+    def _verify(
+        self, words: Words, symbols: np.ndarray, text: np.ndarray, item: np.ndarray, start: np.ndarray
+    ) -> np.ndarray:
+        """Columns of (text, item, distance, end) for the candidates that have a matching passage near their start."""
+        lengths, edits = self._lengths[item], self._edits[item]
+        low = np.maximum(start - edits, words.offsets[text])
+        high = np.minimum(start + lengths + 3 * edits, words.offsets[text + 1])
         patterns = _padded_rows(self._symbols, self._starts[item], lengths)
         distance, end = closest_passages(patterns, lengths, _padded_rows(symbols, low, high - low))
         return np.stack([text, item, distance, low + end - words.offsets[text]])[:, distance <= edits]
 
 
 class _LengthClass:
-    """Items of about one length, embedded by as many of their first words as the shortest has."""
-
-    def __init__(
-        self,
-        symbols: np.ndarray,
-        starts: np.ndarray,
-        lengths: np.ndarray,
-        edits: np.ndarray,
-        items: np.ndarray,
-        recall: float,
-    ):
-        self._items, self._width, self._edits = items, int(lengths[items].min()), int(edits[items].max())
-        self._reach = int((lengths + edits)[items].max())
-        # An edit destroys at most q of an item's q-grams.
-        self._shared_grams = [int((lengths - size + 1 - size * edits)[items].min()) for size in _GRAM_WORDS]
+    """Pieces of about one length, embedded by as many of their first words as the shortest has."""
+
+    def __init__(self, symbols: np.ndarray, pieces: _Pieces, recall: float):
+        _, starts, lengths, edits = self._pieces = pieces
+        self._width, self._edits, self._reach = int(lengths.min()), int(edits.max()), int((lengths + edits).max())
+        # An edit destroys at most q of a piece's q-grams.
+        self._shared_grams = [int((lengths - size + 1 - size * edits).min()) for size in _GRAM_WORDS]
         self._walks = walks_needed(self._width, self._edits, recall)
-        self._tables = HashIndex(sketch(symbols, starts[items], self._width, range(self._walks)).ravel())
+        self._tables = HashIndex(sketch(symbols, starts, self._width, range(self._walks)).ravel())
 
     def promising_windows(self, known: list[np.ndarray]) -> np.ndarray:
         """The positions at which a match could start, given running counts of the benchmark's q-grams."""
@@ -153,83 +171,21 @@ class _LengthClass:
         # One of a match's first words is unedited.
         return starts[padded[0][starts + self._edits + 1] > padded[0][starts]]
 
-    def collisions(self, symbols: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct (window start, item) that share a key."""
+    def collisions(self, symbols: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, _Pieces]:
+        """The distinct (window start, piece) that share a key."""
         keys = sketch(symbols, starts, self._width, range(self._walks))
-        windows, items = (position // keys.shape[1] for position in self._tables.matches(keys.ravel()))
-        pairs = np.unique(windows << 32 | items)
-        return starts[pairs >> 32], self._items[pairs & 0xFFFFFFFF]
-
-
-def embed(symbols: np.ndarray, starts: np.ndarray, width: int, walks: range) -> Iterator[np.ndarray]:
-    """The word that each walk writes for each window of ``width`` words, step by step.
-
-    A walk takes two steps per word on average. One that is at the window's last word early stays there.
-    """
-    places = np.repeat(starts[:, None], len(walks), axis=1)
-    last = np.minimum(starts + width, len(symbols))[:, None] - 1
-    for coins in mix(np.arange(2 * width)[:, None] << 32 | np.array(walks)) | 1:
-        written = symbols[places]
-        yield written
-        places = np.minimum(places + (written * coins >> 63).view(np.int64), last)
-
-
-def sketch(symbols: np.ndarray, starts: np.ndarray, width: int, walks: range) -> np.ndarray:
-    """Each window's hash keys: for every walk and table, the words written at a few sampled steps."""
-    tables = mix(np.array(walks)[:, None] * _TABLES_PER_WALK + np.arange(_TABLES_PER_WALK))
-    steps = mix(tables[..., None] + np.arange(_SAMPLED_STEPS, dtype=np.uint64)) % (2 * width)
-    keys = np.repeat(tables[..., None], len(starts), axis=2)
-    for step, written in enumerate(embed(symbols, starts, width, walks)):
-        walk, table = np.nonzero((steps == step).any(axis=2))
-        keys[walk, table] = keys[walk, table] * GOLDEN + written.T[walk]
-    return keys.reshape(tables.size, -1).T
-
-
-def walks_needed(width: int, edits: int, recall: float) -> int:
-    """How many walks it takes until the share ``recall`` of simulated items, edited at random, are found."""
-    random = np.random.default_rng([width, edits])
-    items = random.integers(1 << 64, size=(_SIMULATED_ITEMS, width), dtype=np.uint64)
-    texts = random.integers(1 << 64, size=(_SIMULATED_ITEMS, width + 2 * edits), dtype=np.uint64)
-    for text, item in zip(texts, items.tolist()):
-        # Each edit removes no word or one, and puts no word or a new one in its place.
-        for removed, added in random.choice([(1, 0), (0, 1), (1, 1)], edits).tolist():
-            at = random.integers(len(item))
-            item[at : at + removed] = random.integers(1 << 63, size=added).tolist()
-        text[: len(item)] = item
-    # Of the many windows around a passage, only the first few count here, which errs on the safe side.
-    shifts = np.arange(min(edits, 3) + 1)
-    for walks in count(2, 2):
-        latest, rows = range(walks - 2, walks), np.arange(len(items))
-        stored = sketch(items.ravel(), rows * width, width, latest)
-        asked = sketch(texts.ravel(), (rows[:, None] * texts.shape[1] + shifts).ravel(), width, latest)
-        missed = ~(asked.reshape(len(rows), len(shifts), -1) == stored[:, None]).any(axis=(1, 2))
-        items, texts = items[missed], texts[missed]
-        if len(items) <= (1 - recall) * _SIMULATED_ITEMS:
-            return walks
-        if walks >= _MAX_WALKS:
-            raise ValueError(f"{_MAX_WALKS} walks miss a recall of {recall} with {edits} edits in {width} words.")
-
-
-def closest_passages(patterns: np.ndarray, lengths: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Row by row, the least edit distance between a pattern and any passage of a text, and where the first such ends.
-
-    Both are padded with zeros, which equal no word.
-    """
-    columns = np.arange(texts.shape[1] + 1, dtype=np.int32)
-    costs = np.zeros((len(texts), len(columns)), np.int32)
-    final = costs.copy()
-    for done, word in enumerate(patterns.T, 1):
-        costs[:, 1:] = np.minimum(costs[:, 1:] + 1, costs[:, :-1] + (texts != word[:, None]))
-        costs[:, 0] = done
-        costs = np.minimum.accumulate(costs - columns, axis=1) + columns
-        final[lengths == done] = costs[lengths == done]
-    return final.min(axis=1), final.argmin(axis=1)
+        windows, pieces = (position // keys.shape[1] for position in self._tables.matches(keys.ravel()))
+        pairs = np.unique(windows << 32 | pieces)
+        return starts[pairs >> 32], self._pieces.take(pairs & 0xFFFFFFFF)
 
 
 def _benchmark_parts(benchmark: DataFrame, index_bytes: int) -> Iterator[pa.Table]:
     """The items in parts whose indexes take at most ``index_bytes`` each, not counting their largest item."""
     items = benchmark.selectExpr("bigint(item_id)", "make_valid_utf8(text) AS text").dropna(subset="text").distinct()
-    items = materialise(items.selectExpr("*", f"{_INDEX_COST} AS cost", "xxhash64(item_id, text) AS draw"))
+    count_words = column_function(benchmark.sparkSession, lambda texts: _split(texts).counts, "BIGINT")
+    cost = f"ceil(words / {_PIECE_WORDS}) * {_PIECE_BYTES} + words * {_WORD_BYTES} + octet_length(text) AS cost"
+    items = items.withColumn("words", count_words("text")).selectExpr("*", cost, "xxhash64(item_id, text) AS draw")
+    items = materialise(items)
     excess, n_parts = F.sum("cost") - F.max("cost") > index_bytes, 1
     while not items.groupBy(F.pmod("draw", n_parts)).agg(excess.alias("excess")).where("excess").isEmpty():
         n_parts *= 2
@@ -254,7 +210,13 @@ def _padded_rows(symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -
     return rows
 
 
-def _closest(matches: np.ndarray) -> np.ndarray:
-    """Of columns of (text, item, distance, end), the smallest for each text and item."""
-    matches = matches[:, np.lexsort(matches[::-1])]
-    return matches[:, run_starts(matches[0], matches[1])]
+def _classes(lengths: np.ndarray) -> list[np.ndarray]:
+    """The positions of ``lengths``, in groups of about one length."""
+    classes = np.floor(np.log(lengths) / math.log(_CLASS_GROWTH))
+    return [np.flatnonzero(classes == number) for number in np.unique(classes)]
+
+
+def _first_by(columns: np.ndarray, n_keys: int) -> np.ndarray:
+    """Sort columns, and keep the smallest of those that agree in their first ``n_keys`` values."""
+    columns = columns[:, np.lexsort(columns[::-1])]
+    return columns[:, run_starts(*columns[:n_keys])]

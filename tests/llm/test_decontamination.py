@@ -8,7 +8,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tailback.llm import queries
-from tailback.llm.decontamination import closest_passages, find_contamination
+from tailback.llm.decontamination import find_contamination
+from tailback.llm.edit_distance import closest_passages
 from tests.llm.brute_force import edit_distance_to_best_passage
 from tests.llm.texts import edited, frame, prose, with_odd_rows
 from tests.support import assert_rows
@@ -39,7 +40,7 @@ def test_items_with_the_most_edits_allowed_reach_the_recall_and_none_is_found_wr
     assert found <= expected and len(found) >= 0.98 * len(expected)
 
 
-@pytest.mark.parametrize("index_bytes", [1 << 26, 40_000])
+@pytest.mark.parametrize("index_bytes", [1 << 26, 11_000])
 def test_odd_documents_and_items_have_defined_results(spark, index_bytes):
     first, second = prose("first", 30), prose("second", 12)
     half = len(first) // 2
@@ -54,6 +55,15 @@ def test_odd_documents_and_items_have_defined_results(spark, index_bytes):
     assert_rows(found.drop("text", "row"), [(doc_id, text in matches, matches.get(text, [])) for doc_id, text in rows])
 
 
+def test_a_very_long_item_is_found_whole_or_edited_but_not_in_part(spark):
+    item = prose("long item", 3000)
+    words = item.split()
+    reworded = " ".join(word if number % 7 else "other" for number, word in enumerate(words))
+    rows = [(1, f"before {item} after"), (2, f"{prose(2, 500)} {reworded}"), (3, " ".join(words[:2300]))]
+    found = find_contamination(frame(spark, rows), benchmark(spark, [(1, item), (2, prose("short item", 90))]))
+    assert_rows(found.select("doc_id", "matches"), [(1, [(1, 0, 3001)]), (2, [(1, 429, 3500)]), (3, [])])
+
+
 def test_an_empty_benchmark_contaminates_nothing(spark):
     found = find_contamination(frame(spark, [(1, "a b c d e")]), benchmark(spark, []))
     assert_rows(found, [(1, "a b c d e", False, [])])
