@@ -17,7 +17,7 @@ import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from tailback.llm.arrays import flat_bytes
-from tailback.llm.runtime import broadcast_vocabulary, column_function
+from tailback.llm.runtime import Columns, broadcast_vocabulary, column_function, with_fields
 
 # The pre-tokenisation pattern that belongs to the byte-level rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -37,13 +37,8 @@ def encode(docs: DataFrame, rank_file: str, piece_chars: int = PIECE_CHARS) -> D
     Every row is kept with its other columns, repeated or not, and an existing ``ids`` is replaced.
     """
     ranks = broadcast_vocabulary(docs.sparkSession, rank_file)
-
-    def encode_all(texts: pa.Array) -> list[bytes]:
-        encoding = _encoding(ranks.value)
-        raw = texts.cast(pa.binary()).fill_null(b"").to_pylist()
-        return [_encode_text(encoding, text.decode(errors="replace"), piece_chars) for text in raw]
-
-    return docs.withColumn("ids", column_function(docs.sparkSession, encode_all, "BINARY")("text"))
+    to_ids = column_function(docs.sparkSession, lambda texts: _encode_all(ranks.value, texts, piece_chars), "BINARY")
+    return docs.withColumn("ids", to_ids("text"))
 
 
 def decode(encoded: DataFrame, rank_file: str) -> DataFrame:
@@ -53,12 +48,19 @@ def decode(encoded: DataFrame, rank_file: str) -> DataFrame:
     bytes, an id outside the vocabulary fails the job, and an existing ``decoded`` is replaced.
     """
     ranks = broadcast_vocabulary(encoded.sparkSession, rank_file)
+    to_bytes = column_function(encoded.sparkSession, lambda ids: _decode_all(ranks.value, ids.to_pylist()), "BINARY")
+    return encoded.withColumn("decoded", to_bytes("ids"))
+
+
+def round_trip(docs: DataFrame, rank_file: str, piece_chars: int = PIECE_CHARS) -> DataFrame:
+    """:func:`encode` and then :func:`decode`, in one Python worker for each task instead of two."""
+    ranks = broadcast_vocabulary(docs.sparkSession, rank_file)
 
-    def decode_all(packed: pa.Array) -> list[bytes]:
-        encoding = _encoding(ranks.value)
-        return [encoding.decode_bytes(np.frombuffer(ids or b"", ID_TYPE).tolist()) for ids in packed.to_pylist()]
+    def both_ways(texts: pa.Array) -> Columns:
+        ids = _encode_all(ranks.value, texts, piece_chars)
+        return {"ids": ids, "decoded": _decode_all(ranks.value, ids)}
 
-    return encoded.withColumn("decoded", column_function(encoded.sparkSession, decode_all, "BINARY")("ids"))
+    return with_fields(docs, column_function(docs.sparkSession, both_ways, "ids BINARY, decoded BINARY")("text"))
 
 
 def unpack_ids(spark: SparkSession, ids: Column | str) -> Column:
@@ -80,6 +82,16 @@ def safe_pieces(text: str, piece_chars: int) -> Iterator[str]:
     yield text[start:]
 
 
+def _encode_all(rank_lines: bytes, texts: pa.Array, piece_chars: int) -> list[bytes]:
+    encoding, raw = _encoding(rank_lines), texts.cast(pa.binary()).fill_null(b"").to_pylist()
+    return [_encode_text(encoding, text.decode(errors="replace"), piece_chars) for text in raw]
+
+
+def _decode_all(rank_lines: bytes, packed: list[bytes | None]) -> list[bytes]:
+    encoding = _encoding(rank_lines)
+    return [encoding.decode_bytes(np.frombuffer(ids or b"", ID_TYPE).tolist()) for ids in packed]
+
+
 def _encode_text(encoding: tiktoken.Encoding, text: str, piece_chars: int) -> bytes:
     parts = (_encode_piece(encoding, piece, piece_chars) for piece in safe_pieces(text, piece_chars))
     return b"".join(np.array(ids, ID_TYPE).tobytes() for ids in parts)

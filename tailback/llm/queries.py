@@ -8,10 +8,7 @@ documents out of their training and mark it ``held_out``, so that a report also
 
 from __future__ import annotations
 
-import os
-
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tailback.llm import (
     backoff_lm,
@@ -26,31 +23,14 @@ from tailback.llm import (
     toxicity,
     warc,
 )
+from tailback.llm.inputs import BYTE_RANKS, WORD_TOKENIZER, in_fold, read_corpus_table, tokenizer_file
 from tailback.llm.shingle_sets import Similarity
 from tailback.llm.vocabulary import Vocabulary
 from tailback.session import target_folder
-from tailback.sources.tables import table_path
 
-BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
-WORD_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 
 
-def read_corpus_table(spark: SparkSession, source: str, name: str) -> DataFrame:
-    """Read the table ``name`` of the folder ``source``."""
-    return spark.read.parquet(table_path(source, name))
-
-
-def tokenizer_file(name: str, folder: str | None = None) -> str:
-    """The path of a vocabulary in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
-
-
-def in_fold(folds: int, fold: int) -> Column:
-    """Whether the CRC-32 of ``doc_id`` as text leaves the remainder ``fold``. A null id is in no fold."""
-    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
-
-
 def repeated_substrings(spark: SparkSession, source: str) -> DataFrame:
     """Remove every 200-byte string that occurs twice or more; report how much each document loses."""
     cut = repeats.remove_repeats(read_corpus_table(spark, source, "documents").select("doc_id", "text"))
@@ -69,9 +49,8 @@ def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
 
 def byte_bpe_round_trip(spark: SparkSession, source: str, tokenizers: str | None = None) -> DataFrame:
     """Encode every document to byte-level BPE ids and decode them again; report the digests of both."""
-    ranks = tokenizer_file(BYTE_RANKS, tokenizers)
-    encoded = byte_bpe.encode(read_corpus_table(spark, source, "documents"), ranks).select("doc_id", "ids")
-    return byte_bpe.decode(encoded, ranks).selectExpr(
+    docs = read_corpus_table(spark, source, "documents").select("doc_id", "text")
+    return byte_bpe.round_trip(docs, tokenizer_file(BYTE_RANKS, tokenizers)).selectExpr(
         "doc_id",
         "length(ids) DIV 4 AS n_tokens",
         "sha2(ids, 256) AS ids_sha256",

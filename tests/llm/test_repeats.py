@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 
 from tailback.llm import bwt, queries
 from tailback.llm.arrays import flat_bytes
+from tailback.llm.inputs import read_corpus_table
 from tailback.llm.repeats import remove_repeats
 from tests.llm.brute_force import without_repeats
 from tests.llm.texts import frame, prose, with_odd_rows
@@ -67,7 +68,7 @@ def test_whole_characters_leave_valid_text(spark):
 
 def test_the_report_matches_counting_every_window(spark, data_dir):
     source = str(data_dir / "sf0.001")
-    docs = queries.read_corpus_table(spark, source, "documents").collect()
+    docs = read_corpus_table(spark, source, "documents").collect()
     expected = [
         (doc.doc_id, len((doc.text or "").encode()), removed, len(spans), hashlib.sha256(kept).hexdigest())
         for doc, (removed, spans, kept) in zip(docs, without_repeats([doc.text for doc in docs], 200))

@@ -16,7 +16,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tailback.llm import byte_bpe, queries, token_files
-from tailback.llm.queries import BYTE_RANKS, WORD_TOKENIZER, tokenizer_file
+from tailback.llm.inputs import BYTE_RANKS, WORD_TOKENIZER, tokenizer_file
 from tailback.llm.vocabulary import Vocabulary
 from tests.llm.texts import frame, prose, with_odd_rows
 from tests.support import assert_rows
@@ -56,9 +56,11 @@ def test_cutting_at_safe_boundaries_changes_no_token(text, piece_chars):
 def test_odd_texts_encode_as_in_the_library_and_decode_to_their_bytes(spark, piece_chars):
     rows = with_odd_rows([prose("long", 60_000), "a" * 5000, f"a{' ' * 900}b{chr(10) * 900}"])
     ranks = tokenizer_file(BYTE_RANKS)
-    decoded = byte_bpe.decode(byte_bpe.encode(frame(spark, rows, "ids", "decoded"), ranks, piece_chars), ranks)
-    found = decoded.select("doc_id", byte_bpe.unpack_ids(spark, "ids"), "decoded")
-    assert_rows(found, [(doc_id, byte_ids(text), (text or "").encode()) for doc_id, text in rows])
+    docs = frame(spark, rows, "ids", "decoded")
+    in_two_steps = byte_bpe.decode(byte_bpe.encode(docs, ranks, piece_chars), ranks)
+    for decoded in (in_two_steps, byte_bpe.round_trip(docs, ranks, piece_chars)):
+        found = decoded.select("doc_id", byte_bpe.unpack_ids(spark, "ids"), "decoded")
+        assert_rows(found, [(doc_id, byte_ids(text), (text or "").encode()) for doc_id, text in rows])
 
 
 def test_ids_that_end_inside_a_character_decode_to_raw_bytes(spark):
