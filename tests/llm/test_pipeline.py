@@ -47,7 +47,8 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, sample,
     clean = {number: prose(number, 50) for number in range(200)} | dict(enumerate(ODD_TEXTS, 200)) | {300: original}
     toxic = {number: f"{prose(number, 50)} you gronkhead" for number in range(400, 460)}
     copies = {301: original, 302: edited(original, 2, 1)}
-    sharing = {310: f"first{passage}é!", 311: f"second{passage}è?"}
+    first, second = f"{prose(310, 40)} first", f"{prose(311, 40)} second"
+    sharing = {310: f"{first}{passage}é!", 311: f"{second}{passage}è?"}
     leaking = {320: f"{prose('before', 40)} {edited(item, 2, 1)} after"}
     texts = clean | toxic | copies | sharing | leaking
     documents = [{"doc_id": number, "text": text, "n_chars": len(text or "")} for number, text in texts.items()]
@@ -55,7 +56,7 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, sample,
     tables = {"documents": [*documents, documents[0]], "labels": labels, "benchmark": [{"item_id": 1, "text": item}]}
     tokens = corpus_pipeline.run(spark, write_corpus(tmp_path, sample, **tables), f"{tmp_path}/stages")
 
-    cut = {310: "first!", 311: "second?"}
+    cut = {310: f"{first}!", 311: f"{second}?"}
     stages = [
         [*(clean | copies | sharing | leaking).items(), (0, clean[0])],
         (clean | sharing | leaking).items(),
