@@ -61,10 +61,31 @@ def true_runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[0::2], edges[1::2]
 
 
+def sort_order(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of non-negative integers in ascending order of value, and the values in that order.
+
+    NumPy sorts several times faster than it can argsort, so each position is packed beneath as many of its
+    value's leading bits as fit. Only if those leave two values out of order does a second sort follow.
+    """
+    position_bits = len(values).bit_length()
+    packed = values.astype(np.uint64)
+    packed >>= max(int(packed.max(initial=0)).bit_length() + position_bits - 64, 0)
+    packed <<= position_bits
+    packed |= np.arange(len(values), dtype=np.uint64)
+    packed.sort()
+    packed &= (1 << position_bits) - 1
+    order = packed.view(np.int64)
+    ordered = values[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        again = np.argsort(ordered, kind="stable")
+        return order[again], ordered[again]
+    return order, ordered
+
+
 def rank(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Number the distinct values in ascending order: each value's number, and one position of each number."""
-    order = np.argsort(values)
-    first = run_starts(values[order])
+    order, ordered = sort_order(values)
+    first = run_starts(ordered)
     numbers = np.empty(len(values), np.int32)
     numbers[order] = np.cumsum(first, dtype=np.int32) - 1
     return numbers, order[first]

@@ -21,7 +21,7 @@ import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import count, islice
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -31,15 +31,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tailback.llm import corpus_counts
-from tailback.llm.arrays import GOLDEN, flat_bytes, from_varints, mix, offsets_of, rank, to_varints
+from tailback.llm.arrays import GOLDEN, flat_bytes, from_varints, offsets_of, rank, run_starts, sort_order, to_varints
 from tailback.llm.runtime import Columns, map_chunks, map_groups, map_partitions, materialise
 from tailback.llm.words import Words
 
 BLOCK_BYTES = 1 << 23
 
 _SHARD_TOKENS = 1 << 19
-_LANE_TOKENS = 256
+_LANE_TOKENS = 32
 _END, _ROOT = 0, 0
+# All keys are even, which leaves a bit to tell training text from held-out text while they are sorted.
+_EVEN = ~np.uint64(1)
 _BLOCK = "doc_ids ARRAY<BIGINT>, held_out ARRAY<BOOLEAN>, words BINARY, tokens BINARY, size BIGINT, train_size BIGINT"
 _SCORES = (
     "doc_id BIGINT, held_out BOOLEAN, n_tokens BIGINT, n_known BIGINT, train_tokens BIGINT, "
@@ -118,11 +120,9 @@ def score_documents(
 class _Grams(NamedTuple):
     """A block's distinct n-grams of one order, sorted by key. ``history`` and ``suffix`` index the order below."""
 
-    keys: np.ndarray
     word: np.ndarray
     history: np.ndarray
     suffix: np.ndarray
-    counts: np.ndarray
 
 
 class Automaton:
@@ -151,8 +151,8 @@ class Automaton:
                 failures.append((shorter + level.suffix).astype(np.int32))
                 failure_weights.append(-np.log10(1 + counts / smoothing.escape(counts)))
         self._start = first_state[0] + _END if self._memory else _ROOT
-        order = np.argsort(np.concatenate(labels))
-        self._labels, self._targets, self._weights = (np.concatenate(own)[order] for own in (labels, targets, weights))
+        order, self._labels = sort_order(np.concatenate(labels))
+        self._targets, self._weights = np.concatenate(targets)[order], np.concatenate(weights)[order]
         self._targets[self._labels % self._n_words == _END] = self._start
         self._failures, self._failure_weights = np.concatenate(failures), np.concatenate(failure_weights)
 
@@ -173,7 +173,9 @@ class Automaton:
         """Follow failure arcs until there is an arc for the word, then follow that."""
         waiting = np.arange(len(states))
         while len(waiting):
-            wanted = states[waiting] * self._n_words + words[waiting]
+            # Arcs that are looked up in order are found in the processor's cache.
+            order, wanted = sort_order(states[waiting] * self._n_words + words[waiting])
+            waiting = waiting[order]
             arcs = np.minimum(np.searchsorted(self._labels, wanted), len(self._labels) - 1)
             found = self._labels[arcs] == wanted
             moved, arcs, waiting = waiting[found], arcs[found], waiting[~found]
@@ -198,27 +200,43 @@ class _Block:
         """Add up a value per token by document."""
         return np.add.reduceat(values, offsets_of(self.lengths)[:-1])
 
+    def counts(self, order: int) -> tuple[np.ndarray, np.ndarray]:
+        """The keys of the distinct n-grams of one order, ascending, and their counts in the training documents."""
+        keys, ends = self._occurrences(order)
+        is_trained = np.repeat(~self.held_out.to_numpy(zero_copy_only=False), self.lengths)
+        flagged = np.sort(keys | is_trained[ends])
+        firsts = np.flatnonzero(run_starts(flagged & _EVEN))
+        return flagged[firsts] & _EVEN, np.add.reduceat(flagged.view(np.int64) & 1, firsts)
+
     def grams(self) -> Iterator[_Grams]:
-        """The n-grams of order 1, 2 and so on. An end token is also the history at the start of the next document."""
-        tokens = np.pad(self.tokens, (1, 0), constant_values=_END)
-        counted = np.pad(np.repeat(~self.held_out.to_numpy(zero_copy_only=False), self.lengths), (1, 0))
-        keys, ending_at, root = self._keys, tokens, np.zeros(len(self._keys), np.int32)
-        yield _Grams(keys, np.arange(len(keys)), root, root, np.bincount(tokens[counted], minlength=len(keys)))
+        """The n-grams of order 1, 2 and so on."""
+        ending_at, root = self.tokens, np.zeros(len(self._keys), np.int32)
+        yield _Grams(np.arange(len(self._keys)), root, root)
         for order in count(2):
-            ends = 1 + np.flatnonzero((ending_at[:-1] >= 0) & ((tokens[:-1] != _END) | (order == 2)))
-            history, suffix, word = ending_at[ends - 1], ending_at[ends], tokens[ends]
-            keys = mix(keys[history] * GOLDEN + self._keys[word])
+            keys, ends = self._occurrences(order)
             numbers, examples = rank(keys)
-            keys, ending_at = keys[examples], np.full(len(tokens), -1, np.int32)
+            last = ends[examples]
+            # The history of the very first token wraps around to the block's last one, which is an end token too.
+            yield _Grams(self.tokens[last], ending_at[last - 1], ending_at[last])
+            ending_at = np.zeros(len(self.tokens), np.int32)
             ending_at[ends] = numbers
-            counts = np.bincount(numbers[counted[ends]], minlength=len(keys))
-            yield _Grams(keys, word[examples], history[examples], suffix[examples], counts)
+
+    def _occurrences(self, order: int) -> tuple[np.ndarray, np.ndarray]:
+        """The key of each n-gram, and the token that it ends with. An end token also starts the next document."""
+        padded = np.pad(self.tokens, (order - 1, 0), constant_values=_END)
+        words, size = self._keys[padded], len(self.tokens)
+        keys, is_whole = words[:size], np.ones(size, bool)
+        for place in range(1, order):
+            keys = keys * GOLDEN + words[place:][:size]
+        for place in range(1, order - 1):
+            is_whole &= padded[place:][:size] != _END
+        return keys[is_whole], np.flatnonzero(is_whole)
 
 
 def _pack_block(chunk: pa.RecordBatch) -> Columns:
     """One row for a chunk of documents. Frequent words get small numbers, which take one or two bytes."""
     words = Words.between_spaces(chunk["text"])
-    hashes = np.insert(np.maximum(words.hashes(), _END + 1), words.offsets[1:], _END)
+    hashes = np.insert(np.maximum(words.hashes() & _EVEN, _END + 2), words.offsets[1:], _END)
     numbers, examples = rank(hashes)
     by_frequency = np.argsort(-np.bincount(numbers), kind="stable")
     is_trained = ~chunk["held_out"].to_numpy(zero_copy_only=False)
@@ -237,7 +255,6 @@ def _requests(blocks: DataFrame, order: int, n_shards: int) -> DataFrame:
 
     def ask(partition: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for row in (batch.slice(index, 1) for batch in partition for index in range(len(batch))):
-            grams = next(islice(_Block(row).grams(), order - 1, None))
-            yield corpus_counts.requests_of(row["block"][0].as_py(), grams.keys, grams.counts, n_shards)
+            yield corpus_counts.requests_of(row["block"][0].as_py(), *_Block(row).counts(order), n_shards)
 
     return map_partitions(blocks, ask, corpus_counts.REQUESTS)
