@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tailback.llm import byte_bpe, decontamination, jaccard_join, repeats, toxicity
-from tailback.llm.queries import BYTE_RANKS, read_corpus_table, tokenizer_file
+from tailback.llm.inputs import BYTE_RANKS, read_corpus_table, tokenizer_file
 from tailback.session import target_folder
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -48,8 +48,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its packed byte-level BPE ``ids``, and say whether decoding them gives the text back."""
-    ranks = tokenizer_file(BYTE_RANKS)
-    decoded = byte_bpe.decode(byte_bpe.encode(docs.select(*DOCUMENT_COLUMNS), ranks), ranks)
+    decoded = byte_bpe.round_trip(docs.select(*DOCUMENT_COLUMNS), tokenizer_file(BYTE_RANKS))
     lossless = "decoded = binary(nvl(text, '')) AS lossless"
     return decoded.selectExpr("doc_id", "lang", "source", "length(ids) DIV 4 AS n_tokens", "ids", lossless)
 
