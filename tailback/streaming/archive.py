@@ -44,12 +44,15 @@ def stream_position_batches(
 ) -> DataFrame:
     """Append each route's batch of pings to the table ``batches`` once no late ping can join it."""
 
+    def listed(pings: DataFrame) -> DataFrame:
+        return pings.select("kind", "route", "batch", "ts", "seq", "loc", "user_id")
+
     def batches(pings: DataFrame) -> DataFrame:
         return collect_batches(pings).withColumn("batch", F.col("batch_start"))
 
     run = StreamRun(spark, target, schedule)
     feed = timely_feed(archive_rows(run, source, "pings"), interval, lateness)
-    return run.maintain(feed, "batches", batches, Timing(_wait(interval, lateness)))
+    return run.maintain(feed.reduced(listed), "batches", batches, Timing(_wait(interval, lateness)))
 
 
 def stream_batch_join(

@@ -63,6 +63,7 @@ def log_feed(run: StreamRun, log: str) -> Feed:
     def events(rows: DataFrame) -> DataFrame:
         return tally(log_records.logged_events(log_records.valid_rows(rows)))
 
+    run.backlog.watch("event_log", log)
     rows = follow_log(run.spark, log, Note(run.spark, run.path("_log_start")), run.trigger_bytes)
     return Feed(rows, events, "quarantine", log_records.invalid_rows)
 

@@ -7,6 +7,7 @@ the events alone, whatever the order, the triggers and the runs in which they ca
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
@@ -24,6 +25,9 @@ BEGINNING, END = -1 << 64, 1 << 64
 # Routes with late events are remembered by group, which bounds the list however many routes there are.
 _ROUTE_GROUP = "pmod(route, 4096)"
 
+# A little more than a default trigger brings, so that events which had to wait do not make a step outgrow memory.
+_STEP_EVENTS_PER_CORE = 3_000_000
+
 
 @dataclass(frozen=True)
 class Timing:
@@ -97,6 +101,7 @@ class Journal:
         self._note = Note(spark, f"{folder}/events/_progress")
         self._progress = _Progress(**self._note.read())
         self._timing, self._analyse = timing, analyse
+        self._step_events = _STEP_EVENTS_PER_CORE * spark.sparkContext.defaultParallelism
 
     def store(self, events: DataFrame, trigger: int) -> None:
         """Store the batched events of a trigger, once. Those whose batch has expired go to ``too_late``."""
@@ -132,9 +137,11 @@ class Journal:
         again = progress.analysed.rows - progress.mark_before(progress.lowest).rows
         return progress.lowest >= progress.frontier or again <= progress.marks[-1].rows - progress.analysed.rows
 
-    def advance(self) -> None:
-        """Analyse late events and finished batches."""
-        self._analyse_until(self._progress.finished)
+    def advance(self, unread: int = END) -> None:
+        """Analyse late events and finished batches, but none that input arriving from ``unread`` on can still join."""
+        progress, complete = self._progress, unread - self._timing.wait
+        if progress.steps or complete > progress.lowest:
+            self._analyse_until(min(progress.finished, complete))
 
     def drain(self, to_the_end: bool) -> None:
         """Advance once no feed has a backlog, at the pace of the furthest, or ``to_the_end`` of what is stored."""
@@ -161,9 +168,22 @@ class Journal:
         self._finish_step()
         progress = self._progress
         if until > progress.frontier or progress.lowest < progress.frontier:
-            progress.until = max(until, progress.frontier)
-            self._note.write(asdict(progress))
-            self._finish_step()
+            for stop in [*self._stops_before(until), max(until, progress.frontier)]:
+                progress.until = stop
+                self._note.write(asdict(progress))
+                self._finish_step()
+
+    def _stops_before(self, until: int) -> list[int]:
+        """The positions that cut the events from the frontier up to ``until`` into steps of a bounded size."""
+        progress = self._progress
+        done = progress.mark_before(progress.frontier)
+        if progress.marks[-1].rows - done.rows <= self._step_events:
+            return []
+        waiting = self._events.read(done.trigger + 1).where(f"position >= {progress.frontier} AND position < {until}")
+        if (steps := math.ceil(waiting.count() / self._step_events)) <= 1:
+            return []
+        stops = F.percentile_approx("position", [step / steps for step in range(1, steps)])
+        return sorted(set(waiting.agg(stops).first()[0]))
 
     def _finish_step(self) -> None:
         progress = self._progress

@@ -14,7 +14,8 @@ from tailback.session import target_folder, temporarily
 from tailback.sources import kafka
 from tailback.sources.store import Folder, LogTable, RevisedTable
 from tailback.sources.tables import follow_table, table_path
-from tailback.streaming.journal import Journal, Timing
+from tailback.streaming.backlog import Backlog
+from tailback.streaming.journal import END, Journal, Timing
 from tailback.streaming.tracker import Step
 
 MODES = ("replay", "catch_up", "follow")
@@ -81,6 +82,7 @@ class StreamRun:
         self.trigger_bytes = schedule.trigger_bytes or _TRIGGER_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
         self._target, self._schedule = str(target_folder(spark, target)).rstrip("/"), schedule
         self._tables: list[_Tidied] = []
+        self.backlog = Backlog(spark, self.path("checkpoint"))
 
     def path(self, name: str) -> str:
         """Where the job keeps its table ``name``."""
@@ -98,7 +100,12 @@ class StreamRun:
         paths = {name: table_path(source, name) for name in tables}
         if self._schedule.mode == "replay" and not any(Folder(self.spark, path).exists() for path in paths.values()):
             raise FileNotFoundError(f"There is no {' or '.join(tables)} to replay in {source}.")
-        return [follow_table(self.spark, path, name, self.trigger_bytes) for name, path in paths.items()]
+        return [self.follow(name, path) for name, path in paths.items()]
+
+    def follow(self, name: str, path: str) -> DataFrame:
+        """Open the table ``name`` at ``path`` as a stream whose unread files hold back the batches they can join."""
+        self.backlog.watch(name, path)
+        return follow_table(self.spark, path, name, self.trigger_bytes)
 
     def analyse(
         self, feed: Feed, analyse: Callable[[Step], object], timing: Timing, writer: Callable[[], object] | None = None
@@ -118,7 +125,7 @@ class StreamRun:
             finally:
                 rows.unpersist()
             if self._schedule.mode == "follow" or journal.is_worth_a_step():
-                journal.advance()
+                journal.advance(END if self._schedule.mode == "follow" or writer else self.backlog.earliest())
                 if self._schedule.keep_hours is not None:
                     journal.expire(self._schedule.keep_hours * HOUR)
                 self.tidy()
