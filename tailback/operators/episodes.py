@@ -70,12 +70,16 @@ def with_user_counts(episodes: DataFrame, pings: DataFrame, distance: int = ALER
     return _merge_parts(episodes, pings.join(batches, ["route", "batch"]).groupBy("route", "episode").agg(*counts))
 
 
-def continue_user_counts(episodes: DataFrame, pings: DataFrame, distance: int = ALERT_DISTANCE) -> DataFrame:
+def continue_user_counts(
+    episodes: DataFrame, pings: DataFrame, distance: int = ALERT_DISTANCE, tallied: bool = False
+) -> DataFrame:
     """The same for episodes of which some may have their counts from an earlier run.
 
     This form takes no checkpoint, which suits a trigger: its pings are few enough to be shuffled by segment.
+    Pings that are ``tallied`` by segment already are shuffled only for the join.
     """
-    segments = _by_segment(pings).withColumnRenamed("batch", "counted_batch")
+    segments = pings.select("route", "batch", "loc", "copies") if tallied else _by_segment(pings)
+    segments = segments.withColumnRenamed("batch", "counted_batch")
     counts = [F.coalesce(count, F.max(name)).alias(name) for name, count in _user_counts(distance).items()]
     joined = episodes.join(segments, ["route", "counted_batch"], "left")
     return joined.groupBy(*episodes.drop(*USER_COUNTS).columns).agg(*counts)

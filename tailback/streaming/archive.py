@@ -16,7 +16,7 @@ from tailback.operators.events import collect_batches, in_batches, pings_of, rep
 from tailback.operators.exposure import same_batch_pairs
 from tailback.operators.lookups import answer_from_state
 from tailback.sources.store import LogTable, RevisedTable, StateTable
-from tailback.sources.tables import follow_table, table_path
+from tailback.sources.tables import table_path
 from tailback.streaming.feeds import ARCHIVE, archive_rows, timely_feed
 from tailback.streaming.journal import Timing
 from tailback.streaming.run import REPLAY, Feed, Schedule, StreamRun
@@ -242,7 +242,7 @@ def stream_lookup_answers(
     matches its pattern. Requests to any other endpoint go to the table ``unanswered``.
     """
     run = StreamRun(spark, target, schedule)
-    tracker = run.keep(RouteTracker(spark, state or run.path("route_state"), distance))
+    tracker = run.keep(RouteTracker(spark, state or run.path("route_state"), distance, tallied=True))
     answers = run.keep(RevisedTable(spark, run.path("answers"), _ANSWER))
     is_known = F.col("endpoint").isin("conditions", "curr") & F.isnotnull("route_arg") & F.isnotnull("asked_at")
 
@@ -258,7 +258,7 @@ def stream_lookup_answers(
         opening, _, accepted = tracker.advance(step.where("kind != 'request'"))
         step.publish(answers, answer_from_state(step.events.where("kind = 'request'"), opening, accepted))
 
-    asked = follow_table(spark, requests or table_path(source, "route_lookups"), "route_lookups", run.trigger_bytes)
+    asked = run.follow("route_lookups", requests or table_path(source, "route_lookups"))
     rows = archive_rows(run, source, *ARCHIVE).unionByName(asked.withColumn("kind", F.lit("request")), True)
     feed = Feed(rows, events_and_requests, "unanswered", unanswered)
     run.analyse(feed, analyse, Timing(interval + grace, by_route=False))

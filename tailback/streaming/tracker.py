@@ -96,6 +96,8 @@ class RouteTracker:
     """The route state table at ``path``, and inside it ``_transitions``, the log of what has moved it.
 
     Without a ``distance``, no users are counted. ``to_log`` turns events into their log and their pings.
+    A job whose events are ``tallied`` wants only transitions and counts. Its pings are not added up by segment
+    again, and its labelled log leaves out the repeats that can never be accepted.
     """
 
     def __init__(
@@ -104,10 +106,11 @@ class RouteTracker:
         path: str,
         distance: int | None = ALERT_DISTANCE,
         to_log: LogAndPings = lambda events: (event_log(events), pings_of(events)),
+        tallied: bool = False,
     ):
         self.table = StateTable(spark, path, route_state.STATE_SCHEMA, ["route"])
         self.transitions = RevisedTable(spark, f"{path}/_transitions", route_state.TRANSITION_SCHEMA)
-        self._distance, self._to_log = distance, to_log
+        self._distance, self._to_log, self._tallied = distance, to_log, tallied
 
     def advance(self, step: Step) -> Advance:
         """Run the lifecycle over a step's batches, and upsert the routes that have events in them.
@@ -118,10 +121,10 @@ class RouteTracker:
         if (undone := step.replaced(self.transitions)) is not None:
             state = checkpoint(route_state.rewound_state(state, undone, *self._to_log(step.earlier)))
         log, pings = self._to_log(step.events)
-        lifecycle = run_lifecycle(log, state)
+        lifecycle = run_lifecycle(log, state, skip_repeats=self._tallied)
         episodes = pair_episodes(lifecycle.where("accepted"), route_state.open_episodes(state))
         if self._distance is not None:
-            episodes = continue_user_counts(episodes, pings, self._distance)
+            episodes = continue_user_counts(episodes, pings, self._distance, self._tallied)
         step.publish(self.transitions, transitions(episodes))
         accepted = step.published(self.transitions)
         self.table.upsert(route_state.changed_state(state, accepted, log, pings), step.number)

@@ -59,3 +59,8 @@ def test_events_that_had_to_wait_are_analysed_in_bounded_steps(spark, tmp_path,
     batches = [sorted(row.batch for row in step.events.collect()) for step in steps]
     assert [batch for step in batches for batch in step] == list(range(100))
     assert len(batches) == 3 and max(map(len, batches)) <= 40
+
+
+def test_answers_wait_for_an_earlier_file_of_requests(spark, tmp_path):
+    source = write_backlog(tmp_path / "source", (0, 2, 1), lookup_hours=(2, 1, 0))
+    assert_written_once(spark, "stream_lookup_answers", source, tmp_path / "target", "answers")
