@@ -59,7 +59,7 @@ def event_log_to_daily_history(
     with its own user counts and the legacy ones, and each invalid row to ``quarantine``.
     """
     run = StreamRun(spark, target, schedule)
-    tracker = run.keep(RouteTracker(spark, run.path("route_state"), distance))
+    tracker = run.keep(RouteTracker(spark, run.path("route_state"), distance, tallied=True))
     history = run.keep(HistoryTable(spark, run.path("history"), list(AS_CODED)))
     report = DailyReport(spark, run.path("daily"), history)
     run.keep(report.table)

@@ -96,7 +96,7 @@ def stream_lifecycle(
     Batches are finished by traffic on any route, so a route that falls silent is not left waiting.
     """
     run = StreamRun(spark, target, schedule)
-    tracker = run.keep(RouteTracker(spark, run.path("route_state"), distance))
+    tracker = run.keep(RouteTracker(spark, run.path("route_state"), distance, tallied=True))
     transitions = run.keep(RevisedTable(spark, run.path("transitions"), _TRANSITION))
     counts = {name: F.expr(f"IF(kind = 'positions', {name}, NULL)") for name in ("users_total", "users_affected")}
 
@@ -124,7 +124,7 @@ def stream_overdue_incidents(
     batch, all clears up to then are known. So a notice needs no further message from its own route.
     """
     run = StreamRun(spark, target, schedule)
-    tracker = run.keep(RouteTracker(spark, run.path("route_state"), distance=None))
+    tracker = run.keep(RouteTracker(spark, run.path("route_state"), distance=None, tallied=True))
     notices = run.keep(RevisedTable(spark, run.path("notices"), _NOTICE))
     due_at = seconds_later("opened_at", overdue)
 

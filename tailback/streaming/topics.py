@@ -70,7 +70,7 @@ def stream_log_handover(
     """
     run = StreamRun(spark, target, schedule)
     ingest, log = StreamRun(spark, run.path("ingest"), schedule), log or run.path("ingest/event_log")
-    tracker = run.keep(RouteTracker(spark, run.path("route_state"), distance))
+    tracker = run.keep(RouteTracker(spark, run.path("route_state"), distance, tallied=True))
     history = run.keep(HistoryTable(spark, run.path("history")))
 
     def analyse(step: Step) -> None:
@@ -123,7 +123,7 @@ def stream_route_counters(
     Returns the counters of each route and their sums for the network.
     """
     run = StreamRun(spark, target, schedule)
-    tracker = run.keep(RouteTracker(spark, run.path("route_state"), distance))
+    tracker = run.keep(RouteTracker(spark, run.path("route_state"), distance, tallied=True))
     run.analyse(topic_feed(run, source, interval).reduced(tally), tracker.advance, Timing(interval + grace))
     return with_network_row(tracker.table.read(), "open_loc")
 
@@ -140,7 +140,7 @@ def stream_incident_history(
 ) -> DataFrame:
     """Append a row with the incident's own user counts to the table ``history`` as each incident clears."""
     run = StreamRun(spark, target, schedule)
-    tracker = run.keep(RouteTracker(spark, run.path("route_state"), distance))
+    tracker = run.keep(RouteTracker(spark, run.path("route_state"), distance, tallied=True))
     history = run.keep(HistoryTable(spark, run.path("history")))
 
     def analyse(step: Step) -> None:

@@ -6,6 +6,8 @@ from datetime import timedelta
 
 from pyspark.sql.types import StructType
 
+from tailback.operators import lifecycle
+from tailback.session import checkpoint
 from tailback.streaming import journal
 from tailback.streaming.run import Schedule
 from tests.catalogue import JOBS, SQL
@@ -64,3 +66,12 @@ def test_events_that_had_to_wait_are_analysed_in_bounded_steps(spark, tmp_path,
 def test_answers_wait_for_an_earlier_file_of_requests(spark, tmp_path):
     source = write_backlog(tmp_path / "source", (0, 2, 1), lookup_hours=(2, 1, 0))
     assert_written_once(spark, "stream_lookup_answers", source, tmp_path / "target", "answers")
+
+
+def test_transitions_are_written_once_and_repeated_ping_batches_are_not_carried_along(spark, tmp_path, monkeypatch):
+    evaluated = []
+    monkeypatch.setattr(lifecycle, "checkpoint", lambda rows: evaluated.append(checkpoint(rows)) or evaluated[-1])
+    source = write_backlog(tmp_path / "source", (2, 0, 1), report_hours=(1, 2, 0))
+    assert_written_once(spark, "stream_lifecycle", source, tmp_path / "target", "transitions")
+    reports, slices = 3 * 20, 3 * 18
+    assert sum(rows.where("kind = 'positions'").count() for rows in evaluated) <= reports + slices
